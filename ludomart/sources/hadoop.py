@@ -1,0 +1,56 @@
+"""The few file operations that Spark has no API for, on whatever file system it is using."""
+
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder on any Hadoop-compatible file system."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._path = self._new_path(path)
+        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def uri(self) -> str:
+        """The full address of the folder, scheme included."""
+        return self._fs.makeQualified(self._path).toUri().toASCIIString()
+
+    def create(self) -> None:
+        """Make the folder and its parents, if they are missing."""
+        self._fs.mkdirs(self._path)
+
+    def create_temporary(self, prefix: str) -> str:
+        """Make a new subfolder that is removed when the application ends, and give its path."""
+        child = self._child(f"{prefix}-{uuid4().hex}")
+        self._fs.mkdirs(child)
+        self._fs.deleteOnExit(child)
+        return child.toString()
+
+    def last_name(self, pattern: str) -> str | None:
+        """The greatest file name that matches a glob pattern, if any does."""
+        matches = self._fs.globStatus(self._child(pattern))
+        return matches[len(matches) - 1].getPath().getName() if matches else None
+
+    def read_text(self, name: str) -> str:
+        """The content of a small file."""
+        stream = self._fs.open(self._child(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def add_text(self, name: str, text: str) -> None:
+        """Add a small file that appears whole or not at all. An existing file is not replaced."""
+        draft, target = self._child(f".draft-{uuid4().hex}"), self._child(name)
+        stream = self._fs.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if self._fs.exists(target) or not self._fs.rename(draft, target):
+            raise FileExistsError(target.toString())
+
+    def _child(self, name: str):
+        return self._new_path(self._path, name)

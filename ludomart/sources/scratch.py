@@ -1,0 +1,49 @@
+"""Working space on shared storage, where intermediate results survive the loss of executors."""
+
+import tempfile
+from functools import cache
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ludomart.sources.hadoop import Folder
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """An unused path under `spark.checkpoint.dir` that lasts as long as the application."""
+    return f"{_application_folder(spark, _shared_root(spark))}/{purpose}-{uuid4().hex}"
+
+
+def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute rows once and cut their lineage.
+
+    They are kept as Parquet, so that later steps know their size and can prune columns.
+    """
+    spark = rows.sparkSession
+    path = scratch_path(spark, purpose)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def freeze_partitions(rows: DataFrame) -> DataFrame:
+    """Compute rows once and keep each in its partition and place, through a reliable checkpoint."""
+    spark = rows.sparkSession
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(scratch_path(spark, "checkpoints"))
+    return rows.checkpoint()
+
+
+def _shared_root(spark: SparkSession) -> str:
+    configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if configured:
+        return configured
+    if spark.sparkContext.master.startswith("local"):
+        return f"file:{tempfile.gettempdir()}"
+    raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+
+
+@cache
+def _application_folder(spark: SparkSession, root: str) -> str:
+    return Folder(spark, root).create_temporary("ludomart")
