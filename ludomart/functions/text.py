@@ -1,6 +1,7 @@
 """Tidying and folding of names."""
 
 import re
+import unicodedata
 from collections.abc import Iterable
 from string import ascii_lowercase, ascii_uppercase
 
@@ -10,6 +11,14 @@ from pyspark.sql import functions as F
 # Printable ASCII words with single spaces between them.
 _ALREADY_TIDY = r"\A[!-~]++(?: [!-~]++)*+\z"
 
+# Latin, Greek, Cyrillic and kana letters that carry a mark, each with its bare letter.
+_BARE_LETTERS = {
+    letter: unicodedata.normalize("NFD", letter)[0]
+    for block in (range(0xC0, 0x500), range(0x1E00, 0x2000), range(0x3040, 0x3100))
+    for letter in map(chr, block)
+    if letter.isalpha() and not unicodedata.is_normalized("NFD", letter)
+}
+
 
 def tidy(text: Column) -> Column:
     """Strip outer spaces, then turn each run of ASCII white space into one space.
@@ -26,16 +35,24 @@ def spells_any(text: Column, words: Iterable[str]) -> Column:
     return text.rlike(rf"(?i)\A *(?:{'|'.join(map(re.escape, words))}) *\z")
 
 
-def ascii_lower(text: Column) -> Column:
+def ascii_lower(text: Column | str) -> Column:
     """Lower-case A to Z and leave every other character as it is."""
     return F.translate(text, ascii_uppercase, ascii_lowercase)
 
 
-def fold_code(text: Column) -> Column:
+def fold_code(text: Column | str) -> Column:
     """Keep only ASCII letters, lower-cased, and digits."""
     return ascii_lower(F.regexp_replace(text, "[^A-Za-z0-9]+", ""))
 
 
-def fold_name(text: Column) -> Column:
+def fold_name(text: Column | str) -> Column:
     """Like `fold_code`, but characters beyond ASCII stay, except for the no-break space."""
     return ascii_lower(F.regexp_replace(text, r"[\x00-/:-@\[-`{-\x7F\xA0]+", ""))
+
+
+def plain_words(text: Column) -> Column:
+    """The words of a text in lower case, without accents or punctuation, one space apart."""
+    unmarked = F.regexp_replace(text, r"\p{M}++", "")
+    bare = F.translate(unmarked, "".join(_BARE_LETTERS), "".join(_BARE_LETTERS.values()))
+    text = F.when(F.length(text) == F.octet_length(text), text).otherwise(bare)
+    return F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]++", " "))

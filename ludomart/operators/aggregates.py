@@ -10,7 +10,9 @@ from ludomart.operators.ranking import highest_first, top_n_per_group
 from ludomart.operators.rows import union_all
 
 
-def grouped_measures(rows: DataFrame, keys: Sequence[str], **measures: Column) -> DataFrame:
+def grouped_measures(
+    rows: DataFrame, keys: Sequence[Column | str], /, **measures: Column
+) -> DataFrame:
     """One row per key with the named aggregates."""
     return rows.groupBy(*keys).agg(*[value.alias(name) for name, value in measures.items()])
 

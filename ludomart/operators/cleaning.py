@@ -90,10 +90,8 @@ class Date(Rule):
         return F.when(raw.isNull(), "missing").when(malformed, "malformed").otherwise("kept")
 
 
-def conform_table(
-    rows: DataFrame, rules: Mapping[str, Rule], renames: Mapping[str, str] = {}
-) -> DataFrame:
-    """Clean each column by its rule, then rename. Other columns pass through.
+def conform_table(rows: DataFrame, rules: Mapping[str, Rule]) -> DataFrame:
+    """Clean each column by its rule. Other columns pass through.
 
     Ranges are checked in a projection of their own, so that each number is parsed once.
     """
@@ -103,12 +101,43 @@ def conform_table(
         for name, rule in rules.items()
         if isinstance(rule, Number)
     }
-    return parsed.withColumns(checked).withColumnsRenamed(dict(renames))
+    return parsed.withColumns(checked)
 
 
 def any_rejected(rules: Mapping[str, Rule]) -> Column:
     """Whether a raw row holds a value that its rule rejects."""
-    return reduce(or_, [rule.outcome(F.col(name)).isin(*REJECTIONS) for name, rule in rules.items()])
+    outcomes = [rule.outcome(F.col(name)) for name, rule in rules.items()]
+    return reduce(or_, [outcome.isin(*REJECTIONS) for outcome in outcomes])
+
+
+def rejected_cells(rows: DataFrame, rules: Mapping[str, Rule], keep: Sequence[str]) -> DataFrame:
+    """The columns in `keep`, `column_name`, `raw_value` and `reason` of every rejected cell."""
+
+    def cell(name: str, rule: Rule) -> Column:
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            F.col(name).alias("raw_value"),
+            rule.outcome(F.col(name)).alias("reason"),
+        )
+
+    cells = rows.select(*keep, F.inline(F.array(*[cell(*entry) for entry in rules.items()])))
+    return cells.where(F.col("reason").isin(*REJECTIONS))
+
+
+def rule_audit(rows: DataFrame, rules: Mapping[str, Rule]) -> DataFrame:
+    """The `cells` and `distinct_values` of each `column_name` and `outcome`.
+
+    Values are counted first, so that a rule sees each of them once.
+    """
+    cells = rows.unpivot([], list(rules), "column_name", "value")
+    values = cells.groupBy("column_name", "value").count()
+    outcomes = [
+        F.when(F.col("column_name") == name, rule.outcome(F.col("value")))
+        for name, rule in rules.items()
+    ]
+    return values.groupBy("column_name", F.coalesce(*outcomes).alias("outcome")).agg(
+        F.sum("count").alias("cells"), F.count("value").alias("distinct_values")
+    )
 
 
 def normalize_text(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -55,7 +55,9 @@ def layer_reconcile(
     )
 
 
-def table_census(tables: Mapping[str, DataFrame], sums: Mapping[str, str] = {}) -> DataFrame:
+def table_census(
+    tables: Mapping[str, DataFrame], sums: Mapping[str, str] | None = None
+) -> DataFrame:
     """`table_name` and `row_count` of each table.
 
     With `sums`, which names a column for some of the tables, also that column's `control_total`.
@@ -63,7 +65,7 @@ def table_census(tables: Mapping[str, DataFrame], sums: Mapping[str, str] = {})
 
     def count(name: str, rows: DataFrame) -> DataFrame:
         measures = [F.lit(name).alias("table_name"), F.count("*").alias("row_count")]
-        if name in sums:
+        if sums and name in sums:
             measures.append(exact_sum(sums[name]).cast("double").alias("control_total"))
         return rows.agg(*measures)
 

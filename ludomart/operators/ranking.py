@@ -23,7 +23,7 @@ def highest_first(measure: str, *tie_breaks: str) -> list[Column]:
 
 
 def top_n_per_group(
-    rows: DataFrame, group: Sequence[str], order: Order, n: int, position: str = "position"
+    rows: DataFrame, group: Sequence[Column | str], order: Order, n: int, position: str = "position"
 ) -> DataFrame:
     """The first `n` rows of each group with their `position`, from 1. Ties add no rows."""
     place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
@@ -31,8 +31,11 @@ def top_n_per_group(
 
 
 def dedup_best_row(rows: DataFrame, key: Sequence[str], preference: Order) -> DataFrame:
-    """One whole row per key: the first by `preference`. Null keys equal each other."""
-    return top_n_per_group(rows, key, preference, 1, "_place").drop("_place")
+    """One whole row per key: the first by `preference`. Null keys equal each other.
+
+    With the key's hash in front, the sort settles most comparisons without looking at the rows.
+    """
+    return top_n_per_group(rows, [F.xxhash64(*key), *key], preference, 1, "_place").drop("_place")
 
 
 def sort_rows(rows: DataFrame, order: Order) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Choosing and stacking rows."""
+"""Choosing, converting and stacking rows."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -12,7 +12,7 @@ from ludomart.functions.parsing import in_range
 
 def filter_present(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Rows in which none of the columns is null. Unlike `dropna`, this reaches the file scan."""
-    return rows.where(reduce(and_, [F.col(name).isNotNull() for name in columns]))
+    return rows.where(reduce(and_, [F.col(name).isNotNull() for name in columns], F.lit(True)))
 
 
 def filter_range(
@@ -22,6 +22,12 @@ def filter_range(
     return rows.where(in_range(F.col(column), low, high))
 
 
+def as_doubles(rows: DataFrame) -> DataFrame:
+    """The rows with every decimal column as a double, for results whose arithmetic is done."""
+    exact = [name for name, kind in rows.dtypes if kind.startswith("decimal")]
+    return rows.withColumns({name: F.col(name).cast("double") for name in exact})
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

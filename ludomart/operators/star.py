@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ludomart.functions.keys import KeyFunction, hash_key
-from ludomart.operators.joins import broadcast_if_small
+from ludomart.operators.joins import broadcast_if_small, matching_rows
 from ludomart.operators.rows import filter_present
 
 
@@ -31,6 +31,11 @@ class Dimension:
         """Whether members have a surrogate id."""
         return self.id_column != self.natural_key
 
+    @property
+    def columns(self) -> tuple[str, ...]:
+        """The columns of the dimension's table."""
+        return tuple(dict.fromkeys((self.id_column, self.natural_key, *self.attributes)))
+
     def fact_id(self, key: KeyFunction = hash_key) -> Column:
         """A fact's id for this dimension; null where the natural key is."""
         natural = F.col(self.natural_key)
@@ -92,6 +97,14 @@ def star_flatten(fact: DataFrame, members: Mapping[Dimension, DataFrame]) -> Dat
     return fact
 
 
+def used_members(members: DataFrame, dimension: Dimension, fact: DataFrame) -> DataFrame:
+    """The members that some fact has. A fact with a null id has the null member."""
+    is_named = F.col(dimension.natural_key).isNotNull()
+    members = members.withColumn("_in_fact", F.when(is_named, F.col(dimension.id_column)))
+    used = fact.select(F.col(dimension.id_column).alias("_in_fact")).distinct()
+    return matching_rows(members, used, ["_in_fact"]).drop("_in_fact")
+
+
 def orphan_facts(fact: DataFrame, members: Mapping[Dimension, DataFrame]) -> DataFrame:
     """Facts with a non-null id that its dimension lacks."""
     joined, is_orphan = fact, F.lit(False)

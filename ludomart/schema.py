@@ -6,17 +6,9 @@ SALES_COLUMNS = ("total_sales", *REGIONAL_SALES)
 DATE_COLUMNS = ("release_date", "last_update")
 
 # The fields of a delivered record, in file order.
-RAW_COLUMNS = (
-    "img",
-    "title",
-    "console",
-    "genre",
-    "publisher",
-    "developer",
-    "critic_score",
-    *SALES_COLUMNS,
-    *DATE_COLUMNS,
-)
+RAW_NAME_COLUMNS = ("img", "title", "console", "genre", "publisher", "developer")
+RAW_COLUMNS = (*RAW_NAME_COLUMNS, "critic_score", *SALES_COLUMNS, *DATE_COLUMNS)
+
 LINEAGE_COLUMNS = (
     "source_file",
     "source_name",
@@ -32,17 +24,22 @@ LOAD_TIME = "ingested_at"
 LISTING_KEY = ("title", "platform_code")
 LISTING_COLUMNS = tuple("platform_code" if name == "console" else name for name in RAW_COLUMNS)
 LISTING_DETAILS = tuple(name for name in LISTING_COLUMNS if name not in LISTING_KEY)
-DERIVED_COLUMNS = (
-    "platform",
-    "platform_family",
-    "publisher_group",
-    "release_year",
-    "has_sales",
-    "has_score",
-    "is_approx_date",
-    "is_generic_genre",
-    "is_placeholder_img",
-)
+
+# What silver adds to a listing, and the column that each addition follows from.
+DERIVED_COLUMNS = {
+    "platform": "platform_code",
+    "platform_family": "platform_code",
+    "publisher_group": "publisher",
+    "release_year": "release_date",
+    "has_sales": "total_sales",
+    "has_score": "critic_score",
+    "is_approx_date": "release_date",
+    "is_generic_genre": "genre",
+    "is_placeholder_img": "img",
+}
+
+# The release years for which sources report sales with some regularity.
+COVERAGE = (1980, 2024)
 
 # Stored tables, as "layer.table".
 BRONZE_SALES = "bronze.bronze_sales"

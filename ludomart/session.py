@@ -22,9 +22,11 @@ SETTINGS = {
 }
 
 
-def build_session(master: str | None = None, settings: Mapping[str, str] = {}) -> SparkSession:
+def build_session(
+    master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """A session with the recommended settings; without `master`, spark-submit chooses one."""
-    builder = SparkSession.builder.appName("ludomart").config(map={**SETTINGS, **settings})
+    builder = SparkSession.builder.appName("ludomart").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -5,12 +5,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from ludomart.schema import LINEAGE_COLUMNS, RAW_COLUMNS, text_schema
+from ludomart.sources.lookups import ALIAS_COLUMNS, PLATFORM_MAP_COLUMNS, Lookups
 
 UPDATE_SCHEMA = (
     f"update_id bigint, changed_at timestamp, received_at timestamp, {text_schema(RAW_COLUMNS)}"
 )
-PLATFORM_MAP_COLUMNS = ("platform_code", "platform", "platform_family")
-ALIAS_COLUMNS = ("publisher", "publisher_group")
 
 
 @dataclass(frozen=True)
@@ -54,5 +53,10 @@ class Catalogue:
         """The group that each curated publisher name belongs to."""
         return self._read("publisher_aliases", text_schema(ALIAS_COLUMNS))
 
+    @property
+    def lookups(self) -> Lookups:
+        """Both curated lists."""
+        return Lookups(self.platform_map, self.publisher_aliases)
+
     def _read(self, table: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{table}.parquet")

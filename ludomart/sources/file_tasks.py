@@ -1,4 +1,4 @@
-"""Byte-exact file access inside tasks; Spark's own text writer adds a line end to every row."""
+"""Byte-exact file access: Spark's text writer ends every row, and its readers hide empty files."""
 
 import hashlib
 import io
@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterable, Iterator
 from uuid import uuid4
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark import cloudpickle
 
 # This code travels with its tasks, so executors need no copy of the package.
@@ -18,6 +18,20 @@ Task = Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 _CHUNK_BYTES = 1 << 20
 
+# The names that Spark takes for markers and unfinished files.
+_HIDDEN_NAME = re.compile(r"[._].*|.*\._COPYING_")
+
+
+def listing(folder_uri: str) -> pa.Table:
+    """`name` and `modified` second of the files in a folder that Spark would read."""
+    fs, folder = _open_folder(folder_uri)
+    files = [
+        {"name": entry.base_name, "modified": entry.mtime_ns // 10**9}
+        for entry in fs.get_file_info(FileSelector(folder))
+        if entry.is_file and not _HIDDEN_NAME.fullmatch(entry.base_name)
+    ]
+    return pa.Table.from_pylist(files, pa.schema({"name": pa.string(), "modified": pa.int64()}))
+
 
 def writer(folder_uri: str) -> Task:
     """A task that stores (`name`, `content`) rows as files, each visible only once complete."""
@@ -36,21 +50,19 @@ def writer(folder_uri: str) -> Task:
 
 
 def inspector(folder_uri: str) -> Task:
-    """A task that gives size, SHA-256 digest and header line of (`file_id`, `name`) rows."""
+    """A task that adds the size, SHA-256 digest and header line of the file in `name`."""
 
     def inspect(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fs, folder = _open_folder(folder_uri)
         for batch in batches:
             paths = [f"{folder}/{name}" for name in batch["name"].to_pylist()]
             digests = [_digest(fs, path) for path in paths]
-            yield pa.record_batch(
-                {
-                    "file_id": batch["file_id"],
-                    "size_bytes": pa.array([size for size, _ in digests], pa.int64()),
-                    "actual_sha256": pa.array([digest for _, digest in digests], pa.string()),
-                    "header": pa.array([_header(fs, path) for path in paths], pa.string()),
-                }
-            )
+            found = {
+                "size_bytes": pa.array([size for size, _ in digests], pa.int64()),
+                "actual_sha256": pa.array([digest for _, digest in digests], pa.string()),
+                "header": pa.array([_header(fs, path) for path in paths], pa.string()),
+            }
+            yield pa.record_batch([*batch.columns, *found.values()], [*batch.column_names, *found])
 
     return inspect
 

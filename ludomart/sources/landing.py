@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ludomart.schema import RAW_COLUMNS, text_schema
 from ludomart.sources import file_tasks
 from ludomart.sources.hadoop import Folder
+from ludomart.sources.scratch import scratch_path
 
 # Quotes are escaped by doubling them; a backslash is an ordinary character.
 CSV_DIALECT = {"quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
@@ -20,40 +21,36 @@ _WHOLE_LINE = {"sep": "\r\r", "quote": "\r"}
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
 
-def deliver(files: DataFrame, folder: str) -> DataFrame:
+def deliver(files: DataFrame, folder: str | None = None) -> str:
     """Write each (`file_id`, `content`) row as a file, byte for byte, from the executors.
 
-    Returns `file_id` and `name` of the delivered files. A repeated task writes the same files.
+    Returns the folder, by default a new one. A repeated task writes the same files again.
     """
+    folder = folder or scratch_path(files.sparkSession, "landing")
     target = Folder(files.sparkSession, folder)
     target.create()
-    named = files.withColumn("name", F.concat(F.col("file_id").cast("string"), F.lit(".csv")))
-    written = named.select("name", "content").mapInArrow(
-        file_tasks.writer(target.uri()), "name string"
-    )
+    named = files.select(F.format_string("%d.csv", "file_id").alias("name"), "content")
+    written = named.mapInArrow(file_tasks.writer(target.uri()), "name string")
     written.write.format("noop").mode("append").save()
-    return named.select("file_id", "name")
+    return folder
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """`file_id` and `name` of every file in Spark's index of the folder, empty ones included."""
-    paths = spark.read.format("binaryFile").load(folder).inputFiles()
-    encoded = F.replace(F.substring_index("value", "/", -1), F.lit("+"), F.lit("%2B"))
-    name = F.url_decode(encoded)
-    return spark.createDataFrame(paths, "string").select(_file_id(name), name.alias("name"))
+    """`file_id`, `name` and `modified` second of every file in the folder, empty ones included."""
+    listing = spark.createDataFrame(file_tasks.listing(Folder(spark, folder).uri()))
+    return listing.select(_file_id(F.col("name")), "*")
 
 
 def inspect_files(files: DataFrame, folder: str) -> DataFrame:
-    """`file_id`, `size_bytes`, `actual_sha256` and `header` of the named files in the folder.
+    """Add `size_bytes`, `actual_sha256` and `header` to rows of `list_files`.
 
     Files are streamed, as Spark's binary source would hold each in memory, refuse those over
     2 GiB and leave out the empty ones.
     """
     spark = files.sparkSession
-    spread = files.select("file_id", "name").repartition(spark.sparkContext.defaultParallelism)
-    return spread.mapInArrow(
+    return files.repartition(spark.sparkContext.defaultParallelism, "file_id").mapInArrow(
         file_tasks.inspector(Folder(spark, folder).uri()),
-        "file_id bigint, size_bytes bigint, actual_sha256 string, header string",
+        f"{files.schema.toDDL()}, size_bytes bigint, actual_sha256 string, header string",
     )
 
 
@@ -69,11 +66,25 @@ def csv_scan(
     return _with_file_id(reader.csv(path, schema=text_schema(columns)))
 
 
+def modified_since(records: DataFrame, second: int | None) -> DataFrame:
+    """Limit a scan to files modified from that second on, or for None to no file at all.
+
+    Spark applies this to its list of files, so the others are not opened.
+    """
+    return records.where(F.unix_seconds("_metadata.file_modification_time") >= F.lit(second))
+
+
 def line_scan(spark: SparkSession, path: str) -> DataFrame:
     """The same records as `csv_scan`, each as its unparsed `line`."""
     return csv_scan(spark, path, ("line",), **_WHOLE_LINE)
 
 
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Rows of `line_scan` as `csv_scan` reads them."""
+    record = F.from_csv("line", text_schema(RAW_COLUMNS), CSV_DIALECT)
+    return lines.select("file_id", F.inline(F.array(record)))
+
+
 def csv_stream(spark: SparkSession, folder: str, **options: str) -> DataFrame:
     """`csv_scan` as a stream of the files that arrive in the folder."""
     reader = spark.readStream.options(header=True, **{**CSV_DIALECT, **ANY_FILE_AGE, **options})
@@ -81,10 +92,11 @@ def csv_stream(spark: SparkSession, folder: str, **options: str) -> DataFrame:
 
 
 def _with_file_id(records: DataFrame) -> DataFrame:
-    return records.select(_file_id(F.col("_metadata.file_name")), "*")
+    return records.select(_file_id(F.col("_metadata.file_name"), encoded=True), "*")
 
 
-def _file_id(name: Column) -> Column:
+def _file_id(name: Column, encoded: bool = False) -> Column:
     number = F.substring_index(name, ".", 1).try_cast("bigint")
-    numbered = F.when(name.rlike(r"\A-?[0-9]+\.csv\z"), number)
-    return F.coalesce(numbered, F.xxhash64(name)).alias("file_id")
+    numbered = F.when(name.rlike(r"\A(?:0|-?[1-9][0-9]*)\.csv\z"), number)
+    plain = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))) if encoded else name
+    return F.coalesce(numbered, F.xxhash64(plain)).alias("file_id")

@@ -7,8 +7,9 @@ together change together. A warehouse takes one writing job at a time, and nothi
 """
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from functools import partial
 from typing import Any
 from uuid import uuid4
 
@@ -17,98 +18,125 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ludomart.operators.joins import unmatched_rows
-from ludomart.operators.ranking import dedup_best_row
+from ludomart.operators.profile import row_count
 from ludomart.operators.rows import union_all
+from ludomart.session import concurrently
 from ludomart.sources.hadoop import Folder
 from ludomart.sources.scratch import scratch_path
 
-# Every patch makes reading dearer, so a table with this many is rewritten by its next upsert.
-MAX_PATCHES = 16
+# Upserts rewrite only a table's patch, until that has grown to this share of the other files.
+MAX_PATCH_SHARE = 0.25
 
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table. With a `key`, rows in later folders replace those in earlier ones."""
+    """One state of a table: the rows in `folders`, except those whose `key` is in `patch`."""
 
     table: str
-    folders: list[str]
     schema: dict[str, Any]
+    storage_format: str
+    partition_by: list[str]
+    folders: list[str]
+    patch: list[str] = field(default_factory=list)
     key: list[str] = field(default_factory=list)
 
+    @property
+    def columns(self) -> StructType:
+        """The schema as a Spark type."""
+        return StructType.fromJson(self.schema)
 
-class Warehouse:
-    """Tables named `layer.table`, kept in `<root>/<layer>/<table>/`."""
 
-    def __init__(self, spark: SparkSession, root: str, storage_format: str = "parquet"):
+class Warehouse:
+    """Tables named `layer.table`, kept in `<root>/<layer>/<table>/`.
+
+    Without a `root`, the warehouse is new and lasts as long as the application. `partition_by`
+    names, for any table, the columns that its files are to be partitioned by.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str | None = None,
+        storage_format: str = "parquet",
+        partition_by: Mapping[str, Sequence[str]] | None = None,
+    ):
         self.spark = spark
-        self.root = root
+        self.root = root or scratch_path(spark, "warehouse")
         self.storage_format = storage_format
-        self._manifests = Folder(spark, f"{root}/manifests")
-
-    @classmethod
-    def temporary(cls, spark: SparkSession) -> "Warehouse":
-        """An empty warehouse in the application's working space."""
-        return cls(spark, scratch_path(spark, "warehouse"))
+        self.partition_by = partition_by or {}
+        self._manifests = Folder(spark, f"{self.root}/manifests")
 
     def versions(self) -> dict[str, Version]:
         """The current version of every published table."""
         return {name: Version(**entry) for name, entry in self._manifest()["tables"].items()}
 
-    def note(self, name: str) -> Any:
-        """What a job recorded under this name when it published, or None."""
-        return self._manifest()["notes"].get(name)
+    def note(self, name: str, default: Any = None) -> Any:
+        """What a job last recorded under this name when it published."""
+        return self._manifest()["notes"].get(name, default)
+
+    def find(self, table: str) -> DataFrame | None:
+        """Like `read`, but None for a table that has not been published."""
+        version = self.versions().get(table)
+        return None if version is None else self.load(version)
 
     def read(self, table: str) -> DataFrame:
         """The rows of a table as they are now; later changes do not show in the result."""
-        versions = self.versions()
-        if table not in versions:
-            raise LookupError(f"no table {table} has been published in {self.root}")
-        return self.load(versions[table])
+        return self.read_all([table])[table]
+
+    def read_all(self, tables: Collection[str]) -> dict[str, DataFrame]:
+        """`read` several tables, all as of the same moment."""
+        return {version.table: self.load(version) for version in self._current(tables)}
 
     def load(self, version: Version) -> DataFrame:
         """The rows of a version, published or not."""
-        base, *later = version.folders
-        if not (version.key and later):
-            return self._scan(version, version.folders)
-        patches = union_all(
-            self._scan(version, [folder]).withColumn("_patch", F.lit(number))
-            for number, folder in enumerate(later)
-        )
-        untouched = unmatched_rows(self._scan(version, [base]), patches, version.key)
-        if len(later) > 1:
-            patches = dedup_best_row(patches, version.key, [F.desc("_patch")])
-        return untouched.unionByName(patches.drop("_patch"))
+        rows = self._scan(version, version.folders)
+        if version.patch:
+            return _replace_rows(rows, self._scan(version, version.patch), version.key)
+        return rows
 
-    def overwrite(self, table: str, rows: DataFrame) -> DataFrame:
+    def overwrite(self, table: str, rows: DataFrame, **notes: Any) -> DataFrame:
         """Replace the whole content of a table, and read it back."""
         version = self.stage(table, rows)
-        self.publish(version)
+        self.publish(version, **notes)
         return self.load(version)
 
     def stage(self, table: str, rows: DataFrame) -> Version:
         """Write a version that holds just these rows. Readers do not see it yet."""
-        folder = f"{table.replace('.', '/')}/{uuid4().hex}"
-        rows.write.format(self.storage_format).save(f"{self.root}/{folder}")
-        return Version(table, [folder], rows.schema.jsonValue())
+        partition_by = list(self.partition_by.get(table, ()))
+        layout = Version(table, rows.schema.jsonValue(), self.storage_format, partition_by, [])
+        return replace(layout, folders=[self._write(layout, rows)])
+
+    def stage_all(self, tables: Mapping[str, DataFrame]) -> dict[str, Version]:
+        """`stage` several tables at once."""
+        writes = [partial(self.stage, table, rows) for table, rows in tables.items()]
+        return dict(zip(tables, concurrently(self.spark, *writes), strict=True))
+
+    def appended(self, addition: Version) -> Version:
+        """The version that holds a table's current rows, if any, plus those of a staged one."""
+        current = self.versions().get(addition.table)
+        if current is None:
+            return addition
+        _require_columns(current, addition.columns)
+        if addition.storage_format != current.storage_format:
+            raise ValueError(f"{current.table} is stored as {current.storage_format}")
+        if addition.partition_by != current.partition_by:
+            raise ValueError(f"{current.table} is partitioned by {current.partition_by}")
+        return replace(current, folders=current.folders + addition.folders)
 
-    def stage_append(self, table: str, rows: DataFrame) -> Version:
-        """Like `stage`, for the current rows plus these. Only the new rows are written."""
+    def stage_upsert(self, table: str, rows: DataFrame, key: Sequence[str]) -> Version:
+        """Stage a version in which these rows, one per key, join or replace the current ones."""
         current = self.versions().get(table)
         if current is None:
             return self.stage(table, rows)
-        expected = StructType.fromJson(current.schema).simpleString()
-        if rows.schema.simpleString() != expected:
-            raise ValueError(f"{table} holds {expected}, not {rows.schema.simpleString()}")
-        return replace(current, folders=current.folders + self.stage(table, rows).folders)
-
-    def stage_upsert(self, table: str, rows: DataFrame, key: Sequence[str]) -> Version:
-        """Like `stage_append`, but these rows, one per key, replace current rows of that key."""
-        version = replace(self.stage_append(table, rows), key=list(key))
-        if len(version.folders) > 1 + MAX_PATCHES:
-            return self.stage(table, self.load(version))
-        return version
-
-    def publish(self, *versions: Version, notes: Mapping[str, Any] = {}) -> None:
+        _require_columns(current, rows.schema)
+        if self._size(current.patch) > MAX_PATCH_SHARE * self._size(current.folders):
+            merged = _replace_rows(self.load(current), rows, key)
+            return replace(current, folders=[self._write(current, merged)], patch=[], key=[])
+        if current.patch:
+            rows = _replace_rows(self._scan(current, current.patch), rows, key)
+        return replace(current, patch=[self._write(current, rows)], key=list(key))
+
+    def publish(self, *versions: Version, **notes: Any) -> None:
         """Make staged versions current and record notes with them, all in one step."""
         manifest = self._manifest()
         manifest["number"] += 1
@@ -118,21 +146,41 @@ class Warehouse:
 
     def detail(self, table: str) -> DataFrame:
         """One row with the format, data files, bytes and rows of a table's current version."""
-        version = self.versions()[table]
-        paths = [f"{self.root}/{folder}" for folder in version.folders]
-        files = self.spark.read.format("binaryFile").load(paths).select("length")
-        rows = self.load(version).agg(F.count("*").alias("rows"))
-        return files.unionByName(rows, allowMissingColumns=True).select(
+        (version,) = self._current([table])
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        files = reader.load(self._paths(version.folders + version.patch)).select("length")
+        return union_all([files, row_count(self.load(version))]).select(
             F.lit(short_name(table)).alias("table_name"),
-            F.lit(self.storage_format).alias("storage_format"),
+            F.lit(version.storage_format).alias("storage_format"),
             F.count("length").alias("file_count"),
             F.coalesce(F.sum("length"), F.lit(0)).alias("size_bytes"),
-            F.max("rows").alias("row_count"),
+            F.max("row_count").alias("row_count"),
         )
 
+    def _current(self, tables: Collection[str]) -> list[Version]:
+        versions = self.versions()
+        if missing := [table for table in tables if table not in versions]:
+            raise LookupError(f"not published in {self.root}: {', '.join(missing)}")
+        return [versions[table] for table in tables]
+
+    def _write(self, layout: Version, rows: DataFrame) -> str:
+        folder = f"{layout.table.replace('.', '/')}/{uuid4().hex}"
+        writer = rows.write.format(layout.storage_format).partitionBy(*layout.partition_by)
+        writer.save(f"{self.root}/{folder}")
+        return folder
+
     def _scan(self, version: Version, folders: list[str]) -> DataFrame:
-        reader = self.spark.read.schema(StructType.fromJson(version.schema))
-        return reader.load([f"{self.root}/{folder}" for folder in folders], self.storage_format)
+        reader = self.spark.read.format(version.storage_format).schema(version.columns)
+        if not version.partition_by:
+            return reader.load(self._paths(folders))
+        # Spark discovers partitions under one folder at a time, and puts their columns last.
+        return union_all(map(reader.load, self._paths(folders))).select(*version.columns.names)
+
+    def _size(self, folders: list[str]) -> int:
+        return sum(Folder(self.spark, path).size_bytes() for path in self._paths(folders))
+
+    def _paths(self, folders: list[str]) -> list[str]:
+        return [f"{self.root}/{folder}" for folder in folders]
 
     def _manifest(self) -> dict[str, Any]:
         latest = self._manifests.last_name("*.json")
@@ -150,3 +198,13 @@ def view_publish(rows: DataFrame, name: str) -> DataFrame:
     """Create or replace a view for the session's SQL, and read it by that name."""
     rows.createOrReplaceTempView(name)
     return rows.sparkSession.table(name)
+
+
+def _replace_rows(rows: DataFrame, newer: DataFrame, key: Sequence[str]) -> DataFrame:
+    return unmatched_rows(rows, newer, key).unionByName(newer)
+
+
+def _require_columns(current: Version, offered: StructType) -> None:
+    expected = current.columns.simpleString()
+    if offered.simpleString() != expected:
+        raise ValueError(f"{current.table} holds {expected}, not {offered.simpleString()}")
