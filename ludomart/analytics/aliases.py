@@ -10,6 +10,7 @@ from ludomart.operators.chains import chain_roots
 from ludomart.operators.joins import lookup_enrich
 from ludomart.operators.rows import as_doubles, filter_present
 from ludomart.operators.similarity import one_edit_pairs
+from ludomart.session import concurrently
 from ludomart.sources.scratch import materialize
 
 
@@ -47,14 +48,19 @@ def alias_roots(silver: DataFrame, aliases: DataFrame) -> DataFrame:
 
     A chain that runs into a loop ends at the loop's smallest name, and is flagged `in_loop`.
     """
-    roots = chain_roots(aliases.select("publisher", "publisher_group")).select(
+    known = filter_present(silver, ["publisher"])
+    totals = grouped_measures(known, ["publisher"], sales=sum_or_zero("total_sales"))
+    publishers, roots = concurrently(
+        silver.sparkSession,
+        lambda: materialize(totals, "publishers"),
+        lambda: chain_roots(aliases.select("publisher", "publisher_group")),
+    )
+    roots = roots.select(
         F.col("node").alias("publisher"),
         F.col("root").alias("root_group"),
         F.col("hops").cast("int"),
         "in_loop",
     )
-    known = filter_present(silver, ["publisher"])
-    publishers = grouped_measures(known, ["publisher"], sales=sum_or_zero("total_sales"))
     own_root = {"root_group": F.col("publisher"), "hops": F.lit(0), "in_loop": F.lit(False)}
     rooted = lookup_enrich(publishers, roots, "publisher", own_root)
     groups = grouped_measures(rooted, ["root_group"], group_sales=F.sum("sales"))

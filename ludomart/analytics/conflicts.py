@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ludomart.operators.aggregates import grouped_measures
-from ludomart.operators.joins import broadcast_if_small
+from ludomart.operators.joins import matching_rows
 from ludomart.operators.rows import filter_present
 from ludomart.schema import LISTING_DETAILS, LISTING_KEY
 from ludomart.sources.scratch import materialize
@@ -15,12 +15,15 @@ from ludomart.sources.scratch import materialize
 def duplicate_conflicts(conformed: DataFrame) -> DataFrame:
     """Listings that came more than once, the columns their copies differ in, and the sales kept.
 
-    Most listings come once. A first pass over hashed keys spares them the wide comparison.
+    Most listings come once. A first pass over the keys alone spares them the wide comparison.
     """
-    hashed = conformed.withColumn("_listing", F.xxhash64(*LISTING_KEY))
-    repeated = hashed.groupBy("_listing").count().where(F.col("count") > 1).select("_listing")
-    repeated = broadcast_if_small(materialize(repeated, "repeated-listings"))
-    copies = hashed.join(repeated, "_listing", "left_semi")
+    keyed = conformed.withColumns(
+        {"_hash": F.xxhash64(*LISTING_KEY), "_listing": F.struct(*LISTING_KEY)}
+    )
+    key = ["_hash", "_listing"]
+    counts = grouped_measures(keyed, key, copies=F.count("*"), files=F.count_distinct("file_id"))
+    repeated = materialize(counts.where(F.col("copies") > 1), "repeated-listings")
+    copies = matching_rows(keyed, repeated, ["_hash"])
 
     def varies(name: str) -> Column:
         partly_null = F.count(name).between(1, F.count("*") - 1)
@@ -28,16 +31,15 @@ def duplicate_conflicts(conformed: DataFrame) -> DataFrame:
 
     # Among copies with sales, those with a score are preferred, and then higher sales.
     scored_sales = F.when(F.col("critic_score").isNotNull(), F.col("total_sales"))
-    return grouped_measures(
-        copies,
-        LISTING_KEY,
-        copies=F.count("*"),
-        files=F.count_distinct("file_id"),
-        versions=F.count_distinct(F.struct(*LISTING_DETAILS)),
+    compared = grouped_measures(
+        copies.select(*key, *LISTING_DETAILS).distinct(),
+        key,
+        versions=F.count("*"),
         conflicting_columns=_names_where({name: varies(name) for name in LISTING_DETAILS}),
         max_sales=F.max("total_sales"),
         kept_sales=F.coalesce(F.max(scored_sales), F.max("total_sales")),
-    ).where(F.col("copies") > 1)
+    )
+    return repeated.join(compared, key).select("_listing.*", "*").drop(*key)
 
 
 def developer_conflicts(silver: DataFrame) -> DataFrame:

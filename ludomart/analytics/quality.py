@@ -43,10 +43,14 @@ def file_scorecard(records: DataFrame, silver: DataFrame, register: DataFrame) -
     return as_doubles(scorecard.select("file_id", *origin, *totals))
 
 
-def unmapped_platforms(silver: DataFrame, platforms: DataFrame) -> DataFrame:
-    """Codes that the platform map lacks, with their weight and the code that was likely meant."""
+def on_unmapped_platforms(listings: DataFrame, platforms: DataFrame) -> DataFrame:
+    """The rows with a platform code that the map lacks."""
     mapped = broadcast_if_small(platforms.select("platform_code"))
-    unmapped = filter_present(silver, ["platform_code"]).join(mapped, "platform_code", "left_anti")
+    return filter_present(listings, ["platform_code"]).join(mapped, "platform_code", "left_anti")
+
+
+def unmapped_codes(unmapped: DataFrame, platforms: DataFrame) -> DataFrame:
+    """The codes of such silver rows, with their weight and the code that was likely meant."""
     codes = grouped_measures(
         unmapped,
         ["platform_code"],

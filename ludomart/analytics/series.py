@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ludomart.functions.exact import exact_sum
 from ludomart.functions.text import plain_words
 from ludomart.operators.aggregates import grouped_measures
-from ludomart.operators.joins import lookup_enrich
+from ludomart.operators.joins import summary_enrich
 from ludomart.operators.ordered import rank_by_value
 from ludomart.operators.rows import as_doubles, filter_present
 from ludomart.sources.scratch import materialize
@@ -35,9 +35,9 @@ def with_series(listings: DataFrame) -> DataFrame:
 
     That is the title's stem or, for a spin-off, the shortest other stem that it begins with.
     """
-    stemmed = materialize(listings.withColumn("stem", stem("title")), "stems")
+    stemmed = materialize(listings.withColumn("stem", stem("title")), "stemmed-listings")
     stemmed = stemmed.where(F.col("stem") != "")
-    stems = stemmed.select("stem").distinct()
+    stems = materialize(stemmed.select("stem").distinct(), "stems")
 
     words = F.size(F.split("stem", " "))
     lengths = F.explode(F.sequence(F.lit(MIN_PARENT_WORDS), words - 1)).alias("words")
@@ -45,8 +45,7 @@ def with_series(listings: DataFrame) -> DataFrame:
     beginnings = beginnings.withColumn("parent", F.expr("substring_index(stem, ' ', words)"))
     spin_offs = beginnings.join(stems.toDF("parent"), "parent", "left_semi")
     parents = grouped_measures(spin_offs, ["stem"], series=F.min("parent"))
-    parents = materialize(parents, "spin-offs")
-    return lookup_enrich(stemmed, parents, "stem", {"series": F.col("stem")}).drop("stem")
+    return summary_enrich(stemmed, parents, "stem", {"series": F.col("stem")}).drop("stem")
 
 
 def ranking(flat: DataFrame) -> DataFrame:
@@ -77,4 +76,4 @@ def ranking(flat: DataFrame) -> DataFrame:
         **{f"best_{facet}": F.min(of(facet, standing))["member"] for facet in facets},
     )
     ranked = rank_by_value(materialize(series, "series"), [], "sales")
-    return as_doubles(ranked.select("rank", *series.columns))
+    return as_doubles(ranked.select("rank", *series.columns)).orderBy("rank", "series")

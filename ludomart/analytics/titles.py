@@ -7,7 +7,7 @@ from ludomart.functions.exact import exact_sum, ratio
 from ludomart.functions.text import fold_name
 from ludomart.operators.aggregates import grouped_measures
 from ludomart.operators.components import connected_components
-from ludomart.operators.joins import lookup_enrich
+from ludomart.operators.joins import lookup_enrich, summary_enrich
 from ludomart.operators.rows import as_doubles, filter_present
 from ludomart.sources.scratch import materialize
 
@@ -55,16 +55,17 @@ def variant_clusters(conformed: DataFrame) -> DataFrame:
     sightings = materialize(sightings.withColumn("node", fold_name("title")), "title-covers")
     sightings = sightings.where(F.col("node") != "")
 
-    covers = grouped_measures(
-        filter_present(sightings, ["cover"]), ["cover"], first=F.min("node"), last=F.max("node")
-    )
-    shared = covers.where(F.col("first") != F.col("last")).drop("last")
-    edges = sightings.join(shared, "cover").where(F.col("node") != F.col("first"))
+    node = F.col("node")
+    covered = filter_present(sightings, ["cover"])
+    covers = grouped_measures(covered, ["cover"], first=F.min(node), last=F.max(node))
+    shared = covers.where(F.col("first") != F.col("last"))
+    edges = summary_enrich(covered, shared, "cover", {"first": None}).where(node != F.col("first"))
     roots = connected_components(edges.select("node", "first"))
 
-    titles = sightings.select("title", "node").distinct()
-    titles = lookup_enrich(titles, roots, "node", {"root": F.col("node")}).drop("node")
+    titles = lookup_enrich(sightings.select("title", "node").distinct(), roots, "node", {"root": node})
+    titles = materialize(titles.drop("node"), "title-roots")
     clusters = grouped_measures(
         titles, ["root"], cluster_title=F.min("title"), cluster_size=F.count("*")
     )
-    return titles.join(clusters, "root").drop("root")
+    alone = {"cluster_title": F.col("title"), "cluster_size": F.lit(1)}
+    return summary_enrich(titles, clusters.where("cluster_size > 1"), "root", alone).drop("root")

@@ -40,6 +40,16 @@ def bronze_ingest(spark: SparkSession, folder: str, location: str | None = None)
     return warehouse.read(BRONZE_SALES)
 
 
+def header_aligned_ingest(
+    spark: SparkSession, folder: str, location: str | None = None
+) -> DataFrame:
+    """Load bronze by each file's column names, so that swapped or renamed columns land right."""
+    catalogue, warehouse = Catalogue(spark, folder), Warehouse(spark, location)
+    records = intake.scan_by_header(spark, landing.deliver(catalogue.export_files))
+    bronze.build(warehouse, records, catalogue.source_files)
+    return warehouse.read(BRONZE_SALES)
+
+
 def verified_ingest(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Load only files whose checksum and header are right, quarantine the rest, and report."""
     catalogue, warehouse = Catalogue(spark, folder), Warehouse(spark, location)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ludomart.analytics import genres, platforms, publishers, questions, series, titles
+from ludomart.analytics import genres, platforms, publishers, questions, series, timing, titles
 from ludomart.plans.listings import SALES, SALES_AND_SCORE, flat_rows, silver_rows
 from ludomart.schema import REGIONAL_SALES
 
@@ -60,6 +60,18 @@ def platform_overlap(spark: SparkSession, folder: str) -> DataFrame:
     return platforms.overlap(silver)
 
 
+def port_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Show how many of each platform's releases are ports, how late they come and how they sell."""
+    columns = ("title", "platform", "release_date", "is_approx_date", "total_sales")
+    return timing.port_performance(silver_rows(spark, folder, *columns))
+
+
+def release_seasonality(spark: SparkSession, folder: str) -> DataFrame:
+    """Show in which months games come out, and whether those releases sell better."""
+    silver = silver_rows(spark, folder, "release_date", "is_approx_date", having=SALES)
+    return timing.seasonality(silver)
+
+
 def concentration_ratio(spark: SparkSession, folder: str) -> DataFrame:
     """Measure the five largest publishers' joint share of the 2000s and of the 2010s."""
     flat = flat_rows(spark, folder, "year_id", "publisher", having=SALES)

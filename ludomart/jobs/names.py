@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ludomart.analytics import aliases, titles
+from ludomart.analytics import aliases, series, titles
 from ludomart.plans import silver
 from ludomart.plans.listings import silver_rows
 from ludomart.sources.catalogue import Catalogue
@@ -22,3 +22,9 @@ def publisher_alias_roots(spark: SparkSession, folder: str) -> DataFrame:
 def title_variant_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Group the spellings and reissues of one game, linked by folded name or shared cover."""
     return titles.variant_clusters(silver.conform(Catalogue(spark, folder).game_listings))
+
+
+def title_series_members(spark: SparkSession, folder: str) -> DataFrame:
+    """Give each title its series, to review the grouping or to join it to other tables."""
+    listings = silver.conform(Catalogue(spark, folder).game_listings)
+    return series.with_series(listings.select("title").distinct())

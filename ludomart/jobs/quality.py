@@ -1,5 +1,7 @@
 """Reports on the quality of the raw listings, and on what cleaning and deduplication did."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,8 +63,10 @@ def developer_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def unmapped_platforms(spark: SparkSession, folder: str) -> DataFrame:
     """List the platform codes that the map lacks, with their weight and a likely intended code."""
-    rows = silver_rows(spark, folder, "platform_code", "total_sales", "release_year")
-    return quality.unmapped_platforms(rows, Catalogue(spark, folder).platform_map)
+    platforms = Catalogue(spark, folder).platform_map
+    unmapped = partial(quality.on_unmapped_platforms, platforms=platforms)
+    columns = ("platform_code", "total_sales", "release_year")
+    return quality.unmapped_codes(silver_rows(spark, folder, *columns, among=unmapped), platforms)
 
 
 def regional_total_mismatch(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,4 +1,4 @@
--- The non-blank lines of the export files, with their fields where the quoting is sound.
+-- The non-blank lines of the export files with their fields. An open quote ends with its field.
 WITH split AS (
     SELECT
         file_id,
@@ -13,7 +13,7 @@ SELECT
     regexp_full_match(',' || line, '(,("([^"]|"")*"|[^",]*))+') AS is_sound,
     list_transform(
         regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^,]*),', 1),
-        lambda f: nullif(CASE WHEN f LIKE '"%"' THEN replace(f[2:-2], '""', '"') ELSE f END, '')
+        lambda f: nullif(if(f LIKE '"%"', replace(f[2:-2], '""', '"'), ltrim(f, '"')), '')
     ) AS fields
 FROM numbered
 WHERE NOT regexp_full_match(line, '[ \t]*')

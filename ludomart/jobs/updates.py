@@ -1,8 +1,10 @@
 """Applying the feed of new and corrected records in one batch."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ludomart.analytics import conflicts
+from ludomart.analytics import conflicts, timing
 from ludomart.operators.history import validity_periods
 from ludomart.plans import gold, merge, silver
 from ludomart.plans.listings import silver_rows
@@ -23,9 +25,9 @@ def silver_upsert(spark: SparkSession, folder: str, location: str | None = None)
 
 def silver_change_feed(spark: SparkSession, folder: str) -> DataFrame:
     """List the listings that the updates would insert or change, and in which columns."""
-    before = silver_rows(spark, folder, *LISTING_COLUMNS)
-    winners = merge.winning_updates(before, Catalogue(spark, folder).listing_updates)
-    return conflicts.change_feed(winners)
+    updates = Catalogue(spark, folder).listing_updates
+    before = silver_rows(spark, folder, *LISTING_COLUMNS, among=partial(merge.touched_by, updates))
+    return conflicts.change_feed(merge.winners_against(before, updates))
 
 
 def gold_refresh(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
@@ -38,9 +40,17 @@ def gold_refresh(spark: SparkSession, folder: str, location: str | None = None)
 
 def listing_history(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Store each listing's reported sales, score and publisher as validity periods."""
+    return Warehouse(spark, location).overwrite(LISTING_HISTORY, _versions(spark, folder))
+
+
+def reported_sales_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Show the feed's total sales as they stood at the end of each day, restatements included."""
+    return timing.reported_sales_by_day(_versions(spark, folder))
+
+
+def _versions(spark: SparkSession, folder: str) -> DataFrame:
     changes = silver.conform(Catalogue(spark, folder).listing_updates)
-    versions = validity_periods(changes, LISTING_KEY, TRACKED_COLUMNS, "changed_at", "update_id")
-    return Warehouse(spark, location).overwrite(LISTING_HISTORY, versions)
+    return validity_periods(changes, LISTING_KEY, TRACKED_COLUMNS, "changed_at", "update_id")
 
 
 def _stored_silver(spark: SparkSession, folder: str, location: str | None) -> Warehouse:

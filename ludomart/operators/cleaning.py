@@ -5,9 +5,10 @@ cleaning they describe.
 """
 
 from abc import ABC, abstractmethod
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -95,7 +96,7 @@ def conform_table(rows: DataFrame, rules: Mapping[str, Rule]) -> DataFrame:
 
     Ranges are checked in a projection of their own, so that each number is parsed once.
     """
-    parsed = rows.withColumns({name: rule.parse(F.col(name)) for name, rule in rules.items()})
+    parsed = rows.withColumns({name: _parsed(name, rule) for name, rule in rules.items()})
     checked = {
         name: _within(name, rule.low, rule.high)
         for name, rule in rules.items()
@@ -131,9 +132,12 @@ def rule_audit(rows: DataFrame, rules: Mapping[str, Rule]) -> DataFrame:
     """
     cells = rows.unpivot([], list(rules), "column_name", "value")
     values = cells.groupBy("column_name", "value").count()
+    columns_under = defaultdict(list)
+    for name, rule in rules.items():
+        columns_under[rule].append(name)
     outcomes = [
-        F.when(F.col("column_name") == name, rule.outcome(F.col("value")))
-        for name, rule in rules.items()
+        F.when(F.col("column_name").isin(names), rule.outcome(F.col("value")))
+        for rule, names in columns_under.items()
     ]
     return values.groupBy("column_name", F.coalesce(*outcomes).alias("outcome")).agg(
         F.sum("count").alias("cells"), F.count("value").alias("distinct_values")
@@ -174,6 +178,13 @@ def null_negative(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return null_outside_range(rows, columns, 0, None)
 
 
+@cache
+def _parsed(name: str, rule: Rule) -> Column:
+    """Building an expression takes many calls into the JVM, and streams ask again every batch."""
+    return rule.parse(F.col(name))
+
+
+@cache
 def _within(name: str, low: float | None, high: float | None) -> Column:
     value = F.col(name)
     return F.when(in_range(value, low, high), value)

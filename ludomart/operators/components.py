@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ludomart.operators import contraction
-from ludomart.operators.joins import broadcast_if_small
+from ludomart.operators.joins import broadcast_if_small, summary_enrich
 from ludomart.operators.rows import union_all
 from ludomart.sources.scratch import materialize
 
@@ -50,6 +50,6 @@ def _open_roots(forest: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move the lower end of each edge on to its own smallest neighbour."""
-    onward = edges.groupBy(F.col("node").alias("via")).agg(F.min("root").alias("lowest"))
-    moved = edges.join(onward, F.col("root") == F.col("via"), "left")
-    return moved.select("node", F.coalesce("lowest", "root").alias("root")).distinct()
+    onward = edges.groupBy("node").agg(F.min("root")).toDF("root", "lowest")
+    moved = summary_enrich(edges, onward, "root", {"lowest": F.col("root")})
+    return moved.select("node", F.col("lowest").alias("root")).distinct()

@@ -1,4 +1,8 @@
-"""Lookups and key matching."""
+"""Lookups and key matching.
+
+A side that is checked to be small is broadcast. Any other is joined through a shuffle, in which
+adaptive execution splits hot keys, but only if neither side is aggregated within that shuffle.
+"""
 
 from collections.abc import Mapping, Sequence
 from datetime import datetime
@@ -6,17 +10,21 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ludomart.sources.scratch import materialize
+
 # Spark estimates a stored table by its compressed size, so this leaves room to unpack it.
 BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
 
 
-def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Ask for a broadcast only if Spark's statistics put the rows under the limit.
-
-    Beyond it the join shuffles, and adaptive execution splits its hot keys.
-    """
+def is_small(rows: DataFrame) -> bool:
+    """Whether Spark's statistics, which rest on file sizes, put the rows under the limit."""
     size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return F.broadcast(rows) if size <= limit_bytes else rows
+    return size <= BROADCAST_LIMIT_BYTES
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """The rows, with a request to broadcast them if they are small."""
+    return F.broadcast(rows) if is_small(rows) else rows
 
 
 def lookup_enrich(
@@ -34,6 +42,16 @@ def lookup_enrich(
     return joined.select(*rows.columns, *added)
 
 
+def summary_enrich(
+    rows: DataFrame, summaries: DataFrame, on: str, fallbacks: Mapping[str, Column | None]
+) -> DataFrame:
+    """`lookup_enrich` from aggregates of the rows' own groups, however large one of them is.
+
+    The aggregates are stored first. Joined directly, they would pin each group to a single task.
+    """
+    return lookup_enrich(rows, materialize(summaries.select(on, *fallbacks), on), on, fallbacks)
+
+
 def alias_group(rows: DataFrame, column: str, aliases: DataFrame, out: str) -> DataFrame:
     """Add the group that `aliases` gives for exactly this name, or else the name itself."""
     return lookup_enrich(rows, aliases, column, {out: F.col(column)})

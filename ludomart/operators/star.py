@@ -2,12 +2,14 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ludomart.functions.keys import KeyFunction, hash_key
-from ludomart.operators.joins import broadcast_if_small, matching_rows
+from ludomart.operators.joins import is_small, matching_rows
 from ludomart.operators.rows import filter_present
 
 
@@ -93,7 +95,13 @@ def star_flatten(fact: DataFrame, members: Mapping[Dimension, DataFrame]) -> Dat
     """
     for dimension, rows in members.items():
         unique = rows.dropDuplicates([dimension.id_column])
-        fact = fact.join(broadcast_if_small(unique), dimension.id_column, "left")
+        if is_small(rows):
+            unique = F.broadcast(unique)
+        elif dimension.few_members:
+            # One member may have a large part of the facts. Spark can split them only if the
+            # join has a shuffle to itself.
+            unique = unique.hint("rebalance")
+        fact = fact.join(unique, dimension.id_column, "left")
     return fact
 
 
@@ -107,10 +115,9 @@ def used_members(members: DataFrame, dimension: Dimension, fact: DataFrame) -> D
 
 def orphan_facts(fact: DataFrame, members: Mapping[Dimension, DataFrame]) -> DataFrame:
     """Facts with a non-null id that its dimension lacks."""
-    joined, is_orphan = fact, F.lit(False)
-    for dimension, rows in members.items():
-        own, known = F.col(dimension.id_column), f"_known_{dimension.id_column}"
-        ids = rows.select(own.alias(known)).distinct()
-        joined = joined.join(broadcast_if_small(ids), own == F.col(known), "left")
-        is_orphan |= own.isNotNull() & F.col(known).isNull()
-    return joined.where(is_orphan).select(*fact.columns)
+    marks = {
+        dimension: rows.select(dimension.id_column, F.lit(True).alias(f"_has_{dimension.id_column}"))
+        for dimension, rows in members.items()
+    }
+    dangling = [F.isnotnull(each.id_column) & F.isnull(f"_has_{each.id_column}") for each in marks]
+    return star_flatten(fact, marks).where(reduce(or_, dangling)).select(*fact.columns)

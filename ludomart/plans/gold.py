@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ludomart.functions.keys import KeyFunction, hash_key
+from ludomart.functions.keys import KeyFunction, digest_key, hash_key
 from ludomart.operators import derive
 from ludomart.operators.profile import table_census
 from ludomart.operators.rows import union_all
@@ -77,12 +77,20 @@ def star(silver: DataFrame, key: KeyFunction = hash_key) -> dict[str, DataFrame]
     return {**dimensions, FACT_SALES: fact(silver, key)}
 
 
-def build(warehouse: Warehouse, key: KeyFunction = hash_key) -> None:
-    """Replace all six gold tables at once, from the stored silver table."""
+def build(warehouse: Warehouse, wide_ids: bool = False) -> None:
+    """Replace all six gold tables at once, from the stored silver table.
+
+    `wide_ids` gives 128-bit text ids instead of 64-bit numbers, for a billion listings or more.
+    """
     silver = warehouse.read(SILVER_SALES)
-    staged = warehouse.stage_all(star(silver, key))
+    staged = warehouse.stage_all(star(silver, digest_key if wide_ids else hash_key))
     require_same_grain(silver, warehouse.load(staged[FACT_SALES]))
-    warehouse.publish(*staged.values(), built_to="gold")
+    warehouse.publish(*staged.values(), built_to="gold", wide_ids=wide_ids)
+
+
+def stored_key(warehouse: Warehouse) -> KeyFunction:
+    """The function that made the ids of the stored star."""
+    return digest_key if warehouse.note("wide_ids") else hash_key
 
 
 def require_same_grain(silver: DataFrame, facts: DataFrame) -> None:

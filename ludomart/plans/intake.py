@@ -1,12 +1,13 @@
-"""Two careful ways into bronze: only files that check out, and only files that are new."""
+"""Careful ways into bronze: only files that check out, only new files, or by column name."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludomart.analytics.files import checksum_verify
 from ludomart.functions import csv_text
+from ludomart.functions.text import ascii_lower
 from ludomart.operators.aggregates import grouped_measures
-from ludomart.operators.joins import broadcast_if_small
+from ludomart.operators.joins import broadcast_if_small, lookup_enrich
 from ludomart.operators.rows import union_all
 from ludomart.plans import bronze
 from ludomart.schema import BRONZE_SALES, RAW_COLUMNS
@@ -18,6 +19,9 @@ FILE_VERDICTS = "bronze.file_verdicts"
 QUARANTINE = "bronze.quarantined_records"
 LOAD_LOG = "bronze.load_log"
 
+# Other names that sources give to a declared column.
+HEADER_SYNONYMS = {"console": ("platform",), "pal_sales": ("eu_sales",)}
+
 
 def load_verified(warehouse: Warehouse, folder: str, register: DataFrame) -> None:
     """Replace bronze by the well-formed records of files with the right checksum and header.
@@ -94,6 +98,28 @@ def load_new_files(warehouse: Warehouse, folder: str, lineage: bronze.Lineage) -
     )
 
 
+def scan_by_header(spark: SparkSession, folder: str) -> DataFrame:
+    """Like `landing.csv_scan`, but each file's fields bind by the names in its own header.
+
+    Case, outer spaces and known synonyms do not matter. A column that a file lacks is null.
+    """
+    names = F.transform(csv_text.fields(F.col("header")), lambda name: ascii_lower(F.trim(name)))
+
+    def position(column: str) -> Column:
+        spellings = (column, *HEADER_SYNONYMS.get(column, ()))
+        found = [F.nullifzero(F.array_position("names", spelling)) for spelling in spellings]
+        return F.coalesce(*found).cast("int").alias(column)
+
+    headers = landing.inspect_files(landing.list_files(spark, folder), folder)
+    layouts = headers.withColumn("names", names).select("file_id", *map(position, RAW_COLUMNS))
+    layouts = materialize(layouts, "layouts")
+    (width,) = layouts.agg(F.max(F.greatest(*RAW_COLUMNS))).first()
+    fields = tuple(f"field_{number}" for number in range(width or 1))
+    records = landing.csv_scan(spark, folder, fields).withColumn("fields", F.array(*fields))
+    located = lookup_enrich(records, layouts, "file_id", dict.fromkeys(RAW_COLUMNS))
+    return located.select("file_id", *[F.try_element_at("fields", c).alias(c) for c in RAW_COLUMNS])
+
+
 def _judge_files(folder: str, register: DataFrame) -> DataFrame:
     files = landing.inspect_files(landing.list_files(register.sparkSession, folder), folder)
     declared_header = csv_text.fields(F.col("header")).eqNullSafe(F.lit(list(RAW_COLUMNS)))

@@ -4,7 +4,7 @@ A warehouse has them stored. From a catalogue they are derived on the fly, in on
 carries only the rows and columns that can bear on the result.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,13 +20,25 @@ from ludomart.sources.warehouse import Warehouse
 SALES = silver.FIGURES[:1]
 SALES_AND_SCORE = silver.FIGURES
 
+KeyFilter = Callable[[DataFrame], DataFrame]
+
 
 def silver_rows(
-    spark: SparkSession, folder: str, *columns: str, having: Sequence[str] = ()
+    spark: SparkSession,
+    folder: str,
+    *columns: str,
+    having: Sequence[str] = (),
+    among: KeyFilter | None = None,
 ) -> DataFrame:
-    """These columns of the silver rows, plus those in `having`, which must not be null."""
-    stored = Warehouse(spark, folder).find(SILVER_SALES)
-    rows = _derive(Catalogue(spark, folder), columns, having) if stored is None else stored
+    """These columns of the silver rows, plus those in `having`, which must not be null.
+
+    `among` picks listings by their title and platform code alone, so it can run before the shuffle.
+    """
+    rows = Warehouse(spark, folder).find(SILVER_SALES)
+    if rows is None:
+        rows = _derive(Catalogue(spark, folder), columns, having, among)
+    elif among:
+        rows = among(rows)
     return filter_present(rows, having).select(*columns, *having)
 
 
@@ -56,13 +68,19 @@ def flat_rows(
     return filter_present(rows, having).drop("developer").select(*columns, *having)
 
 
-def _derive(catalogue: Catalogue, columns: Sequence[str], having: Sequence[str]) -> DataFrame:
+def _derive(
+    catalogue: Catalogue,
+    columns: Sequence[str],
+    having: Sequence[str],
+    among: KeyFilter | None = None,
+) -> DataFrame:
     records = catalogue.game_listings
     if tuple(having) in (SALES, SALES_AND_SCORE):
         records = filter_present(records, having)
+    copies = among(silver.conform(records)) if among else silver.conform(records)
     wanted = {*columns, *having}
     sources = {DERIVED_COLUMNS.get(name, name) for name in wanted}
-    rows = silver.with_flags(silver.best_records(silver.conform(records), sources))
+    rows = silver.with_flags(silver.best_records(copies, sources))
     if wanted & {"platform", "platform_family"}:
         rows = silver.with_platform(rows, catalogue.platform_map)
     if "publisher_group" in wanted:

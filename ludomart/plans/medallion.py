@@ -7,7 +7,6 @@ Each layer reads only the stored tables of the one before. When it publishes, it
 from pyspark.sql import DataFrame
 
 from ludomart.analytics.questions import STANDING_QUESTIONS
-from ludomart.functions.keys import KeyFunction, hash_key
 from ludomart.plans import bronze, gold, silver
 from ludomart.schema import BRONZE_SALES, FACT_SALES, PLATFORM_LOOKUP, SILVER_SALES
 from ludomart.sources.landing import csv_scan
@@ -25,7 +24,7 @@ def run(
     lineage: bronze.Lineage,
     lookups: Lookups,
     layers: tuple[str, ...] = LAYERS,
-    key: KeyFunction = hash_key,
+    wide_ids: bool = False,
 ) -> None:
     """Build `layers` in order, replacing their tables.
 
@@ -42,7 +41,7 @@ def run(
     if "silver" in layers:
         silver.build(warehouse, lookups)
     if "gold" in layers:
-        gold.build(warehouse, key)
+        gold.build(warehouse, wide_ids)
         gold.publish_view(warehouse)
     if "answer" in layers:
         store_answers(warehouse)

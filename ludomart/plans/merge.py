@@ -9,8 +9,6 @@ from functools import partial
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ludomart.functions.keys import KeyFunction, hash_key
-from ludomart.operators.derive import surrogate_key
 from ludomart.operators.joins import matching_rows
 from ludomart.operators.rows import union_all
 from ludomart.operators.star import Dimension, build_dimension, used_members
@@ -29,22 +27,31 @@ from ludomart.sources.scratch import materialize
 from ludomart.sources.warehouse import Version, Warehouse
 
 
+def touched_by(updates: DataFrame, listings: DataFrame) -> DataFrame:
+    """The rows of those listings that have an update."""
+    keys = silver.conform(updates).select(*LISTING_KEY).distinct()
+    return matching_rows(listings, keys, LISTING_KEY)
+
+
 def winning_updates(stored: DataFrame | None, updates: DataFrame) -> DataFrame:
-    """The cleaned updates that bring a new listing or beat its stored record, one per listing.
+    """`winners_against` the records in a stored table, which need not exist yet."""
+    if stored is None:
+        nothing = silver.conform(updates).select(*LISTING_COLUMNS, "update_id").where(F.lit(False))
+        return winners_against(nothing, updates)
+    return winners_against(touched_by(updates, stored).drop(*DERIVED_COLUMNS), updates)
+
 
-    They have the stored records' columns, and the beaten record, if any, in `replaced`. An update
-    that merely equals the stored record loses, so merging it twice changes nothing.
+def winners_against(rivals: DataFrame, updates: DataFrame) -> DataFrame:
+    """The cleaned updates that bring a new listing or beat its record in `rivals`, one for each.
+
+    They have the columns of `rivals`, and the beaten record, if any, in `replaced`. An update
+    that merely equals its rival loses, so merging it twice changes nothing.
     """
     offered = silver.conform(updates).withColumn(LOAD_TIME, F.current_timestamp())
-    if stored is None:
-        stored = offered.select(*LISTING_COLUMNS, "update_id").where(F.lit(False))
-    stored = stored.drop(*DERIVED_COLUMNS)
-    offered = offered.select(*[name for name in stored.columns if name in offered.columns])
-
-    rivals = matching_rows(stored, offered.select(*LISTING_KEY).distinct(), LISTING_KEY)
+    offered = offered.select(*[name for name in rivals.columns if name in offered.columns])
     pairs = union_all([rivals, silver.best_records(offered).withColumn("_offered", F.lit(True))])
     best_first = Window.partitionBy(*LISTING_KEY).orderBy(
-        *silver.preference(stored.columns), F.asc_nulls_first("_offered")
+        *silver.preference(rivals.columns), F.asc_nulls_first("_offered")
     )
     ranked = pairs.withColumns(
         {
@@ -66,13 +73,11 @@ def merge_into_silver(warehouse: Warehouse, updates: DataFrame, lookups: Lookups
     warehouse.publish(warehouse.stage_upsert(SILVER_SALES, changed, LISTING_KEY), built_to="silver")
 
 
-def merge_into_gold(
-    warehouse: Warehouse, updates: DataFrame, lookups: Lookups, key: KeyFunction = hash_key
-) -> None:
+def merge_into_gold(warehouse: Warehouse, updates: DataFrame, lookups: Lookups) -> None:
     """Merge updates into silver and into the star, and publish both in one step."""
     if "gold" in medallion.unfinished_layers(warehouse):
-        raise RuntimeError("the star is older than the silver table; build the gold layer first")
-    spark = warehouse.spark
+        raise RuntimeError("the star is not current; build the gold layer first")
+    spark, key = warehouse.spark, gold.stored_key(warehouse)
     changed = materialize(changed_rows(warehouse.read(SILVER_SALES), updates, lookups), "changes")
     silver_version, fact_version = concurrently(
         spark,
@@ -83,9 +88,9 @@ def merge_into_gold(
 
     def stage_titles() -> Version:
         """A title's developer depends on all its listings. No title ever disappears."""
-        identified = partial(surrogate_key, columns=["title"], out="_id", key=key)
-        touched = identified(changed).select("_id").distinct()
-        titles = build_dimension(matching_rows(identified(listings), touched, ["_id"]), gold.TITLE, key)
+        touched = changed.select(key("title").alias("_id")).distinct()
+        affected = matching_rows(listings.withColumn("_id", key("title")), touched, ["_id"])
+        titles = build_dimension(affected, gold.TITLE, key)
         return warehouse.stage_upsert(gold.TITLE.table, titles, [gold.TITLE.id_column])
 
     def stage_members(dimension: Dimension) -> Version:

@@ -11,8 +11,14 @@ from ludomart.sources import file_tasks
 from ludomart.sources.hadoop import Folder
 from ludomart.sources.scratch import scratch_path
 
-# Quotes are escaped by doubling them; a backslash is an ordinary character.
-CSV_DIALECT = {"quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
+CSV_DIALECT = {
+    # Quotes are escaped by doubling them; a backslash is an ordinary character.
+    "quote": '"',
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    # The parser sees one line at a time, yet would allocate two megabytes for every file.
+    "inputBufferSize": "32768",
+}
 
 # A line never holds a carriage return, so with these settings all of it is one field.
 _WHOLE_LINE = {"sep": "\r\r", "quote": "\r"}

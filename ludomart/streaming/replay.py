@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ludomart.session import temporary_settings
+
 
 def waves(rows: DataFrame, order: Column, count: int) -> list[DataFrame]:
     """All rows, cut into `count` consecutive ranges of a number that is never null."""
@@ -26,6 +28,11 @@ def replay(
     count: int = 3,
 ) -> None:
     """Let the rows `arrive` in waves. After each, `start` the stream and wait until it stops."""
-    for wave in waves(rows, order, count):
-        arrive(wave)
-        start().awaitTermination()
+    spark = rows.sparkSession
+    # By default Spark looks up the files of a batch with one task for each of them.
+    listing_tasks = str(spark.sparkContext.defaultParallelism)
+    settings = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}
+    with temporary_settings(spark, settings):
+        for wave in waves(rows, order, count):
+            arrive(wave)
+            start().awaitTermination()
