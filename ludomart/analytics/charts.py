@@ -65,12 +65,14 @@ def share_panels(shares: DataFrame) -> DataFrame:
     millions = F.bround(amount("sales")).cast("string")
     label = F.concat(_one_decimal("share_pct"), F.lit("% ("), millions, F.lit(" mi)"))
     position = _position("share_pct", "publisher", within=["period"])
-    return shares.select("period", position, "publisher", "sales", "share_pct", label.alias("label"))
+    bars = shares.select("period", position, "publisher", "sales", "share_pct")
+    return bars.withColumn("label", label)
 
 
 def band_labels(bands: DataFrame) -> DataFrame:
     """Mean sales per score band, lowest scores first, labelled with the number of listings."""
-    ordered = bands.withColumn("_band", F.array_position(F.lit(list(SCORE_BANDS)), bands.score_band))
+    band_number = F.array_position(F.lit(list(SCORE_BANDS)), F.col("score_band"))
+    ordered = bands.withColumn("_band", band_number)
     label = F.concat(F.lit("n="), F.col("games").cast("string"))
     return ordered.select(_position("_band"), "score_band", "avg_sales", label.alias("label"))
 

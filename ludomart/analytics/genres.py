@@ -27,7 +27,7 @@ def regional_mix(flat: DataFrame) -> DataFrame:
     share = percent("sales", sales_of("region"))
     lift = ratio(share, percent(sales_of("genre"), "decade_sales"))
     reported = filter_present(totals, ["sales"]).withColumn("decade_sales", sales_of())
-    return as_doubles(reported.select(*totals.columns, share.alias("share_pct"), lift.alias("lift")))
+    return as_doubles(reported.withColumns({"share_pct": share, "lift": lift}).drop("decade_sales"))
 
 
 def sales_cube(flat: DataFrame) -> DataFrame:
@@ -47,7 +47,7 @@ def sales_cube(flat: DataFrame) -> DataFrame:
     cube = grouped_measures(
         union_all([sums, cube_distinct_counts(flat, CUBE_AXES, "title")]),
         ["level", *CUBE_AXES],
-        listings=F.sum("listings"),
+        listings=F.zeroifnull(F.sum("listings")),
         titles=F.zeroifnull(F.sum("distinct_count")),
         sales=F.sum("sales"),
         avg_score=ratio(F.sum("points"), F.sum("scores")),

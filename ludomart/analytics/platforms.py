@@ -89,7 +89,8 @@ def overlap(silver: DataFrame) -> DataFrame:
     # The diagonal of the matrix holds each platform's own number of titles.
     diagonal = F.col("platform_a") == F.col("platform_b")
     own_titles = F.max(F.when(diagonal, F.col("shared_titles")))
-    on_a, on_b = (own_titles.over(Window.partitionBy(side)) for side in ("platform_a", "platform_b"))
+    on_a = own_titles.over(Window.partitionBy("platform_a"))
+    on_b = own_titles.over(Window.partitionBy("platform_b"))
     jaccard = ratio("shared_titles", on_a + on_b - F.col("shared_titles")).alias("jaccard")
     return matrix.select(*matrix.columns[:3], jaccard, *matrix.columns[3:]).where(~diagonal)
 
@@ -101,7 +102,9 @@ def _release_patterns(silver: DataFrame) -> DataFrame:
     """
     trusted_date = F.when(~F.col("is_approx_date"), F.col("release_date"))
     releases = grouped_measures(
-        filter_present(silver, ["title", "platform"]), ["title", "platform"], day=F.min(trusted_date)
+        filter_present(silver, ["title", "platform"]),
+        ["title", "platform"],
+        day=F.min(trusted_date),
     )
     titles = grouped_measures(
         releases,

@@ -39,7 +39,8 @@ def file_scorecard(records: DataFrame, silver: DataFrame, register: DataFrame) -
     totals = {name: F.zeroifnull(F.sum(name)) for name in both.columns if name != "file_id"}
     origin = {"is_listed": F.lit(False), "source_name": None}
     listed = register.withColumn("is_listed", F.lit(True))
-    scorecard = lookup_enrich(grouped_measures(both, ["file_id"], **totals), listed, "file_id", origin)
+    files = grouped_measures(both, ["file_id"], **totals)
+    scorecard = lookup_enrich(files, listed, "file_id", origin)
     return as_doubles(scorecard.select("file_id", *origin, *totals))
 
 

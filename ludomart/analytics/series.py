@@ -27,7 +27,8 @@ _TRAILING_MARKERS = rf"(?: (?:{_MARKER})(?!\S))++\z"
 
 def stem(title: Column | str) -> Column:
     """What a title shares with its sequels and editions, as plain lower-case words."""
-    return F.regexp_replace(plain_words(F.regexp_replace(title, _SUBTITLE, "")), _TRAILING_MARKERS, "")
+    main_title = plain_words(F.regexp_replace(title, _SUBTITLE, ""))
+    return F.regexp_replace(main_title, _TRAILING_MARKERS, "")
 
 
 def with_series(listings: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ def port_performance(silver: DataFrame) -> DataFrame:
     those of the best first-day listing of the same titles, where both have a figure.
     """
     dated = filter_present(_dated(silver), ["title", "platform"])
-    dated = materialize(dated.select("title", "platform", "release_date", "total_sales"), "releases")
+    dated = materialize(dated.select("title", "platform", "release_date", "total_sales"), "dated")
     sales = F.col("total_sales")
     launch = F.min(F.struct("release_date", sales.isNull(), -sales, sales))
     titles = grouped_measures(dated, ["title"], launch=launch, last_day=F.max("release_date"))
@@ -62,7 +62,8 @@ def seasonality(silver: DataFrame) -> DataFrame:
         for measure in ("listings", "sales")
     }
     months = sales_per(released, "decade", "month").withColumns(shares)
-    return as_doubles(months.withColumn("sales_index", ratio("sales_share_pct", "listings_share_pct")))
+    index = ratio("sales_share_pct", "listings_share_pct")
+    return as_doubles(months.withColumn("sales_index", index))
 
 
 def reported_sales_by_day(versions: DataFrame) -> DataFrame:
@@ -86,7 +87,8 @@ def reported_sales_by_day(versions: DataFrame) -> DataFrame:
     )
     so_far = Window.orderBy("day")
     totals = {"listings": F.sum("new_listings"), "reported_sales": F.sum("sales_change")}
-    return as_doubles(days.withColumns({name: total.over(so_far) for name, total in totals.items()}))
+    running = {name: total.over(so_far) for name, total in totals.items()}
+    return as_doubles(days.withColumns(running))
 
 
 def _dated(silver: DataFrame) -> DataFrame:

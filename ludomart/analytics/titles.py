@@ -62,7 +62,8 @@ def variant_clusters(conformed: DataFrame) -> DataFrame:
     edges = summary_enrich(covered, shared, "cover", {"first": None}).where(node != F.col("first"))
     roots = connected_components(edges.select("node", "first"))
 
-    titles = lookup_enrich(sightings.select("title", "node").distinct(), roots, "node", {"root": node})
+    titles = sightings.select("title", "node").distinct()
+    titles = lookup_enrich(titles, roots, "node", {"root": node})
     titles = materialize(titles.drop("node"), "title-roots")
     clusters = grouped_measures(
         titles, ["root"], cluster_title=F.min("title"), cluster_size=F.count("*")

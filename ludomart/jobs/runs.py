@@ -36,7 +36,8 @@ def medallion_resume(spark: SparkSession, folder: str, location: str | None = No
 
     remaining = [layer for layer in medallion.unfinished_layers(warehouse) if layer != "answer"]
     _run(warehouse, catalogue, catalogue.game_listings, tuple(remaining))
-    reused = [short_name(name) for name, v in warehouse.versions().items() if v == left_behind.get(name)]
+    finished = warehouse.versions()
+    reused = [short_name(table) for table in left_behind if finished[table] == left_behind[table]]
     return _census(warehouse.read_all([BRONZE_SALES, SILVER_SALES, FACT_SALES])).select(
         "layer",
         "table_name",

@@ -2,7 +2,7 @@ WITH files AS (
     SELECT
         file_id,
         coalesce(epoch(collected_at) < epoch(TIMESTAMP '2025-04-15'), false) AS is_early,
-        first_value(file_id) OVER (PARTITION BY content ORDER BY is_early DESC, file_id) AS loaded_as
+        first(file_id) OVER (PARTITION BY content ORDER BY is_early DESC, file_id) AS loaded_as
     FROM export_files
     LEFT JOIN source_files USING (file_id)
 ), offers AS (

@@ -10,7 +10,8 @@ SELECT
     decade,
     platform,
     tenths / 10 AS sales,
-    (2000 * tenths + sum(tenths) OVER five) // nullif(2 * sum(tenths) OVER five, 0) / 10 AS share_pct
+    (2000 * tenths + sum(tenths) OVER five) // nullif(2 * sum(tenths) OVER five, 0) / 10
+        AS share_pct
 FROM leaders
 WINDOW five AS (PARTITION BY decade)
 ORDER BY decade, sales DESC, platform

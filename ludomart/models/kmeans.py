@@ -11,12 +11,13 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Cells per axis. Shares that add up to 1 over four axes touch about 5,000 of them.
+# Cells per axis. Shares that add up to 1 over four axes touch fewer than 5,000 cells.
 GRID = 18
 RESTARTS = 16
 
 # Refining ends once no more than this share of the points is nearer to another cluster's mean.
 TOLERANCE = 0.002
+MAX_PASSES = 200
 
 
 def cluster(points: DataFrame, axes: Sequence[str], k: int) -> Column:
@@ -24,15 +25,17 @@ def cluster(points: DataFrame, axes: Sequence[str], k: int) -> Column:
 
     All `k` clusters are used if there are that many different points.
     """
-    centres = _seed(points, axes, k)
+    previous, centres = None, _seed(points, axes, k)
     if not len(centres):
         return F.lit(0)
-    previous = None
-    while True:
-        means, moved = _refine(points, axes, k, centres, previous)
-        if previous is not None and len(previous) == len(centres) and moved <= TOLERANCE:
+    for _ in range(MAX_PASSES):
+        means, moved = _refine(points, axes, centres, previous)
+        if moved <= TOLERANCE:
             return _nearest(axes, previous)["cluster"]
         previous, centres = centres, means
+        if len(means) < k and (more := _split_a_cluster(points, axes, means)) is not None:
+            previous, centres = None, more
+    raise RuntimeError(f"the clusters have not settled after {MAX_PASSES} passes")
 
 
 def _nearest(axes: Sequence[str], centres: np.ndarray) -> Column:
@@ -50,23 +53,32 @@ def _nearest(axes: Sequence[str], centres: np.ndarray) -> Column:
 
 
 def _refine(
-    points: DataFrame, axes: Sequence[str], k: int, centres: np.ndarray, previous: np.ndarray | None
+    points: DataFrame, axes: Sequence[str], centres: np.ndarray, previous: np.ndarray | None
 ) -> tuple[np.ndarray, float]:
     """The clusters' means, and the share of points that left their cluster under `previous`."""
     before = F.lit(-1) if previous is None else _nearest(axes, previous)["cluster"]
-    assigned = points.select(*axes, _nearest(axes, centres).alias("to"), before.alias("before"))
-    clusters = assigned.groupBy("to.cluster").agg(
+    assigned = points.withColumns({"cluster": _nearest(axes, centres)["cluster"], "before": before})
+    clusters = assigned.groupBy("cluster").agg(
         F.count("*").alias("size"),
-        F.count_if(F.col("before") != F.col("to.cluster")).alias("moved"),
+        F.count_if(F.col("before") != F.col("cluster")).alias("moved"),
         F.array(*[F.avg(axis) for axis in axes]).alias("mean"),
     )
-    found = sorted(clusters.collect())
-    means = [each.mean for each in found]
-    if len(found) < k:
-        farthest = assigned.agg(F.max(F.struct("to.distance", F.array(*axes).alias("at")))).first()[0]
-        if farthest.distance > 0:
-            means.append(farthest.at)
-    return np.array(means), sum(each.moved for each in found) / sum(each.size for each in found)
+    _, sizes, moved, means = zip(*sorted(clusters.collect()), strict=True)
+    return np.array(means), sum(moved) / sum(sizes)
+
+
+def _split_a_cluster(
+    points: DataFrame, axes: Sequence[str], centres: np.ndarray
+) -> np.ndarray | None:
+    """The centres with one replaced by two different points of its cluster, if any has two."""
+    point = F.array(*axes)
+    ends = points.groupBy(_nearest(axes, centres)["cluster"].alias("cluster")).agg(
+        F.min(point).alias("low"), F.max(point).alias("high")
+    )
+    mixed = min(ends.where(F.col("low") != F.col("high")).collect(), default=None)
+    if mixed is None:
+        return None
+    return np.vstack([np.delete(centres, mixed.cluster, axis=0), mixed.low, mixed.high])
 
 
 def _seed(points: DataFrame, axes: Sequence[str], k: int) -> np.ndarray:

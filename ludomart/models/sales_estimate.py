@@ -6,6 +6,7 @@ coefficient each, so those effects are kept in a table and joined in.
 """
 
 from dataclasses import dataclass
+from operator import mul
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
@@ -53,7 +54,7 @@ class SalesModel:
 
     def predict(self, listings: DataFrame) -> DataFrame:
         """Add `predicted_sales`, which is never null or negative."""
-        terms = [weight * feature for weight, feature in zip(self.weights, _features(self.baseline))]
+        terms = map(mul, self.weights, _features(self.baseline))
         sales = F.expm1(F.greatest(sum(terms, F.lit(self.intercept)), F.lit(0.0)))
         joined = _with_totals(listings, self.totals)
         return joined.select(*listings.columns, sales.alias("predicted_sales"))
@@ -76,7 +77,8 @@ def estimate_missing(silver: DataFrame) -> tuple[DataFrame, SalesModel]:
     listings = holdout.with_role(silver, F.isnull("total_sales"), "missing")
     training, others = holdout.split(materialize(listings, "listings"))
     model = SalesModel.fit(training)
-    return model.predict(others).select(*LISTING_KEY, "role", "total_sales", "predicted_sales"), model
+    estimates = model.predict(others)
+    return estimates.select(*LISTING_KEY, "role", "total_sales", "predicted_sales"), model
 
 
 def _with_totals(listings: DataFrame, totals: DataFrame) -> DataFrame:

@@ -60,7 +60,7 @@ def _walk(links: DataFrame) -> tuple[DataFrame, int]:
 def _extend(walks: DataFrame) -> DataFrame:
     """Append to each walk, several times over, the walk that starts where it stands."""
     onward = broadcast_if_small(
-        walks.select(F.col("node").alias("ahead"), F.struct("ahead", "hops", "smallest").alias("on"))
+        walks.select("node", F.struct("ahead", "hops", "smallest")).toDF("ahead", "on")
     )
     for _ in range(_JUMPS_PER_PASS):
         walks = walks.join(onward, "ahead", "left").select(

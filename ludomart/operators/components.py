@@ -1,55 +1,49 @@
-"""Connected components of a graph of any size and diameter.
+"""Connected components of a graph of any size and diameter, by repeated contraction.
 
-Passes alternate a contraction inside each task with the large-star step of Kiveris et al.,
-"Connected Components in MapReduce and Beyond" (2014), which shortens the chains that cross
-tasks. Components leave the loop as soon as they are finished, so later passes are small.
+Each task turns a bounded chunk of edges into stars. Where stars share a node, their centres are
+linked, and those links are the next, smaller graph. Centres are picked by a hash that changes
+with every pass, so even a long chain shrinks by a constant factor each time; see Bögeholz, Brand
+and Todor, "In-database connected component analysis" (2020).
 """
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ludomart.operators import contraction
-from ludomart.operators.joins import broadcast_if_small, summary_enrich
-from ludomart.operators.rows import union_all
+from ludomart.operators.aggregates import grouped_measures
+from ludomart.operators.joins import lookup_enrich
 from ludomart.sources.scratch import materialize
 
 
 def connected_components(edges: DataFrame, edges_per_chunk: int = 1_000_000) -> DataFrame:
-    """Each `node` of a two-column edge list with its `root`, the smallest node of its component.
+    """Each `node` of a two-column edge list with its `root`, one node of its component.
 
-    Roots themselves have no row. No task holds more than `edges_per_chunk` edges in memory.
-    """
-    ends = edges.columns
-    edges = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
-    finished = []
-    while True:
-        forest = materialize(_contract(edges, edges_per_chunk), "forest")
-        open_roots = materialize(_open_roots(forest), "open-roots")
-        if open_roots.isEmpty():
-            return union_all([*finished, forest])
-        open_roots = broadcast_if_small(open_roots)
-        finished.append(forest.join(open_roots, "root", "left_anti").select("node", "root"))
-        edges = _large_star(forest.join(open_roots, "root", "left_semi"))
-
-
-def _contract(edges: DataFrame, edges_per_chunk: int) -> DataFrame:
-    """Replace each chunk of edges by stars that connect the same nodes.
-
-    Ranges keep a node's edges together, yet split those of a node that has very many.
+    No task holds more than `edges_per_chunk` edges in memory.
     """
-    chunks = edges.repartitionByRange("node", "root").sortWithinPartitions("node", "root")
-    return chunks.mapInArrow(contraction.task(edges_per_chunk), edges.schema)
-
-
-def _open_roots(forest: DataFrame) -> DataFrame:
-    """Roots of the stars that share a node with another star."""
-    members = forest.unionByName(forest.select(F.col("root").alias("node"), "root").distinct())
-    shared = members.groupBy("node").count().where(F.col("count") > 1)
-    return members.join(shared, "node", "left_semi").select("root").distinct()
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Move the lower end of each edge on to its own smallest neighbour."""
-    onward = edges.groupBy("node").agg(F.min("root")).toDF("root", "lowest")
-    moved = summary_enrich(edges, onward, "root", {"lowest": F.col("root")})
-    return moved.select("node", F.col("lowest").alias("root")).distinct()
+    levels = []
+    for level in count():
+        stars = materialize(_contract(edges, level, edges_per_chunk), "stars")
+        centres = grouped_measures(stars, ["node"], root=F.min("centre"), last=F.max("centre"))
+        centres = materialize(centres, "centres")
+        levels.append(centres.drop("last"))
+        shared = centres.where(F.col("root") != F.col("last"))
+        if shared.isEmpty():
+            break
+        links = stars.join(shared, "node").where(F.col("centre") != F.col("root"))
+        edges = links.select("centre", "root").distinct()
+
+    roots = levels.pop()
+    for finer in reversed(levels):
+        onward = lookup_enrich(finer, roots.toDF("root", "final"), "root", {"final": F.col("root")})
+        roots = onward.select("node", F.col("final").alias("root"))
+    return roots
+
+
+def _contract(edges: DataFrame, level: int, edges_per_chunk: int) -> DataFrame:
+    """Ranges keep similar names together, yet split the edges of a node that has very many."""
+    chunks = edges.toDF("a", "b").repartitionByRange("a", "b").sortWithinPartitions("a", "b")
+    drawn = chunks.withColumns({f"{end}_draw": F.xxhash64(F.lit(level), end) for end in "ab"})
+    kind = dict(chunks.dtypes)["a"]
+    return drawn.mapInArrow(contraction.task(edges_per_chunk), f"node {kind}, centre {kind}")

@@ -13,9 +13,12 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def task(edges_per_chunk: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """A task that links every node of each chunk to the smallest node it is connected to there."""
+    """A task that gives each `node` of a chunk its `centre`: the lowest draw connected to it there.
 
-    def contract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    Edges have the ends `a` and `b`, and those ends' `a_draw` and `b_draw`.
+    """
+
+    def to_stars(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending = None
         for batch in batches:
             table = pa.table(batch)
@@ -26,18 +29,18 @@ def task(edges_per_chunk: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[
         if pending is not None and pending.num_rows:
             yield _stars(pending)
 
-    return contract
+    return to_stars
 
 
 def _stars(edges: pa.Table) -> pa.RecordBatch:
-    ends = pa.chunked_array(edges["node"].chunks + edges["root"].chunks)
-    names = ends.unique().sort()
-    first, second = pc.index_in(ends, names).to_numpy().reshape(2, -1)
-    root = np.arange(len(names))
-    while (root[first] != root[second]).any():
-        tops = np.sort([root[first], root[second]], axis=0)
-        np.minimum.at(root, tops[1], tops[0])
-        while (root != root[root]).any():
-            root = root[root]
-    leaves = np.flatnonzero(root != np.arange(len(names)))
-    return pa.record_batch({"node": names.take(leaves), "root": names.take(root[leaves])})
+    ends = pa.chunked_array(edges["a"].chunks + edges["b"].chunks)
+    draws = pa.chunked_array(edges["a_draw"].chunks + edges["b_draw"].chunks)
+    nodes = ends.take(pc.sort_indices(draws)).unique()
+    a, b = pc.index_in(ends, nodes).to_numpy().reshape(2, -1)
+    centre = np.arange(len(nodes))
+    while (centre[a] != centre[b]).any():
+        lower, higher = np.sort([centre[a], centre[b]], axis=0)
+        np.minimum.at(centre, higher, lower)
+        while (centre != centre[centre]).any():
+            centre = centre[centre]
+    return pa.record_batch({"node": nodes, "centre": nodes.take(centre)})

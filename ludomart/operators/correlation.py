@@ -31,7 +31,11 @@ def correlations(rows: DataFrame, group: Sequence[str], x: str, y: str) -> DataF
         return F.when(both_vary, F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))
 
     return grouped_measures(
-        pairs, group, count=F.sum("count"), pearson=correlation("value"), spearman=correlation("rank")
+        pairs,
+        group,
+        count=F.sum("count"),
+        pearson=correlation("value"),
+        spearman=correlation("rank"),
     )
 
 

@@ -9,13 +9,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ludomart.operators.aggregates import grouped_measures
+from ludomart.operators.rows import union_all
 
 
 def cube_sums(rows: DataFrame, axes: Sequence[str], **measures: Column) -> DataFrame:
-    """Additive measures, computed once per finest cell and rolled up from there."""
+    """Additive measures, computed once per finest cell and rolled up from there.
+
+    The grand total is summed on its own, since Spark's cube has none for an empty table.
+    """
     cells = grouped_measures(rows, axes, **measures)
-    sums = [F.sum(name).alias(name) for name in measures]
-    return cells.cube(*axes).agg(F.grouping_id().cast("int").alias("level"), *sums)
+    sums, top_level = [F.sum(name).alias(name) for name in measures], 2 ** len(axes) - 1
+    cube = cells.cube(*axes).agg(F.grouping_id().cast("int").alias("level"), *sums)
+    grand_total = cells.agg(F.lit(top_level).alias("level"), *sums)
+    return union_all([cube.where(F.col("level") < top_level), grand_total])
 
 
 def cube_distinct_counts(rows: DataFrame, axes: Sequence[str], column: str) -> DataFrame:

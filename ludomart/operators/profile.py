@@ -39,7 +39,7 @@ def null_profile(rows: DataFrame) -> DataFrame:
 def layer_reconcile(
     before: DataFrame, after: DataFrame, conditions: Mapping[str, Column]
 ) -> DataFrame:
-    """One row with `rows_before`, `rows_after`, `rows_removed` and conditional counts of `after`."""
+    """One row with `rows_before`, `rows_after`, `rows_removed`, and counts of `after`."""
     counts = union_all(
         [
             row_count(before, "rows_before"),

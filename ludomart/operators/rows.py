@@ -22,6 +22,12 @@ def filter_range(
     return rows.where(in_range(F.col(column), low, high))
 
 
+def no_rows(like: DataFrame) -> DataFrame:
+    """An empty table with the columns of a table or a stream."""
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in like.schema]
+    return like.sparkSession.range(0).select(*nulls).where(F.lit(False))
+
+
 def as_doubles(rows: DataFrame) -> DataFrame:
     """The rows with every decimal column as a double, for results whose arithmetic is done."""
     exact = [name for name, kind in rows.dtypes if kind.startswith("decimal")]

@@ -116,8 +116,8 @@ def used_members(members: DataFrame, dimension: Dimension, fact: DataFrame) -> D
 def orphan_facts(fact: DataFrame, members: Mapping[Dimension, DataFrame]) -> DataFrame:
     """Facts with a non-null id that its dimension lacks."""
     marks = {
-        dimension: rows.select(dimension.id_column, F.lit(True).alias(f"_has_{dimension.id_column}"))
-        for dimension, rows in members.items()
+        each: rows.select(each.id_column, F.lit(True).alias(f"_has_{each.id_column}"))
+        for each, rows in members.items()
     }
     dangling = [F.isnotnull(each.id_column) & F.isnull(f"_has_{each.id_column}") for each in marks]
     return star_flatten(fact, marks).where(reduce(or_, dangling)).select(*fact.columns)

@@ -136,7 +136,8 @@ def _decide_files(offered: DataFrame, folder: str, log: DataFrame | None) -> Dat
     if log is None:
         return _claim_contents(landing.inspect_files(offered, folder), [])
     taken = log.where(F.col("action") == "loaded").select("file_id", "loaded_as", "actual_sha256")
-    again = taken.join(offered, "file_id", "left_semi").withColumn("action", F.lit("already_loaded"))
+    again = taken.join(offered, "file_id", "left_semi")
+    again = again.withColumn("action", F.lit("already_loaded"))
     unseen = landing.inspect_files(offered.join(taken, "file_id", "left_anti"), folder)
     return union_all([_claim_contents(unseen, [taken]), again])
 

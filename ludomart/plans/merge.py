@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ludomart.operators.joins import matching_rows
-from ludomart.operators.rows import union_all
+from ludomart.operators.rows import no_rows, union_all
 from ludomart.operators.star import Dimension, build_dimension, used_members
 from ludomart.plans import gold, medallion, silver
 from ludomart.schema import (
@@ -36,8 +36,8 @@ def touched_by(updates: DataFrame, listings: DataFrame) -> DataFrame:
 def winning_updates(stored: DataFrame | None, updates: DataFrame) -> DataFrame:
     """`winners_against` the records in a stored table, which need not exist yet."""
     if stored is None:
-        nothing = silver.conform(updates).select(*LISTING_COLUMNS, "update_id").where(F.lit(False))
-        return winners_against(nothing, updates)
+        records = silver.conform(updates).select(*LISTING_COLUMNS, "update_id")
+        return winners_against(no_rows(records), updates)
     return winners_against(touched_by(updates, stored).drop(*DERIVED_COLUMNS), updates)
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from ludomart.operators.rows import no_rows
 from ludomart.plans import bronze, merge
 from ludomart.schema import BRONZE_SALES, LISTING_KEY, SILVER_SALES
 from ludomart.sources.lookups import Lookups
@@ -18,6 +19,9 @@ def append_to_bronze(
     def step(batch: DataFrame) -> list[Version]:
         return [warehouse.appended(warehouse.stage(BRONZE_SALES, bronze.stamp(batch, lineage)))]
 
+    if BRONZE_SALES not in warehouse.versions():
+        # Readers find an empty table, rather than none, until the first file arrives.
+        warehouse.publish(*step(no_rows(records)))
     return batches.start(records, warehouse, "bronze", step, every, built_to="bronze")
 
 

@@ -67,7 +67,7 @@ def _adjusted_totals(
     )
     keys = ["decade", "platform"]
     signed_sales = F.col("sign") * F.col("total_sales")
-    changes = counted.select(*keys, F.col("sign").alias("listings"), amount(signed_sales).alias("sales"))
+    changes = counted.select(*keys, "sign", amount(signed_sales)).toDF(*keys, "listings", "sales")
     parts = changes if earlier is None else earlier.unionByName(changes)
     totals = grouped_measures(parts, keys, listings=F.sum("listings"), sales=exact_sum("sales"))
     return totals.where(F.col("listings") > 0)
