@@ -1,0 +1,17 @@
+from types import SimpleNamespace
+
+import pytest
+
+from ludomart.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_path
+
+
+def test_intermediate_results_go_to_the_shared_folder(spark):
+    stored = materialize(spark.range(3), "numbers")
+    assert stored.count() == 3
+    assert all(spark.conf.get(CHECKPOINT_SETTING) in path for path in stored.inputFiles())
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
+        scratch_path(SimpleNamespace(conf={}, sparkContext=context), "numbers")

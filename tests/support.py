@@ -1,12 +1,12 @@
-"""Comparing results as bags of rows, and running the jobs' SQL in DuckDB."""
+"""Comparing results as bags of rows, reading plans, and running SQL in DuckDB."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from ludomart.jobs.sql import statement
 
@@ -40,6 +40,18 @@ def rows_of(table: DataFrame | pa.Table, columns: Sequence[str] | None = None) -
     return list(zip(*[column.to_pylist() for column in chosen.columns], strict=True))
 
 
+def evaluate(spark: SparkSession, expression: Callable[[Column], Column], texts: Iterable) -> list:
+    """The value of a column expression for each text, in order."""
+    column = spark.createDataFrame(pa.table({"text": pa.array(list(texts), pa.string())}))
+    return column.select(expression(column.text)).toArrow().column(0).to_pylist()
+
+
+def final_plan(rows: DataFrame) -> str:
+    """The physical plan as it stands once the rows have been computed."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def assert_rows(
     actual: DataFrame | Iterable[tuple], expected: DataFrame | Iterable[tuple], ordered=False
 ) -> None:
