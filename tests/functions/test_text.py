@@ -46,5 +46,5 @@ def test_folding_touches_only_ascii(spark):
 
 
 def test_plain_words_ignore_accents_in_either_unicode_form(spark):
-    spellings = ["Café Noir!", "CAFÉ\xa0noir", "★ cafe, noir"]
+    spellings = ["Café Noir!", "CAFE\u0301\xa0noir", "★ cafe, noir"]
     assert evaluate(spark, text.plain_words, spellings) == ["cafe noir"] * 3
