@@ -10,8 +10,8 @@ from ludomart.operators.chains import chain_roots
 from ludomart.operators.joins import lookup_enrich
 from ludomart.operators.rows import as_doubles, filter_present
 from ludomart.operators.similarity import one_edit_pairs
-from ludomart.session import concurrently
-from ludomart.sources.scratch import materialize
+from ludomart.runtime.scratch import materialize
+from ludomart.runtime.session import concurrently
 
 
 def alias_candidates(silver: DataFrame, min_length: int = 5) -> DataFrame:

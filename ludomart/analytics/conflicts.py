@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from ludomart.operators.aggregates import grouped_measures
 from ludomart.operators.joins import matching_rows
 from ludomart.operators.rows import filter_present
+from ludomart.runtime.scratch import materialize
 from ludomart.schema import LISTING_DETAILS, LISTING_KEY
-from ludomart.sources.scratch import materialize
 
 
 def duplicate_conflicts(conformed: DataFrame) -> DataFrame:

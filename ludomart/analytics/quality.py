@@ -1,5 +1,6 @@
 """What cleaning lost, what the sources lack, and which figures do not add up."""
 
+from collections.abc import Mapping
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
@@ -8,29 +9,24 @@ from pyspark.sql import functions as F
 from ludomart.functions.exact import amount, exact_sum, percent, sum_or_zero
 from ludomart.functions.text import fold_code
 from ludomart.operators.aggregates import grouped_measures
-from ludomart.operators.cleaning import any_rejected, rejected_cells
+from ludomart.operators.cleaning import Rule, any_rejected
 from ludomart.operators.joins import broadcast_if_small, lookup_enrich
 from ludomart.operators.rows import as_doubles, filter_present, union_all
-from ludomart.plans import silver as silver_layer
 from ludomart.schema import REGIONAL_SALES
 
 # Five figures that are each rounded to hundredths can differ by this much.
 ROUNDING_SLACK = Decimal("0.025")
 
 
-def rejected_values(records: DataFrame) -> DataFrame:
-    """Every raw number or date that cleaning nulls, with its listing and the reason."""
-    cells = rejected_cells(records, silver_layer.TYPED_RULES, ["file_id", "title", "console"])
-    return silver_layer.conform(cells)
-
-
-def file_scorecard(records: DataFrame, silver: DataFrame, register: DataFrame) -> DataFrame:
+def file_scorecard(
+    records: DataFrame, rules: Mapping[str, Rule], silver: DataFrame, register: DataFrame
+) -> DataFrame:
     """What each file delivered, how much of it was rejected, and what survived in silver."""
     delivered = grouped_measures(
         records,
         ["file_id"],
         raw_rows=F.count("*"),
-        rows_with_rejects=F.count_if(any_rejected(silver_layer.TYPED_RULES)),
+        rows_with_rejects=F.count_if(any_rejected(rules)),
     )
     survived = grouped_measures(
         silver, ["file_id"], surviving_rows=F.count("*"), surviving_sales=sum_or_zero("total_sales")

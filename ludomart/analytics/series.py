@@ -9,7 +9,7 @@ from ludomart.operators.aggregates import grouped_measures
 from ludomart.operators.joins import summary_enrich
 from ludomart.operators.ordered import rank_by_value
 from ludomart.operators.rows import as_doubles, filter_present
-from ludomart.sources.scratch import materialize
+from ludomart.runtime.scratch import materialize
 
 # Words that, with the word before them, name an edition, as in "Budget Edition".
 EDITION_NOUNS = ("edition", "reissue", "version", "pack", "cut")

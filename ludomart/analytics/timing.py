@@ -12,7 +12,7 @@ from ludomart.operators.aggregates import grouped_measures
 from ludomart.operators.derive import decade_label, extract_year
 from ludomart.operators.joins import summary_enrich
 from ludomart.operators.rows import as_doubles, filter_present
-from ludomart.sources.scratch import materialize
+from ludomart.runtime.scratch import materialize
 
 _SECONDS_PER_DAY = 86_400
 

@@ -9,7 +9,7 @@ from ludomart.operators.aggregates import grouped_measures
 from ludomart.operators.components import connected_components
 from ludomart.operators.joins import lookup_enrich, summary_enrich
 from ludomart.operators.rows import as_doubles, filter_present
-from ludomart.sources.scratch import materialize
+from ludomart.runtime.scratch import materialize
 
 # Covers that stand for none: blank ones, and the placeholder in any case.
 _NO_COVER = r"(?i)\A *\z|default\.jpg"

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ludomart.jobs import all_jobs
 from ludomart.plans import bronze, intake, medallion, merge
+from ludomart.runtime.session import build_session
 from ludomart.schema import FACT_SALES, LINEAGE_COLUMNS
-from ludomart.session import build_session
 from ludomart.sources import feed, landing
 from ludomart.sources.catalogue import UPDATE_SCHEMA, Catalogue
 from ludomart.sources.lookups import Lookups

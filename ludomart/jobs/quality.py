@@ -47,8 +47,9 @@ def cleaning_rule_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def rejected_values(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Quarantine every raw number or date that cleaning nulls, for the source to correct."""
-    rejected = quality.rejected_values(Catalogue(spark, folder).game_listings)
-    return Warehouse(spark, location).overwrite(REJECTED_VALUES, rejected)
+    records = Catalogue(spark, folder).game_listings
+    cells = cleaning.rejected_cells(records, silver.TYPED_RULES, ["file_id", "title", "console"])
+    return Warehouse(spark, location).overwrite(REJECTED_VALUES, silver.conform(cells))
 
 
 def duplicate_conflicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,7 +79,9 @@ def source_file_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     """Show for each source file what it delivered, what was rejected and what survived."""
     catalogue = Catalogue(spark, folder)
     survivors = silver_rows(spark, folder, "file_id", "total_sales")
-    return quality.file_scorecard(catalogue.game_listings, survivors, catalogue.source_files)
+    return quality.file_scorecard(
+        catalogue.game_listings, silver.TYPED_RULES, survivors, catalogue.source_files
+    )
 
 
 def coverage_by_year(spark: SparkSession, folder: str) -> DataFrame:

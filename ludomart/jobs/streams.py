@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ludomart.runtime.scratch import scratch_path
 from ludomart.schema import BRONZE_SALES, SILVER_SALES
 from ludomart.sources import feed, landing
 from ludomart.sources.catalogue import Catalogue
-from ludomart.sources.scratch import scratch_path
 from ludomart.sources.warehouse import Warehouse
 from ludomart.streaming.feed_quality import HOURLY_QUALITY, monitor_feed
 from ludomart.streaming.layers import append_to_bronze, upsert_into_silver

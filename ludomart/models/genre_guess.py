@@ -15,8 +15,8 @@ from ludomart.operators.aggregates import grouped_measures
 from ludomart.operators.joins import lookup_enrich
 from ludomart.operators.ranking import top_k
 from ludomart.operators.rows import filter_present
+from ludomart.runtime.scratch import materialize
 from ludomart.schema import LISTING_KEY
-from ludomart.sources.scratch import materialize
 
 # Every clue is taken to have been wrong this often as well, so that rare ones weigh little.
 DOUBT = 2

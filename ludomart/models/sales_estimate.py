@@ -5,7 +5,9 @@ listing's genre, platform and publisher sell above average. Publishers are too m
 coefficient each, so those effects are kept in a table and joined in.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from operator import mul
 
 from pyspark.ml.functions import array_to_vector
@@ -14,10 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ludomart.models import holdout
-from ludomart.operators.aggregates import grouped_measures
 from ludomart.operators.joins import lookup_enrich
+from ludomart.runtime.scratch import materialize
+from ludomart.runtime.session import concurrently
 from ludomart.schema import LISTING_KEY
-from ludomart.sources.scratch import materialize
 
 CATEGORIES = ("genre", "platform", "publisher")
 
@@ -30,10 +32,10 @@ _RIDGE = 1e-6
 
 @dataclass(frozen=True)
 class SalesModel:
-    """`baseline` is the mean ln(1 + sales), and `totals` has its sums per category and value."""
+    """`baseline` is the mean ln(1 + sales), and `totals` has its sums for each category."""
 
     baseline: float
-    totals: DataFrame
+    totals: Sequence[DataFrame]
     intercept: float = 0.0
     weights: tuple[float, ...] = ()
 
@@ -41,10 +43,13 @@ class SalesModel:
     def fit(cls, training: DataFrame) -> "SalesModel":
         """Learn from listings that have sales. Without any, the model predicts 0."""
         training = training.withColumn("label", F.log1p("total_sales"))
-        cells = training.unpivot("label", list(CATEGORIES), "category", "value")
         seen = F.struct(F.count("*").alias("rows"), F.sum("label").alias("total"))
-        totals = materialize(grouped_measures(cells, ["category", "value"], seen=seen), "effects")
-        (baseline,) = totals.agg(F.try_divide(F.sum("seen.total"), F.sum("seen.rows"))).first()
+        sums = [training.groupBy(name).agg(seen.alias(f"seen_{name}")) for name in CATEGORIES]
+        (baseline,), *totals = concurrently(
+            training.sparkSession,
+            training.agg(F.avg("label")).first,
+            *[partial(materialize, table, "effects") for table in sums],
+        )
         if baseline is None:
             return cls(0.0, totals)
         features = F.array(*_features(baseline, own_label=F.col("label")))
@@ -81,10 +86,9 @@ def estimate_missing(silver: DataFrame) -> tuple[DataFrame, SalesModel]:
     return estimates.select(*LISTING_KEY, "role", "total_sales", "predicted_sales"), model
 
 
-def _with_totals(listings: DataFrame, totals: DataFrame) -> DataFrame:
-    for name in CATEGORIES:
-        own = totals.where(F.col("category") == name).toDF("category", name, f"seen_{name}")
-        listings = lookup_enrich(listings, own, name, {f"seen_{name}": None})
+def _with_totals(listings: DataFrame, totals: Sequence[DataFrame]) -> DataFrame:
+    for name, table in zip(CATEGORIES, totals, strict=True):
+        listings = lookup_enrich(listings, table, name, {f"seen_{name}": None})
     return listings
 
 

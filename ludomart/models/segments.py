@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ludomart.models import kmeans
+from ludomart.runtime.scratch import materialize
 from ludomart.schema import LISTING_KEY, REGIONAL_SALES
-from ludomart.sources.scratch import materialize
 
 SHARES = tuple(name.replace("_sales", "_share") for name in REGIONAL_SALES)
 

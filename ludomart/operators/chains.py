@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ludomart.operators.joins import broadcast_if_small
-from ludomart.sources.scratch import materialize
+from ludomart.runtime.scratch import materialize
 
 _JUMPS_PER_PASS = 5
 

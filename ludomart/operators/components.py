@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ludomart.operators import contraction
 from ludomart.operators.aggregates import grouped_measures
 from ludomart.operators.joins import lookup_enrich
-from ludomart.sources.scratch import materialize
+from ludomart.runtime.scratch import materialize
 
 
 def connected_components(edges: DataFrame, edges_per_chunk: int = 1_000_000) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ludomart.operators.aggregates import grouped_measures
 from ludomart.operators.ordered import running_totals
-from ludomart.sources.scratch import materialize
+from ludomart.runtime.scratch import materialize
 
 
 def correlations(rows: DataFrame, group: Sequence[str], x: str, y: str) -> DataFrame:

@@ -4,6 +4,7 @@ Both operators number the subsets in `level`, as `grouping_id` does.
 """
 
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,13 +16,12 @@ from ludomart.operators.rows import union_all
 def cube_sums(rows: DataFrame, axes: Sequence[str], **measures: Column) -> DataFrame:
     """Additive measures, computed once per finest cell and rolled up from there.
 
-    The grand total is summed on its own, since Spark's cube has none for an empty table.
+    Unlike Spark's cube, this has a row for the grand total even if the table is empty.
     """
-    cells = grouped_measures(rows, axes, **measures)
-    sums, top_level = [F.sum(name).alias(name) for name in measures], 2 ** len(axes) - 1
-    cube = cells.cube(*axes).agg(F.grouping_id().cast("int").alias("level"), *sums)
-    grand_total = cells.agg(F.lit(top_level).alias("level"), *sums)
-    return union_all([cube.where(F.col("level") < top_level), grand_total])
+    cells = grouped_measures(rows, axes, **measures).select(_subtotals(axes), *measures)
+    grand_total = rows.sparkSession.range(1).select(F.lit(2 ** len(axes) - 1).alias("level"))
+    sums = {name: F.sum(name) for name in measures}
+    return grouped_measures(union_all([cells, grand_total]), ["level", *axes], **sums)
 
 
 def cube_distinct_counts(rows: DataFrame, axes: Sequence[str], column: str) -> DataFrame:
@@ -35,15 +35,16 @@ def cube_distinct_counts(rows: DataFrame, axes: Sequence[str], column: str) -> D
     sets = grouped_measures(values, ["_cells"], _values=F.count(column))
     named = sets.withColumn("_set", F.unhex(F.sha2(F.to_json("_cells"), 256)))
     members = named.select("_set", "_values", F.inline("_cells"))
-    subsets = [
-        F.struct(
-            F.lit(level).alias("level"),
-            *[
-                F.when(F.lit(not level >> bit & 1), F.col(axis)).alias(axis)
-                for bit, axis in enumerate(reversed(axes))
-            ],
-        )
-        for level in range(2 ** len(axes))
-    ]
-    reached = members.select("_set", "_values", F.inline(F.array(*subsets))).distinct()
+    reached = members.select("_set", "_values", _subtotals(axes)).distinct()
     return grouped_measures(reached, ["level", *axes], distinct_count=F.sum("_values"))
+
+
+def _subtotals(axes: Sequence[str]) -> Column:
+    """A generator of the `level` and axis values of every subtotal that a cell is part of."""
+
+    def subtotal(level: int, kept: Sequence[bool]) -> Column:
+        values = [F.when(F.lit(keep), F.col(axis)).alias(axis) for axis, keep in zip(axes, kept)]
+        return F.struct(F.lit(level).alias("level"), *values)
+
+    subsets = product([True, False], repeat=len(axes))
+    return F.inline(F.array(*[subtotal(level, kept) for level, kept in enumerate(subsets)]))

@@ -10,7 +10,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ludomart.sources.scratch import materialize
+from ludomart.runtime.scratch import materialize
 
 # Spark estimates a stored table by its compressed size, so this leaves room to unpack it.
 BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ludomart.operators.aggregates import grouped_measures
 from ludomart.operators.ranking import Order
-from ludomart.sources.scratch import freeze_partitions
+from ludomart.runtime.scratch import freeze_partitions
 
 # On a logarithmic scale a slice spans 0.4% of a value, and 0 to 10^18 takes 10,600 slices.
 _SLICES_PER_LOG_UNIT = 256

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from math import ceil
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 # 2^14 registers take at most 16 kB and give a standard error of 0.8%.
@@ -12,6 +12,9 @@ HLL_LOG_REGISTERS = 14
 # Counts are off by at most 3.5 / COUNTERS of all rows, which is under 0.1%.
 FREQUENT_VALUE_COUNTERS = 6000
 
+# Sketches are merged in two steps, so that no task has to take in those of a million others.
+TASKS_PER_MERGE = 1000
+
 
 def distinct_sketch(column: str) -> Column:
     """A HyperLogLog sketch of a column's non-null values.
@@ -24,15 +27,19 @@ def distinct_sketch(column: str) -> Column:
 
 def approx_cardinality_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """For each column, its exact number of `filled` cells and a `distinct_estimate`."""
-    profiles = [
-        F.struct(
+
+    def summary(name: str) -> Column:
+        return F.struct(F.count(name).alias("filled"), distinct_sketch(name).alias("sketch"))
+
+    def profile(name: str) -> Column:
+        return F.struct(
             F.lit(name).alias("column_name"),
-            F.count(name).alias("filled"),
-            F.hll_sketch_estimate(distinct_sketch(name)).alias("distinct_estimate"),
+            F.zeroifnull(F.sum(F.col(name).filled)).alias("filled"),
+            F.hll_sketch_estimate(F.hll_union_agg(F.col(name).sketch)).alias("distinct_estimate"),
         )
-        for name in columns
-    ]
-    return rows.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
+
+    parts = _by_block_of_tasks(rows).agg(*[summary(name).alias(name) for name in columns])
+    return parts.agg(F.array(*map(profile, columns)).alias("all")).select(F.inline("all"))
 
 
 def approx_frequent_values(
@@ -45,13 +52,25 @@ def approx_frequent_values(
     threshold = min_share - 3.5 / FREQUENT_VALUE_COUNTERS
     if threshold < min_share / 2:
         raise ValueError(f"a share of {min_share} is too small to tell from the sketch's error")
-    sizes = F.lit(ceil(1 / threshold) + 1), F.lit(FREQUENT_VALUE_COUNTERS)
-    sketches = rows.agg(
-        F.count("*").alias("_rows"),
-        *[F.call_function("approx_top_k", F.col(name), *sizes).alias(name) for name in columns],
-    )
-    candidates = sketches.unpivot("_rows", list(columns), "column_name", "top").select(
+    counters, at_most = F.lit(FREQUENT_VALUE_COUNTERS), F.lit(ceil(1 / threshold) + 1)
+
+    def sketch(name: str) -> Column:
+        return F.call_function("approx_top_k_accumulate", name, counters).alias(name)
+
+    def top(name: str) -> Column:
+        merged = F.call_function("approx_top_k_combine", name, counters)
+        return F.call_function("approx_top_k_estimate", merged, at_most).alias(name)
+
+    parts = _by_block_of_tasks(rows).agg(F.count("*").alias("_rows"), *map(sketch, columns))
+    # Without a grouping key, a task that has no input would fail on its sketch of nothing.
+    tops = parts.groupBy(F.lit(True)).agg(F.sum("_rows").alias("_rows"), *map(top, columns))
+    candidates = tops.unpivot("_rows", list(columns), "column_name", "top").select(
         "_rows", "column_name", F.inline("top").alias("value", "count_estimate")
     )
     frequent = F.col("count_estimate") >= F.col("_rows") * threshold
     return candidates.where(F.col("value").isNotNull() & frequent).drop("_rows")
+
+
+def _by_block_of_tasks(rows: DataFrame) -> GroupedData:
+    block = F.floor(F.spark_partition_id() / TASKS_PER_MERGE)
+    return rows.withColumn("_block", block).groupBy("_block")

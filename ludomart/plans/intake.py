@@ -10,9 +10,9 @@ from ludomart.operators.aggregates import grouped_measures
 from ludomart.operators.joins import broadcast_if_small, lookup_enrich
 from ludomart.operators.rows import union_all
 from ludomart.plans import bronze
+from ludomart.runtime.scratch import materialize
 from ludomart.schema import BRONZE_SALES, RAW_COLUMNS
 from ludomart.sources import landing
-from ludomart.sources.scratch import materialize
 from ludomart.sources.warehouse import Warehouse
 
 FILE_VERDICTS = "bronze.file_verdicts"
@@ -71,7 +71,9 @@ def load_new_files(warehouse: Warehouse, folder: str, lineage: bronze.Lineage) -
 
     The records and the log are published together, so a load that stops can simply be repeated.
     """
-    spark = warehouse.spark
+    spark, stored = warehouse.spark, warehouse.versions().get(BRONZE_SALES)
+    if stored and stored.folders[-1:] != warehouse.note("last_load_folders"):
+        raise RuntimeError("bronze was loaded in another way, so the log cannot tell what it holds")
     decisions = _decide_files(landing.list_files(spark, folder), folder, warehouse.find(LOAD_LOG))
     decisions = materialize(decisions, "load-decisions")
     new_files = decisions.where(F.col("action") == "loaded")
@@ -93,9 +95,8 @@ def load_new_files(warehouse: Warehouse, folder: str, lineage: bronze.Lineage) -
         "actual_sha256",
     )
     log = warehouse.stage(LOAD_LOG, entries)
-    warehouse.publish(
-        warehouse.appended(addition), warehouse.appended(log), loads=load_no, built_to="bronze"
-    )
+    notes = {"loads": load_no, "last_load_folders": addition.folders, "built_to": "bronze"}
+    warehouse.publish(warehouse.appended(addition), warehouse.appended(log), **notes)
 
 
 def scan_by_header(spark: SparkSession, folder: str) -> DataFrame:

@@ -42,9 +42,10 @@ def run(
         silver.build(warehouse, lookups)
     if "gold" in layers:
         gold.build(warehouse, wide_ids)
-        gold.publish_view(warehouse)
     if "answer" in layers:
         store_answers(warehouse)
+    elif "gold" in layers:
+        gold.publish_view(warehouse)
 
 
 def unfinished_layers(warehouse: Warehouse) -> tuple[str, ...]:
@@ -54,8 +55,8 @@ def unfinished_layers(warehouse: Warehouse) -> tuple[str, ...]:
 
 
 def store_answers(warehouse: Warehouse) -> None:
-    """Answer the standing questions from the flat view, and store each answer as a table."""
-    flat = gold.flat_view(warehouse)
+    """Publish the flat view, answer the standing questions from it, and store each answer."""
+    flat = gold.publish_view(warehouse)
     staged = warehouse.stage_all({table: question(flat) for table, question in ANSWERS.items()})
     warehouse.publish(*staged.values(), built_to="answer")
 

@@ -13,6 +13,8 @@ from ludomart.operators.joins import matching_rows
 from ludomart.operators.rows import no_rows, union_all
 from ludomart.operators.star import Dimension, build_dimension, used_members
 from ludomart.plans import gold, medallion, silver
+from ludomart.runtime.scratch import materialize
+from ludomart.runtime.session import concurrently
 from ludomart.schema import (
     DERIVED_COLUMNS,
     FACT_SALES,
@@ -21,9 +23,7 @@ from ludomart.schema import (
     LOAD_TIME,
     SILVER_SALES,
 )
-from ludomart.session import concurrently
 from ludomart.sources.lookups import Lookups
-from ludomart.sources.scratch import materialize
 from ludomart.sources.warehouse import Version, Warehouse
 
 

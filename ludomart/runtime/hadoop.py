@@ -1,33 +1,43 @@
 """The few file operations that Spark has no API for, on whatever file system it is using."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark import SparkContext
 
 
 class Folder:
     """A folder on any Hadoop-compatible file system."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+    def __init__(self, context: SparkContext, path: str):
+        self._new_path = getattr(context._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._new_path(path)
-        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._fs = self._path.getFileSystem(context._jsc.hadoopConfiguration())
 
     def uri(self) -> str:
-        """The full address of the folder, scheme included."""
-        return self._fs.makeQualified(self._path).toUri().toASCIIString()
+        """The full address of an existing folder, with any mount points resolved."""
+        return self._fs.resolvePath(self._path).toUri().toASCIIString()
 
     def create(self) -> None:
         """Make the folder and its parents, if they are missing."""
         self._fs.mkdirs(self._path)
 
-    def create_temporary(self, prefix: str) -> str:
-        """Make a new subfolder that is removed when the application ends, and give its path."""
-        child = self._child(f"{prefix}-{uuid4().hex}")
-        self._fs.mkdirs(child)
+    def child_until_exit(self, prefix: str) -> str:
+        """The path of a new subfolder that is removed when the application ends."""
+        child = self._new_child(prefix)
         self._fs.deleteOnExit(child)
         return child.toString()
 
+    @contextmanager
+    def brief_child(self, prefix: str) -> Iterator[str]:
+        """The path of a new subfolder that is removed when the block ends."""
+        child = self._new_child(prefix)
+        try:
+            yield child.toString()
+        finally:
+            self._fs.delete(child, True)
+
     def size_bytes(self) -> int:
         """The total size of the files in and below the folder."""
         return self._fs.getContentSummary(self._path).getLength()
@@ -56,5 +66,10 @@ class Folder:
         if self._fs.exists(target) or not self._fs.rename(draft, target):
             raise FileExistsError(target.toString())
 
+    def _new_child(self, prefix: str):
+        child = self._child(f"{prefix}-{uuid4().hex}")
+        self._fs.mkdirs(child)
+        return child
+
     def _child(self, name: str):
         return self._new_path(self._path, name)

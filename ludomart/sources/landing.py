@@ -6,10 +6,10 @@ A file named `<number>.csv` has that number as its `file_id`; any other gets a h
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ludomart.runtime.hadoop import Folder
+from ludomart.runtime.scratch import scratch_path
 from ludomart.schema import RAW_COLUMNS, text_schema
 from ludomart.sources import file_tasks
-from ludomart.sources.hadoop import Folder
-from ludomart.sources.scratch import scratch_path
 
 CSV_DIALECT = {
     # Quotes are escaped by doubling them; a backslash is an ordinary character.
@@ -33,7 +33,7 @@ def deliver(files: DataFrame, folder: str | None = None) -> str:
     Returns the folder, by default a new one. A repeated task writes the same files again.
     """
     folder = folder or scratch_path(files.sparkSession, "landing")
-    target = Folder(files.sparkSession, folder)
+    target = Folder(files.sparkSession.sparkContext, folder)
     target.create()
     named = files.select(F.format_string("%d.csv", "file_id").alias("name"), "content")
     written = named.mapInArrow(file_tasks.writer(target.uri()), "name string")
@@ -43,7 +43,7 @@ def deliver(files: DataFrame, folder: str | None = None) -> str:
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """`file_id`, `name` and `modified` second of every file in the folder, empty ones included."""
-    listing = spark.createDataFrame(file_tasks.listing(Folder(spark, folder).uri()))
+    listing = spark.createDataFrame(file_tasks.listing(Folder(spark.sparkContext, folder).uri()))
     return listing.select(_file_id(F.col("name")), "*")
 
 
@@ -55,7 +55,7 @@ def inspect_files(files: DataFrame, folder: str) -> DataFrame:
     """
     spark = files.sparkSession
     return files.repartition(spark.sparkContext.defaultParallelism, "file_id").mapInArrow(
-        file_tasks.inspector(Folder(spark, folder).uri()),
+        file_tasks.inspector(Folder(spark.sparkContext, folder).uri()),
         f"{files.schema.toDDL()}, size_bytes bigint, actual_sha256 string, header string",
     )
 

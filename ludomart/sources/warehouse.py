@@ -20,9 +20,9 @@ from pyspark.sql.types import StructType
 from ludomart.operators.joins import unmatched_rows
 from ludomart.operators.profile import row_count
 from ludomart.operators.rows import union_all
-from ludomart.session import concurrently
-from ludomart.sources.hadoop import Folder
-from ludomart.sources.scratch import scratch_path
+from ludomart.runtime.hadoop import Folder
+from ludomart.runtime.scratch import scratch_path
+from ludomart.runtime.session import concurrently
 
 # Upserts rewrite only a table's patch, until that has grown to this share of the other files.
 MAX_PATCH_SHARE = 0.25
@@ -64,7 +64,7 @@ class Warehouse:
         self.root = root or scratch_path(spark, "warehouse")
         self.storage_format = storage_format
         self.partition_by = partition_by or {}
-        self._manifests = Folder(spark, f"{self.root}/manifests")
+        self._manifests = Folder(spark.sparkContext, f"{self.root}/manifests")
 
     def versions(self) -> dict[str, Version]:
         """The current version of every published table."""
@@ -177,7 +177,8 @@ class Warehouse:
         return union_all(map(reader.load, self._paths(folders))).select(*version.columns.names)
 
     def _size(self, folders: list[str]) -> int:
-        return sum(Folder(self.spark, path).size_bytes() for path in self._paths(folders))
+        context = self.spark.sparkContext
+        return sum(Folder(context, path).size_bytes() for path in self._paths(folders))
 
     def _paths(self, folders: list[str]) -> list[str]:
         return [f"{self.root}/{folder}" for folder in folders]

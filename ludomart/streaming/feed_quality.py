@@ -5,8 +5,6 @@ at any time, so no watermark can close an hour or expire an id. Rather than grow
 the executors' state store, the ids are kept in a stored table.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ludomart.operators.aggregates import grouped_measures
 from ludomart.operators.cleaning import any_rejected
 from ludomart.operators.joins import lookup_enrich
+from ludomart.operators.rows import filter_range
 from ludomart.plans import silver
 from ludomart.sources.warehouse import Version, Warehouse
 from ludomart.streaming import batches
@@ -30,8 +29,18 @@ def monitor_feed(
     updates: DataFrame, warehouse: Warehouse, platforms: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Keep the counts per UTC hour in `live.hourly_quality`. Each `update_id` counts once."""
-    step = partial(_count_batch, warehouse)
-    return batches.start(_flagged(updates, platforms), warehouse, "feed_quality", step, every)
+
+    def step(batch: DataFrame) -> list[Version]:
+        unseen = _flagged(batch, platforms).distinct()
+        if (seen := warehouse.find(SEEN_UPDATES)) is not None:
+            # File statistics then spare reading the ids from long ago.
+            id_range = batch.agg(F.min("update_id"), F.max("update_id")).first()
+            unseen = unseen.join(filter_range(seen, "update_id", *id_range), "update_id", "anti")
+        addition = warehouse.stage(SEEN_UPDATES, unseen)
+        hours = _hourly_counts(warehouse.find(HOURLY_QUALITY), warehouse.load(addition))
+        return [warehouse.appended(addition), warehouse.stage(HOURLY_QUALITY, hours)]
+
+    return batches.start(updates, warehouse, "feed_quality", step, every)
 
 
 def _flagged(updates: DataFrame, platforms: DataFrame) -> DataFrame:
@@ -48,15 +57,8 @@ def _flagged(updates: DataFrame, platforms: DataFrame) -> DataFrame:
     )
 
 
-def _count_batch(warehouse: Warehouse, flagged: DataFrame) -> list[Version]:
-    unseen = flagged.distinct()
-    if (seen := warehouse.find(SEEN_UPDATES)) is not None:
-        unseen = unseen.join(seen, "update_id", "left_anti")
-    addition = warehouse.stage(SEEN_UPDATES, unseen)
-
-    counts = {"updates": F.count("*"), **{flag: F.count_if(flag) for flag in _FLAGS}}
-    hours = grouped_measures(warehouse.load(addition), ["window_start"], **counts)
-    if (earlier := warehouse.find(HOURLY_QUALITY)) is not None:
-        sums = {name: F.sum(name) for name in counts}
-        hours = grouped_measures(earlier.unionByName(hours), ["window_start"], **sums)
-    return [warehouse.appended(addition), warehouse.stage(HOURLY_QUALITY, hours)]
+def _hourly_counts(earlier: DataFrame | None, flagged: DataFrame) -> DataFrame:
+    counts = {"updates": F.lit(1), **{flag: F.col(flag).cast("int") for flag in _FLAGS}}
+    parts = flagged.withColumns(counts).drop("update_id")
+    parts = parts if earlier is None else earlier.unionByName(parts)
+    return grouped_measures(parts, ["window_start"], **{name: F.sum(name) for name in counts})

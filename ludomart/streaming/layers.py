@@ -17,7 +17,8 @@ def append_to_bronze(
     """Stamp a stream of raw records and append each of them to bronze once."""
 
     def step(batch: DataFrame) -> list[Version]:
-        return [warehouse.appended(warehouse.stage(BRONZE_SALES, bronze.stamp(batch, lineage)))]
+        stamped = bronze.stamp(batch, lineage)
+        return [warehouse.appended(warehouse.stage(BRONZE_SALES, stamped))]
 
     if BRONZE_SALES not in warehouse.versions():
         # Readers find an empty table, rather than none, until the first file arrives.

@@ -16,9 +16,9 @@ from ludomart.operators.aggregates import grouped_measures
 from ludomart.operators.derive import decade_label, extract_year
 from ludomart.operators.rows import as_doubles, filter_present, union_all
 from ludomart.plans import merge, silver
+from ludomart.runtime.scratch import materialized
+from ludomart.runtime.session import concurrently
 from ludomart.schema import LISTING_KEY
-from ludomart.session import concurrently
-from ludomart.sources.scratch import materialize
 from ludomart.sources.warehouse import Version, Warehouse
 from ludomart.streaming import batches
 
@@ -40,14 +40,15 @@ def track_decade_leaders(
         return [totals, warehouse.stage(DECADE_LEADERS, as_doubles(standing))]
 
     def step(batch: DataFrame) -> list[Version]:
-        winners = merge.winning_updates(warehouse.find(COUNTED_RECORDS), batch)
-        winners = materialize(winners, "winning-updates")
-        records, standing = concurrently(
-            warehouse.spark,
-            partial(warehouse.stage_upsert, COUNTED_RECORDS, winners.drop("replaced"), LISTING_KEY),
-            partial(stage_standing, winners),
-        )
-        return [records, *standing]
+        changes = merge.winning_updates(warehouse.find(COUNTED_RECORDS), batch)
+        with materialized(changes, "winning-updates") as winners:
+            records = winners.drop("replaced")
+            counted, standing = concurrently(
+                warehouse.spark,
+                partial(warehouse.stage_upsert, COUNTED_RECORDS, records, LISTING_KEY),
+                partial(stage_standing, winners),
+            )
+        return [counted, *standing]
 
     return batches.start(updates, warehouse, "decade_leaders", step, every)
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ludomart.session import temporary_settings
+from ludomart.runtime.session import temporary_settings
 
 
 def waves(rows: DataFrame, order: Column, count: int) -> list[DataFrame]:

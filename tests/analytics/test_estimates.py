@@ -3,10 +3,12 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from ludomart.analytics.estimates import QUANTILES
 from ludomart.jobs import estimates
 from ludomart.jobs.sql import statement
+from ludomart.operators import sketches
 from ludomart.schema import RAW_COLUMNS, RAW_NAME_COLUMNS
 from tests.support import rows_of, run_sql, stated_result
 
@@ -62,3 +64,16 @@ def test_titles_rollup(spark, any_catalogue):
         for table in (estimates.approx_titles_rollup(spark, any_catalogue), exact)
     )
     assert found == pytest.approx(expected, rel=0.03)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_sketches_of_many_blocks_of_tasks_are_merged(spark, monkeypatch):
+    monkeypatch.setattr(sketches, "TASKS_PER_MERGE", 2)
+    name = F.when(F.col("id") % 50 == 0, "hot").otherwise(F.col("id").cast("string"))
+    rows = spark.range(200_000, numPartitions=8).select(name.alias("name"))
+    assert rows_of(sketches.approx_cardinality_profile(rows, ["name"])) == [
+        ("name", 200_000, pytest.approx(196_001, rel=0.03))
+    ]
+    assert rows_of(sketches.approx_frequent_values(rows, ["name"])) == [
+        ("name", "hot", pytest.approx(4000, abs=200))
+    ]

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from ludomart.operators import joins
-from ludomart.session import build_session, temporary_settings
+from ludomart.runtime.session import build_session, temporary_settings
 from ludomart.sources.catalogue import Catalogue
 from ludomart.sources.warehouse import Warehouse
 from tests import catalogues

@@ -5,7 +5,7 @@ from importlib.resources import files
 import pytest
 
 from ludomart.jobs import all_jobs, sql
-from ludomart.session import temporary_settings
+from ludomart.runtime.session import temporary_settings
 from tests.support import assert_rows, rows_of, stated_result
 
 JOBS = {name: job for name, job in all_jobs().items() if (files(sql) / f"{name}.sql").is_file()}

@@ -3,7 +3,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from ludomart.operators import star
-from ludomart.sources.scratch import materialize
+from ludomart.runtime.scratch import materialize
 from tests.support import assert_rows, final_plan, rows_of
 
 GAME = star.Dimension("dim_game", "game_id", "game", ("studio",))

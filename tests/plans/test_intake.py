@@ -1,6 +1,6 @@
 import pytest
 
-from ludomart.plans import intake
+from ludomart.plans import bronze, intake
 from ludomart.schema import BRONZE_SALES
 from ludomart.sources import landing
 from tests.catalogues import csv_text
@@ -48,6 +48,13 @@ def test_a_stopped_or_repeated_load_adds_no_record_twice(warehouse, inbox, monke
     )
 
 
+def test_new_files_are_not_appended_to_a_table_without_a_log(spark, warehouse, inbox):
+    (inbox / "1.csv").write_text(csv_text([{"title": "A"}]))
+    bronze.build(warehouse, landing.csv_scan(spark, str(inbox)), {})
+    with pytest.raises(RuntimeError, match="loaded in another way"):
+        intake.load_new_files(warehouse, str(inbox), {})
+
+
 def test_columns_are_found_by_name(spark, inbox):
     (inbox / "1.csv").write_text("," * 20 + "TITLE, Platform\n" + "," * 20 + "Quest,A1")
     (inbox / "2.csv").write_text("console,platform,title\nB,Beta")

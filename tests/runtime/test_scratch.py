@@ -1,8 +1,10 @@
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
-from ludomart.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_path
+from ludomart.runtime.scratch import CHECKPOINT_SETTING, materialize, materialized, scratch_path
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
@@ -11,6 +13,13 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(spark.conf.get(CHECKPOINT_SETTING) in path for path in stored.inputFiles())
 
 
+def test_a_result_kept_for_one_block_is_removed_after_it(spark):
+    with materialized(spark.range(3), "numbers") as stored:
+        files = [Path(urlparse(uri).path) for uri in stored.inputFiles()]
+        assert files and all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):

@@ -7,8 +7,8 @@ from itertools import product
 
 import pytest
 
+from ludomart.runtime.session import temporary_settings
 from ludomart.schema import RAW_COLUMNS
-from ludomart.session import temporary_settings
 from ludomart.sources import landing
 from tests.catalogues import HEADER
 from tests.support import assert_rows, rows_of

@@ -1,4 +1,5 @@
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -76,5 +77,5 @@ def test_a_partitioned_table_keeps_its_columns_and_prunes_its_folders(spark, tmp
 def test_the_detail_counts_only_current_data_files(spark, warehouse):
     warehouse.overwrite(TABLE, spark.range(500))
     stored = warehouse.overwrite(TABLE, spark.range(10, numPartitions=2))
-    size = sum(Path.from_uri(uri).stat().st_size for uri in stored.inputFiles())
+    size = sum(Path(urlparse(uri).path).stat().st_size for uri in stored.inputFiles())
     assert rows_of(warehouse.detail(TABLE)) == [("table", "parquet", 2, size, 10)]
