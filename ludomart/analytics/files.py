@@ -28,10 +28,9 @@ def header_probe(exports: DataFrame) -> DataFrame:
 
 def malformed_records(exports: DataFrame) -> DataFrame:
     """The records that a lenient reader would pad, cut or misread, with their line numbers."""
-    lines = exports.select("file_id", csv_text.lines(F.col("content")).alias("lines"))
-    header_no = F.array_position(F.transform("lines", csv_text.is_blank), False)
-    lines = lines.withColumn("header_no", header_no).select(
-        "file_id", "header_no", F.posexplode("lines").alias("index", "line")
+    content = F.col("content")
+    lines = exports.withColumn("header_no", csv_text.header_line_number(content)).select(
+        "file_id", "header_no", F.posexplode(csv_text.lines(content)).alias("index", "line")
     )
     line, line_no = F.col("line"), F.col("index").cast("bigint") + 1
     records = lines.where((line_no > F.col("header_no")) & ~csv_text.is_blank(line))

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from ludomart.jobs import all_jobs
+from ludomart.operators.rows import union_all
 from ludomart.plans import bronze, intake, medallion, merge
 from ludomart.runtime.session import build_session
 from ludomart.schema import FACT_SALES, LINEAGE_COLUMNS
@@ -32,15 +33,20 @@ def _run(options: argparse.Namespace) -> None:
     spark = build_session()
     layout = {FACT_SALES: ["year_id"]} if options.partition_by_year else None
     warehouse = Warehouse(spark, options.warehouse, options.format, layout)
-    lineage, extract = _lineage(spark, options), options.landing
+    extract, lineage, lookups = options.landing, _lineage(spark, options), _lookups(spark, options)
     layers = medallion.unfinished_layers(warehouse) if options.resume else tuple(options.layers)
-    if "bronze" in layers and options.intake == "by-name":
-        extract = intake.scan_by_header(spark, extract)
-    elif "bronze" in layers and options.intake != "by-position":
-        load = intake.load_verified if options.intake == "verified" else intake.load_new_files
-        load(warehouse, extract, lineage)
-        layers = tuple(layer for layer in layers if layer != "bronze")
-    medallion.run(warehouse, extract, lineage, _lookups(spark, options), layers, options.wide_ids)
+    match options.intake if "bronze" in layers else None:
+        case "by-name":
+            bronze.build(warehouse, intake.scan_by_header(spark, extract), lineage)
+        case "verified":
+            intake.load_verified(warehouse, extract, lineage)
+        case "new" if "gold" in layers:
+            merge.merge_new_files(warehouse, extract, lineage, lookups)
+        case "new":
+            intake.load_new_files(warehouse, extract, lineage)
+    if "bronze" in layers and options.intake != "by-position":
+        layers = tuple(layer for layer in medallion.unfinished_layers(warehouse) if layer in layers)
+    medallion.run(warehouse, extract, lineage, lookups, layers, options.wide_ids)
     print(*sorted(warehouse.versions()), sep="\n")
 
 
@@ -77,6 +83,14 @@ def _sql(options: argparse.Namespace) -> None:
     _deliver(spark.sql(options.statement), options)
 
 
+def _tables(options: argparse.Namespace) -> None:
+    """Show the format, files, bytes and rows of every table in a warehouse."""
+    warehouse = Warehouse(build_session(), options.warehouse)
+    if not (tables := sorted(warehouse.versions())):
+        raise SystemExit(f"there are no tables in {options.warehouse}")
+    union_all(map(warehouse.detail, tables)).show(len(tables), truncate=False)
+
+
 def _job(options: argparse.Namespace) -> None:
     """Run one job on a catalogue or, if it is an analysis, on a warehouse."""
     job = all_jobs()[options.name]
@@ -161,6 +175,8 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("warehouse")
     sql.add_argument("statement")
 
+    add("tables", _tables).add_argument("warehouse")
+
     job = add("job", _job, result)
     job.add_argument("name", choices=all_jobs(), metavar="name")
     job.add_argument("folder")

@@ -27,6 +27,11 @@ def header_line(content: Column) -> Column:
     return F.get(F.regexp_extract_all(content, F.lit(_FIRST_FILLED_LINE)), 0)
 
 
+def header_line_number(content: Column) -> Column:
+    """The number, from 1, of that line."""
+    return F.size(lines(F.regexp_extract(content, r"\A\x{FEFF}?+[ \t\r\n]*+", 0)))
+
+
 def is_blank(line: Column) -> Column:
     """Whether a line holds nothing but spaces and tabs."""
     return line.rlike(r"\A[ \t]*+\z")

@@ -3,11 +3,10 @@
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ludomart.analytics import files
-from ludomart.operators.joins import lookup_enrich
 from ludomart.plans import bronze, intake
+from ludomart.runtime.scratch import scratch_path
 from ludomart.schema import BRONZE_SALES
 from ludomart.sources import landing
 from ludomart.sources.catalogue import Catalogue
@@ -65,11 +64,7 @@ def incremental_ingest(
 ) -> DataFrame:
     """Load the files collected early, then all of them, and report what each load took."""
     catalogue, warehouse = Catalogue(spark, folder), Warehouse(spark, location)
-    register = catalogue.source_files
-    timing = register.withColumn("is_early", F.col("collected_at") < first_load_until)
-    exports = lookup_enrich(catalogue.export_files, timing, "file_id", {"is_early": F.lit(False)})
-    inbox = None
-    for arrivals in (exports.where("is_early"), exports.where("NOT is_early")):
-        inbox = landing.deliver(arrivals, inbox)
-        intake.load_new_files(warehouse, inbox, register)
+    inbox = scratch_path(spark, "landing")
+    for arrivals in catalogue.exports_split_at(first_load_until):
+        intake.load_new_files(warehouse, landing.deliver(arrivals, inbox), catalogue.source_files)
     return warehouse.read(intake.LOAD_LOG).drop("actual_sha256")

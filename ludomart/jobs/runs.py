@@ -1,11 +1,16 @@
 """Whole runs through all layers, and drills that prove they can be restarted and repeated."""
 
+from contextlib import suppress
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ludomart.jobs.ingest import FIRST_LOAD_UNTIL
 from ludomart.operators.profile import compare_contents, table_census
 from ludomart.operators.rows import union_all
-from ludomart.plans import medallion
+from ludomart.plans import gold, medallion, merge
+from ludomart.runtime.scratch import scratch_path
 from ludomart.schema import BRONZE_SALES, FACT_SALES, FLAT_VIEW, LOAD_TIME, SILVER_SALES
 from ludomart.sources import landing
 from ludomart.sources.catalogue import Catalogue
@@ -26,16 +31,31 @@ def medallion_run(spark: SparkSession, folder: str, location: str | None = None)
     )
 
 
+def medallion_incremental(
+    spark: SparkSession,
+    folder: str,
+    location: str | None = None,
+    first_load_until: datetime = FIRST_LOAD_UNTIL,
+) -> DataFrame:
+    """Build the star from the files collected early, then merge the later ones into it."""
+    catalogue, warehouse = Catalogue(spark, folder), Warehouse(spark, location)
+    inbox = scratch_path(spark, "landing")
+    for arrivals in catalogue.exports_split_at(first_load_until):
+        landing.deliver(arrivals, inbox)
+        merge.merge_new_files(warehouse, inbox, catalogue.source_files, catalogue.lookups)
+        _run(warehouse, catalogue, inbox, medallion.unfinished_layers(warehouse, up_to="gold"))
+    return gold.publish_view(warehouse)
+
+
 def medallion_resume(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Stop a run inside gold, start it again, and report which layers were reused."""
     catalogue, warehouse = Catalogue(spark, folder), Warehouse(spark, location)
-    try:
+    with suppress(_Stopped):
         _run(_StopsAtFact(spark, warehouse.root), catalogue, catalogue.game_listings)
-    except _Stopped:
-        left_behind = warehouse.versions()
+    left_behind = warehouse.versions()
 
-    remaining = [layer for layer in medallion.unfinished_layers(warehouse) if layer != "answer"]
-    _run(warehouse, catalogue, catalogue.game_listings, tuple(remaining))
+    remaining = medallion.unfinished_layers(warehouse, up_to="gold")
+    _run(warehouse, catalogue, catalogue.game_listings, remaining)
     finished = warehouse.versions()
     reused = [short_name(table) for table in left_behind if finished[table] == left_behind[table]]
     return _census(warehouse.read_all([BRONZE_SALES, SILVER_SALES, FACT_SALES])).select(

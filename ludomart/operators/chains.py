@@ -3,7 +3,7 @@
 Each pass multiplies the distance walked, so the passes grow with the logarithm of the depth.
 """
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ludomart.operators.joins import broadcast_if_small
@@ -46,10 +46,8 @@ def _walk(links: DataFrame) -> tuple[DataFrame, int]:
     )
     reach, going_before = 1, None
     while True:
-        progress = Observation()
-        extended = _extend(walks).observe(progress, F.count_if("goes_on").alias("going"))
-        walks = materialize(extended, "walks")
-        going = progress.get["going"]
+        walks = materialize(_extend(walks), "walks")
+        going = walks.where("goes_on").count()
         reach *= 1 + _JUMPS_PER_PASS
         # Chain depths leave no gaps, so once a pass ends no walk, the rest are in loops.
         if not going or (going == going_before and reach >= going):

@@ -81,7 +81,9 @@ def build(warehouse: Warehouse, wide_ids: bool = False) -> None:
     """Replace all six gold tables at once, from the stored silver table.
 
     `wide_ids` gives 128-bit text ids instead of 64-bit numbers, for a billion listings or more.
+    A star that has them keeps them.
     """
+    wide_ids = wide_ids or warehouse.note("wide_ids", False)
     silver = warehouse.read(SILVER_SALES)
     staged = warehouse.stage_all(star(silver, digest_key if wide_ids else hash_key))
     require_same_grain(silver, warehouse.load(staged[FACT_SALES]))

@@ -66,10 +66,11 @@ def verification_report(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def load_new_files(warehouse: Warehouse, folder: str, lineage: bronze.Lineage) -> None:
-    """Append the files whose id and content bronze has not taken yet, and log every decision.
+def load_new_files(warehouse: Warehouse, folder: str, lineage: bronze.Lineage) -> DataFrame:
+    """Append the files whose id and content bronze has not taken yet, and return their rows.
 
-    The records and the log are published together, so a load that stops can simply be repeated.
+    Every decision is logged. The rows and the log are published together, so a load that stops
+    can simply be repeated.
     """
     spark, stored = warehouse.spark, warehouse.versions().get(BRONZE_SALES)
     if stored and stored.folders[-1:] != warehouse.note("last_load_folders"):
@@ -84,9 +85,8 @@ def load_new_files(warehouse: Warehouse, folder: str, lineage: bronze.Lineage) -
     )
     addition = warehouse.stage(BRONZE_SALES, bronze.stamp(records, lineage))
 
-    load_no = warehouse.note("loads", 0) + 1
-    added = warehouse.load(addition).groupBy("file_id").count()
-    entries = decisions.join(added, "file_id", "left").select(
+    added, load_no = warehouse.load(addition), warehouse.note("loads", 0) + 1
+    entries = decisions.join(added.groupBy("file_id").count(), "file_id", "left").select(
         F.lit(load_no).alias("load_no"),
         "file_id",
         "action",
@@ -97,6 +97,7 @@ def load_new_files(warehouse: Warehouse, folder: str, lineage: bronze.Lineage) -
     log = warehouse.stage(LOAD_LOG, entries)
     notes = {"loads": load_no, "last_load_folders": addition.folders, "built_to": "bronze"}
     warehouse.publish(warehouse.appended(addition), warehouse.appended(log), **notes)
+    return added
 
 
 def scan_by_header(spark: SparkSession, folder: str) -> DataFrame:

@@ -48,10 +48,11 @@ def run(
         gold.publish_view(warehouse)
 
 
-def unfinished_layers(warehouse: Warehouse) -> tuple[str, ...]:
+def unfinished_layers(warehouse: Warehouse, up_to: str = LAYERS[-1]) -> tuple[str, ...]:
     """The layers that are missing, or older than the layer they are built from."""
     built_to = warehouse.note("built_to")
-    return LAYERS[LAYERS.index(built_to) + 1 :] if built_to else LAYERS
+    finished = LAYERS.index(built_to) + 1 if built_to else 0
+    return LAYERS[finished : LAYERS.index(up_to) + 1]
 
 
 def store_answers(warehouse: Warehouse) -> None:

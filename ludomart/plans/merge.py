@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ludomart.operators.joins import matching_rows
 from ludomart.operators.rows import no_rows, union_all
 from ludomart.operators.star import Dimension, build_dimension, used_members
-from ludomart.plans import gold, medallion, silver
+from ludomart.plans import bronze, gold, intake, medallion, silver
 from ludomart.runtime.scratch import materialize
 from ludomart.runtime.session import concurrently
 from ludomart.schema import (
@@ -47,7 +47,9 @@ def winners_against(rivals: DataFrame, updates: DataFrame) -> DataFrame:
     They have the columns of `rivals`, and the beaten record, if any, in `replaced`. An update
     that merely equals its rival loses, so merging it twice changes nothing.
     """
-    offered = silver.conform(updates).withColumn(LOAD_TIME, F.current_timestamp())
+    offered = silver.conform(updates)
+    if LOAD_TIME not in offered.columns:
+        offered = offered.withColumn(LOAD_TIME, F.current_timestamp())
     offered = offered.select(*[name for name in rivals.columns if name in offered.columns])
     pairs = union_all([rivals, silver.best_records(offered).withColumn("_offered", F.lit(True))])
     best_first = Window.partitionBy(*LISTING_KEY).orderBy(
@@ -77,6 +79,23 @@ def merge_into_gold(warehouse: Warehouse, updates: DataFrame, lookups: Lookups)
     """Merge updates into silver and into the star, and publish both in one step."""
     if "gold" in medallion.unfinished_layers(warehouse):
         raise RuntimeError("the star is not current; build the gold layer first")
+    _merge_into_star(warehouse, updates, lookups)
+
+
+def merge_new_files(
+    warehouse: Warehouse, folder: str, lineage: bronze.Lineage, lookups: Lookups
+) -> None:
+    """Append a landing folder's new files to bronze, and carry just their records on to gold.
+
+    If the star was missing or not current, silver and gold are left to `medallion.run`.
+    """
+    star_was_current = "gold" not in medallion.unfinished_layers(warehouse)
+    added = intake.load_new_files(warehouse, folder, lineage)
+    if star_was_current:
+        _merge_into_star(warehouse, added, lookups)
+
+
+def _merge_into_star(warehouse: Warehouse, updates: DataFrame, lookups: Lookups) -> None:
     spark, key = warehouse.spark, gold.stored_key(warehouse)
     changed = materialize(changed_rows(warehouse.read(SILVER_SALES), updates, lookups), "changes")
     silver_version, fact_version = concurrently(

@@ -1,9 +1,12 @@
 """The input tables, read with declared schemas."""
 
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ludomart.operators.joins import lookup_enrich
 from ludomart.schema import LINEAGE_COLUMNS, RAW_COLUMNS, text_schema
 from ludomart.sources.lookups import ALIAS_COLUMNS, PLATFORM_MAP_COLUMNS, Lookups
 
@@ -58,5 +61,11 @@ class Catalogue:
         """Both curated lists."""
         return Lookups(self.platform_map, self.publisher_aliases)
 
+    def exports_split_at(self, moment: datetime) -> tuple[DataFrame, DataFrame]:
+        """The export files that were collected before a moment, and all the others."""
+        timing = self.source_files.withColumn("is_early", F.col("collected_at") < moment)
+        exports = lookup_enrich(self.export_files, timing, "file_id", {"is_early": F.lit(False)})
+        return exports.where("is_early"), exports.where("NOT is_early")
+
     def _read(self, table: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{table}.parquet")

@@ -1,8 +1,11 @@
+import re
+from pathlib import Path
+
 import pytest
 
 from ludomart.cli import main
 from ludomart.jobs import all_jobs
-from ludomart.schema import BRONZE_SALES
+from ludomart.schema import BRONZE_SALES, FACT_SALES
 from ludomart.sources import feed
 from tests.catalogues import csv_text, updates
 from tests.support import rows_of
@@ -46,6 +49,18 @@ def test_loading_a_folder_twice_leaves_its_records_once(warehouse, inbox, intake
     assert rows_of(warehouse.read(BRONZE_SALES), ["title"]) == [("Quest",)]
 
 
+def test_new_files_reach_the_answers_without_a_rewrite(warehouse, inbox, capsys):
+    main(["run", inbox, warehouse.root, "--intake", "new", "--wide-ids"])
+    first_fact = warehouse.versions()[FACT_SALES]
+    Path(inbox, "later.csv").write_text(csv_text([{**RECORD, "title": "Quest 2"}]))
+    main(["run", inbox, warehouse.root, "--intake", "new"])
+    assert warehouse.versions()[FACT_SALES].folders == first_fact.folders
+    assert rows_of(warehouse.read("answer.regional_sales_by_decade"), ["total_sales"]) == [(3.0,)]
+
+    main(["tables", warehouse.root])
+    assert re.search(r"fact_sales *\|parquet .*\|2 ", capsys.readouterr().out)
+
+
 def test_a_resumed_run_builds_on_what_a_stream_loaded(warehouse, inbox):
     main(["watch", "bronze", inbox, warehouse.root])
     streamed = warehouse.versions()[BRONZE_SALES]
