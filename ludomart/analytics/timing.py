@@ -27,14 +27,16 @@ def port_performance(silver: DataFrame) -> DataFrame:
     dated = materialize(dated.select("title", "platform", "release_date", "total_sales"), "dated")
     sales = F.col("total_sales")
     launch = F.min(F.struct("release_date", sales.isNull(), -sales, sales))
-    titles = grouped_measures(dated, ["title"], launch=launch, last_day=F.max("release_date"))
+    titles = grouped_measures(
+        dated, ["title"], launch=launch, last_day=F.max("release_date"), releases=F.count("*")
+    )
     ported = titles.where(F.col("launch.release_date") < F.col("last_day"))
 
     delay = F.nullifzero(F.datediff("release_date", "launch.release_date"))
     launch_sales = F.col("launch.total_sales")
     comparable = delay.isNotNull() & sales.isNotNull() & launch_sales.isNotNull()
     return grouped_measures(
-        summary_enrich(dated, ported, "title", {"launch": None}),
+        summary_enrich(dated, ported, "title", {"launch": None}, size="releases"),
         ["platform"],
         releases=F.count("*"),
         ports=F.count(delay),

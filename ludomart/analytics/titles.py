@@ -57,10 +57,13 @@ def variant_clusters(conformed: DataFrame) -> DataFrame:
 
     node = F.col("node")
     covered = filter_present(sightings, ["cover"])
-    covers = grouped_measures(covered, ["cover"], first=F.min(node), last=F.max(node))
+    covers = grouped_measures(
+        covered, ["cover"], first=F.min(node), last=F.max(node), uses=F.count("*")
+    )
     shared = covers.where(F.col("first") != F.col("last"))
-    edges = summary_enrich(covered, shared, "cover", {"first": None}).where(node != F.col("first"))
-    roots = connected_components(edges.select("node", "first"))
+    linked = summary_enrich(covered, shared, "cover", {"first": None}, size="uses")
+    edges = linked.where(node != F.col("first")).select("node", "first")
+    roots = connected_components(materialize(edges, "cover-links"))
 
     titles = sightings.select("title", "node").distinct()
     titles = lookup_enrich(titles, roots, "node", {"root": node})
@@ -69,4 +72,5 @@ def variant_clusters(conformed: DataFrame) -> DataFrame:
         titles, ["root"], cluster_title=F.min("title"), cluster_size=F.count("*")
     )
     alone = {"cluster_title": F.col("title"), "cluster_size": F.lit(1)}
-    return summary_enrich(titles, clusters.where("cluster_size > 1"), "root", alone).drop("root")
+    with_variants = clusters.where(F.col("cluster_size") > 1)
+    return summary_enrich(titles, with_variants, "root", alone, size="cluster_size").drop("root")

@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 # over many tasks. Only one summary row per slice meets in a single window.
 SLICE_SECONDS = 60
 
+# The hash in front spares the sorts most of their comparisons.
+_KEY = ["_hash", "_key"]
+_SLICE = [*_KEY, "_slice"]
+
 
 def validity_periods(
     changes: DataFrame, key: Sequence[str], tracked: Sequence[str], time: str, sequence: str
@@ -18,17 +22,23 @@ def validity_periods(
     Adds `version`, from 1 per key, `valid_from`, `valid_to` and `is_current`. Of changes at the
     same `time`, the highest `sequence` counts. Nulls equal each other, in keys and values alike.
     """
-    states = changes.groupBy(F.struct(*key).alias("_key"), F.col(time).alias("valid_from")).agg(
-        F.max_by(F.struct(*tracked), sequence).alias("_state")
+    keyed = changes.select(
+        F.xxhash64(*key).alias("_hash"),
+        F.struct(*key).alias("_key"),
+        # Were this nullable, the join would add a filter to one side, and the log be read twice.
+        F.zeroifnull(F.floor(F.unix_seconds(time) / SLICE_SECONDS)).alias("_slice"),
+        F.col(time).alias("valid_from"),
+        F.struct(*tracked).alias("_state"),
+        sequence,
     )
-    sliced = states.withColumn("_slice", F.floor(F.unix_seconds("valid_from") / SLICE_SECONDS))
+    sliced = keyed.groupBy(*_SLICE, "valid_from").agg(F.max_by("_state", sequence).alias("_state"))
 
     # A slice's first change may or may not open a version; that depends on the slice before.
-    in_slice = Window.partitionBy("_key", "_slice").orderBy("valid_from")
+    in_slice = Window.partitionBy(*_SLICE).orderBy("valid_from")
     candidates = sliced.withColumn("_before", F.lag("_state").over(in_slice)).where(
         ~F.col("_state").eqNullSafe(F.col("_before"))
     )
-    openings = candidates.join(_slice_context(candidates), ["_key", "_slice"]).where(
+    openings = candidates.join(_slice_context(candidates), _SLICE).where(
         F.col("_before").isNotNull() | F.col("_first_opens")
     )
     valid_to = F.coalesce(F.lead("valid_from").over(in_slice), "_next_opening")
@@ -44,15 +54,15 @@ def validity_periods(
 def _slice_context(candidates: DataFrame) -> DataFrame:
     """What each slice needs to know about the other slices of its key."""
     is_inner = F.col("_before").isNotNull()
-    slices = candidates.groupBy("_key", "_slice").agg(
+    slices = candidates.groupBy(*_SLICE).agg(
         F.min_by("_state", "valid_from").alias("first_state"),
         F.max_by("_state", "valid_from").alias("last_state"),
         F.min("valid_from").alias("first_change"),
         F.min(F.when(is_inner, F.col("valid_from"))).alias("first_inner_change"),
         F.count_if(is_inner).alias("inner_changes"),
     )
-    forwards = Window.partitionBy("_key").orderBy("_slice")
-    backwards = Window.partitionBy("_key").orderBy(F.desc("_slice"))
+    forwards = Window.partitionBy(*_KEY).orderBy("_slice")
+    backwards = Window.partitionBy(*_KEY).orderBy(F.desc("_slice"))
     passed = (Window.unboundedPreceding, -1)
 
     continues = F.col("first_state").eqNullSafe(F.lag("last_state").over(forwards))
@@ -60,8 +70,7 @@ def _slice_context(candidates: DataFrame) -> DataFrame:
     versions = F.col("inner_changes") + first_opens.cast("int")
     opening = F.when(first_opens, F.col("first_change")).otherwise(F.col("first_inner_change"))
     return slices.withColumn("_first_opens", ~continues).select(
-        "_key",
-        "_slice",
+        *_SLICE,
         "_first_opens",
         (F.sum(versions).over(forwards) - versions).alias("_versions_before"),
         F.min(opening).over(backwards.rowsBetween(*passed)).alias("_next_opening"),

@@ -10,11 +10,16 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ludomart.operators.ranking import top_k
 from ludomart.runtime.scratch import materialize
 
 # Spark estimates a stored table by its compressed size, so this leaves room to unpack it.
 BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
 
+# A group beyond the largest thousand holds less than a thousandth of the rows.
+GIANT_ROWS = 100_000
+MAX_GIANTS = 1000
+
 
 def is_small(rows: DataFrame) -> bool:
     """Whether Spark's statistics, which rest on file sizes, put the rows under the limit."""
@@ -35,21 +40,28 @@ def lookup_enrich(
     A row that the lookup does not list keeps its place and gets the fallback values.
     """
     joined = rows.join(broadcast_if_small(lookup.select(on, *fallbacks)), on, "left")
-    added = [
-        name if fallback is None else F.coalesce(name, fallback).alias(name)
-        for name, fallback in fallbacks.items()
-    ]
-    return joined.select(*rows.columns, *added)
+    return _with_fallbacks(joined, rows.columns, fallbacks)
 
 
 def summary_enrich(
-    rows: DataFrame, summaries: DataFrame, on: str, fallbacks: Mapping[str, Column | None]
+    rows: DataFrame,
+    summaries: DataFrame,
+    on: str,
+    fallbacks: Mapping[str, Column | None],
+    size: str,
 ) -> DataFrame:
-    """`lookup_enrich` from aggregates of the rows' own groups, however large one of them is.
+    """`lookup_enrich` from aggregates of the rows' own groups, which count their rows in `size`.
 
-    The aggregates are stored first. Joined directly, they would pin each group to a single task.
+    If the summaries are too many to broadcast, those of the largest groups still are, so that
+    the rows of these groups stay out of the shuffle.
     """
-    return lookup_enrich(rows, materialize(summaries.select(on, *fallbacks), on), on, fallbacks)
+    summaries = materialize(summaries.select(*dict.fromkeys([on, *fallbacks, size])), on)
+    giants = summaries.where(F.col(size) > GIANT_ROWS)
+    if is_small(summaries) or giants.isEmpty():
+        return lookup_enrich(rows, summaries, on, fallbacks)
+    giants = F.broadcast(top_k(giants, [F.desc(size)], MAX_GIANTS).select(on, *fallbacks))
+    others = lookup_enrich(rows.join(giants, on, "left_anti"), summaries, on, fallbacks)
+    return _with_fallbacks(rows.join(giants, on), rows.columns, fallbacks).unionByName(others)
 
 
 def alias_group(rows: DataFrame, column: str, aliases: DataFrame, out: str) -> DataFrame:
@@ -86,6 +98,16 @@ def unmatched_rows(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> Da
     return _filter_by_key(rows, others, key, "left_anti")
 
 
+def _with_fallbacks(
+    joined: DataFrame, own: Sequence[str], fallbacks: Mapping[str, Column | None]
+) -> DataFrame:
+    added = [
+        name if fallback is None else F.coalesce(name, fallback).alias(name)
+        for name, fallback in fallbacks.items()
+    ]
+    return joined.select(*own, *added)
+
+
 def _filter_by_key(rows: DataFrame, others: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     keys = others.select(*[F.col(name).alias(f"_other_{name}") for name in key])
     same_key = [F.col(name).eqNullSafe(F.col(f"_other_{name}")) for name in key]

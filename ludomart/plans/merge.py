@@ -28,9 +28,13 @@ from ludomart.sources.warehouse import Version, Warehouse
 
 
 def touched_by(updates: DataFrame, listings: DataFrame) -> DataFrame:
-    """The rows of those listings that have an update."""
-    keys = silver.conform(updates).select(*LISTING_KEY).distinct()
-    return matching_rows(listings, keys, LISTING_KEY)
+    """The rows of those listings that have an update, and at most a stray other.
+
+    Keys are matched by their hashes, of which far more fit into a broadcast.
+    """
+    key_hash = F.xxhash64(*LISTING_KEY).alias("_hash")
+    updated = silver.conform(updates).select(key_hash).distinct()
+    return matching_rows(listings.select("*", key_hash), updated, ["_hash"]).drop("_hash")
 
 
 def winning_updates(stored: DataFrame | None, updates: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ import re
 import pyarrow.parquet as pq
 import pytest
 
-from ludomart.jobs import charts, layers, market, quality
+from ludomart.jobs import charts, layers, market, quality, updates
 from tests.support import final_plan
 
 
@@ -22,6 +22,7 @@ from tests.support import final_plan
         market.platform_overlap,
         market.sales_cube,
         charts.report_null_columns,
+        updates.reported_sales_by_day,
     ],
 )
 def test_the_listings_are_scanned_once_and_stay_in_the_jvm(spark, small, job):

@@ -44,8 +44,13 @@ def test_only_a_side_known_to_be_small_is_broadcast(spark):
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_a_hot_group_is_split_when_its_summary_joins_it(spark):
-    rows = spark.range(30_000).withColumn("key", F.least("id", F.lit(3000)))
-    enriched = joins.summary_enrich(rows, rows.groupBy("key").count(), "key", {"count": None})
-    assert "skew=true" in final_plan(enriched)
-    assert enriched.where(F.col("count") == 27_000).count() == 27_000
+@pytest.mark.parametrize(("giant_rows", "remedy"), [(1000, "Broadcast"), (10**6, "skew=true")])
+def test_a_hot_group_never_meets_in_one_task_to_get_its_summary(
+    spark, monkeypatch, giant_rows, remedy
+):
+    monkeypatch.setattr(joins, "GIANT_ROWS", giant_rows)
+    rows = spark.range(30_000).withColumn("key", F.nullifzero(F.least("id", F.lit(3000))))
+    sizes = rows.groupBy("key").count()
+    enriched = joins.summary_enrich(rows, sizes, "key", {"count": F.lit(0)}, size="count")
+    assert remedy in final_plan(enriched)
+    assert_rows(enriched.groupBy("count").count(), [(0, 1), (1, 2999), (27_000, 27_000)])
