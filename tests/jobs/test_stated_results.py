@@ -10,17 +10,10 @@ from tests.support import assert_rows, rows_of, stated_result
 
 JOBS = {name: job for name, job in all_jobs().items() if (files(sql) / f"{name}.sql").is_file()}
 
-UNPREDICTABLE = {
-    "ingested_at",
-    "title_platform_id",
-    "title_id",
-    "platform_id",
-    "genre_id",
-    "publisher_id",
-    "storage_format",
-    "file_count",
-    "size_bytes",
-}
+# The columns that SQL cannot predict.
+IDS = {"title_platform_id", "title_id", "platform_id", "genre_id", "publisher_id"}
+STORAGE_FACTS = {"storage_format", "file_count", "size_bytes"}
+
 SORTED = {
     "top_platforms_by_decade",
     "regional_sales_by_decade",
@@ -35,7 +28,8 @@ SORTED = {
 
 def assert_as_stated(spark, folder, name):
     result, stated = JOBS[name](spark, folder), stated_result(folder, name)
-    assert set(result.columns) - UNPREDICTABLE == set(stated.column_names)
+    unstated = STORAGE_FACTS if name == "table_detail" else {*IDS, "ingested_at"}
+    assert set(result.columns) - unstated == set(stated.column_names)
     assert_rows(rows_of(result, stated.column_names), rows_of(stated), ordered=name in SORTED)
 
 
