@@ -1,6 +1,6 @@
 """What sells where and when: genres by region, the sales cube, and scores against sales."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ludomart.functions.exact import exact_sum, percent, ratio
@@ -21,7 +21,7 @@ def regional_mix(flat: DataFrame) -> DataFrame:
         ["decade", "genre"], list(REGIONS), "region", "sales"
     )
 
-    def sales_of(*keys):
+    def sales_of(*keys: str) -> Column:
         return F.sum("sales").over(Window.partitionBy("decade", *keys))
 
     share = percent("sales", sales_of("region"))

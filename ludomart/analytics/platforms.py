@@ -3,7 +3,7 @@
 Windows here run over totals per platform, never over listings.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ludomart.analytics.measures import sales_per
@@ -75,7 +75,7 @@ def overlap(silver: DataFrame) -> DataFrame:
         .select("titles", "a", F.explode(from_a_on).alias("b"))
     )
 
-    def titles_where(condition):
+    def titles_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("titles")).otherwise(0))
 
     matrix = grouped_measures(

@@ -4,7 +4,7 @@ Publishers have a long tail and a few giants, so neither all of them nor all the
 are ever sorted in a single task.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ludomart.analytics.measures import PERIODS, Periods, sales_per, sales_per_period
@@ -46,7 +46,7 @@ def group_shift(flat: DataFrame, periods: Periods = PERIODS) -> DataFrame:
     """Each publisher group's sales, share and rank in two periods, and the change in its share."""
     earlier, later = periods
 
-    def per_period(value):
+    def per_period(value: Column) -> dict[str, Column]:
         return {period: F.max(F.when(F.col("period") == period, value)) for period in periods}
 
     # A group that is absent from a period has a share of 0 there, and outranks nobody.
@@ -56,12 +56,9 @@ def group_shift(flat: DataFrame, periods: Periods = PERIODS) -> DataFrame:
         .unpivot("publisher_group", list(periods), "period", "reported")
         .withColumn("sales", F.zeroifnull("reported"))
     )
-    measures = {
-        "sales": F.col("sales").cast("double"),
-        "share": percent("sales", "group_total"),
-        "rank": F.when(F.col("reported").isNotNull(), F.col("rank")),
-    }
-    sales, share, rank = (per_period(value) for value in measures.values())
+    sales = per_period(F.col("sales").cast("double"))
+    share = per_period(percent("sales", "group_total"))
+    rank = per_period(F.when(F.isnotnull("reported"), F.col("rank")))
     return grouped_measures(
         rank_by_value(both, ["period"], "sales"),
         ["publisher_group"],

@@ -37,17 +37,10 @@ def with_series(listings: DataFrame) -> DataFrame:
     That is the title's stem or, for a spin-off, the shortest other stem that it begins with.
     """
     stemmed = materialize(listings.withColumn("stem", stem("title")), "stemmed-listings")
-    stemmed = stemmed.where(F.col("stem") != "")
-    stems = materialize(stemmed.select("stem").distinct(), "stems")
-
-    words = F.size(F.split("stem", " "))
-    lengths = F.explode(F.sequence(F.lit(MIN_PARENT_WORDS), words - 1)).alias("words")
-    beginnings = stems.where(words > MIN_PARENT_WORDS).select("stem", lengths)
-    beginnings = beginnings.withColumn("parent", F.expr("substring_index(stem, ' ', words)"))
-    spin_offs = beginnings.join(stems.toDF("parent"), "parent", "left_semi")
-    parents = grouped_measures(spin_offs, ["stem"], series=F.min("parent"))
-    parents = materialize(parents, "spin-offs")
-    return lookup_enrich(stemmed, parents, "stem", {"series": F.col("stem")}).drop("stem")
+    stemmed = stemmed.where(F.col("stem") != "").withColumn("stem_id", F.xxhash64("stem"))
+    parents = _parent_stems(materialize(stemmed.select("stem_id", "stem").distinct(), "stems"))
+    placed = lookup_enrich(stemmed, parents, "stem_id", {"series": F.col("stem")})
+    return placed.drop("stem", "stem_id")
 
 
 def ranking(flat: DataFrame) -> DataFrame:
@@ -79,3 +72,19 @@ def ranking(flat: DataFrame) -> DataFrame:
     )
     ranked = rank_by_value(materialize(series, "series"), [], "sales")
     return as_doubles(ranked.select("rank", *series.columns)).orderBy("rank", "series")
+
+
+def _parent_stems(stems: DataFrame) -> DataFrame:
+    """For the `stem_id` of each spin-off, the stem of its `series`."""
+    words = F.size(F.split("stem", " "))
+    lengths = F.explode(F.sequence(F.lit(MIN_PARENT_WORDS), words - 1))
+    beginning = F.expr("substring_index(stem, ' ', words)")
+    beginnings = (
+        stems.where(words > MIN_PARENT_WORDS)
+        .withColumn("words", lengths)
+        .select("stem_id", F.xxhash64(beginning).alias("parent_id"))
+    )
+    # The planner cannot tell how many beginnings there are, and must not broadcast them.
+    parents = stems.toDF("parent_id", "parent").hint("shuffle_merge")
+    spin_offs = beginnings.join(parents, "parent_id")
+    return materialize(grouped_measures(spin_offs, ["stem_id"], series=F.min("parent")), "parents")

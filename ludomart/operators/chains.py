@@ -44,15 +44,16 @@ def _walk(links: DataFrame) -> tuple[DataFrame, int]:
     walks = links.select(
         "node", "ahead", F.lit(1).cast("long").alias("hops"), F.col("node").alias("smallest")
     )
-    reach, going_before = 1, None
+    reach = 1
     while True:
         walks = materialize(_extend(walks), "walks")
-        going = walks.where("goes_on").count()
-        reach *= 1 + _JUMPS_PER_PASS
-        # Chain depths leave no gaps, so once a pass ends no walk, the rest are in loops.
-        if not going or (going == going_before and reach >= going):
+        horizon, reach = reach * _JUMPS_PER_PASS, reach * (_JUMPS_PER_PASS + 1)
+        ended_at_horizon = ~F.col("goes_on") & (F.col("hops") == horizon)
+        going, deepest = walks.agg(F.count_if("goes_on"), F.count_if(ended_at_horizon)).first()
+        # A chain that runs past the horizon has a node right on it, so without such a node all
+        # remaining walks are in loops, none of which has more nodes than there are such walks.
+        if not going or (not deepest and reach >= going):
             return walks, going
-        going_before = going
 
 
 def _extend(walks: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from functools import cache, reduce
 from operator import or_
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -96,13 +97,8 @@ def conform_table(rows: DataFrame, rules: Mapping[str, Rule]) -> DataFrame:
 
     Ranges are checked in a projection of their own, so that each number is parsed once.
     """
-    parsed = rows.withColumns({name: _parsed(name, rule) for name, rule in rules.items()})
-    checked = {
-        name: _within(name, rule.low, rule.high)
-        for name, rule in rules.items()
-        if isinstance(rule, Number)
-    }
-    return parsed.withColumns(checked)
+    parsed, checked = _projections(rows.sparkSession.sparkContext, tuple(rules.items()))
+    return rows.withColumns(parsed).withColumns(checked)
 
 
 def any_rejected(rules: Mapping[str, Rule]) -> Column:
@@ -179,12 +175,15 @@ def null_negative(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 @cache
-def _parsed(name: str, rule: Rule) -> Column:
-    """Building an expression takes many calls into the JVM, and streams ask again every batch."""
-    return rule.parse(F.col(name))
+def _projections(
+    context: SparkContext, rules: tuple[tuple[str, Rule], ...]
+) -> tuple[dict[str, Column], dict[str, Column]]:
+    """Building these takes hundreds of calls into the JVM, so it is done once per context."""
+    parsed = {name: rule.parse(F.col(name)) for name, rule in rules}
+    numbers = [(name, rule) for name, rule in rules if isinstance(rule, Number)]
+    return parsed, {name: _within(name, rule.low, rule.high) for name, rule in numbers}
 
 
-@cache
 def _within(name: str, low: float | None, high: float | None) -> Column:
     value = F.col(name)
     return F.when(in_range(value, low, high), value)

@@ -6,7 +6,7 @@ each slice, and add what the slices before it hold.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ludomart.operators.aggregates import grouped_measures
@@ -34,7 +34,7 @@ def running_totals(
     higher_slices = whole_group.orderBy(F.desc("_slice._scale")).rowsBetween(*earlier)
     higher_values = Window.partitionBy("_slice").orderBy(F.desc(value)).rowsBetween(*earlier)
 
-    def sum_over(name, window):
+    def sum_over(name: str, window: WindowSpec) -> Column:
         return F.coalesce(F.sum(name).over(window), F.lit(0))
 
     offsets = slices.select(

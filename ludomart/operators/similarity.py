@@ -5,28 +5,27 @@ from pyspark.sql import functions as F
 
 
 def one_edit_pairs(names: DataFrame, column: str) -> DataFrame:
-    """Every pair (`left`, `right`) of distinct names at Levenshtein distance 1, once.
+    """Every pair (`left`, `right`) of names at Levenshtein distance 1, once.
 
     Each name is cut in two around each of its characters, and also between characters. Two
     names are one edit apart exactly if a cut around a character of one leaves the same two parts
-    as some cut of the other. So an equi-join on the parts finds all pairs, and pairs that it
-    finds are results rather than mere candidates. `names` holds each name once.
+    as some cut of the other. So an equi-join on the parts finds all pairs and, but for a clash of
+    hashes, nothing else. `names` holds each name once.
     """
     name, index = F.col(column), F.col("index")
     # Even indexes cut between two characters, odd ones around a character.
-    around = index % 2 == 1
     head = F.substring(name, F.lit(1), F.shiftright(index, 1))
     tail = F.substring(name, F.shiftright(index + 1, 1) + 1, F.length(name))
-    cuts = (
-        names.select(name, F.explode(F.sequence(F.lit(0), 2 * F.length(name))).alias("index"))
-        .select(name, around.alias("around"), F.xxhash64(head, tail).alias("parts"))
-    )
-    lefts = cuts.where("around").select(name.alias("left"), "parts")
-    rights = cuts.select(name.alias("right"), "around", "parts")
-    return (
-        lefts.join(rights.hint("shuffle_merge"), "parts")
-        .where(~F.col("around") | (F.col("left") < F.col("right")))
-        .select("left", "right")
-        .distinct()
-        .where(F.levenshtein("left", "right", 1) == 1)
+    # Only hashes are shuffled, so that a long name does not travel once for each of its cuts.
+    cuts = names.withColumn("index", F.explode(F.sequence(F.lit(0), 2 * F.length(name)))).select(
+        F.xxhash64(name).alias("right_id"),
+        (index % 2 == 1).alias("around"),
+        F.xxhash64(head, tail).alias("parts"),
     )
+    lefts = cuts.where("around").select(F.col("right_id").alias("left_id"), "parts")
+    pairs = lefts.join(cuts.hint("shuffle_merge"), "parts").drop("parts").distinct()
+    for side in ("left", "right"):
+        named = names.select(F.xxhash64(name).alias(f"{side}_id"), name.alias(side))
+        pairs = pairs.join(named, f"{side}_id")
+    once = ~F.col("around") | (F.col("left") < F.col("right"))
+    return pairs.where(once & (F.levenshtein("left", "right", 1) == 1)).select("left", "right")

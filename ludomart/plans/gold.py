@@ -1,6 +1,6 @@
 """Gold: the silver table as a star of five dimensions and a fact, and a flat view over it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ludomart.functions.keys import KeyFunction, digest_key, hash_key
@@ -125,7 +125,7 @@ def self_check(warehouse: Warehouse) -> DataFrame:
     facts, members = _stored_star(warehouse)
     rows = F.count("*")
 
-    def measure(table: DataFrame, *checks: str, **counts) -> DataFrame:
+    def measure(table: DataFrame, *checks: str, **counts: Column) -> DataFrame:
         totals = table.agg(*[count.alias(name) for name, count in counts.items()])
         return totals.withColumn("check_name", F.explode(F.lit(list(checks))))
 

@@ -53,7 +53,7 @@ def verification_report(warehouse: Warehouse) -> DataFrame:
     )
     counts = entries.groupBy("file_id", "status", "accepted").count()
 
-    def records(condition):
+    def records(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("count")).otherwise(0))
 
     return grouped_measures(

@@ -15,7 +15,6 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from ludomart.operators.joins import unmatched_rows
 from ludomart.operators.profile import row_count
@@ -33,7 +32,7 @@ class Version:
     """One state of a table: the rows in `folders`, except those whose `key` is in `patch`."""
 
     table: str
-    schema: dict[str, Any]
+    column_types: dict[str, str]
     storage_format: str
     partition_by: list[str]
     folders: list[str]
@@ -41,9 +40,9 @@ class Version:
     key: list[str] = field(default_factory=list)
 
     @property
-    def columns(self) -> StructType:
-        """The schema as a Spark type."""
-        return StructType.fromJson(self.schema)
+    def schema(self) -> str:
+        """The columns as DDL."""
+        return ", ".join(f"`{name}` {kind}" for name, kind in self.column_types.items())
 
 
 class Warehouse:
@@ -103,7 +102,7 @@ class Warehouse:
     def stage(self, table: str, rows: DataFrame) -> Version:
         """Write a version that holds just these rows. Readers do not see it yet."""
         partition_by = list(self.partition_by.get(table, ()))
-        layout = Version(table, rows.schema.jsonValue(), self.storage_format, partition_by, [])
+        layout = Version(table, dict(rows.dtypes), self.storage_format, partition_by, [])
         return replace(layout, folders=[self._write(layout, rows)])
 
     def stage_all(self, tables: Mapping[str, DataFrame]) -> dict[str, Version]:
@@ -116,7 +115,7 @@ class Warehouse:
         current = self.versions().get(addition.table)
         if current is None:
             return addition
-        _require_columns(current, addition.columns)
+        _require_columns(current, addition.column_types)
         if addition.storage_format != current.storage_format:
             raise ValueError(f"{current.table} is stored as {current.storage_format}")
         if addition.partition_by != current.partition_by:
@@ -128,7 +127,7 @@ class Warehouse:
         current = self.versions().get(table)
         if current is None:
             return self.stage(table, rows)
-        _require_columns(current, rows.schema)
+        _require_columns(current, dict(rows.dtypes))
         if self._size(current.patch) > MAX_PATCH_SHARE * self._size(current.folders):
             merged = _replace_rows(self.load(current), rows, key)
             return replace(current, folders=[self._write(current, merged)], patch=[], key=[])
@@ -170,11 +169,11 @@ class Warehouse:
         return folder
 
     def _scan(self, version: Version, folders: list[str]) -> DataFrame:
-        reader = self.spark.read.format(version.storage_format).schema(version.columns)
+        reader = self.spark.read.format(version.storage_format).schema(version.schema)
         if not version.partition_by:
             return reader.load(self._paths(folders))
         # Spark discovers partitions under one folder at a time, and puts their columns last.
-        return union_all(map(reader.load, self._paths(folders))).select(*version.columns.names)
+        return union_all(map(reader.load, self._paths(folders))).select(*version.column_types)
 
     def _size(self, folders: list[str]) -> int:
         context = self.spark.sparkContext
@@ -205,7 +204,6 @@ def _replace_rows(rows: DataFrame, newer: DataFrame, key: Sequence[str]) -> Data
     return unmatched_rows(rows, newer, key).unionByName(newer)
 
 
-def _require_columns(current: Version, offered: StructType) -> None:
-    expected = current.columns.simpleString()
-    if offered.simpleString() != expected:
-        raise ValueError(f"{current.table} holds {expected}, not {offered.simpleString()}")
+def _require_columns(current: Version, column_types: dict[str, str]) -> None:
+    if differences := sorted(current.column_types.items() ^ column_types.items()):
+        raise ValueError(f"the new rows and {current.table} differ in the columns {differences}")

@@ -54,6 +54,10 @@ CHAINS = {
     "deep": dict(pairwise(shuffled_names(300, 5))),
     "long way into a long loop": {**dict(pairwise(range(100))), 99: 40},
     "random": {node: random.Random(node).randrange(130) for node in range(120)},
+    "chains of every depth beside a loop": {
+        **{(depth, step): (depth, step + 1) for depth in range(40) for step in range(depth)},
+        **{"x": "y", "y": "x"},
+    },
     "two-node loop and self link": {1: 2, 2: 1, 3: 3, 4: 3},
     "no links": {},
 }

@@ -42,7 +42,7 @@ def test_an_append_writes_only_the_new_rows(spark, warehouse):
 
 def test_rows_of_another_shape_or_format_are_refused(spark, warehouse):
     warehouse.overwrite(TABLE, spark.range(3))
-    with pytest.raises(ValueError, match="holds struct<id:bigint>"):
+    with pytest.raises(ValueError, match="differ in the columns.*id.*other"):
         warehouse.stage_upsert(TABLE, spark.range(1).toDF("other"), ["other"])
     with pytest.raises(ValueError, match="stored as parquet"):
         warehouse.appended(Warehouse(spark, warehouse.root, "orc").stage(TABLE, spark.range(1)))
