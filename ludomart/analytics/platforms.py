@@ -108,7 +108,7 @@ def _release_patterns(silver: DataFrame) -> DataFrame:
     )
     titles = grouped_measures(
         releases,
-        [F.xxhash64("title"), "title"],
+        ["title"],
         releases=F.sort_array(F.collect_list(F.struct("platform", "day"))),
         days=F.sort_array(F.collect_list("day")),
     )

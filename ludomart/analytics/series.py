@@ -19,7 +19,7 @@ EDITION_WORDS = ("deluxe", "hd", "remake", "remastered", "anthology", "collectio
 # One word is too weak a sign that a longer title is a spin-off: "Star" does not own "Star Fox".
 MIN_PARENT_WORDS = 2
 
-_SUBTITLE = r"(?s)(?<=\S)(?::| - ).*"
+_UP_TO_COLON = r"[\p{L}\p{N}][^:]*+"
 _SEQUEL_NUMBER = r"(?:(?:part|episode|vol) )?(?:[0-9]{1,4}|(?=[ivx])x{0,2}(?:ix|iv|v?i{0,3}))"
 _MARKER = rf"\S++ (?:{'|'.join(EDITION_NOUNS)})|{'|'.join(EDITION_WORDS)}|{_SEQUEL_NUMBER}"
 _TRAILING_MARKERS = rf"(?: (?:{_MARKER})(?!\S))++\z"
@@ -27,8 +27,8 @@ _TRAILING_MARKERS = rf"(?: (?:{_MARKER})(?!\S))++\z"
 
 def stem(title: Column | str) -> Column:
     """What a title shares with its sequels and editions, as plain lower-case words."""
-    main_title = plain_words(F.regexp_replace(title, _SUBTITLE, ""))
-    return F.regexp_replace(main_title, _TRAILING_MARKERS, "")
+    without_subtitle = F.substring_index(F.regexp_extract(title, _UP_TO_COLON, 0), " - ", 1)
+    return F.regexp_replace(plain_words(without_subtitle), _TRAILING_MARKERS, "")
 
 
 def with_series(listings: DataFrame) -> DataFrame:

@@ -31,7 +31,7 @@ def cube_distinct_counts(rows: DataFrame, axes: Sequence[str], column: str) -> D
     per set first, and only the distinct sets are rolled up. No set is larger than the result.
     """
     cells = F.sort_array(F.collect_set(F.struct(*axes)))
-    values = grouped_measures(rows, [F.xxhash64(column), column], _cells=cells)
+    values = grouped_measures(rows, [column], _cells=cells)
     sets = grouped_measures(values, ["_cells"], _values=F.count(column))
     named = sets.withColumn("_set", F.unhex(F.sha2(F.to_json("_cells"), 256)))
     members = named.select("_set", "_values", F.inline("_cells"))

@@ -17,7 +17,7 @@ SERIES = {
         "Sky Pirates Racing Manager 2004",
     ],
     "sky": ["Sky", "Sky II"],
-    "sky fox": ["Sky Fox"],
+    "sky fox": ["Sky Fox", ":: Sky Fox ::"],
     "sky piratesque tales": ["Sky Piratesque Tales"],
     "1942": ["1942"],
     "deep mix": ["Deep Mix", "Deep Mix" + " 2" * 5000],
