@@ -1,7 +1,7 @@
 """Carrying new and corrected records into stored tables, with the result of a full rebuild.
 
-The best of all records is the best of the stored one and the new ones, so bronze is not needed,
-and only the listings that change are written. After a change to the lookups, rebuild instead.
+The best of all records is the best of the stored one and the new ones, so bronze is not needed.
+After a change to the lookups, rebuild instead.
 """
 
 from functools import partial

@@ -38,10 +38,6 @@ class Folder:
         finally:
             self._fs.delete(child, True)
 
-    def size_bytes(self) -> int:
-        """The total size of the files in and below the folder."""
-        return self._fs.getContentSummary(self._path).getLength()
-
     def last_name(self, pattern: str) -> str | None:
         """The greatest file name that matches a glob pattern, if any does."""
         matches = self._fs.globStatus(self._child(pattern))

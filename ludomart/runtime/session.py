@@ -18,6 +18,10 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Smaller tasks cost more to start than they save, and leave tiny files.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "6m",
+    # One run through the layers generates more than the 100 classes that are kept by default.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # The JVM interprets longer methods, which is slower than running a stage unfused.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every column expression slows plan building.

@@ -16,16 +16,13 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ludomart.operators.joins import unmatched_rows
+from ludomart.operators.joins import is_small, unmatched_rows
 from ludomart.operators.profile import row_count
 from ludomart.operators.rows import union_all
 from ludomart.runtime.hadoop import Folder
 from ludomart.runtime.scratch import scratch_path
 from ludomart.runtime.session import concurrently
 
-# Upserts rewrite only a table's patch, until that has grown to this share of the other files.
-MAX_PATCH_SHARE = 0.25
-
 
 @dataclass(frozen=True)
 class Version:
@@ -123,17 +120,22 @@ class Warehouse:
         return replace(current, folders=current.folders + addition.folders)
 
     def stage_upsert(self, table: str, rows: DataFrame, key: Sequence[str]) -> Version:
-        """Stage a version in which these rows, one per key, join or replace the current ones."""
+        """Stage a version in which these rows, one per key, join or replace the current ones.
+
+        Only a patch is written, as long as readers can apply it through a broadcast. Once it has
+        outgrown that, the table is rewritten, so that reading never takes a shuffle.
+        """
         current = self.versions().get(table)
         if current is None:
             return self.stage(table, rows)
         _require_columns(current, dict(rows.dtypes))
-        if self._size(current.patch) > MAX_PATCH_SHARE * self._size(current.folders):
-            merged = _replace_rows(self.load(current), rows, key)
-            return replace(current, folders=[self._write(current, merged)], patch=[], key=[])
         if current.patch:
             rows = _replace_rows(self._scan(current, current.patch), rows, key)
-        return replace(current, patch=[self._write(current, rows)], key=list(key))
+        patched = replace(current, patch=[self._write(current, rows)], key=list(key))
+        if is_small(self._scan(patched, patched.patch).select(*key)):
+            return patched
+        rewritten = self._write(current, self.load(patched))
+        return replace(current, folders=[rewritten], patch=[], key=[])
 
     def publish(self, *versions: Version, **notes: Any) -> None:
         """Make staged versions current and record notes with them, all in one step."""
@@ -175,10 +177,6 @@ class Warehouse:
         # Spark discovers partitions under one folder at a time, and puts their columns last.
         return union_all(map(reader.load, self._paths(folders))).select(*version.column_types)
 
-    def _size(self, folders: list[str]) -> int:
-        context = self.spark.sparkContext
-        return sum(Folder(context, path).size_bytes() for path in self._paths(folders))
-
     def _paths(self, folders: list[str]) -> list[str]:
         return [f"{self.root}/{folder}" for folder in folders]
 

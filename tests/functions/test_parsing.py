@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from ludomart.functions.parsing import parse_date, parse_number
 from tests.support import evaluate
 
+# The malformed numbers and dates in this file are made up for the tests.
+
 
 def test_plain_numbers_are_parsed(spark):
     assert evaluate(spark, parse_number, ["7", "-0.5", "00.40"]) == [7, -0.5, 0.4]

@@ -12,6 +12,7 @@ RULES = {"firm": Text(("unknown",)), "score": Number(0, 10), "day": Date()}
 
 @pytest.fixture
 def raw(spark):
+    # Made-up records, with defects on purpose.
     rows = [
         (1, "Acme", "10", " 01-02-2003"),
         (2, " Acme  Ltd", "10.1", None),

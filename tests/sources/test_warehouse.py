@@ -4,6 +4,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from ludomart.operators import joins
 from ludomart.sources.warehouse import Warehouse
 from tests.support import assert_rows, final_plan, rows_of
 
@@ -48,20 +49,21 @@ def test_rows_of_another_shape_or_format_are_refused(spark, warehouse):
         warehouse.appended(Warehouse(spark, warehouse.root, "orc").stage(TABLE, spark.range(1)))
 
 
-def test_upserts_spare_the_table_until_the_patch_is_large(spark, warehouse):
+def test_upserts_spare_the_table_until_the_patch_is_large(spark, warehouse, monkeypatch):
     def rows(count, edition):
         key = F.nullifzero("id").alias("key")
         value = F.hash("id", F.lit(edition)).alias("value")
         return spark.range(count, numPartitions=1).select(key, value)
 
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 10_000)
     expected = dict(rows_of(warehouse.overwrite(TABLE, rows(10_000, 0))))
-    first_folders, spared = warehouse.versions()[TABLE].folders, []
-    for edition, count in enumerate([20, 10, 11_000, 5], 1):
-        warehouse.publish(warehouse.stage_upsert(TABLE, rows(count, edition), ["key"]))
-        expected |= rows_of(rows(count, edition))
+    for edition, (count, spared) in enumerate([(20, True), (10, True), (11_000, False), (5, True)]):
+        changes, before = rows(count, edition + 1), warehouse.versions()[TABLE]
+        warehouse.publish(warehouse.stage_upsert(TABLE, changes, ["key"]))
+        expected |= rows_of(changes)
         assert_rows(warehouse.read(TABLE), expected.items())
-        spared.append(warehouse.versions()[TABLE].folders == first_folders)
-    assert spared == [True, True, True, False]
+        assert (warehouse.versions()[TABLE].folders == before.folders) == spared
+        assert "Exchange hash" not in final_plan(warehouse.read(TABLE))
 
 
 def test_a_partitioned_table_keeps_its_columns_and_prunes_its_folders(spark, tmp_path):
