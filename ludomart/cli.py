@@ -19,6 +19,13 @@ from ludomart.streaming.feed_quality import monitor_feed
 from ludomart.streaming.layers import append_to_bronze, upsert_into_silver
 from ludomart.streaming.leaders import track_decade_leaders
 
+_INTAKES = {
+    "by-position": bronze.build,
+    "by-name": intake.load_by_header,
+    "verified": intake.load_verified,
+    "new": intake.load_new_files,
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command that the arguments name."""
@@ -34,19 +41,12 @@ def _run(options: argparse.Namespace) -> None:
     layout = {FACT_SALES: ["year_id"]} if options.partition_by_year else None
     warehouse = Warehouse(spark, options.warehouse, options.format, layout)
     extract, lineage, lookups = options.landing, _lineage(spark, options), _lookups(spark, options)
-    layers = medallion.unfinished_layers(warehouse) if options.resume else tuple(options.layers)
-    match options.intake if "bronze" in layers else None:
-        case "by-name":
-            bronze.build(warehouse, intake.scan_by_header(spark, extract), lineage)
-        case "verified":
-            intake.load_verified(warehouse, extract, lineage)
-        case "new" if "gold" in layers:
-            merge.merge_new_files(warehouse, extract, lineage, lookups)
-        case "new":
-            intake.load_new_files(warehouse, extract, lineage)
-    if "bronze" in layers and options.intake != "by-position":
-        layers = tuple(layer for layer in medallion.unfinished_layers(warehouse) if layer in layers)
-    medallion.run(warehouse, extract, lineage, lookups, layers, options.wide_ids)
+    layers = medallion.unfinished_layers(warehouse) if options.resume else options.layers
+    if options.intake == "new" and {"bronze", "gold"} <= set(layers):
+        merge.merge_new_files(warehouse, extract, lineage, lookups)
+        layers = set(layers) & set(medallion.unfinished_layers(warehouse))
+    load = _INTAKES[options.intake]
+    medallion.run(warehouse, extract, lineage, lookups, layers, options.wide_ids, load)
     print(*sorted(warehouse.versions()), sep="\n")
 
 
@@ -151,9 +151,7 @@ def _parser() -> argparse.ArgumentParser:
     run = add("run", _run, lists, origin)
     run.add_argument("landing", help="folder of CSV files, or by position also a single file")
     run.add_argument("warehouse")
-    run.add_argument(
-        "--intake", choices=["by-position", "by-name", "verified", "new"], default="by-position"
-    )
+    run.add_argument("--intake", choices=_INTAKES, default="by-position", help="how to load bronze")
     which = run.add_mutually_exclusive_group()
     which.add_argument("--layers", nargs="+", choices=medallion.LAYERS, default=medallion.LAYERS)
     which.add_argument("--resume", action="store_true", help="build only the unfinished layers")

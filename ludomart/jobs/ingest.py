@@ -34,8 +34,7 @@ def checksum_verify(spark: SparkSession, folder: str) -> DataFrame:
 def bronze_ingest(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Land all files and load them into bronze as text, stamped with lineage and load time."""
     catalogue, warehouse = Catalogue(spark, folder), Warehouse(spark, location)
-    records = landing.csv_scan(spark, landing.deliver(catalogue.export_files))
-    bronze.build(warehouse, records, catalogue.source_files)
+    bronze.build(warehouse, landing.deliver(catalogue.export_files), catalogue.source_files)
     return warehouse.read(BRONZE_SALES)
 
 
@@ -44,8 +43,8 @@ def header_aligned_ingest(
 ) -> DataFrame:
     """Load bronze by each file's column names, so that swapped or renamed columns land right."""
     catalogue, warehouse = Catalogue(spark, folder), Warehouse(spark, location)
-    records = intake.scan_by_header(spark, landing.deliver(catalogue.export_files))
-    bronze.build(warehouse, records, catalogue.source_files)
+    inbox = landing.deliver(catalogue.export_files)
+    intake.load_by_header(warehouse, inbox, catalogue.source_files)
     return warehouse.read(BRONZE_SALES)
 
 

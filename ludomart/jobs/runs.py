@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ludomart.jobs.ingest import FIRST_LOAD_UNTIL
 from ludomart.operators.profile import compare_contents, table_census
 from ludomart.operators.rows import union_all
-from ludomart.plans import gold, medallion, merge
+from ludomart.plans import bronze, gold, medallion, merge
 from ludomart.runtime.scratch import scratch_path
 from ludomart.schema import BRONZE_SALES, FACT_SALES, FLAT_VIEW, LOAD_TIME, SILVER_SALES
 from ludomart.sources import landing
@@ -111,7 +111,7 @@ class _StopsAtFact(Warehouse):
 def _run(
     warehouse: Warehouse,
     catalogue: Catalogue,
-    extract: str | DataFrame,
+    extract: bronze.Extract,
     layers: tuple[str, ...] = _TABLE_LAYERS,
 ) -> None:
     medallion.run(warehouse, extract, catalogue.source_files, catalogue.lookups, layers)

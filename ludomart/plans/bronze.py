@@ -6,8 +6,12 @@ from pyspark.sql import DataFrame
 
 from ludomart.operators.joins import lineage_stamp
 from ludomart.schema import BRONZE_SALES, LINEAGE_COLUMNS, LOAD_TIME, RAW_COLUMNS
+from ludomart.sources.landing import csv_scan
 from ludomart.sources.warehouse import Warehouse
 
+# A landing folder of CSV files, a single such file, or raw records that were read already.
+Extract = str | DataFrame
+
 # A register with one row per `file_id`, or constants that hold for every file.
 Lineage = DataFrame | Mapping[str, str]
 
@@ -18,6 +22,7 @@ def stamp(records: DataFrame, lineage: Lineage) -> DataFrame:
     return lineage_stamp(records, lineage, LINEAGE_COLUMNS, LOAD_TIME)
 
 
-def build(warehouse: Warehouse, records: DataFrame, lineage: Lineage) -> None:
-    """Replace the bronze table by these records. Nothing is cleaned or left out."""
+def build(warehouse: Warehouse, extract: Extract, lineage: Lineage) -> None:
+    """Replace the bronze table by the records of an extract. Nothing is cleaned or left out."""
+    records = csv_scan(warehouse.spark, extract) if isinstance(extract, str) else extract
     warehouse.publish(warehouse.stage(BRONZE_SALES, stamp(records, lineage)), built_to="bronze")

@@ -100,11 +100,15 @@ def load_new_files(warehouse: Warehouse, folder: str, lineage: bronze.Lineage) -
     return added
 
 
-def scan_by_header(spark: SparkSession, folder: str) -> DataFrame:
-    """Like `landing.csv_scan`, but each file's fields bind by the names in its own header.
+def load_by_header(warehouse: Warehouse, folder: str, lineage: bronze.Lineage) -> None:
+    """Replace bronze by all records, binding each file's fields by the names in its own header.
 
     Case, outer spaces and known synonyms do not matter. A column that a file lacks is null.
     """
+    bronze.build(warehouse, _scan_by_header(warehouse.spark, folder), lineage)
+
+
+def _scan_by_header(spark: SparkSession, folder: str) -> DataFrame:
     names = F.transform(csv_text.fields(F.col("header")), lambda name: ascii_lower(F.trim(name)))
 
     def position(column: str) -> Column:

@@ -4,12 +4,12 @@ Each layer reads only the stored tables of the one before. When it publishes, it
 `built_to` that the warehouse is current up to there, which is all that a restart needs to know.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Collection
+from functools import partial
 
 from ludomart.analytics.questions import STANDING_QUESTIONS
 from ludomart.plans import bronze, gold, silver
 from ludomart.schema import BRONZE_SALES, FACT_SALES, PLATFORM_LOOKUP, SILVER_SALES
-from ludomart.sources.landing import csv_scan
 from ludomart.sources.lookups import Lookups
 from ludomart.sources.warehouse import Warehouse, short_name, view_publish
 
@@ -20,31 +20,33 @@ ANSWERS = {f"answer.{question.__name__}": question for question in STANDING_QUES
 
 def run(
     warehouse: Warehouse,
-    extract: str | DataFrame,
+    extract: bronze.Extract,
     lineage: bronze.Lineage,
     lookups: Lookups,
-    layers: tuple[str, ...] = LAYERS,
+    layers: Collection[str] = LAYERS,
     wide_ids: bool = False,
+    load: Callable[[Warehouse, bronze.Extract, bronze.Lineage], object] = bronze.build,
 ) -> None:
-    """Build `layers` in order, replacing their tables.
+    """Build `layers` in order, from an extract such as a landing folder, replacing their tables.
 
-    `extract` is a landing folder of CSV files, a single such file, or raw records that were
-    read already. To restart a stopped run, pass `unfinished_layers(warehouse)`.
+    To restart a stopped run, pass `unfinished_layers(warehouse)`. For other ways to `load` the
+    extract into bronze, see `intake`.
     """
     if unknown := set(layers) - set(LAYERS):
         raise ValueError(f"the layers are {LAYERS}, not {sorted(unknown)}")
-    if "bronze" in layers:
-        if warehouse.note("built_to"):
-            warehouse.publish(built_to=None)
-        records = csv_scan(warehouse.spark, extract) if isinstance(extract, str) else extract
-        bronze.build(warehouse, records, lineage)
-    if "silver" in layers:
-        silver.build(warehouse, lookups)
-    if "gold" in layers:
-        gold.build(warehouse, wide_ids)
-    if "answer" in layers:
-        store_answers(warehouse)
-    elif "gold" in layers:
+    if "bronze" in layers and warehouse.note("built_to"):
+        warehouse.publish(built_to=None)
+    builders = {
+        "bronze": partial(load, warehouse, extract, lineage),
+        "silver": partial(silver.build, warehouse, lookups),
+        "gold": partial(gold.build, warehouse, wide_ids),
+        "answer": partial(store_answers, warehouse),
+    }
+    for layer in sorted(layers, key=LAYERS.index):
+        if behind := unfinished_layers(warehouse, up_to=layer)[:-1]:
+            raise RuntimeError(f"before {layer}, build {' and '.join(behind)}")
+        builders[layer]()
+    if "gold" in layers and "answer" not in layers:
         gold.publish_view(warehouse)
 
 

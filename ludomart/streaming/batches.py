@@ -22,7 +22,10 @@ def apply_once(
     last_batch = f"last_batch_of_{name}"
 
     def apply(batch: DataFrame, number: int) -> None:
-        if number > warehouse.note(last_batch, -1):
+        applied = warehouse.note(last_batch, -1)
+        if number < applied:
+            raise RuntimeError(f"the checkpoint of the {name} stream is older than its tables")
+        if number > applied:
             warehouse.publish(*step(batch), **{last_batch: number}, **notes)
 
     return apply

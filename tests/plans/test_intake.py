@@ -48,15 +48,16 @@ def test_a_stopped_or_repeated_load_adds_no_record_twice(warehouse, inbox, monke
     )
 
 
-def test_new_files_are_not_appended_to_a_table_without_a_log(spark, warehouse, inbox):
+def test_new_files_are_not_appended_to_a_table_without_a_log(warehouse, inbox):
     (inbox / "1.csv").write_text(csv_text([{"title": "A"}]))
-    bronze.build(warehouse, landing.csv_scan(spark, str(inbox)), {})
+    bronze.build(warehouse, str(inbox), {})
     with pytest.raises(RuntimeError, match="loaded in another way"):
         intake.load_new_files(warehouse, str(inbox), {})
 
 
-def test_columns_are_found_by_name(spark, inbox):
+def test_columns_are_found_by_name(warehouse, inbox):
     (inbox / "1.csv").write_text("," * 20 + "TITLE, Platform\n" + "," * 20 + "Quest,A1")
     (inbox / "2.csv").write_text("console,platform,title\nB,Beta")
-    records = intake.scan_by_header(spark, str(inbox)).select("file_id", "title", "console", "img")
+    intake.load_by_header(warehouse, str(inbox), {})
+    records = warehouse.read(BRONZE_SALES).select("file_id", "title", "console", "img")
     assert_rows(records, [(1, "Quest", "A1", None), (2, None, "B", None)])

@@ -75,6 +75,8 @@ def test_a_new_extract_makes_the_later_layers_unfinished(warehouse, catalogue):
     run(warehouse, catalogue, ("bronze", "silver"))
     run(warehouse, catalogue, ("bronze",))
     assert medallion.unfinished_layers(warehouse) == ("silver", "gold", "answer")
+    with pytest.raises(RuntimeError, match="before gold, build silver"):
+        run(warehouse, catalogue, ("gold",))
 
     with pytest.raises(Exception, match="made-up failure"):
         run(warehouse, catalogue, records=failing(catalogue.game_listings))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from ludomart.schema import BRONZE_SALES
 from ludomart.sources import feed, landing
+from ludomart.streaming.batches import apply_once
 from ludomart.streaming.feed_quality import HOURLY_QUALITY, monitor_feed
 from ludomart.streaming.layers import append_to_bronze
 from ludomart.streaming.leaders import DECADE_LEADERS, track_decade_leaders
@@ -53,6 +54,13 @@ def test_a_batch_that_fails_is_in_exactly_once_after_a_restart(
     assert_rows(warehouse.read(BRONZE_SALES).select("title"), [("A",), ("B",), ("C",)])
 
 
+def test_a_stream_that_lost_its_checkpoint_fails_instead_of_skipping_batches(spark, warehouse):
+    apply = apply_once(warehouse, "numbers", lambda batch: [warehouse.stage("a.numbers", batch)])
+    apply(spark.range(1), 5)
+    with pytest.raises(RuntimeError, match="older than its tables"):
+        apply(spark.range(2), 0)
+
+
 def test_a_running_stream_takes_files_as_they_arrive(spark, warehouse, inbox):
     records = landing.csv_stream(spark, str(inbox))
     stream = append_to_bronze(records, warehouse, {}, every="1 second")

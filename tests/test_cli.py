@@ -5,8 +5,11 @@ import pytest
 
 from ludomart.cli import main
 from ludomart.jobs import all_jobs
-from ludomart.schema import BRONZE_SALES, FACT_SALES
+from ludomart.plans.intake import QUARANTINE
+from ludomart.schema import BRONZE_SALES, FACT_SALES, SILVER_SALES
 from ludomart.sources import feed
+from ludomart.streaming.feed_quality import HOURLY_QUALITY
+from ludomart.streaming.leaders import DECADE_LEADERS
 from tests.catalogues import csv_text, updates
 from tests.support import rows_of
 
@@ -69,6 +72,22 @@ def test_a_resumed_run_builds_on_what_a_stream_loaded(warehouse, inbox):
     assert warehouse.read("answer.regional_sales_by_decade").count() == 1
 
 
+@pytest.mark.parametrize(
+    ("stream", "table"),
+    [("silver", SILVER_SALES), ("leaders", DECADE_LEADERS), ("quality", HOURLY_QUALITY)],
+)
+def test_watching_the_feed(spark, warehouse, tmp_path, stream, table):
+    feed.send(updates(spark, RECORD), str(tmp_path / "feed"))
+    main(["watch", stream, str(tmp_path / "feed"), warehouse.root])
+    assert warehouse.read(table).count() == 1
+
+
+def test_a_verified_run_refuses_a_file_that_the_catalogue_lacks(warehouse, inbox, awkward):
+    main(["run", inbox, warehouse.root, "--intake", "verified", "--catalogue", awkward])
+    assert rows_of(warehouse.read(QUARANTINE), ["reason"]) == [("unlisted",)]
+    assert warehouse.read(FACT_SALES).isEmpty()
+
+
 def test_options_that_cannot_work_are_refused():
     with pytest.raises(SystemExit, match="needs the checksums"):
         main(["run", "in", "out", "--intake", "verified"])
