@@ -103,7 +103,7 @@ def _job(options: argparse.Namespace) -> None:
 def _jobs(options: argparse.Namespace) -> None:
     """List the jobs."""
     for name, job in all_jobs().items():
-        print(f"{name:28}{job.__doc__}")
+        print(f"{name:28}{job.__doc__.splitlines()[0]}")
 
 
 def _lineage(spark: SparkSession, options: argparse.Namespace) -> bronze.Lineage:

@@ -30,7 +30,10 @@ def approx_sales_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def approx_titles_rollup(
     spark: SparkSession, folder: str, location: str | None = None
 ) -> DataFrame:
-    """Store a sketch of the titles per platform family and decade, and roll the sketches up."""
+    """Store a sketch of the titles per platform family and decade, and roll the sketches up.
+
+    Distinct counts do not add up, but sketches merge, so subtotals need no second pass.
+    """
     flat = flat_rows(spark, folder, "title", "platform_family", "decade")
     stored = Warehouse(spark, location).overwrite(TITLE_SKETCHES, estimates.title_sketches(flat))
     return estimates.titles_rollup(stored)

@@ -16,17 +16,26 @@ FIRST_LOAD_UNTIL = datetime(2025, 4, 15, tzinfo=UTC)
 
 
 def csv_header_probe(spark: SparkSession, folder: str) -> DataFrame:
-    """List each file's column names by position, against the declared ones."""
+    """List each file's column names by position, against the declared ones.
+
+    The plain load binds fields by position, so a swapped column would otherwise go unnoticed.
+    """
     return files.header_probe(Catalogue(spark, folder).export_files)
 
 
 def csv_malformed_records(spark: SparkSession, folder: str) -> DataFrame:
-    """List the records that the lenient bronze load would pad, cut or misread."""
+    """List the records that the lenient bronze load would pad, cut or misread.
+
+    Each comes with its file and line number, so that it can be sent back to the source.
+    """
     return files.malformed_records(Catalogue(spark, folder).export_files)
 
 
 def checksum_verify(spark: SparkSession, folder: str) -> DataFrame:
-    """Compare each file's SHA-256 digest with the one noted when it was collected."""
+    """Compare each file's SHA-256 digest with the one noted when it was collected.
+
+    A mismatch means that the file was cut off or edited since.
+    """
     catalogue = Catalogue(spark, folder)
     return files.checksum_verify(files.digests(catalogue.export_files), catalogue.source_files)
 
@@ -49,7 +58,10 @@ def header_aligned_ingest(
 
 
 def verified_ingest(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
-    """Load only files whose checksum and header are right, quarantine the rest, and report."""
+    """Load only files whose checksum and header are right, quarantine the rest, and report.
+
+    The report has one row per file, with its status and its loaded and quarantined records.
+    """
     catalogue, warehouse = Catalogue(spark, folder), Warehouse(spark, location)
     intake.load_verified(warehouse, landing.deliver(catalogue.export_files), catalogue.source_files)
     return intake.verification_report(warehouse)
@@ -61,7 +73,10 @@ def incremental_ingest(
     location: str | None = None,
     first_load_until: datetime = FIRST_LOAD_UNTIL,
 ) -> DataFrame:
-    """Load the files collected early, then all of them, and report what each load took."""
+    """Load the files collected early, then all of them, and report what each load took.
+
+    A file that is offered again, or resent under another id, must not add its records twice.
+    """
     catalogue, warehouse = Catalogue(spark, folder), Warehouse(spark, location)
     inbox = scratch_path(spark, "landing")
     for arrivals in catalogue.exports_split_at(first_load_until):

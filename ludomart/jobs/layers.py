@@ -40,7 +40,10 @@ def gold_build(spark: SparkSession, folder: str, location: str | None = None) ->
 
 
 def dim_title(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
-    """Store the titles, each with the smallest of its developers."""
+    """Store the titles, each with the smallest of its developers.
+
+    Sources name different developers on different platforms; the smallest is a repeatable choice.
+    """
     return _store(gold.TITLE, silver_rows(spark, folder, "title", "developer"), location)
 
 
@@ -109,7 +112,10 @@ def surrogate_key_compat(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def surrogate_key_collisions(spark: SparkSession, folder: str) -> DataFrame:
-    """Find titles that share a legacy id, and the rows and sales that this would add to a view."""
+    """Find titles that share a legacy id, and the rows and sales that this would add to a view.
+
+    A join on such an id matches each fact of these titles more than once.
+    """
     return legacy_ids.collisions(silver_rows(spark, folder, "title", "total_sales"))
 
 

@@ -49,7 +49,10 @@ def platform_share_of_decade(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def platform_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
-    """Trace each platform's rise and fall by release year."""
+    """Trace each platform's rise and fall by release year.
+
+    Every year from its first to its last has a row, with sales, market share and growth.
+    """
     flat = flat_rows(spark, folder, "platform", "year_id", "in_coverage", having=SALES)
     return platforms.lifecycle(flat)
 
@@ -85,7 +88,10 @@ def genre_concentration(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def publisher_group_shift(spark: SparkSession, folder: str) -> DataFrame:
-    """Show which publisher groups won and lost market share from the 2000s to the 2010s."""
+    """Show which publisher groups won and lost market share from the 2000s to the 2010s.
+
+    Aliases count together here, whereas the standing questions let each spelling compete alone.
+    """
     flat = flat_rows(spark, folder, "year_id", "publisher_group", having=SALES)
     return publishers.group_shift(flat)
 
@@ -96,12 +102,18 @@ def top_titles_per_publisher(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def publisher_hit_dependence(spark: SparkSession, folder: str) -> DataFrame:
-    """Measure how far each publisher lives on a few hits."""
+    """Measure how far each publisher lives on a few hits.
+
+    Gives its median and best listing, and how few listings make up 80% of its sales.
+    """
     return publishers.hit_dependence(silver_rows(spark, folder, "publisher", having=SALES))
 
 
 def regional_genre_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """Show which genres each region favours in each decade."""
+    """Show which genres each region favours in each decade.
+
+    A genre's `lift` is its share in the region over its share in all regions together.
+    """
     flat = flat_rows(spark, folder, "decade", "genre", *REGIONAL_SALES, having=SALES)
     return genres.regional_mix(flat)
 
@@ -113,7 +125,10 @@ def sales_cube(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def score_sales_correlation(spark: SparkSession, folder: str) -> DataFrame:
-    """Measure for each genre how closely sales follow critic scores."""
+    """Measure for each genre how closely sales follow critic scores.
+
+    A few hits sway Pearson's coefficient, so Spearman's is given as well.
+    """
     silver = silver_rows(spark, folder, "genre", having=SALES_AND_SCORE)
     return genres.score_sales_correlation(silver)
 

@@ -22,7 +22,11 @@ def score_sales_regression(spark: SparkSession, folder: str) -> DataFrame:
 def missing_sales_estimate(
     spark: SparkSession, folder: str, location: str | None = None
 ) -> DataFrame:
-    """Estimate sales for the listings without a figure, and for the holdout years."""
+    """Estimate sales for the listings without a figure, and for the holdout years.
+
+    The holdout error, beside that of a constant guess, is stored in
+    `model.sales_estimates_holdout`.
+    """
     columns = (*sales_estimate.CATEGORIES, "critic_score", "release_year", "total_sales")
     rows = silver_rows(spark, folder, *LISTING_KEY, *columns)
     estimates, model = sales_estimate.estimate_missing(rows)
@@ -32,7 +36,10 @@ def missing_sales_estimate(
 def generic_genre_prediction(
     spark: SparkSession, folder: str, location: str | None = None
 ) -> DataFrame:
-    """Suggest a genre for listings without a specific one, and for the holdout years."""
+    """Suggest a genre for listings without a specific one, and for the holdout years.
+
+    The holdout accuracy is stored in `model.genre_suggestions_holdout`.
+    """
     columns = ("developer", "genre", "is_generic_genre", "release_year")
     genres = genre_guess.suggest_genres(silver_rows(spark, folder, *LISTING_KEY, *columns))
     warehouse = Warehouse(spark, location)

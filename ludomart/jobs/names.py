@@ -9,18 +9,27 @@ from ludomart.sources.catalogue import Catalogue
 
 
 def publisher_alias_candidates(spark: SparkSession, folder: str) -> DataFrame:
-    """Propose new aliases: spellings that differ only by case or by one typing slip."""
+    """Propose new aliases: spellings that differ only by case or by one typing slip.
+
+    Pairs that the alias list already puts in one group are left out.
+    """
     return aliases.alias_candidates(silver_rows(spark, folder, "publisher", "publisher_group"))
 
 
 def publisher_alias_roots(spark: SparkSession, folder: str) -> DataFrame:
-    """Follow alias and ownership chains to each publisher's final group, and flag loops."""
+    """Follow alias and ownership chains to each publisher's final group, and flag loops.
+
+    Silver takes only one step in the alias list, which splits a group with several tiers.
+    """
     rows = silver_rows(spark, folder, "publisher", "total_sales")
     return aliases.alias_roots(rows, Catalogue(spark, folder).publisher_aliases)
 
 
 def title_variant_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    """Group the spellings and reissues of one game, linked by folded name or shared cover."""
+    """Group the spellings and reissues of one game, linked by folded name or shared cover.
+
+    Deduplication compares titles exactly, and so leaves these apart.
+    """
     return titles.variant_clusters(silver.conform(Catalogue(spark, folder).game_listings))
 
 

@@ -17,13 +17,19 @@ REJECTED_VALUES = "silver.quarantined_values"
 
 
 def cardinality_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Count the raw records and their distinct titles, consoles, genres and publishers."""
+    """Count the raw records and their distinct titles, consoles, genres and publishers.
+
+    This is the first check after a load: a shifted column shows up as far too many values.
+    """
     columns = {f"distinct_{name}s": name for name in ("title", "console", "genre", "publisher")}
     return profile.cardinality_profile(Catalogue(spark, folder).game_listings, columns)
 
 
 def layer_reconcile(spark: SparkSession, folder: str) -> DataFrame:
-    """Reconcile the raw listings with silver: rows in, rows out, and the main quality counts."""
+    """Reconcile the raw listings with silver: rows in, rows out, and the main quality counts.
+
+    Only deduplication may remove rows, so the difference is the number of duplicates.
+    """
     rows = silver_rows(spark, folder, "has_sales", "has_score", "is_approx_date", "publisher")
     conditions = {
         "with_sales": F.col("has_sales"),
@@ -41,7 +47,10 @@ def null_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cleaning_rule_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Count, for each raw column, the cells that cleaning kept, changed or nulled, and why."""
+    """Count, for each raw column, the cells that cleaning kept, changed or nulled, and why.
+
+    A rise in malformed cells is the usual sign that a source has changed its format.
+    """
     return cleaning.rule_audit(Catalogue(spark, folder).game_listings, silver.RULES)
 
 
@@ -53,17 +62,26 @@ def rejected_values(spark: SparkSession, folder: str, location: str | None = Non
 
 
 def duplicate_conflicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Show which listings came more than once, where the copies differ, and what was kept."""
+    """Show which listings came more than once, where the copies differ, and what was kept.
+
+    A copy with a score beats one without, so the sales kept can be lower than the highest.
+    """
     return conflicts.duplicate_conflicts(silver.conform(Catalogue(spark, folder).game_listings))
 
 
 def developer_conflicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Find titles whose platforms name different developers."""
+    """Find titles whose platforms name different developers.
+
+    The title dimension has room for one, so the flat view overrides the others.
+    """
     return conflicts.developer_conflicts(silver_rows(spark, folder, "title", "developer"))
 
 
 def unmapped_platforms(spark: SparkSession, folder: str) -> DataFrame:
-    """List the platform codes that the map lacks, with their weight and a likely intended code."""
+    """List the platform codes that the map lacks, with their weight and a likely intended code.
+
+    Until such a code is mapped, it competes in every ranking as a platform of its own.
+    """
     platforms = Catalogue(spark, folder).platform_map
     unmapped = partial(quality.on_unmapped_platforms, platforms=platforms)
     columns = ("platform_code", "total_sales", "release_year")
@@ -85,7 +103,10 @@ def source_file_scorecard(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def coverage_by_year(spark: SparkSession, folder: str) -> DataFrame:
-    """Show for each release year how complete its sales, scores, dates and covers are."""
+    """Show for each release year how complete its sales, scores, dates and covers are.
+
+    A year with few reported figures must not be misread as a falling market.
+    """
     flags = ("has_sales", "has_score", "is_approx_date", "is_placeholder_img")
     flat = flat_rows(spark, folder, "year_id", "in_coverage", "title", *flags)
     return quality.coverage_by_year(flat)

@@ -37,7 +37,10 @@ def medallion_incremental(
     location: str | None = None,
     first_load_until: datetime = FIRST_LOAD_UNTIL,
 ) -> DataFrame:
-    """Build the star from the files collected early, then merge the later ones into it."""
+    """Build the star from the files collected early, then merge the later ones into it.
+
+    Returns the flat view, which is what a full rebuild from all loaded files would give.
+    """
     catalogue, warehouse = Catalogue(spark, folder), Warehouse(spark, location)
     inbox = scratch_path(spark, "landing")
     for arrivals in catalogue.exports_split_at(first_load_until):
@@ -48,7 +51,10 @@ def medallion_incremental(
 
 
 def medallion_resume(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
-    """Stop a run inside gold, start it again, and report which layers were reused."""
+    """Stop a run inside gold, start it again, and report which layers were reused.
+
+    The second start knows nothing but what is stored. It must keep bronze and silver as they are.
+    """
     catalogue, warehouse = Catalogue(spark, folder), Warehouse(spark, location)
     with suppress(_Stopped):
         _run(_StopsAtFact(spark, warehouse.root), catalogue, catalogue.game_listings)
@@ -68,7 +74,10 @@ def medallion_resume(spark: SparkSession, folder: str, location: str | None = No
 
 
 def full_refresh(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
-    """Build from the raw listings, replace it all from the CSV files, and count both times."""
+    """Build from the raw listings, replace it all from the CSV files, and count both times.
+
+    Nothing of the first extract may survive, in any table or in the view.
+    """
     catalogue, warehouse = Catalogue(spark, folder), Warehouse(spark, location)
     extracts = {
         "rows_before": catalogue.game_listings,
@@ -82,7 +91,10 @@ def full_refresh(spark: SparkSession, folder: str, location: str | None = None)
 
 
 def rerun_check(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
-    """Run all layers twice, and compare every table's rows, ids included, load time aside."""
+    """Run all layers twice, and compare every table's rows, ids included, load time aside.
+
+    Reports that are keyed by the ids stay valid only if a rerun changes nothing.
+    """
     catalogue, warehouse = Catalogue(spark, folder), Warehouse(spark, location)
     _run(warehouse, catalogue, catalogue.game_listings)
     first = warehouse.read_all(medallion.TABLES)

@@ -48,7 +48,10 @@ def stream_silver_upsert(
 def stream_decade_leaders(
     spark: SparkSession, folder: str, location: str | None = None
 ) -> DataFrame:
-    """Keep each decade's five leading platforms current from the update feed."""
+    """Keep each decade's five leading platforms current from the update feed.
+
+    When a better record of a listing arrives, the figures of the earlier one are taken back.
+    """
     catalogue, warehouse = Catalogue(spark, folder), Warehouse(spark, location)
     platforms = catalogue.platform_map
     _replay_feed(catalogue, lambda updates: track_decade_leaders(updates, warehouse, platforms))

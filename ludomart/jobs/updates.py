@@ -24,7 +24,10 @@ def silver_upsert(spark: SparkSession, folder: str, location: str | None = None)
 
 
 def silver_change_feed(spark: SparkSession, folder: str) -> DataFrame:
-    """List the listings that the updates would insert or change, and in which columns."""
+    """List the listings that the updates would insert or change, and in which columns.
+
+    Nothing is stored, so a batch can be reviewed before it is merged.
+    """
     updates = Catalogue(spark, folder).listing_updates
     before = silver_rows(spark, folder, *LISTING_COLUMNS, among=partial(merge.touched_by, updates))
     return conflicts.change_feed(merge.winners_against(before, updates))
@@ -39,7 +42,10 @@ def gold_refresh(spark: SparkSession, folder: str, location: str | None = None)
 
 
 def listing_history(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
-    """Store each listing's reported sales, score and publisher as validity periods."""
+    """Store each listing's reported sales, score and publisher as validity periods.
+
+    Silver keeps only the best record, so it cannot tell what was reported when.
+    """
     return Warehouse(spark, location).overwrite(LISTING_HISTORY, _versions(spark, folder))
 
 

@@ -100,3 +100,9 @@ def test_every_job_is_listed_on_one_line_with_its_purpose(capsys):
     lines = capsys.readouterr().out.splitlines()
     assert [line.split()[0] for line in lines] == list(all_jobs())
     assert all(line.endswith(".") for line in lines)
+
+
+def test_the_readme_describes_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    for name, job in all_jobs().items():
+        assert f"- `{name}`: {job.__doc__.splitlines()[0]}" in readme
