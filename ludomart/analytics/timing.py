@@ -87,6 +87,7 @@ def reported_sales_by_day(versions: DataFrame) -> DataFrame:
         restatements=F.count_if(F.col("sign") < 0),
         sales_change=sum_or_zero(F.col("sign") * F.col("total_sales")),
     )
+    # One row per day, whatever the size of the feed.
     so_far = Window.orderBy("day")
     totals = {"listings": F.sum("new_listings"), "reported_sales": F.sum("sales_change")}
     running = {name: total.over(so_far) for name, total in totals.items()}

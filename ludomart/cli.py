@@ -91,6 +91,12 @@ def _tables(options: argparse.Namespace) -> None:
     union_all(map(warehouse.detail, tables)).show(len(tables), truncate=False)
 
 
+def _unused(options: argparse.Namespace) -> None:
+    """List the folders that no table uses any more."""
+    for folder in Warehouse(build_session(), options.warehouse).unused_folders():
+        print(folder)
+
+
 def _job(options: argparse.Namespace) -> None:
     """Run one job on a catalogue or, if it is an analysis, on a warehouse."""
     job = all_jobs()[options.name]
@@ -174,6 +180,7 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("statement")
 
     add("tables", _tables).add_argument("warehouse")
+    add("unused", _unused).add_argument("warehouse")
 
     job = add("job", _job, result)
     job.add_argument("name", choices=all_jobs(), metavar="name")

@@ -38,6 +38,10 @@ class Folder:
         finally:
             self._fs.delete(child, True)
 
+    def names(self) -> list[str]:
+        """The names of the files and folders in the folder."""
+        return [entry.getPath().getName() for entry in self._fs.listStatus(self._path)]
+
     def last_name(self, pattern: str) -> str | None:
         """The greatest file name that matches a glob pattern, if any does."""
         matches = self._fs.globStatus(self._child(pattern))

@@ -41,6 +41,16 @@ class Version:
         """The columns as DDL."""
         return ", ".join(f"`{name}` {kind}" for name, kind in self.column_types.items())
 
+    @property
+    def home(self) -> str:
+        """The folder that holds all versions of the table."""
+        return self.table.replace(".", "/")
+
+    @property
+    def all_folders(self) -> list[str]:
+        """The folders with this version's data."""
+        return self.folders + self.patch
+
 
 class Warehouse:
     """Tables named `layer.table`, kept in `<root>/<layer>/<table>/`.
@@ -149,7 +159,7 @@ class Warehouse:
         """One row with the format, data files, bytes and rows of a table's current version."""
         (version,) = self._current([table])
         reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        files = reader.load(self._paths(version.folders + version.patch)).select("length")
+        files = reader.load(self._paths(version.all_folders)).select("length")
         return union_all([files, row_count(self.load(version))]).select(
             F.lit(short_name(table)).alias("table_name"),
             F.lit(version.storage_format).alias("storage_format"),
@@ -158,6 +168,14 @@ class Warehouse:
             F.max("row_count").alias("row_count"),
         )
 
+    def unused_folders(self) -> list[str]:
+        """The tables' folders that were replaced or never published, for clearing up."""
+        unused = []
+        for version in self.versions().values():
+            names = Folder(self.spark.sparkContext, f"{self.root}/{version.home}").names()
+            unused += {f"{version.home}/{name}" for name in names} - set(version.all_folders)
+        return self._paths(sorted(unused))
+
     def _current(self, tables: Collection[str]) -> list[Version]:
         versions = self.versions()
         if missing := [table for table in tables if table not in versions]:
@@ -165,7 +183,7 @@ class Warehouse:
         return [versions[table] for table in tables]
 
     def _write(self, layout: Version, rows: DataFrame) -> str:
-        folder = f"{layout.table.replace('.', '/')}/{uuid4().hex}"
+        folder = f"{layout.home}/{uuid4().hex}"
         writer = rows.write.format(layout.storage_format).partitionBy(*layout.partition_by)
         writer.save(f"{self.root}/{folder}")
         return folder

@@ -81,3 +81,12 @@ def test_the_detail_counts_only_current_data_files(spark, warehouse):
     stored = warehouse.overwrite(TABLE, spark.range(10, numPartitions=2))
     size = sum(Path(urlparse(uri).path).stat().st_size for uri in stored.inputFiles())
     assert rows_of(warehouse.detail(TABLE)) == [("table", "parquet", 2, size, 10)]
+
+
+def test_replaced_and_unpublished_folders_are_unused(spark, warehouse):
+    replaced, abandoned, current = (warehouse.stage(TABLE, spark.range(3)) for _ in range(3))
+    warehouse.publish(replaced)
+    warehouse.publish(current)
+    warehouse.publish(warehouse.stage_upsert(TABLE, spark.range(1), ["id"]))
+    unused = [f"{warehouse.root}/{folder}" for folder in replaced.folders + abandoned.folders]
+    assert warehouse.unused_folders() == sorted(unused)
