@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Printable ASCII words with single spaces between them.
-_ALREADY_TIDY = r"\A[!-~]++(?: [!-~]++)*+\z"
+_ALREADY_TIDY = r"\A(?>[!-~]+)(?: [!-~]+)*+\z"
 
 # Latin, Greek, Cyrillic and kana letters that carry a mark, each with its bare letter.
 _BARE_LETTERS = {
