@@ -91,6 +91,11 @@ def _tables(options: argparse.Namespace) -> None:
     union_all(map(warehouse.detail, tables)).show(len(tables), truncate=False)
 
 
+def _compact(options: argparse.Namespace) -> None:
+    """Rewrite a table that many appends or merges have split up."""
+    Warehouse(build_session(), options.warehouse).compact(options.table)
+
+
 def _unused(options: argparse.Namespace) -> None:
     """List the folders that no table uses any more."""
     for folder in Warehouse(build_session(), options.warehouse).unused_folders():
@@ -182,6 +187,10 @@ def _parser() -> argparse.ArgumentParser:
     add("tables", _tables).add_argument("warehouse")
     add("unused", _unused).add_argument("warehouse")
 
+    compact = add("compact", _compact)
+    compact.add_argument("warehouse")
+    compact.add_argument("table", help="such as bronze.bronze_sales")
+
     job = add("job", _job, result)
     job.add_argument("name", choices=all_jobs(), metavar="name")
     job.add_argument("folder")

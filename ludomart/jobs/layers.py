@@ -95,7 +95,7 @@ def table_detail(spark: SparkSession, folder: str, location: str | None = None)
         BRONZE_SALES: bronze.stamp(catalogue.game_listings, catalogue.source_files),
         FACT_SALES: gold.fact(full_silver_rows(spark, folder)),
     }
-    warehouse.publish(*warehouse.stage_all(tables).values(), built_to="bronze")
+    warehouse.publish(*warehouse.stage_all(tables).values(), **bronze.notes())
     return warehouse.detail(BRONZE_SALES).union(warehouse.detail(FACT_SALES))
 
 

@@ -25,4 +25,9 @@ def stamp(records: DataFrame, lineage: Lineage) -> DataFrame:
 def build(warehouse: Warehouse, extract: Extract, lineage: Lineage) -> None:
     """Replace the bronze table by the records of an extract. Nothing is cleaned or left out."""
     records = csv_scan(warehouse.spark, extract) if isinstance(extract, str) else extract
-    warehouse.publish(warehouse.stage(BRONZE_SALES, stamp(records, lineage)), built_to="bronze")
+    warehouse.publish(warehouse.stage(BRONZE_SALES, stamp(records, lineage)), **notes())
+
+
+def notes(logged: bool = False) -> dict[str, str | bool]:
+    """The notes that go with any change to bronze; `logged` if the load log accounts for it."""
+    return {"built_to": "bronze", "bronze_is_logged": logged}

@@ -39,7 +39,7 @@ def load_verified(warehouse: Warehouse, folder: str, register: DataFrame) -> Non
     accepted = landing.parse_lines(lines.where(F.col("reason").isNull()))
     refused = lines.where(F.col("reason").isNotNull())
     tables = {BRONZE_SALES: bronze.stamp(accepted, register), QUARANTINE: refused}
-    warehouse.publish(verdicts, *warehouse.stage_all(tables).values(), built_to="bronze")
+    warehouse.publish(verdicts, *warehouse.stage_all(tables).values(), **bronze.notes())
 
 
 def verification_report(warehouse: Warehouse) -> DataFrame:
@@ -72,8 +72,8 @@ def load_new_files(warehouse: Warehouse, folder: str, lineage: bronze.Lineage) -
     Every decision is logged. The rows and the log are published together, so a load that stops
     can simply be repeated.
     """
-    spark, stored = warehouse.spark, warehouse.versions().get(BRONZE_SALES)
-    if stored and stored.folders[-1:] != warehouse.note("last_load_folders"):
+    spark = warehouse.spark
+    if not warehouse.note("bronze_is_logged", True):
         raise RuntimeError("bronze was loaded in another way, so the log cannot tell what it holds")
     decisions = _decide_files(landing.list_files(spark, folder), folder, warehouse.find(LOAD_LOG))
     decisions = materialize(decisions, "load-decisions")
@@ -95,7 +95,7 @@ def load_new_files(warehouse: Warehouse, folder: str, lineage: bronze.Lineage) -
         "actual_sha256",
     )
     log = warehouse.stage(LOAD_LOG, entries)
-    notes = {"loads": load_no, "last_load_folders": addition.folders, "built_to": "bronze"}
+    notes = {"loads": load_no, **bronze.notes(logged=True)}
     warehouse.publish(warehouse.appended(addition), warehouse.appended(log), **notes)
     return added
 

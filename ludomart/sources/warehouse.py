@@ -142,10 +142,12 @@ class Warehouse:
         if current.patch:
             rows = _replace_rows(self._scan(current, current.patch), rows, key)
         patched = replace(current, patch=[self._write(current, rows)], key=list(key))
-        if is_small(self._scan(patched, patched.patch).select(*key)):
-            return patched
-        rewritten = self._write(current, self.load(patched))
-        return replace(current, folders=[rewritten], patch=[], key=[])
+        patched_keys = self._scan(patched, patched.patch).select(*key)
+        return patched if is_small(patched_keys) else self._rewritten(patched)
+
+    def compact(self, table: str) -> None:
+        """Rewrite a table into one folder, since many appends make it slow to open."""
+        self.publish(self._rewritten(*self._current([table])))
 
     def publish(self, *versions: Version, **notes: Any) -> None:
         """Make staged versions current and record notes with them, all in one step."""
@@ -182,6 +184,10 @@ class Warehouse:
             raise LookupError(f"not published in {self.root}: {', '.join(missing)}")
         return [versions[table] for table in tables]
 
+    def _rewritten(self, version: Version) -> Version:
+        folder = self._write(version, self.load(version))
+        return replace(version, folders=[folder], patch=[], key=[])
+
     def _write(self, layout: Version, rows: DataFrame) -> str:
         folder = f"{layout.home}/{uuid4().hex}"
         writer = rows.write.format(layout.storage_format).partitionBy(*layout.partition_by)

@@ -23,7 +23,7 @@ def append_to_bronze(
     if BRONZE_SALES not in warehouse.versions():
         # Readers find an empty table, rather than none, until the first file arrives.
         warehouse.publish(*step(no_rows(records)))
-    return batches.start(records, warehouse, "bronze", step, every, built_to="bronze")
+    return batches.start(records, warehouse, "bronze", step, every, **bronze.notes())
 
 
 def upsert_into_silver(

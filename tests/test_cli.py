@@ -64,6 +64,22 @@ def test_new_files_reach_the_answers_without_a_rewrite(warehouse, inbox, capsys)
     assert re.search(r"fact_sales *\|parquet .*\|2 ", capsys.readouterr().out)
 
 
+def test_compacting_keeps_the_rows_and_frees_the_old_folders(warehouse, inbox, capsys):
+    load = ["run", inbox, warehouse.root, "--intake", "new", "--layers", "bronze"]
+    main(load)
+    Path(inbox, "later.csv").write_text(csv_text([{"title": "Quest 2"}]))
+    main(load)
+    old_folders = warehouse.versions()[BRONZE_SALES].folders
+    main(["compact", warehouse.root, BRONZE_SALES])
+    main(load)
+    assert warehouse.read(BRONZE_SALES).count() == 2
+
+    capsys.readouterr()
+    main(["unused", warehouse.root])
+    expected = sorted(f"{warehouse.root}/{folder}" for folder in old_folders)
+    assert capsys.readouterr().out.splitlines() == expected
+
+
 def test_a_resumed_run_builds_on_what_a_stream_loaded(warehouse, inbox):
     main(["watch", "bronze", inbox, warehouse.root])
     streamed = warehouse.versions()[BRONZE_SALES]
