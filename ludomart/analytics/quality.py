@@ -10,7 +10,7 @@ from ludomart.functions.exact import amount, exact_sum, percent, sum_or_zero
 from ludomart.functions.text import fold_code
 from ludomart.operators.aggregates import grouped_measures
 from ludomart.operators.cleaning import Rule, any_rejected
-from ludomart.operators.joins import broadcast_if_small, lookup_enrich
+from ludomart.operators.joins import lookup_enrich
 from ludomart.operators.rows import as_doubles, filter_present, union_all
 from ludomart.schema import REGIONAL_SALES
 
@@ -42,7 +42,7 @@ def file_scorecard(
 
 def on_unmapped_platforms(listings: DataFrame, platforms: DataFrame) -> DataFrame:
     """The rows with a platform code that the map lacks."""
-    mapped = broadcast_if_small(platforms.select("platform_code"))
+    mapped = F.broadcast(platforms.select("platform_code"))
     return filter_present(listings, ["platform_code"]).join(mapped, "platform_code", "left_anti")
 
 
@@ -58,7 +58,7 @@ def unmapped_codes(unmapped: DataFrame, platforms: DataFrame) -> DataFrame:
     )
     folded = fold_code("platform_code").alias("folded")
     meant = grouped_measures(platforms, [folded], suggested_code=F.min("platform_code"))
-    suggested = lookup_enrich(codes.select("*", folded), meant, "folded", {"suggested_code": None})
+    suggested = codes.select("*", folded).join(F.broadcast(meant), "folded", "left")
     return suggested.drop("folded")
 
 

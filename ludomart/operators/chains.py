@@ -6,7 +6,6 @@ Each pass multiplies the distance walked, so the passes grow with the logarithm
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ludomart.operators.joins import broadcast_if_small
 from ludomart.runtime.scratch import materialize
 
 _JUMPS_PER_PASS = 5
@@ -58,9 +57,7 @@ def _walk(links: DataFrame) -> tuple[DataFrame, int]:
 
 def _extend(walks: DataFrame) -> DataFrame:
     """Append to each walk, several times over, the walk that starts where it stands."""
-    onward = broadcast_if_small(
-        walks.select("node", F.struct("ahead", "hops", "smallest")).toDF("ahead", "on")
-    )
+    onward = walks.select("node", F.struct("ahead", "hops", "smallest")).toDF("ahead", "on")
     for _ in range(_JUMPS_PER_PASS):
         walks = walks.join(onward, "ahead", "left").select(
             "node",

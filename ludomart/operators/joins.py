@@ -1,7 +1,8 @@
 """Lookups and key matching.
 
-A side that is checked to be small is broadcast. Any other is joined through a shuffle, in which
-adaptive execution splits hot keys, but only if neither side is aggregated within that shuffle.
+A side that grows with the data is never forced into a broadcast, since file sizes say little about
+its size in memory. Adaptive execution broadcasts it if its measured bytes allow. Otherwise it
+splits hot keys, but only if neither side is aggregated within the join's shuffle.
 """
 
 from collections.abc import Mapping, Sequence
@@ -27,11 +28,6 @@ def is_small(rows: DataFrame) -> bool:
     return size <= BROADCAST_LIMIT_BYTES
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """The rows, with a request to broadcast them if they are small."""
-    return F.broadcast(rows) if is_small(rows) else rows
-
-
 def lookup_enrich(
     rows: DataFrame, lookup: DataFrame, on: str, fallbacks: Mapping[str, Column | None]
 ) -> DataFrame:
@@ -39,7 +35,7 @@ def lookup_enrich(
 
     A row that the lookup does not list keeps its place and gets the fallback values.
     """
-    joined = rows.join(broadcast_if_small(lookup.select(on, *fallbacks)), on, "left")
+    joined = rows.join(lookup.select(on, *fallbacks), on, "left")
     return _with_fallbacks(joined, rows.columns, fallbacks)
 
 
@@ -52,12 +48,11 @@ def summary_enrich(
 ) -> DataFrame:
     """`lookup_enrich` from aggregates of the rows' own groups, which count their rows in `size`.
 
-    If the summaries are too many to broadcast, those of the largest groups still are, so that
-    the rows of these groups stay out of the shuffle.
+    The summaries of the largest groups are broadcast, so that their rows stay out of the shuffle.
     """
     summaries = materialize(summaries.select(*dict.fromkeys([on, *fallbacks, size])), on)
     giants = summaries.where(F.col(size) > GIANT_ROWS)
-    if is_small(summaries) or giants.isEmpty():
+    if giants.isEmpty():
         return lookup_enrich(rows, summaries, on, fallbacks)
     giants = F.broadcast(top_k(giants, [F.desc(size)], MAX_GIANTS).select(on, *fallbacks))
     others = lookup_enrich(rows.join(giants, on, "left_anti"), summaries, on, fallbacks)
@@ -111,4 +106,4 @@ def _with_fallbacks(
 def _filter_by_key(rows: DataFrame, others: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     keys = others.select(*[F.col(name).alias(f"_other_{name}") for name in key])
     same_key = [F.col(name).eqNullSafe(F.col(f"_other_{name}")) for name in key]
-    return rows.join(broadcast_if_small(keys), same_key, how)
+    return rows.join(keys, same_key, how)

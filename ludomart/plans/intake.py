@@ -7,7 +7,7 @@ from ludomart.analytics.files import checksum_verify
 from ludomart.functions import csv_text
 from ludomart.functions.text import ascii_lower
 from ludomart.operators.aggregates import grouped_measures
-from ludomart.operators.joins import broadcast_if_small, lookup_enrich
+from ludomart.operators.joins import lookup_enrich
 from ludomart.operators.rows import union_all
 from ludomart.plans import bronze
 from ludomart.runtime.scratch import materialize
@@ -33,7 +33,7 @@ def load_verified(warehouse: Warehouse, folder: str, register: DataFrame) -> Non
     reason = F.when(F.col("status") == "loaded", problem).otherwise(F.col("status"))
     lines = (
         landing.line_scan(warehouse.spark, folder)
-        .join(broadcast_if_small(warehouse.load(verdicts)), "file_id")
+        .join(warehouse.load(verdicts), "file_id")
         .select("file_id", "line", reason.alias("reason"))
     )
     accepted = landing.parse_lines(lines.where(F.col("reason").isNull()))
@@ -81,7 +81,7 @@ def load_new_files(warehouse: Warehouse, folder: str, lineage: bronze.Lineage) -
 
     (oldest,) = new_files.agg(F.min("modified")).first()
     records = landing.modified_since(landing.csv_scan(spark, folder), oldest).join(
-        broadcast_if_small(new_files.select("file_id")), "file_id", "left_semi"
+        new_files.select("file_id"), "file_id", "left_semi"
     )
     addition = warehouse.stage(BRONZE_SALES, bronze.stamp(records, lineage))
 

@@ -92,12 +92,12 @@ def preview(conformed: DataFrame, n: int) -> DataFrame:
 def with_platform(listings: DataFrame, platforms: DataFrame) -> DataFrame:
     """Add `platform` and `platform_family`. An unmapped code is its own name."""
     fallbacks = {"platform": F.col("platform_code"), "platform_family": F.lit(OTHER_FAMILY)}
-    return lookup_enrich(listings, platforms, "platform_code", fallbacks)
+    return lookup_enrich(listings, F.broadcast(platforms), "platform_code", fallbacks)
 
 
 def with_publisher_group(listings: DataFrame, aliases: DataFrame) -> DataFrame:
     """Add `publisher_group`, taking one step in the alias list."""
-    return alias_group(listings, "publisher", aliases, "publisher_group")
+    return alias_group(listings, "publisher", F.broadcast(aliases), "publisher_group")
 
 
 def with_flags(listings: DataFrame) -> DataFrame:

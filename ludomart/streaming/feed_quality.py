@@ -46,7 +46,8 @@ def monitor_feed(
 def _flagged(updates: DataFrame, platforms: DataFrame) -> DataFrame:
     cleaned = silver.conform(updates.withColumn("with_rejects", any_rejected(silver.TYPED_RULES)))
     delay = F.unix_micros("received_at") - F.unix_micros("changed_at")
-    return lookup_enrich(cleaned, platforms, "platform_code", {"platform": None}).select(
+    mapped = lookup_enrich(cleaned, F.broadcast(platforms), "platform_code", {"platform": None})
+    return mapped.select(
         "update_id",
         F.window("changed_at", "1 hour").start.alias("window_start"),
         F.isnotnull("total_sales").alias("with_sales"),
