@@ -63,7 +63,7 @@ def variant_clusters(conformed: DataFrame) -> DataFrame:
     shared = covers.where(F.col("first") != F.col("last"))
     linked = summary_enrich(covered, shared, "cover", {"first": None}, size="uses")
     edges = linked.where(node != F.col("first")).select("node", "first")
-    roots = connected_components(materialize(edges, "cover-links"))
+    roots = connected_components(edges)
 
     titles = sightings.select("title", "node").distinct()
     titles = lookup_enrich(titles, roots, "node", {"root": node})

@@ -6,6 +6,7 @@ with every pass, so even a long chain shrinks by a constant factor each time; se
 and Todor, "In-database connected component analysis" (2020).
 """
 
+from contextlib import ExitStack
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -14,36 +15,44 @@ from pyspark.sql import functions as F
 from ludomart.operators import contraction
 from ludomart.operators.aggregates import grouped_measures
 from ludomart.operators.joins import lookup_enrich
-from ludomart.runtime.scratch import materialize
+from ludomart.runtime.scratch import materialize, materialized
 
 
-def connected_components(edges: DataFrame, edges_per_chunk: int = 1_000_000) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_chunk: int = 500_000) -> DataFrame:
     """Each `node` of a two-column edge list with its `root`, one node of its component.
 
-    No task holds more than `edges_per_chunk` edges in memory.
+    The edges are computed once. No task holds more than `edges_per_chunk` of them, and the passes
+    end when the remaining graph is a single chunk. Only the result is kept in the working space.
     """
-    levels = []
-    for level in count():
-        stars = materialize(_contract(edges, level, edges_per_chunk), "stars")
-        centres = grouped_measures(stars, ["node"], root=F.min("centre"), last=F.max("centre"))
-        centres = materialize(centres, "centres")
-        levels.append(centres.drop("last"))
-        shared = centres.where(F.col("root") != F.col("last"))
-        if shared.isEmpty():
-            break
-        links = stars.join(shared, "node").where(F.col("centre") != F.col("root"))
-        edges = links.select("centre", "root").distinct()
-
-    roots = levels.pop()
-    for finer in reversed(levels):
-        onward = lookup_enrich(finer, roots.toDF("root", "final"), "root", {"final": F.col("root")})
-        roots = onward.select("node", F.col("final").alias("root"))
-    return roots
-
-
-def _contract(edges: DataFrame, level: int, edges_per_chunk: int) -> DataFrame:
-    """Ranges keep similar names together, yet split the edges of a node that has very many."""
-    chunks = edges.toDF("a", "b").repartitionByRange("a", "b").sortWithinPartitions("a", "b")
+    with ExitStack() as passes:
+
+        def stored(rows: DataFrame, purpose: str) -> DataFrame:
+            return passes.enter_context(materialized(rows, purpose))
+
+        finer_levels = []
+        for level in count():
+            edges = stored(edges.toDF("a", "b"), "edges")
+            if edges.count() <= edges_per_chunk:
+                roots = _contract(edges.coalesce(1), level, edges_per_chunk).toDF("node", "root")
+                break
+            # Ranges keep similar names together, yet split the edges of a node that has very many.
+            chunks = edges.repartitionByRange("a", "b").sortWithinPartitions("a", "b")
+            stars = stored(_contract(chunks, level, edges_per_chunk), "stars")
+            centres = grouped_measures(stars, ["node"], root=F.min("centre"), last=F.max("centre"))
+            centres = stored(centres, "centres")
+            finer_levels.append(centres.drop("last"))
+            shared = centres.where(F.col("root") != F.col("last"))
+            links = stars.join(shared, "node").where(F.col("centre") != F.col("root"))
+            edges = links.select("centre", "root").distinct()
+
+        for finer in reversed(finer_levels):
+            coarser = roots.toDF("root", "final")
+            onward = lookup_enrich(finer, coarser, "root", {"final": F.col("root")})
+            roots = onward.select("node", F.col("final").alias("root"))
+        return materialize(roots, "components")
+
+
+def _contract(chunks: DataFrame, level: int, edges_per_chunk: int) -> DataFrame:
     drawn = chunks.withColumns({f"{end}_draw": F.xxhash64(F.lit(level), end) for end in "ab"})
     kind = dict(chunks.dtypes)["a"]
     return drawn.mapInArrow(contraction.task(edges_per_chunk), f"node {kind}, centre {kind}")

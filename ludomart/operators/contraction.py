@@ -32,15 +32,20 @@ def task(edges_per_chunk: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[
     return to_stars
 
 
+def lowest_connected(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
+    """For each node below `nodes`, the lowest one that the edges from `a` to `b` connect it to."""
+    centre = np.arange(nodes)
+    while (centre[a] != centre[b]).any():
+        np.minimum.at(centre, np.maximum(centre[a], centre[b]), np.minimum(centre[a], centre[b]))
+        while (centre != centre[centre]).any():
+            centre = centre[centre]
+    return centre
+
+
 def _stars(edges: pa.Table) -> pa.RecordBatch:
     ends = pa.chunked_array(edges["a"].chunks + edges["b"].chunks)
     draws = pa.chunked_array(edges["a_draw"].chunks + edges["b_draw"].chunks)
     nodes = ends.take(pc.sort_indices(draws)).unique()
     a, b = pc.index_in(ends, nodes).to_numpy().reshape(2, -1)
-    centre = np.arange(len(nodes))
-    while (centre[a] != centre[b]).any():
-        lower, higher = np.sort([centre[a], centre[b]], axis=0)
-        np.minimum.at(centre, higher, lower)
-        while (centre != centre[centre]).any():
-            centre = centre[centre]
-    return pa.record_batch({"node": nodes, "centre": nodes.take(centre)})
+    centres = nodes.take(lowest_connected(a, b, len(nodes)))
+    return pa.record_batch({"node": nodes, "centre": centres})
