@@ -19,6 +19,11 @@ class Folder:
         """The full address of an existing folder, with any mount points resolved."""
         return self._fs.resolvePath(self._path).toUri().toASCIIString()
 
+    def sql_literal(self) -> str:
+        """The folder's full path as a string literal of Spark SQL."""
+        path = self._fs.makeQualified(self._path).toString()
+        return "'" + path.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
     def create(self) -> None:
         """Make the folder and its parents, if they are missing."""
         self._fs.mkdirs(self._path)

@@ -24,7 +24,7 @@ _HIDDEN_NAME = re.compile(r"[._].*|.*\._COPYING_")
 
 def listing(folder_uri: str) -> pa.Table:
     """`name` and `modified` second of the files in a folder that Spark would read."""
-    fs, folder = _open_folder(folder_uri)
+    fs, folder = open_folder(folder_uri)
     files = [
         {"name": entry.base_name, "modified": entry.mtime_ns // 10**9}
         for entry in fs.get_file_info(FileSelector(folder))
@@ -37,7 +37,7 @@ def writer(folder_uri: str) -> Task:
     """A task that stores (`name`, `content`) rows as files, each visible only once complete."""
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fs, folder = _open_folder(folder_uri)
+        fs, folder = open_folder(folder_uri)
         for batch in batches:
             for name, content in zip(batch["name"].to_pylist(), batch["content"], strict=True):
                 draft = f"{folder}/.draft-{uuid4().hex}"
@@ -53,7 +53,7 @@ def inspector(folder_uri: str) -> Task:
     """A task that adds the size, SHA-256 digest and header line of the file in `name`."""
 
     def inspect(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fs, folder = _open_folder(folder_uri)
+        fs, folder = open_folder(folder_uri)
         for batch in batches:
             paths = [f"{folder}/{name}" for name in batch["name"].to_pylist()]
             digests = [_digest(fs, path) for path in paths]
@@ -67,7 +67,8 @@ def inspector(folder_uri: str) -> Task:
     return inspect
 
 
-def _open_folder(uri: str) -> tuple[FileSystem, str]:
+def open_folder(uri: str) -> tuple[FileSystem, str]:
+    """PyArrow's file system for a folder that Spark knows by this address, and its path there."""
     return FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
 
 
