@@ -29,6 +29,7 @@ from ludomart.llm.runs import (
     owners,
     raw_bytes,
     reduce_runs,
+    release_memory,
     spans,
     whole_runs,
 )
@@ -45,7 +46,7 @@ _TRIAL_TEXT = ' It\'s "déjà vu",\tOK?!\r\n(Twice: 3.14%)  the end. '
 
 _WORDS_PER_CALL = 4096
 _PLACE_BYTES_PER_PIECE = 1 << 18
-_PIECES_PER_BATCH = 1 << 15
+_PIECES_PER_BATCH = 1 << 13
 
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -106,6 +107,7 @@ def encode(docs: DataFrame, tokenizer: str, broadcast_words: int = 1 << 19) -> D
                 piece = piece.append_column("ids", as_lists(ids, bounds))
                 piece = piece.append_column("id_bytes", as_binaries(ids.astype("<u4"), bounds))
                 yield piece.drop_columns(["places", "rare"])
+        release_memory()
 
     wanted = keyed.select("key", "text").mapInArrow(
         rare_words, _schema(keyed.select("key"), "position int, word string")
@@ -187,13 +189,12 @@ def _places(words: pa.Array, known_words: pa.Array) -> np.ndarray:
 
 def _pack(numbers: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
     """Each run of numbers as LEB128: seven bits to a byte, whose top bit says that more follow."""
-    widths = 1 + sum(numbers >= 1 << shift for shift in (7, 14, 21, 28))
-    starts = bounds_from(widths)
+    starts = bounds_from(sum((numbers >= 1 << shift for shift in (7, 14, 21, 28)), np.uint8(1)))
     packed = np.empty(starts[-1], np.uint8)
     at = starts[:-1]
     while len(numbers):
         more = numbers > 127
-        packed[at] = numbers & 127 | more << 7
+        packed[at] = numbers.astype(np.uint8) | more.view(np.uint8) << 7
         numbers, at = numbers[more] >> 7, at[more] + 1
     return as_binaries(packed, starts[bounds])
 

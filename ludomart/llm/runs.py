@@ -62,6 +62,12 @@ def spans(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     return (slice(start, stop) for start, stop in pairwise(cuts))
 
 
+def release_memory() -> None:
+    """Hand freed memory back. A worker outlives its task, and would otherwise keep its peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def whole_runs(
     batches: Iterable[pa.RecordBatch], rows: int
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
@@ -80,6 +86,7 @@ def whole_runs(
             held, due = [merged[unfinished:]], max(rows, 2 * (len(merged) - unfinished))
     if any(map(len, held)):
         yield _merged_runs(held)
+    release_memory()
 
 
 def _merged_runs(batches: list[pa.RecordBatch]) -> tuple[pa.RecordBatch, np.ndarray]:

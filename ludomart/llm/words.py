@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ludomart.llm.runs import bounds_from, flattened, raw_bytes, spans
+from ludomart.llm.runs import bounds_from, flattened, raw_bytes, release_memory, spans
 from ludomart.operators.aggregates import grouped_measures
 
 # A task works on this much text at a time, or on one text if that is longer.
@@ -103,4 +103,5 @@ def split_by_frequency(counts: DataFrame, limit: int) -> tuple[pa.RecordBatch, D
 
 
 def _text_spans(texts: pa.Array, piece_bytes: int) -> Iterator[slice]:
-    return spans(pc.binary_length(texts).fill_null(0).to_numpy(), piece_bytes)
+    yield from spans(pc.binary_length(texts).fill_null(0).to_numpy(), piece_bytes)
+    release_memory()
