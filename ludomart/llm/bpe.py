@@ -35,7 +35,7 @@ from ludomart.llm.runs import (
 )
 from ludomart.llm.words import count_words, split_by_frequency, split_words, text_pieces
 from ludomart.operators.aggregates import grouped_measures
-from ludomart.runtime.scratch import materialize
+from ludomart.runtime.scratch import materialize, materialized
 from ludomart.runtime.session import temporary_settings
 
 # A Latin letter and the punctuation after it. Cutting there keeps "word" and "word," one entry of
@@ -77,21 +77,15 @@ def encode(docs: DataFrame, tokenizer: str, broadcast_words: int = 1 << 19) -> D
     Up to `broadcast_words` words are broadcast. Texts then cross the shuffle as their words'
     places in that list, under two bytes a word, and meet the ids of their other words there.
     """
-    with temporary_settings(docs.sparkSession, _FREE_SHUFFLE_FILES):
-        table = materialize(word_table(docs, tokenizer), "words")
-    frequent, others = split_by_frequency(table, broadcast_words)
-    known_words, known_ids = frequent["word"], frequent["ids"]
     carried = Carried(docs, "text", "ids", "id_bytes")
-    keyed = docs.select(row_key().alias("key"), F.col("text").alias("text"), *carried.packed())
-
-    def rare_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in text_pieces(batches):
-            words, bounds = _words(piece["text"])
-            rare = np.flatnonzero(_places(words, known_words) == 0)
-            row = np.searchsorted(bounds, rare, side="right") - 1
-            position = (rare - bounds[row]).astype(np.int32)
-            found = {"key": piece["key"].take(row), "position": position, "word": words.take(rare)}
-            yield pa.record_batch(found)
+    keyed = docs.select(*carried.packed(), row_key().alias("key"), F.col("text").alias("text"))
+    with (
+        temporary_settings(docs.sparkSession, _FREE_SHUFFLE_FILES),
+        materialized(word_table(docs, tokenizer), "words") as table,
+    ):
+        frequent, others = split_by_frequency(table, broadcast_words)
+        known_words, known_ids = frequent["word"], frequent["ids"]
+        rare = materialize(_rare_ids(keyed.select("key", "text"), known_words, others), "rare-ids")
 
     def to_places(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in text_pieces(batches):
@@ -109,12 +103,6 @@ def encode(docs: DataFrame, tokenizer: str, broadcast_words: int = 1 << 19) -> D
                 yield piece.drop_columns(["places", "rare"])
         release_memory()
 
-    wanted = keyed.select("key", "text").mapInArrow(
-        rare_words, _schema(keyed.select("key"), "position int, word string")
-    )
-    # A text's rare words are spread over the tasks, so collecting them early would gain nothing.
-    answers = wanted.join(others, "word").repartition("key")
-    rare = grouped_measures(answers, ["key"], rare=F.collect_set(F.struct("position", "ids")))
     places = keyed.mapInArrow(to_places, _schema(keyed.drop("text"), "places binary"))
     result = _schema(keyed.select(*carried.names), "ids array<int>, id_bytes binary")
     encoded = places.join(rare, "key", "left").drop("key").mapInArrow(to_ids, result)
@@ -182,6 +170,24 @@ def _encode_each(loaded: Tokenizer, words: pa.Array) -> pa.ListArray:
     return as_lists(np.array(encoding.ids, np.int32), bounds)
 
 
+def _rare_ids(texts: DataFrame, known_words: pa.Array, others: DataFrame) -> DataFrame:
+    """For each text's `key`, the position and ids of its `rare` words, from a join to `others`."""
+
+    def rare_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in text_pieces(batches):
+            words, bounds = _words(piece["text"])
+            rare = np.flatnonzero(_places(words, known_words) == 0)
+            row = np.searchsorted(bounds, rare, side="right") - 1
+            position = (rare - bounds[row]).astype(np.int32)
+            found = {"key": piece["key"].take(row), "position": position, "word": words.take(rare)}
+            yield pa.record_batch(found)
+
+    wanted = texts.mapInArrow(rare_words, _schema(texts.select("key"), "position int, word string"))
+    # A text's rare words are spread over the tasks, so collecting them early would gain nothing.
+    answers = wanted.join(others, "word").repartition("key")
+    return grouped_measures(answers, ["key"], rare=F.collect_set(F.struct("position", "ids")))
+
+
 def _places(words: pa.Array, known_words: pa.Array) -> np.ndarray:
     """Each word's place among the broadcast ones, from 1; 0 for a rare word."""
     return pc.index_in(words, known_words).fill_null(-1).to_numpy() + 1
