@@ -33,7 +33,13 @@ from ludomart.llm.runs import (
     spans,
     whole_runs,
 )
-from ludomart.llm.words import count_words, split_by_frequency, split_words, text_pieces
+from ludomart.llm.words import (
+    count_words,
+    places_among,
+    split_by_frequency,
+    split_words,
+    text_pieces,
+)
 from ludomart.operators.aggregates import grouped_measures
 from ludomart.runtime.scratch import materialize, materialized
 from ludomart.runtime.session import temporary_settings
@@ -190,7 +196,7 @@ def _rare_ids(texts: DataFrame, known_words: pa.Array, others: DataFrame) -> Dat
 
 def _places(words: pa.Array, known_words: pa.Array) -> np.ndarray:
     """Each word's place among the broadcast ones, from 1; 0 for a rare word."""
-    return pc.index_in(words, known_words).fill_null(-1).to_numpy() + 1
+    return places_among(words, known_words) + 1
 
 
 def _pack(numbers: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:

@@ -24,6 +24,7 @@ from ludomart.llm.words import (
     count_words,
     extend_hashes,
     per_text,
+    places_among,
     split_by_frequency,
     split_words,
     text_pieces,
@@ -54,7 +55,7 @@ class Lexicon:
 
     def look_up(self, words: pa.Array, among: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Each word's place `among` the first words of the lexicon, or -1, and its unit."""
-        places = pc.index_in(words, self.words[:among]).fill_null(-1).to_numpy()
+        places = places_among(words, self.words[:among])
         pooled = np.flatnonzero((places < 0) | (places >= self.clustered))
         data, bounds = raw_bytes(words)
         endings = 0

@@ -12,7 +12,7 @@ from ludomart.llm.runs import bounds_from, flattened, raw_bytes, release_memory,
 from ludomart.operators.aggregates import grouped_measures
 
 # A task works on this much text at a time, or on one text if that is longer.
-PIECE_BYTES = 6 << 20
+PIECE_BYTES = 3 << 20
 
 # Longer words are never broadcast, which bounds a list of frequent words in bytes too.
 MAX_FREQUENT_WORD_BYTES = 64
@@ -35,6 +35,18 @@ def distinct(words: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return encoded.dictionary, encoded.indices.to_numpy()
 
 
+def places_among(words: pa.Array, known: pa.Array) -> np.ndarray:
+    """Each word's place in a long list of distinct `known` words, or -1.
+
+    The hash table is built from the words, whose distinct values are far fewer than the list.
+    """
+    words, occurrences = distinct(words)
+    found = pc.index_in(known, words).fill_null(len(words)).to_numpy()
+    places = np.full(len(words) + 1, -1, np.int32)
+    places[found] = np.arange(len(known))
+    return places[occurrences]
+
+
 def padded_characters(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The code points of the words, each word between two spaces, and their bounds."""
     padded = pc.binary_join_element_wise("", words.cast(pa.string()), "", " ")
