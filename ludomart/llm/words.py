@@ -17,6 +17,9 @@ PIECE_BYTES = 3 << 20
 # Longer words are never broadcast, which bounds a list of frequent words in bytes too.
 MAX_FREQUENT_WORD_BYTES = 64
 
+# A rarer word costs less to shuffle than to send to every executor.
+LEAST_FREQUENT_COUNT = 8
+
 # An odd constant with well-spread bits: 2^64 divided by the golden ratio.
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -98,10 +101,11 @@ def split_by_frequency(counts: DataFrame, limit: int) -> tuple[pa.RecordBatch, D
     """At most `limit` rows of a word count to broadcast, the most frequent first, and the rest.
 
     The cut comes from a histogram of at most 1,024 levels, so the counts are not sorted and tied
-    words are taken or left together. Words that are long or occur once are left.
+    words are taken or left together. Words that are long or rare are left.
     """
     short = F.octet_length("word") <= MAX_FREQUENT_WORD_BYTES
-    level = F.when(short, F.floor(F.log2("count") * _LEVELS_PER_DOUBLING)).otherwise(0)
+    eligible = short & (F.col("count") >= LEAST_FREQUENT_COUNT)
+    level = F.when(eligible, F.floor(F.log2("count") * _LEVELS_PER_DOUBLING)).otherwise(0)
     taken, first_left = 0, 0
     for height, words in sorted(counts.groupBy(level).count().collect(), reverse=True):
         taken += words

@@ -27,7 +27,7 @@ def test_a_run_that_is_out_of_order_fails():
 
 
 def test_the_broadcast_words_are_bounded_and_the_rest_is_kept(spark):
-    counts = {"the": 90, "of": 40, "tie": 5, "tied": 5, "once": 1, "long" * 20: 1000}
+    counts = {"the": 90, "of": 40, "tie": 9, "tied": 9, "once": 1, "long" * 20: 1000}
     table = spark.createDataFrame(pa.table({"word": list(counts), "count": list(counts.values())}))
     frequent, others = words.split_by_frequency(table, 3)
     assert frequent["word"].to_pylist() == ["the", "of"]
