@@ -63,6 +63,8 @@ def keep_rows(docs: DataFrame, winners: DataFrame) -> DataFrame:
     The documents are shuffled once, by that key, so a large group of copies is spread evenly.
     """
     carried = Carried(docs)
-    keyed = docs.select(*carried.packed(), row_key().alias("key"), details_hash(docs).alias("tie"))
+    # The window and the join share a shuffle only if their keys have the very same type.
+    key = row_key().cast(winners.schema["key"].dataType)
+    keyed = docs.select(*carried.packed(), key.alias("key"), details_hash(docs).alias("tie"))
     single = top_n_per_group(keyed, ["key"], ["tie"], 1)
-    return single.join(winners.select("key"), "key", "left_semi").select(*carried.unpacked())
+    return single.join(winners.select("key").distinct(), "key").select(*carried.unpacked())

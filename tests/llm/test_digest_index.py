@@ -31,8 +31,9 @@ def test_odd_rows_are_judged_as_the_sql_states(spark, odd_docs):
     expected = stated(odd_docs)
     assert_rows(DigestIndex(spark).admit(odd_docs), rows_of(expected))
 
-    kept = DigestIndex(spark).drop_duplicates(odd_docs).toArrow()
-    assert kept.column_names == odd_docs.columns
+    kept = DigestIndex(spark).drop_duplicates(odd_docs)
+    assert kept.columns == odd_docs.columns
+    assert final_plan(kept).split("FileScan")[0].count("Exchange") == 1
     assert_rows(rows_of(kept, ["doc_id"]), rows_of(expected.filter(expected["kept"]), ["doc_id"]))
 
 
