@@ -25,6 +25,7 @@ from ludomart.llm import (
 from ludomart.llm.digest_index import DigestIndex
 from ludomart.llm.documents import in_fold, whole_text
 from ludomart.llm.string_kernel import KernelMachine
+from ludomart.llm.words import PIECE_BYTES
 from ludomart.runtime.scratch import scratch_path
 
 # The number of folds, and the one that is held out.
@@ -36,9 +37,21 @@ SHARDS = 16
 SHARD_DIMENSIONS = ("lang", "source", "n_chars")
 MIXING_TEMPERATURE = 2.0
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session send texts to Python a few megabytes at a time, unless it has a limit.
+
+    Spark's default is 64 MB, of which each task holds several copies outside the heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, str(PIECE_BYTES))
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One of the input tables."""
+    """One of the input tables, in a session that has been told to `use_small_batches`."""
+    use_small_batches(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
