@@ -24,6 +24,7 @@ def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document, that with the least id, of each group of close SimHash fingerprints."""
+    jobs.use_small_batches(spark)
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
@@ -35,6 +36,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every row, repeats included, `n_tokens`, `id_bytes` and `decoded` for its text."""
+    jobs.use_small_batches(spark)
     tokenizer = jobs.standard_tokenizer()
     encoded = bpe.encode(docs, tokenizer).withColumn("n_tokens", F.size("ids").cast("bigint"))
     return bpe.decode(encoded, tokenizer)
