@@ -8,7 +8,7 @@ from ludomart.functions.text import ascii_lower
 from ludomart.operators.aggregates import grouped_measures
 from ludomart.operators.chains import chain_roots
 from ludomart.operators.joins import lookup_enrich
-from ludomart.operators.rows import as_doubles, filter_present
+from ludomart.operators.rows import filter_present
 from ludomart.operators.similarity import one_edit_pairs
 from ludomart.runtime.scratch import materialize
 from ludomart.runtime.session import concurrently
@@ -63,6 +63,6 @@ def alias_roots(silver: DataFrame, aliases: DataFrame) -> DataFrame:
     )
     own_root = {"root_group": F.col("publisher"), "hops": F.lit(0), "in_loop": F.lit(False)}
     rooted = lookup_enrich(publishers, roots, "publisher", own_root)
-    groups = grouped_measures(rooted, ["root_group"], group_sales=F.sum("sales"))
+    groups = grouped_measures(rooted, ["root_group"], group_sales=sum_or_zero("sales"))
     columns = ["publisher", *own_root, "sales", "group_sales"]
-    return as_doubles(rooted.join(groups, "root_group").select(*columns))
+    return rooted.join(groups, "root_group").select(*columns)

@@ -10,9 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ludomart.analytics.measures import SCORE_BANDS
-from ludomart.functions.exact import amount
+from ludomart.functions.exact import sum_or_zero
 from ludomart.operators.ranking import ascending, top_k
-from ludomart.operators.rows import as_doubles
 from ludomart.schema import REGIONS
 
 
@@ -40,13 +39,13 @@ def decade_panels(leaders: DataFrame, unfinished: Sequence[str] = ("2020",)) ->
 def stacked_regions(regional: DataFrame) -> DataFrame:
     """Each decade's regions as segments of one bar; a segment's `base` is where it begins."""
     segments = [
-        F.struct(F.lit(region).alias("region"), amount(F.zeroifnull(column)).alias("sales"))
+        F.struct(F.lit(region).alias("region"), F.zeroifnull(column).alias("sales"))
         for region, column in REGIONS.items()
     ]
     stacked = regional.select("decade", F.posexplode(F.array(*segments)).alias("below", "segment"))
     stacked = stacked.select("decade", (F.col("below") + 1).alias("position"), "segment.*")
     below = Window.partitionBy("decade").orderBy("position").rowsBetween(-len(REGIONS), -1)
-    return as_doubles(stacked.withColumn("base", F.zeroifnull(F.sum("sales").over(below))))
+    return stacked.withColumn("base", sum_or_zero("sales", below))
 
 
 def pair_labels(pairs: DataFrame) -> DataFrame:
@@ -62,7 +61,7 @@ def pair_labels(pairs: DataFrame) -> DataFrame:
 
 def share_panels(shares: DataFrame) -> DataFrame:
     """One panel of leading publishers per period, labelled like `12.0% (346 mi)`."""
-    millions = F.bround(amount("sales")).cast("string")
+    millions = F.format_string("%.0f", F.bround("sales"))
     label = F.concat(_one_decimal("share_pct"), F.lit("% ("), millions, F.lit(" mi)"))
     position = _position("share_pct", "publisher", within=["period"])
     bars = shares.select("period", position, "publisher", "sales", "share_pct")
@@ -92,4 +91,4 @@ def _position(*order: str, within: Sequence[str] = ()) -> Column:
 
 
 def _one_decimal(column: str) -> Column:
-    return F.round(amount(column), 1).cast("string")
+    return F.when(F.isnotnull(column), F.format_string("%.1f", F.round(column, 1)))

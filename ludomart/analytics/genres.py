@@ -7,7 +7,7 @@ from ludomart.functions.exact import exact_sum, percent, ratio
 from ludomart.operators.aggregates import grouped_measures
 from ludomart.operators.correlation import correlations
 from ludomart.operators.cube import cube_distinct_counts, cube_sums
-from ludomart.operators.rows import as_doubles, filter_present, union_all
+from ludomart.operators.rows import filter_present, union_all
 from ludomart.schema import REGIONS
 
 CUBE_AXES = ("decade", "platform_family", "genre")
@@ -22,12 +22,12 @@ def regional_mix(flat: DataFrame) -> DataFrame:
     )
 
     def sales_of(*keys: str) -> Column:
-        return F.sum("sales").over(Window.partitionBy("decade", *keys))
+        return exact_sum("sales", Window.partitionBy("decade", *keys))
 
     share = percent("sales", sales_of("region"))
     lift = ratio(share, percent(sales_of("genre"), "decade_sales"))
     reported = filter_present(totals, ["sales"]).withColumn("decade_sales", sales_of())
-    return as_doubles(reported.withColumns({"share_pct": share, "lift": lift}).drop("decade_sales"))
+    return reported.withColumns({"share_pct": share, "lift": lift}).drop("decade_sales")
 
 
 def sales_cube(flat: DataFrame) -> DataFrame:
@@ -44,7 +44,7 @@ def sales_cube(flat: DataFrame) -> DataFrame:
         points=exact_sum("critic_score"),
         scores=F.count("critic_score"),
     )
-    cube = grouped_measures(
+    return grouped_measures(
         union_all([sums, cube_distinct_counts(flat, CUBE_AXES, "title")]),
         ["level", *CUBE_AXES],
         listings=F.zeroifnull(F.sum("listings")),
@@ -52,7 +52,6 @@ def sales_cube(flat: DataFrame) -> DataFrame:
         sales=F.sum("sales"),
         avg_score=ratio(F.sum("points"), F.sum("scores")),
     )
-    return as_doubles(cube)
 
 
 def score_sales_correlation(silver: DataFrame) -> DataFrame:

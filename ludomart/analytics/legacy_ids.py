@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ludomart.functions.exact import operand, sum_or_zero
+from ludomart.functions.exact import settled, sum_or_zero
 from ludomart.functions.keys import legacy_key
 from ludomart.operators.aggregates import grouped_measures
 from ludomart.operators.derive import surrogate_key
-from ludomart.operators.rows import as_doubles
 from ludomart.schema import LISTING_KEY
 
 
@@ -30,12 +29,11 @@ def collisions(silver: DataFrame) -> DataFrame:
     ids = grouped_measures(titles, ["title_id"], titles_sharing=F.count("*"))
     # Facts without a title carry no id, so they join nothing.
     extra_matches = F.when(F.col("title").isNull(), 0).otherwise(F.col("titles_sharing") - 1)
-    shared = titles.join(ids.where(F.col("titles_sharing") > 1), "title_id").select(
+    return titles.join(ids.where(F.col("titles_sharing") > 1), "title_id").select(
         "title",
         "title_id",
         "titles_sharing",
         "listings",
         (F.col("listings") * extra_matches).alias("surplus_rows"),
-        (operand("sales") * extra_matches).alias("surplus_sales"),
+        settled(F.col("sales") * extra_matches).alias("surplus_sales"),
     )
-    return as_doubles(shared)

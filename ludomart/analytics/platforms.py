@@ -7,10 +7,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ludomart.analytics.measures import sales_per
-from ludomart.functions.exact import operand, percent, ratio
+from ludomart.functions.exact import exact_sum, exact_total, percent, ratio
 from ludomart.operators.aggregates import grouped_measures, share_of_partition
 from ludomart.operators.ranking import highest_first
-from ludomart.operators.rows import as_doubles, filter_present
+from ludomart.operators.rows import filter_present
 
 # A release pattern on more platforms than this is split among tasks.
 PLATFORMS_PER_BLOCK = 32
@@ -21,16 +21,15 @@ def share_of_decade(flat: DataFrame) -> DataFrame:
     totals = sales_per(filter_present(flat, ["decade"]), "decade", "platform")
     decade = Window.partitionBy("decade")
     ranking = decade.orderBy(*highest_first("sales", "platform"))
-    market = F.sum("sales").over(decade)
-    shares = totals.select(
+    market = exact_sum("sales", decade)
+    return totals.select(
         "decade",
         "platform",
         F.row_number().over(ranking).alias("position"),
         "sales",
         percent("sales", market).alias("share_pct"),
-        percent(F.sum("sales").over(ranking), market).alias("cumulative_pct"),
+        percent(exact_sum("sales", ranking), market).alias("cumulative_pct"),
     )
-    return as_doubles(shares)
 
 
 def lifecycle(flat: DataFrame) -> DataFrame:
@@ -46,19 +45,18 @@ def lifecycle(flat: DataFrame) -> DataFrame:
     )
 
     platform = Window.partitionBy("platform")
-    previous = F.lag("sales").over(platform.orderBy("year"))
+    years = years.withColumn("previous", F.lag("sales").over(platform.orderBy("year")))
     best_year = F.first("year").over(platform.orderBy(*highest_first("sales", "year")))
-    traced = share_of_partition(years, ["year"], "sales").select(
+    return share_of_partition(years, ["year"], "sales").select(
         "platform",
         "year",
         "listings",
         "sales",
-        F.sum("sales").over(platform.orderBy("year")).alias("cumulative_sales"),
+        exact_sum("sales", platform.orderBy("year")).alias("cumulative_sales"),
         "share_pct",
-        percent(operand("sales") - operand(previous), previous).alias("growth_pct"),
+        percent(exact_total("sales", -F.col("previous")), "previous").alias("growth_pct"),
         (F.col("year") == best_year).alias("is_peak"),
     )
-    return as_doubles(traced)
 
 
 def overlap(silver: DataFrame) -> DataFrame:

@@ -8,11 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ludomart.analytics.measures import PERIODS, Periods, sales_per, sales_per_period
-from ludomart.functions.exact import amount, operand, percent, rounded
+from ludomart.functions.exact import exact_sum, exact_total, percent, ratio, settled
 from ludomart.operators.aggregates import concentration, grouped_measures, share_of_group_total
 from ludomart.operators.ordered import rank_by_value, running_totals
 from ludomart.operators.ranking import highest_first, top_n_per_group
-from ludomart.operators.rows import as_doubles, filter_present
+from ludomart.operators.rows import filter_present
 
 
 def concentration_ratio(flat: DataFrame, periods: Periods = PERIODS, n: int = 5) -> DataFrame:
@@ -21,8 +21,8 @@ def concentration_ratio(flat: DataFrame, periods: Periods = PERIODS, n: int = 5)
     return concentration(market, ["period"], "publisher", "sales", n).select(
         "period",
         F.col("entities").alias("publishers"),
-        rounded("total", 1).alias("market_sales"),
-        rounded("top_total", 1).alias(f"top{n}_sales"),
+        F.round("total", 1).alias("market_sales"),
+        F.round("top_total", 1).alias(f"top{n}_sales"),
         percent("top_total", "total", 1).alias(f"top{n}_share_pct"),
     )
 
@@ -35,7 +35,7 @@ def genre_concentration(flat: DataFrame, n: int = 5) -> DataFrame:
         "decade",
         "genre",
         F.col("entities").alias("publisher_groups"),
-        F.col("total").cast("double").alias("sales"),
+        F.col("total").alias("sales"),
         "leader",
         percent("top_total", "total").alias(f"top{n}_share_pct"),
         "hhi",
@@ -56,7 +56,7 @@ def group_shift(flat: DataFrame, periods: Periods = PERIODS) -> DataFrame:
         .unpivot("publisher_group", list(periods), "period", "reported")
         .withColumn("sales", F.zeroifnull("reported"))
     )
-    sales = per_period(F.col("sales").cast("double"))
+    sales = per_period(F.col("sales"))
     share = per_period(percent("sales", "group_total"))
     rank = per_period(F.when(F.isnotnull("reported"), F.col("rank")))
     return grouped_measures(
@@ -75,7 +75,7 @@ def top_titles(silver: DataFrame, n: int = 5) -> DataFrame:
     best = top_n_per_group(titles, ["publisher"], highest_first("sales", "title"), n)
     shares = share_of_group_total(best, ["publisher"], "sales", among=titles)
     columns = ["publisher", "position", "title", "listings", "sales", "share_pct"]
-    return as_doubles(shares.select(*columns))
+    return shares.select(*columns)
 
 
 def hit_dependence(silver: DataFrame, share_pct: int = 80) -> DataFrame:
@@ -86,20 +86,18 @@ def hit_dependence(silver: DataFrame, share_pct: int = 80) -> DataFrame:
     """
     steps = sales_per(filter_present(silver, ["publisher"]), "publisher", "total_sales")
     steps = running_totals(steps, ["publisher"], "total_sales", ["listings", "sales"])
-    figure, above, total = amount("total_sales"), F.col("listings_above"), F.col("listings_total")
-    holds_middle = total.between(2 * above, 2 * (above + F.col("listings")))
-
-    missing = operand("sales_total") * share_pct - operand("sales_above") * 100
-    each = figure * 100
-    to_close_gap = F.call_function("div", missing, each) + (missing % each > 0).cast("long")
-    needed = F.when(missing > 0, F.least("listings", to_close_gap)).otherwise(0)
-    dependence = grouped_measures(
-        steps,
+    figure, above, total = F.col("total_sales"), F.col("listings_above"), F.col("listings_total")
+    in_middle = F.when(total.between(2 * above, 2 * (above + F.col("listings"))), figure)
+
+    steps = steps.withColumn("goal", settled(F.col("sales_total") * share_pct / 100))
+    to_close_gap = F.ceil(F.least("listings", settled(ratio("missing", figure))))
+    needed = F.when(F.col("missing") > 0, to_close_gap).otherwise(0)
+    return grouped_measures(
+        steps.withColumn("missing", exact_total("goal", -F.col("sales_above"))),
         ["publisher"],
         listings=F.sum("listings"),
-        sales=F.sum("sales"),
+        sales=exact_sum("sales"),
         best_sales=F.max("total_sales"),
-        median_sales=F.avg(F.when(holds_middle, figure)),
+        median_sales=ratio(exact_sum(in_middle), F.count(in_middle)),
         **{f"listings_for_{share_pct}pct": F.sum(needed)},
     )
-    return as_doubles(dependence)

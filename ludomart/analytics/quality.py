@@ -1,21 +1,20 @@
 """What cleaning lost, what the sources lack, and which figures do not add up."""
 
 from collections.abc import Mapping
-from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ludomart.functions.exact import amount, exact_sum, percent, sum_or_zero
+from ludomart.functions.exact import exact_sum, exact_total, percent, sum_or_zero
 from ludomart.functions.text import fold_code
 from ludomart.operators.aggregates import grouped_measures
 from ludomart.operators.cleaning import Rule, any_rejected
 from ludomart.operators.joins import lookup_enrich
-from ludomart.operators.rows import as_doubles, filter_present, union_all
+from ludomart.operators.rows import filter_present, union_all
 from ludomart.schema import REGIONAL_SALES
 
 # Five figures that are each rounded to hundredths can differ by this much.
-ROUNDING_SLACK = Decimal("0.025")
+ROUNDING_SLACK = 0.025
 
 
 def file_scorecard(
@@ -37,7 +36,7 @@ def file_scorecard(
     listed = register.withColumn("is_listed", F.lit(True))
     files = grouped_measures(both, ["file_id"], **totals)
     scorecard = lookup_enrich(files, listed, "file_id", origin)
-    return as_doubles(scorecard.select("file_id", *origin, *totals))
+    return scorecard.select("file_id", *origin, *totals)
 
 
 def on_unmapped_platforms(listings: DataFrame, platforms: DataFrame) -> DataFrame:
@@ -52,7 +51,7 @@ def unmapped_codes(unmapped: DataFrame, platforms: DataFrame) -> DataFrame:
         unmapped,
         ["platform_code"],
         listings=F.count("*"),
-        sales=exact_sum("total_sales").cast("double"),
+        sales=exact_sum("total_sales"),
         first_year=F.min("release_year"),
         last_year=F.max("release_year"),
     )
@@ -62,11 +61,16 @@ def unmapped_codes(unmapped: DataFrame, platforms: DataFrame) -> DataFrame:
     return suggested.drop("folded")
 
 
-def regional_total_mismatch(silver: DataFrame, slack: Decimal = ROUNDING_SLACK) -> DataFrame:
+def regional_total_mismatch(silver: DataFrame, slack: float = ROUNDING_SLACK) -> DataFrame:
     """Listings whose regions miss their total by more than `slack`, or that have no total."""
-    regional_sum = sum(F.zeroifnull(amount(name)) for name in REGIONAL_SALES)
-    summed = silver.where(F.coalesce(*REGIONAL_SALES).isNotNull()).select(
-        "title", "platform_code", "total_sales", regional_sum.alias("regional_sum")
+    regions = [F.zeroifnull(name) for name in REGIONAL_SALES]
+    sums = F.struct(
+        exact_total(*regions).alias("regional_sum"),
+        exact_total("total_sales", *[-region for region in regions]).alias("gap"),
+    )
+    # As a generator the sums are worked out once, and not again for every test of the gap.
+    judged = silver.where(F.coalesce(*REGIONAL_SALES).isNotNull()).select(
+        "title", "platform_code", "total_sales", F.inline(F.array(sums))
     )
     gap = F.col("gap")
     problem = (
@@ -74,8 +78,7 @@ def regional_total_mismatch(silver: DataFrame, slack: Decimal = ROUNDING_SLACK)
         .when(gap > slack, "total_higher")
         .when(gap < -slack, "total_lower")
     )
-    judged = summed.withColumn("gap", amount("total_sales") - F.col("regional_sum"))
-    return as_doubles(filter_present(judged.withColumn("problem", problem), ["problem"]))
+    return filter_present(judged.withColumn("problem", problem), ["problem"])
 
 
 def coverage_by_year(flat: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from ludomart.analytics.measures import (
     sales_per_period,
     with_score_band,
 )
-from ludomart.functions.exact import amount, exact_sum, ratio, rounded
+from ludomart.functions.exact import exact_sum, ratio
 from ludomart.operators.aggregates import (
     grouped_measures,
     share_of_group_total,
@@ -21,7 +21,7 @@ from ludomart.operators.aggregates import (
     sort_by_aggregate,
 )
 from ludomart.operators.ranking import highest_first, top_k, top_n_per_group
-from ludomart.operators.rows import as_doubles, filter_present, filter_range
+from ludomart.operators.rows import filter_present, filter_range
 from ludomart.schema import REGIONAL_SALES
 
 
@@ -38,12 +38,12 @@ def top_platforms_by_decade(flat: DataFrame, n: int = 5) -> DataFrame:
     """
     leaders = decade_leaders(sales_per(filter_present(flat, ["decade"]), "decade", "platform"), n)
     shares = share_of_partition(leaders, ["decade"], "sales", digits=1)
-    return as_doubles(shares.orderBy("decade", "position").drop("listings", "position"))
+    return shares.orderBy("decade", "position").drop("listings", "position")
 
 
 def regional_sales_by_decade(flat: DataFrame) -> DataFrame:
     """Each decade's sales per region and in total. A region without any figure is null."""
-    sums = {name: rounded(exact_sum(name), 1) for name in (*REGIONAL_SALES, "total_sales")}
+    sums = {name: F.round(exact_sum(name), 1) for name in (*REGIONAL_SALES, "total_sales")}
     sold = filter_present(flat, ["decade", "total_sales"])
     return grouped_measures(sold, ["decade"], **sums).orderBy("decade")
 
@@ -54,7 +54,7 @@ def top_genre_publisher(
     """The `k` best-selling combinations of genre and known publisher among releases of `years`."""
     released = filter_range(filter_present(flat, ["publisher"]), "year_id", *years)
     pairs = sales_per(released, "genre", "publisher").withColumnRenamed("listings", "games")
-    return top_k(pairs.withColumn("sales", rounded("sales", 1)), [F.desc("sales")], k)
+    return top_k(pairs.withColumn("sales", F.round("sales", 1)), [F.desc("sales")], k)
 
 
 def publisher_market_share(
@@ -65,7 +65,7 @@ def publisher_market_share(
     leaders = top_n_per_group(market, ["period"], highest_first("sales", seller), n)
     shares = share_of_group_total(leaders, ["period"], "sales", digits=1, among=market)
     return shares.orderBy("period", "position").select(
-        "period", seller, rounded("sales", 1).alias("sales"), "share_pct"
+        "period", seller, F.round("sales", 1).alias("sales"), "share_pct"
     )
 
 
@@ -85,17 +85,18 @@ def top_acclaimed_titles(flat: DataFrame, min_score: float = 9, k: int = 100) ->
         "platform",
         F.col("year_id").alias("year"),
         "publisher",
-        rounded(amount("critic_score"), 1).alias("critic_score"),
-        rounded(amount("total_sales"), 2).alias("sales"),
+        F.round("critic_score", 1).alias("critic_score"),
+        F.round("total_sales", 2).alias("sales"),
     )
     return top_k(entries, [F.desc("sales")], k)
 
 
-STANDING_QUESTIONS = (
-    top_platforms_by_decade,
-    regional_sales_by_decade,
-    top_genre_publisher,
-    publisher_market_share,
-    sales_by_score_band,
-    top_acclaimed_titles,
-)
+# Each question with the columns of the flat view that it reads beside `total_sales`.
+STANDING_QUESTIONS = {
+    top_platforms_by_decade: ("decade", "platform"),
+    regional_sales_by_decade: ("decade", *REGIONAL_SALES),
+    top_genre_publisher: ("year_id", "genre", "publisher"),
+    publisher_market_share: ("year_id", "publisher"),
+    sales_by_score_band: ("critic_score",),
+    top_acclaimed_titles: ("title", "platform", "year_id", "publisher", "critic_score"),
+}

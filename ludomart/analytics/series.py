@@ -3,12 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ludomart.functions.exact import exact_sum
+from ludomart.functions.exact import exact_sum, sum_or_zero
 from ludomart.functions.text import plain_words
 from ludomart.operators.aggregates import grouped_measures
+from ludomart.operators.chains import chain_roots
 from ludomart.operators.joins import lookup_enrich
 from ludomart.operators.ordered import rank_by_value
-from ludomart.operators.rows import as_doubles, filter_present
+from ludomart.operators.rows import filter_present
 from ludomart.runtime.scratch import materialize
 
 # Words that, with the word before them, name an edition, as in "Budget Edition".
@@ -16,8 +17,12 @@ EDITION_NOUNS = ("edition", "reissue", "version", "pack", "cut")
 # Words that mark an edition or a compilation by themselves.
 EDITION_WORDS = ("deluxe", "hd", "remake", "remastered", "anthology", "collection", "trilogy")
 
-# One word is too weak a sign that a longer title is a spin-off: "Star" does not own "Star Fox".
-MIN_PARENT_WORDS = 2
+# Words that carry a title on: "The Legend of Zelda" is no spin-off of "The Legend".
+CONNECTIVES = ("of", "and", "for", "to", "from")
+
+# What sources write for a game that has no name yet, and for an unknown year.
+PLACEHOLDER_STEMS = ("untitled", "untitled project", "untitled game", "tba", "unknown")
+STAND_IN_YEARS = (1900, 2099)
 
 _UP_TO_COLON = r"[\p{L}\p{N}][^:]*+"
 _SEQUEL_NUMBER = r"(?:(?:part|episode|vol) )?(?:[0-9]{1,4}|(?=[ivx])x{0,2}(?:ix|iv|v?i{0,3}))"
@@ -32,20 +37,25 @@ def stem(title: Column | str) -> Column:
 
 
 def with_series(listings: DataFrame) -> DataFrame:
-    """The rows whose title has any word, with its `series`.
+    """The rows whose title has any word and is no placeholder, with its `series`.
 
-    That is the title's stem or, for a spin-off, the shortest other stem that it begins with.
+    That is the title's stem. A stem that begins with a shorter one, and shares a `publisher` or
+    `developer` with it, is a spin-off and joins that one's series.
     """
-    stemmed = materialize(listings.withColumn("stem", stem("title")), "stemmed-listings")
-    stemmed = stemmed.where(F.col("stem") != "").withColumn("stem_id", F.xxhash64("stem"))
-    parents = _parent_stems(materialize(stemmed.select("stem_id", "stem").distinct(), "stems"))
-    placed = lookup_enrich(stemmed, parents, "stem_id", {"series": F.col("stem")})
-    return placed.drop("stem", "stem_id")
+    firms = F.array_compact(F.array("publisher", "developer"))
+    stemmed = listings.withColumns({"stem": stem("title"), "firms": firms})
+    stemmed = materialize(stemmed.drop("publisher", "developer"), "stemmed-listings")
+    named = stemmed.where(~F.col("stem").isin("", *PLACEHOLDER_STEMS))
+    stems = materialize(named.select("stem", F.explode("firms").alias("firm")).distinct(), "stems")
+    roots = chain_roots(_parent_stems(stems)).select("node", "root").toDF("stem", "series")
+    return lookup_enrich(named, roots, "stem", {"series": F.col("stem")}).drop("stem", "firms")
 
 
 def ranking(flat: DataFrame) -> DataFrame:
     """Every series, ranked by its sales, with its reach and its best title, platform and decade."""
-    listings = with_series(filter_present(flat, ["title"]))
+    is_dated = ~F.col("year_id").isin(*STAND_IN_YEARS)
+    dated = flat.withColumns({name: F.when(is_dated, flat[name]) for name in ("year_id", "decade")})
+    listings = with_series(filter_present(dated, ["title"]))
     facets = {"title": "titles", "platform_code": "platforms", "decade": "decades"}
     parts = grouped_measures(
         listings.unpivot(["series", "year_id", "total_sales"], list(facets), "facet", "member"),
@@ -67,24 +77,23 @@ def ranking(flat: DataFrame) -> DataFrame:
         listings=F.sum(of("title", F.col("listings"))),
         first_year=F.min("first_year"),
         last_year=F.max("last_year"),
-        sales=F.zeroifnull(F.sum(of("title", F.col("sales")))),
+        sales=sum_or_zero(of("title", F.col("sales"))),
         **{f"best_{facet}": F.min(of(facet, standing))["member"] for facet in facets},
     )
     ranked = rank_by_value(materialize(series, "series"), [], "sales")
-    return as_doubles(ranked.select("rank", *series.columns)).orderBy("rank", "series")
+    return ranked.select("rank", *series.columns).orderBy("rank", "series")
 
 
 def _parent_stems(stems: DataFrame) -> DataFrame:
-    """For the `stem_id` of each spin-off, the stem of its `series`."""
-    words = F.size(F.split("stem", " "))
-    lengths = F.explode(F.sequence(F.lit(MIN_PARENT_WORDS), words - 1))
+    """Each spin-off's `stem` with the shortest stem of the same firm that it begins with."""
+    later_words = F.posexplode(F.split("stem", " ")).alias("words", "next")
     beginning = F.expr("substring_index(stem, ' ', words)")
     beginnings = (
-        stems.where(words > MIN_PARENT_WORDS)
-        .withColumn("words", lengths)
-        .select("stem_id", F.xxhash64(beginning).alias("parent_id"))
+        stems.select("*", later_words)
+        .where((F.col("words") > 0) & ~F.col("next").isin(*CONNECTIVES))
+        .select("stem", F.xxhash64(beginning, "firm").alias("parent_id"))
     )
     # The planner cannot tell how many beginnings there are, and must not broadcast them.
-    parents = stems.toDF("parent_id", "parent").hint("shuffle_merge")
-    spin_offs = beginnings.join(parents, "parent_id")
-    return materialize(grouped_measures(spin_offs, ["stem_id"], series=F.min("parent")), "parents")
+    parents = stems.select(F.xxhash64("stem", "firm"), "stem").toDF("parent_id", "parent")
+    spin_offs = beginnings.join(parents.hint("shuffle_merge"), "parent_id")
+    return materialize(grouped_measures(spin_offs, ["stem"], parent=F.min("parent")), "parents")

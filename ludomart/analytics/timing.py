@@ -11,7 +11,7 @@ from ludomart.functions.exact import exact_sum, percent, ratio, sum_or_zero
 from ludomart.operators.aggregates import grouped_measures
 from ludomart.operators.derive import decade_label, extract_year
 from ludomart.operators.joins import summary_enrich
-from ludomart.operators.rows import as_doubles, filter_present
+from ludomart.operators.rows import filter_present
 from ludomart.runtime.scratch import materialize
 
 _SECONDS_PER_DAY = 86_400
@@ -60,12 +60,12 @@ def seasonality(silver: DataFrame) -> DataFrame:
     )
     decade = Window.partitionBy("decade")
     shares = {
-        f"{measure}_share_pct": percent(measure, F.sum(measure).over(decade))
+        f"{measure}_share_pct": percent(measure, exact_sum(measure, decade))
         for measure in ("listings", "sales")
     }
     months = sales_per(released, "decade", "month").withColumns(shares)
     index = ratio("sales_share_pct", "listings_share_pct")
-    return as_doubles(months.withColumn("sales_index", index))
+    return months.withColumn("sales_index", index)
 
 
 def reported_sales_by_day(versions: DataFrame) -> DataFrame:
@@ -89,9 +89,8 @@ def reported_sales_by_day(versions: DataFrame) -> DataFrame:
     )
     # One row per day, whatever the size of the feed.
     so_far = Window.orderBy("day")
-    totals = {"listings": F.sum("new_listings"), "reported_sales": F.sum("sales_change")}
-    running = {name: total.over(so_far) for name, total in totals.items()}
-    return as_doubles(days.withColumns(running))
+    listings, sales = F.sum("new_listings").over(so_far), exact_sum("sales_change", so_far)
+    return days.withColumns({"listings": listings, "reported_sales": sales})
 
 
 def _dated(silver: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from ludomart.functions.text import fold_name
 from ludomart.operators.aggregates import grouped_measures
 from ludomart.operators.components import connected_components
 from ludomart.operators.joins import lookup_enrich, summary_enrich
-from ludomart.operators.rows import as_doubles, filter_present
+from ludomart.operators.rows import filter_present
 from ludomart.runtime.scratch import materialize
 
 # Covers that stand for none: blank ones, and the placeholder in any case.
@@ -29,18 +29,17 @@ def sales_rollup(silver: DataFrame) -> DataFrame:
     )
     competes = F.col("platform").isNotNull() & F.col("sales").isNotNull()
     standing = F.when(competes, F.struct(-F.col("sales"), "platform"))
-    titles = grouped_measures(
+    return grouped_measures(
         per_platform,
         ["title"],
         listings=F.sum("listings"),
         platforms=F.count("platform"),
         first_release=F.min("first_release"),
         last_release=F.max("last_release"),
-        sales=F.sum("sales"),
+        sales=exact_sum("sales"),
         avg_score=ratio(F.sum("points"), F.sum("scores")),
         best_platform=F.min(standing).platform,
     )
-    return as_doubles(titles)
 
 
 def variant_clusters(conformed: DataFrame) -> DataFrame:

@@ -1,61 +1,60 @@
 """Decimal arithmetic for figures that are stored as doubles.
 
 A sum of doubles depends on the order of its rows, so rankings and rounded totals could change
-with the partitioning. Figures are therefore added as decimals and become doubles again last.
+with the partitioning. Figures are therefore added as the decimals that they stand for, and the
+result is the nearest double. Spark's `round` then rounds that decimal half up.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
-AMOUNT = "decimal(28,10)"
-
-# A sum has all 38 digits, and Spark gives up decimals to fit a product of it into as many.
-_OPERAND = "decimal(31,10)"
+# This type holds every digit of a double whose size lies between the two bounds.
+_AMOUNT = "decimal(33,18)"
+_LEAST_HELD, _FIRST_TOO_LARGE = 0.01, 1e15
 
 
 def _column(value: Column | str) -> Column:
-    return F.col(value) if isinstance(value, str) else value
+    return (F.col(value) if isinstance(value, str) else value).cast("double")
 
 
-def amount(value: Column | str) -> Column:
-    """The decimal that a stored figure stands for."""
-    return _column(value).cast(AMOUNT)
+def split_figure(value: Column | str) -> tuple[Column, Column]:
+    """A figure as a decimal, and as a double whatever is too large or too small for that."""
+    value = _column(value)
+    held, size = value.try_cast(_AMOUNT), F.abs(value)
+    rest = F.when(size >= _FIRST_TOO_LARGE, value)
+    return held, rest.when(size < _LEAST_HELD, value - held.cast("double")).otherwise(0.0)
 
 
-def exact_sum(value: Column | str) -> Column:
-    """Decimal sum of a figure; null if there is no value."""
-    return F.sum(amount(value))
+def exact_sum(value: Column | str, over: WindowSpec | None = None) -> Column:
+    """The sum of figures of any size, in a group or `over` a window; null if there is none."""
+    held, rest = split_figure(value)
+    sums = [F.try_sum(held), F.sum(rest), F.sum(_column(value))]
+    held, rest, plain = sums if over is None else [each.over(over) for each in sums]
+    return F.coalesce(held.cast("double") + rest, plain)
 
 
-def sum_or_zero(value: Column | str) -> Column:
-    """Decimal sum of a figure; 0 if there is no value."""
-    return F.coalesce(exact_sum(value), F.lit(0))
+def sum_or_zero(value: Column | str, over: WindowSpec | None = None) -> Column:
+    """`exact_sum`, but 0 if there is no figure."""
+    return F.coalesce(exact_sum(value, over), F.lit(0.0))
 
 
-def operand(total: Column | str) -> Column:
-    """A decimal sum, narrowed so that multiplying it by a small whole number is exact."""
-    return _column(total).cast(_OPERAND)
+def exact_total(*terms: Column | str) -> Column:
+    """The sum of up to six figures of one row; null if any is."""
+    held, rest = (sum(parts[1:], parts[0]) for parts in zip(*map(split_figure, terms)))
+    return F.coalesce(held.cast("double") + rest, sum(map(_column, terms)))
 
 
-def rounded(value: Column | str, digits: int) -> Column:
-    """A decimal rounded half up, as a double."""
-    return F.round(value, digits).cast("double")
+def settled(value: Column) -> Column:
+    """A product or quotient at the 15 digits that are sure, so that a true tie is one again."""
+    return F.format_string("%.14e", value).try_cast("double")
 
 
 def ratio(
     part: Column | str, whole: Column | str, digits: int | None = None, times: int = 1
 ) -> Column:
-    """`times * part / whole` as a double; null if `whole` is 0.
-
-    With `digits`, non-negative operands give the quotient rounded half up. That takes one
-    whole-number division, as a decimal division is itself rounded and can tip a near tie.
-    """
-    if digits is None:
-        return F.try_divide(_column(part).cast("double") * times, _column(whole).cast("double"))
-    step = 10**digits
-    part, whole = operand(part), operand(whole)
-    steps = F.call_function("div", part * (2 * times * step) + whole, whole * 2)
-    return F.when(whole != 0, steps / step)
+    """`times * part / whole`, rounded half up if there are `digits`; null if `whole` is 0."""
+    quotient = F.try_divide(_column(part) * times, _column(whole))
+    return quotient if digits is None else F.round(settled(quotient), digits)
 
 
 def percent(part: Column | str, whole: Column | str, digits: int | None = None) -> Column:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ludomart.analytics import genres, platforms, publishers, questions, series, timing, titles
+from ludomart.plans.gold import with_calendar
 from ludomart.plans.listings import SALES, SALES_AND_SCORE, flat_rows, silver_rows
 from ludomart.schema import REGIONAL_SALES
 
@@ -141,5 +142,5 @@ def title_sales_rollup(spark: SparkSession, folder: str) -> DataFrame:
 
 def title_series_grouping(spark: SparkSession, folder: str) -> DataFrame:
     """Group sequels, editions and spin-offs into series, and rank those by their sales."""
-    flat = flat_rows(spark, folder, "title", "platform_code", "year_id", "decade", "total_sales")
-    return series.ranking(flat)
+    columns = ("title", "platform_code", "publisher", "developer", "release_year", "total_sales")
+    return series.ranking(with_calendar(silver_rows(spark, folder, *columns)))

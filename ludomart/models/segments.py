@@ -3,19 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ludomart.functions.exact import exact_total, ratio, settled
 from ludomart.models import kmeans
 from ludomart.runtime.scratch import materialize
 from ludomart.schema import LISTING_KEY, REGIONAL_SALES
 
 SHARES = tuple(name.replace("_sales", "_share") for name in REGIONAL_SALES)
 
-# As whole numbers the figures add up exactly, so that equal splits give identical shares.
-_UNITS_PER_MILLION = 1e10
-
 
 def regional_segments(silver: DataFrame, k: int = 4) -> DataFrame:
     """Each listing that sold in some region, with its regional shares and its `segment`."""
-    units = [F.rint(F.zeroifnull(name) * _UNITS_PER_MILLION) for name in REGIONAL_SALES]
-    shares = [F.try_divide(own, sum(units)).alias(name) for own, name in zip(units, SHARES)]
-    splits = materialize(silver.where(sum(units) > 0).select(*LISTING_KEY, *shares), "splits")
+    figures = [F.zeroifnull(name) for name in REGIONAL_SALES]
+    sold = silver.where(F.greatest(*figures) > 0).withColumn("_total", exact_total(*figures))
+    shares = [settled(ratio(own, "_total")).alias(name) for own, name in zip(figures, SHARES)]
+    splits = materialize(sold.select(*LISTING_KEY, *shares), "splits")
     return splits.withColumn("segment", kmeans.cluster(splits, SHARES, k) + 1)

@@ -2,10 +2,10 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ludomart.functions.exact import percent
+from ludomart.functions.exact import exact_sum, percent
 from ludomart.operators.ranking import highest_first, top_n_per_group
 from ludomart.operators.rows import union_all
 
@@ -17,6 +17,13 @@ def grouped_measures(
     return rows.groupBy(*keys).agg(*[value.alias(name) for name, value in measures.items()])
 
 
+def total_of(rows: DataFrame, column: str, over: WindowSpec | None = None) -> Column:
+    """The sum of a column of `rows`, in a group or `over` a window, whatever their order."""
+    if dict(rows.dtypes)[column] == "double":
+        return exact_sum(column, over)
+    return F.sum(column) if over is None else F.sum(column).over(over)
+
+
 def sort_by_aggregate(
     rows: DataFrame, keys: Sequence[str], measures: Mapping[str, Column], by: Column
 ) -> DataFrame:
@@ -31,7 +38,7 @@ def share_of_partition(
 
     A window holds each group in one task; see `share_of_group_total` for groups of any size.
     """
-    total = F.sum(value).over(Window.partitionBy(*group))
+    total = exact_sum(value, Window.partitionBy(*group))
     return rows.withColumn("share_pct", percent(value, total, digits))
 
 
@@ -47,7 +54,7 @@ def share_of_group_total(
     The sum runs over `among` if that is given, so that the leaders of a market can be set
     against all of it.
     """
-    totals = grouped_measures(rows if among is None else among, group, _total=F.sum(value))
+    totals = grouped_measures(rows if among is None else among, group, _total=exact_sum(value))
     share = percent(value, "_total", digits).alias("share_pct")
     return rows.join(totals, list(group)).select(*rows.columns, share)
 
@@ -67,7 +74,7 @@ def concentration(
     )
     size = F.col(value).cast("double")
     markets = grouped_measures(
-        totals, group, entities=F.count("*"), total=F.sum(value), _squares=F.sum(size * size)
+        totals, group, entities=F.count("*"), total=exact_sum(value), _squares=F.sum(size * size)
     )
     total = F.max("total")
     return grouped_measures(
@@ -75,7 +82,7 @@ def concentration(
         group,
         entities=F.max("entities"),
         total=total,
-        top_total=F.sum("_top"),
+        top_total=exact_sum("_top"),
         leader=F.max("leader"),
         hhi=F.try_divide(F.max("_squares"), F.pow(total, 2)) * 10_000,
     )

@@ -9,7 +9,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ludomart.operators.aggregates import grouped_measures
+from ludomart.operators.aggregates import grouped_measures, total_of
 from ludomart.operators.rows import union_all
 
 
@@ -20,7 +20,7 @@ def cube_sums(rows: DataFrame, axes: Sequence[str], **measures: Column) -> DataF
     """
     cells = grouped_measures(rows, axes, **measures).select(_subtotals(axes), *measures)
     grand_total = rows.sparkSession.range(1).select(F.lit(2 ** len(axes) - 1).alias("level"))
-    sums = {name: F.sum(name) for name in measures}
+    sums = {name: total_of(cells, name) for name in measures}
     return grouped_measures(union_all([cells, grand_total]), ["level", *axes], **sums)
 
 

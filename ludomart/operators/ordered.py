@@ -9,7 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ludomart.operators.aggregates import grouped_measures
+from ludomart.functions.exact import exact_total
+from ludomart.operators.aggregates import grouped_measures, total_of
 from ludomart.operators.ranking import Order
 from ludomart.runtime.scratch import freeze_partitions
 
@@ -27,7 +28,7 @@ def running_totals(
     """
     scale = F.floor(F.signum(value) * F.log1p(F.abs(value)) * _SLICES_PER_LOG_UNIT)
     sliced = steps.withColumn("_slice", F.struct(*group, scale.alias("_scale")))
-    slices = grouped_measures(sliced, ["_slice"], **{name: F.sum(name) for name in measures})
+    slices = grouped_measures(sliced, ["_slice"], **{m: total_of(steps, m) for m in measures})
 
     whole_group = Window.partitionBy(*[F.col("_slice")[name] for name in group])
     earlier = (Window.unboundedPreceding, -1)
@@ -35,20 +36,21 @@ def running_totals(
     higher_values = Window.partitionBy("_slice").orderBy(F.desc(value)).rowsBetween(*earlier)
 
     def sum_over(name: str, window: WindowSpec) -> Column:
-        return F.coalesce(F.sum(name).over(window), F.lit(0))
+        return F.coalesce(total_of(steps, name, window), F.lit(0))
 
     offsets = slices.select(
         "_slice",
         *[sum_over(name, higher_slices).alias(f"{name}_above") for name in measures],
         *[sum_over(name, whole_group).alias(f"{name}_total") for name in measures],
     )
-    return (
-        sliced.join(offsets, "_slice")
-        .withColumns(
-            {f"{m}_above": F.col(f"{m}_above") + sum_over(m, higher_values) for m in measures}
-        )
-        .drop("_slice")
-    )
+    within = {f"_{name}_within": sum_over(name, higher_values) for name in measures}
+
+    def above(name: str) -> Column:
+        parts = F.col(f"{name}_above"), F.col(f"_{name}_within")
+        return exact_total(*parts) if dict(steps.dtypes)[name] == "double" else sum(parts)
+
+    placed = sliced.join(offsets, "_slice").withColumns(within)
+    return placed.withColumns({f"{m}_above": above(m) for m in measures}).drop("_slice", *within)
 
 
 def rank_by_value(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
@@ -57,7 +59,7 @@ def rank_by_value(rows: DataFrame, group: Sequence[str], value: str) -> DataFram
     Ties share a rank, and are counted before anything is sorted. Neither the group nor the
     value may be null.
     """
-    steps = grouped_measures(rows, [*group, value], _rows=F.count("*"), _sum=F.sum(value))
+    steps = grouped_measures(rows, [*group, value], _rows=F.count("*"), _sum=total_of(rows, value))
     ranks = running_totals(steps, group, value, ["_rows", "_sum"]).select(
         *group,
         value,

@@ -36,6 +36,41 @@ def null_profile(rows: DataFrame) -> DataFrame:
     return top_k(profile, [F.desc("null_pct")], len(rows.columns))
 
 
+def column_profile(rows: DataFrame) -> DataFrame:
+    """Each column's position, type, nulls, exact distinct values, and extremes of numbers or text.
+
+    One grouping counts the values of all columns. An empty table still has a row for each.
+    """
+    names, kinds = zip(*rows.dtypes)
+
+    def cell(position: int, name: str, kind: str) -> Column:
+        number = F.col(name).cast("double") if kind in ("int", "double") else F.lit(None)
+        other = F.unix_micros(name) if kind == "timestamp" else F.col(name)
+        text = F.lit(None) if kind in ("int", "double") else other
+        fields = {"position": F.lit(position), "number": number, "text": text.cast("string")}
+        return F.struct(*[value.alias(field) for field, value in fields.items()])
+
+    cells = F.array(*[cell(place, *column) for place, column in enumerate(rows.dtypes, 1)])
+    values = rows.select(F.inline(cells)).groupBy("position", "number", "text").count()
+    positions = rows.sparkSession.range(1, len(names) + 1, 1, 1).select(F.col("id").cast("int"))
+    position, is_filled = F.col("position"), F.isnotnull("number") | F.isnotnull("text")
+    kind = F.element_at(F.lit(list(kinds)), position)
+    number, text = F.col("number").cast("double"), F.when(kind == "string", F.col("text"))
+    described = union_all([values, positions.toDF("position")]).groupBy(
+        F.element_at(F.lit(list(names)), position).alias("column_name"),
+        position,
+        kind.alias("data_type"),
+    )
+    return described.agg(
+        F.zeroifnull(F.sum(F.when(~is_filled, F.col("count")))).alias("null_count"),
+        F.count_if(is_filled).alias("distinct_count"),
+        F.min(number).alias("min_number"),
+        F.max(number).alias("max_number"),
+        F.min(text).alias("min_text"),
+        F.max(text).alias("max_text"),
+    )
+
+
 def layer_reconcile(
     before: DataFrame, after: DataFrame, conditions: Mapping[str, Column]
 ) -> DataFrame:
@@ -66,7 +101,7 @@ def table_census(
     def count(name: str, rows: DataFrame) -> DataFrame:
         measures = [F.lit(name).alias("table_name"), F.count("*").alias("row_count")]
         if sums and name in sums:
-            measures.append(exact_sum(sums[name]).cast("double").alias("control_total"))
+            measures.append(exact_sum(sums[name]).alias("control_total"))
         return rows.agg(*measures)
 
     return union_all(count(name, rows) for name, rows in tables.items())

@@ -28,12 +28,6 @@ def no_rows(like: DataFrame) -> DataFrame:
     return like.sparkSession.range(0).select(*nulls).where(F.lit(False))
 
 
-def as_doubles(rows: DataFrame) -> DataFrame:
-    """The rows with every decimal column as a double, for results whose arithmetic is done."""
-    exact = [name for name, kind in rows.dtypes if kind.startswith("decimal")]
-    return rows.withColumns({name: F.col(name).cast("double") for name in exact})
-
-
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

@@ -4,6 +4,9 @@ from ludomart.analytics import series
 from ludomart.jobs import market, names
 from tests.support import assert_rows, rows_of, stated_result
 
+NAMES = "title string, publisher string, developer string"
+
+# Each series has a publisher of its own.
 SERIES = {
     "sky pirates": [
         "Sky Pirates",
@@ -20,14 +23,28 @@ SERIES = {
     "sky fox": ["Sky Fox", ":: Sky Fox ::"],
     "sky piratesque tales": ["Sky Piratesque Tales"],
     "1942": ["1942"],
+    "comet": ["Comet 14", "Comet Wars"],
     "deep mix": ["Deep Mix", "Deep Mix" + " 2" * 5000],
 }
 
 
 def test_sequels_editions_and_spin_offs_join_their_series(spark):
     expected = [(title, name) for name, titles in SERIES.items() for title in titles]
-    titles = [(title,) for title, _ in expected] + [("?!",), (None,)]
-    assert_rows(series.with_series(spark.createDataFrame(titles, "title string")), expected)
+    unnamed = [(title, "Otter") for title in ("?!", None, "Untitled Project")]
+    rows = [(title, firm, None) for title, firm in expected + unnamed]
+    assert_rows(series.with_series(spark.createDataFrame(rows, NAMES)), expected)
+
+
+def test_a_spin_off_shares_a_firm_and_does_not_just_carry_the_title_on(spark):
+    rows = {
+        ("The Legend", "Otter", None): "the legend",
+        ("The Legend of Wren", "Otter", None): "the legend of wren",
+        ("The Legend Kart", "Otter", "Lark"): "the legend",
+        ("The Legend Kart Rally", None, "Lark"): "the legend",
+        ("The Legend Lives", None, None): "the legend lives",
+    }
+    found = series.with_series(spark.createDataFrame(list(rows), NAMES))
+    assert_rows(found, [(row[0], name) for row, name in rows.items()])
 
 
 def test_series_are_ranked_across_platforms_and_decades(spark):
@@ -36,11 +53,13 @@ def test_series_are_ranked_across_platforms_and_decades(spark):
         ("Sky Pirates 2", "B", 2003, "2000", 1.5),
         ("Sky Pirates 2", None, None, None, 1.0),
         ("Deep Mix", "A", 2003, "2000", None),
+        ("Deep Mix", None, 2099, "2090", None),
     ]
     schema = "title string, platform_code string, year_id int, decade string, total_sales double"
-    assert rows_of(series.ranking(spark.createDataFrame(rows, schema))) == [
+    flat = spark.createDataFrame(rows, schema).selectExpr("*", "'x' publisher", "'y' developer")
+    assert rows_of(series.ranking(flat)) == [
         (1, "sky pirates", 2, 2, 2, 3, 1999, 2003, 4.5, "Sky Pirates 2", "A", "1990"),
-        (2, "deep mix", 1, 1, 1, 1, 2003, 2003, 0.0, None, None, None),
+        (2, "deep mix", 1, 1, 1, 2, 2003, 2003, 0.0, None, None, None),
     ]
 
 

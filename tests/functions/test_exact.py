@@ -1,22 +1,42 @@
 from decimal import ROUND_HALF_UP, Decimal
 from itertools import product
 
-from ludomart.functions.exact import amount, exact_sum, percent, ratio, rounded
+import pytest
+from pyspark.sql import functions as F
+
+from ludomart.functions.exact import exact_sum, exact_total, percent, ratio
 from tests.support import rows_of
 
 
 def test_sums_are_exact_and_round_half_up(spark):
     figures = spark.createDataFrame([(0.05,)] * 3 + [(0.7,), (0.1,), (None,)], "sales double")
     total = exact_sum("sales")
-    assert rows_of(figures.agg(total, rounded(total, 1))) == [(Decimal("0.95"), 1.0)]
+    assert rows_of(figures.agg(total, F.round(total, 1))) == [(0.95, 1.0)]
+
+
+@pytest.mark.parametrize(
+    ("terms", "total"),
+    [
+        ((0.1, 0.2), 0.3),
+        ((1.02500000001, -1.0), 0.02500000001),
+        ((1e-30, 1e-30), 2e-30),
+        ((1e15, 0.5), 1e15 + 0.5),
+        ((1e300, 1e300), 2e300),
+    ],
+)
+def test_no_figure_is_too_large_or_too_small_to_count(spark, terms, total):
+    figures = spark.range(1).select(F.explode(F.lit(list(terms))).alias("sales"))
+    both = figures.agg(exact_sum("sales"), exact_total(*map(F.lit, terms)))
+    assert rows_of(both) == [(total, total)]
 
 
 def test_rounded_percentages_agree_with_decimal_arithmetic(spark):
     pairs = list(product([0, 0.001, 0.1, 1.005, 0.499999999, 123456789.25], [0.16, 8, 1000, 7e11]))
+    pairs += [(part / 1000, whole / 10) for part in range(1, 400) for whole in (4, 20, 56)]
     rows = spark.createDataFrame([tuple(map(float, pair)) for pair in pairs], "a double, b double")
     exact = [100 * Decimal(str(a)) / Decimal(str(b)) for a, b in pairs]
     expected = [(float(share.quantize(Decimal("0.1"), ROUND_HALF_UP)),) for share in exact]
-    assert rows_of(rows.select(percent(amount("a"), amount("b"), 1))) == expected
+    assert rows_of(rows.select(percent("a", "b", 1))) == expected
 
 
 def test_a_whole_of_zero_gives_null(spark):
