@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ludomart.jobs import all_jobs
 from ludomart.operators.rows import union_all
-from ludomart.plans import bronze, intake, medallion, merge
+from ludomart.plans import audit, bronze, corrections, intake, medallion, merge, survey
 from ludomart.runtime.session import build_session
 from ludomart.schema import FACT_SALES, LINEAGE_COLUMNS
 from ludomart.sources import feed, landing
 from ludomart.sources.catalogue import UPDATE_SCHEMA, Catalogue
 from ludomart.sources.lookups import Lookups
-from ludomart.sources.warehouse import Warehouse
+from ludomart.sources.warehouse import DEFAULT_BUCKETS, Warehouse
 from ludomart.streaming.feed_quality import monitor_feed
 from ludomart.streaming.layers import append_to_bronze, upsert_into_silver
 from ludomart.streaming.leaders import track_decade_leaders
@@ -39,7 +39,9 @@ def _run(options: argparse.Namespace) -> None:
         raise SystemExit("a verified intake needs the checksums in a --catalogue")
     spark = build_session()
     layout = {FACT_SALES: ["year_id"]} if options.partition_by_year else None
-    warehouse = Warehouse(spark, options.warehouse, options.format, layout)
+    bucket_by = merge.BUCKET_COLUMNS if options.buckets else None
+    storage = options.format, layout, bucket_by, options.buckets or DEFAULT_BUCKETS
+    warehouse = Warehouse(spark, options.warehouse, *storage, name=options.name)
     extract, lineage, lookups = options.landing, _lineage(spark, options), _lookups(spark, options)
     layers = medallion.unfinished_layers(warehouse) if options.resume else options.layers
     if options.intake == "new" and {"bronze", "gold"} <= set(layers):
@@ -51,14 +53,54 @@ def _run(options: argparse.Namespace) -> None:
 
 
 def _merge(options: argparse.Namespace) -> None:
-    """Merge a batch of updates into silver and gold, and renew the answers."""
+    """Keep a batch of updates in bronze, merge it into silver and gold, and renew the answers."""
     spark = build_session()
     warehouse = Warehouse(spark, options.warehouse)
     updates = spark.read.schema(UPDATE_SCHEMA).parquet(options.updates)
+    merge.require_current_star(warehouse)
+    bronze.keep_updates(warehouse, updates)
     merge.merge_into_gold(warehouse, updates, _lookups(spark, options))
     medallion.store_answers(warehouse)
 
 
+def _withdraw(options: argparse.Namespace) -> None:
+    """Take the records of some files out of every layer, and renew the answers."""
+    spark = build_session()
+    warehouse = Warehouse(spark, options.warehouse)
+    files = spark.createDataFrame([(number,) for number in options.file_ids], "file_id bigint")
+    corrections.withdraw_files(warehouse, files, _lookups(spark, options))
+    medallion.store_answers(warehouse)
+
+
+def _restate(options: argparse.Namespace) -> None:
+    """Carry corrected lists of platforms and aliases into the tables, and renew the answers."""
+    spark = build_session()
+    warehouse = Warehouse(spark, options.warehouse)
+    corrections.restate_lookups(warehouse, _lookups(spark, options))
+    medallion.store_answers(warehouse)
+
+
+def _survey(options: argparse.Namespace) -> None:
+    """Show the headers, records and defects of a folder of CSV files, or of one file."""
+    spark = build_session()
+    reports = Warehouse(spark, options.location)
+    register = spark.createDataFrame([], "file_id bigint, checksum_sha256 string")
+    if options.catalogue:
+        register = Catalogue(spark, options.catalogue).source_files
+    survey.store_reports(reports, options.landing, register)
+    _deliver(survey.by_header(reports), options)
+
+
+def _audit(options: argparse.Namespace) -> None:
+    """Check the stored layers and show a few rows of each. Exits with an error if a check fails."""
+    warehouse = Warehouse(build_session(), options.warehouse)
+    findings = audit.audit(warehouse).collect()
+    for row in [*audit.previews(warehouse).collect(), *findings]:
+        print(*[value for value in row if value is not None])
+    if failed := [row.measure for row in findings if row.passed is False]:
+        raise SystemExit(f"failed: {', '.join(sorted(failed))}")
+
+
 def _watch(options: argparse.Namespace) -> None:
     """Keep a table current from a landing folder (bronze) or a feed folder (the others)."""
     spark = build_session()
@@ -160,7 +202,7 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     run = add("run", _run, lists, origin)
-    run.add_argument("landing", help="folder of CSV files, or by position also a single file")
+    run.add_argument("landing", help="folder of CSV files, or a single file")
     run.add_argument("warehouse")
     run.add_argument("--intake", choices=_INTAKES, default="by-position", help="how to load bronze")
     which = run.add_mutually_exclusive_group()
@@ -169,6 +211,19 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--format", choices=["parquet", "orc"], default="parquet")
     run.add_argument("--wide-ids", action="store_true", help="use 128-bit ids")
     run.add_argument("--partition-by-year", action="store_true", help="partition the fact table")
+    run.add_argument("--buckets", type=int, help="divide the large tables, for cheap merges")
+    run.add_argument("--name", help="keep the tables in Spark's catalog as NAME_layer.table")
+
+    looking = add("survey", _survey, lists, result)
+    looking.add_argument("landing")
+    looking.add_argument("--location", help="warehouse in which to keep the detailed reports")
+
+    withdraw = add("withdraw", _withdraw, lists)
+    withdraw.add_argument("warehouse")
+    withdraw.add_argument("file_ids", nargs="+", type=int)
+
+    add("restate", _restate, lists).add_argument("warehouse")
+    add("audit", _audit).add_argument("warehouse")
 
     merging = add("merge", _merge, lists)
     merging.add_argument("updates", help="Parquet file or folder of updates")

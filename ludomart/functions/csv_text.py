@@ -11,7 +11,8 @@ _QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
 _SOUND_FIELD = rf'(?:{_QUOTED}|[^",]*+)'
 _SOUND_LINE = rf"\A{_SOUND_FIELD}(?:,{_SOUND_FIELD})*+\z"
 _FIELD_AFTER_COMMA = rf",({_QUOTED}(?=,|\z)|[^,]*+)"
-_FIRST_FILLED_LINE = r"\A\x{FEFF}?+(?:[ \t]*+[\r\n])*+([ \t]*+[^\r\n]++)"
+_BLANKS = r"[\x00-\x20&&[^\r\n]]*+"
+_FIRST_FILLED_LINE = rf"\A\x{{FEFF}}?+(?:{_BLANKS}[\r\n])*+({_BLANKS}[^\r\n]++)"
 
 
 def lines(content: Column) -> Column:
@@ -29,12 +30,12 @@ def header_line(content: Column) -> Column:
 
 def header_line_number(content: Column) -> Column:
     """The number, from 1, of that line."""
-    return F.size(lines(F.regexp_extract(content, r"\A\x{FEFF}?+[ \t\r\n]*+", 0)))
+    return F.size(lines(F.regexp_extract(content, r"\A\x{FEFF}?+[\x00-\x20]*+", 0)))
 
 
 def is_blank(line: Column) -> Column:
-    """Whether a line holds nothing but spaces and tabs."""
-    return line.rlike(r"\A[ \t]*+\z")
+    """Whether a line holds nothing but spaces and control characters."""
+    return line.rlike(rf"\A{_BLANKS}\z")
 
 
 def fields(line: Column) -> Column:
@@ -48,6 +49,12 @@ def fields(line: Column) -> Column:
     return F.transform(_written_fields(line), unquote)
 
 
+def first_fields(line: Column, width: int) -> Column:
+    """A line up to the end of its first `width` fields, or of the first with unsound quoting."""
+    pattern = rf"\A(?:{_SOUND_FIELD},){{0,{width - 1}}}+(?:{_QUOTED}(?=,|\z)|[^,]*+)"
+    return F.regexp_extract(line, pattern, 0)
+
+
 def field_count(line: Column) -> Column:
     """The number of fields in a line; null if its quoting is unsound."""
     return F.when(line.rlike(_SOUND_LINE), F.size(_written_fields(line)))

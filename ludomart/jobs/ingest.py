@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from ludomart.analytics import files
-from ludomart.plans import bronze, intake
+from ludomart.plans import bronze, intake, survey
 from ludomart.runtime.scratch import scratch_path
 from ludomart.schema import BRONZE_SALES
 from ludomart.sources import landing
@@ -40,6 +40,16 @@ def checksum_verify(spark: SparkSession, folder: str) -> DataFrame:
     return files.checksum_verify(files.digests(catalogue.export_files), catalogue.source_files)
 
 
+def landing_survey(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """Land all files and, for each header, count their bytes, records and defects.
+
+    Nothing is loaded. Each file and each malformed record is listed in a report table.
+    """
+    catalogue, warehouse = Catalogue(spark, folder), Warehouse(spark, location)
+    survey.store_reports(warehouse, landing.deliver(catalogue.export_files), catalogue.source_files)
+    return survey.by_header(warehouse)
+
+
 def bronze_ingest(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Land all files and load them into bronze as text, stamped with lineage and load time."""
     catalogue, warehouse = Catalogue(spark, folder), Warehouse(spark, location)

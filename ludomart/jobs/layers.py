@@ -8,7 +8,14 @@ from ludomart.operators import profile
 from ludomart.operators.ordered import number_rows
 from ludomart.operators.star import Dimension, build_dimension
 from ludomart.plans import bronze, gold, silver
-from ludomart.plans.listings import flat_rows, full_silver_rows, silver_rows
+from ludomart.plans.listings import (
+    built_star,
+    flat_rows,
+    full_silver_rows,
+    raw_records,
+    silver_rows,
+    stored_star,
+)
 from ludomart.schema import BRONZE_SALES, FACT_SALES, LISTING_COLUMNS, SILVER_SALES
 from ludomart.sources.catalogue import Catalogue
 from ludomart.sources.warehouse import Warehouse, short_name
@@ -18,11 +25,13 @@ TITLE_INDEX = "gold.title_index"
 
 def conform_listings(spark: SparkSession, folder: str) -> DataFrame:
     """Apply the cleaning rules to every raw listing, repeats included."""
-    return silver.conform(Catalogue(spark, folder).game_listings)
+    return silver.conform(raw_records(spark, folder))
 
 
 def silver_preview(spark: SparkSession, folder: str) -> DataFrame:
     """Show any five listings as silver has them, for a quick look."""
+    if (stored := Warehouse(spark, folder).find(SILVER_SALES)) is not None:
+        return stored.select(*LISTING_COLUMNS).limit(5)
     return silver.preview(conform_listings(spark, folder).select(*LISTING_COLUMNS), 5)
 
 
@@ -36,7 +45,7 @@ def silver_build(spark: SparkSession, folder: str, location: str | None = None)
 
 def gold_build(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Store silver and the star, and publish the flat view over it as `sales_flat`."""
-    return gold.publish_view(_stored_star(spark, folder, location))
+    return gold.publish_view(built_star(spark, folder, location))
 
 
 def dim_title(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
@@ -72,18 +81,19 @@ def dim_calendar(spark: SparkSession, folder: str, location: str | None = None)
 
 def fact_build(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Store one fact per listing, with its dimension ids, figures, flags and lineage."""
-    facts = gold.fact(full_silver_rows(spark, folder))
-    return Warehouse(spark, location).overwrite(FACT_SALES, facts)
+    warehouse = Warehouse(spark, location)
+    facts = gold.fact(full_silver_rows(spark, folder), gold.stored_key(warehouse))
+    return warehouse.overwrite(FACT_SALES, facts)
 
 
 def fact_self_check(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
-    """Build the star and check it for lost or multiplied rows, shared ids and orphans."""
-    return gold.self_check(_stored_star(spark, folder, location))
+    """Check the stored star, or a catalogue's, for wrong row counts, shared ids and orphans."""
+    return gold.self_check(stored_star(spark, folder, location))
 
 
 def table_census(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
-    """Build the star and count the rows of its six stored tables."""
-    warehouse = _stored_star(spark, folder, location)
+    """Count the rows of the six tables of the stored star, or of a catalogue's."""
+    warehouse = stored_star(spark, folder, location)
     tables = {short_name(table): warehouse.read(table) for table in gold.TABLES}
     return profile.table_census(tables).orderBy("table_name")
 
@@ -120,12 +130,6 @@ def surrogate_key_collisions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _store(dimension: Dimension, rows: DataFrame, location: str | None) -> DataFrame:
-    members = build_dimension(rows, dimension)
-    return Warehouse(rows.sparkSession, location).overwrite(dimension.table, members)
-
-
-def _stored_star(spark: SparkSession, folder: str, location: str | None) -> Warehouse:
-    warehouse = Warehouse(spark, location)
-    warehouse.overwrite(SILVER_SALES, full_silver_rows(spark, folder), built_to="silver")
-    gold.build(warehouse)
-    return warehouse
+    warehouse = Warehouse(rows.sparkSession, location)
+    members = build_dimension(rows, dimension, gold.stored_key(warehouse))
+    return warehouse.overwrite(dimension.table, members)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ludomart.analytics import aliases, series, titles
 from ludomart.plans import silver
-from ludomart.plans.listings import silver_rows
+from ludomart.plans.listings import raw_records, silver_rows
 from ludomart.sources.catalogue import Catalogue
 
 
@@ -30,10 +30,10 @@ def title_variant_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
     Deduplication compares titles exactly, and so leaves these apart.
     """
-    return titles.variant_clusters(silver.conform(Catalogue(spark, folder).game_listings))
+    return titles.variant_clusters(silver.conform(raw_records(spark, folder)))
 
 
 def title_series_members(spark: SparkSession, folder: str) -> DataFrame:
     """Give each title its series, to review the grouping or to join it to other tables."""
-    listings = silver.conform(Catalogue(spark, folder).game_listings)
-    return series.with_series(listings.select("title").distinct())
+    listings = silver_rows(spark, folder, "title", "publisher", "developer")
+    return series.with_series(listings).distinct()

@@ -3,12 +3,11 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ludomart.analytics import conflicts, quality
 from ludomart.operators import cleaning, profile
-from ludomart.plans import silver
-from ludomart.plans.listings import flat_rows, full_silver_rows, silver_rows
+from ludomart.plans import audit, silver
+from ludomart.plans.listings import flat_rows, full_silver_rows, raw_records, silver_rows
 from ludomart.schema import LISTING_KEY, SALES_COLUMNS
 from ludomart.sources.catalogue import Catalogue
 from ludomart.sources.warehouse import Warehouse
@@ -21,8 +20,7 @@ def cardinality_profile(spark: SparkSession, folder: str) -> DataFrame:
 
     This is the first check after a load: a shifted column shows up as far too many values.
     """
-    columns = {f"distinct_{name}s": name for name in ("title", "console", "genre", "publisher")}
-    return profile.cardinality_profile(Catalogue(spark, folder).game_listings, columns)
+    return audit.raw_cardinalities(raw_records(spark, folder))
 
 
 def layer_reconcile(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,14 +29,7 @@ def layer_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     Only deduplication may remove rows, so the difference is the number of duplicates.
     """
     rows = silver_rows(spark, folder, "has_sales", "has_score", "is_approx_date", "publisher")
-    conditions = {
-        "with_sales": F.col("has_sales"),
-        "with_score": F.col("has_score"),
-        "approx_dates": F.col("is_approx_date"),
-        "null_publishers": F.isnull("publisher"),
-    }
-    counts = profile.layer_reconcile(Catalogue(spark, folder).game_listings, rows, conditions)
-    return counts.toDF("bronze_rows", "silver_rows", "duplicates_removed", *conditions)
+    return audit.reconcile(raw_records(spark, folder), rows)
 
 
 def null_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,12 +42,12 @@ def cleaning_rule_audit(spark: SparkSession, folder: str) -> DataFrame:
 
     A rise in malformed cells is the usual sign that a source has changed its format.
     """
-    return cleaning.rule_audit(Catalogue(spark, folder).game_listings, silver.RULES)
+    return cleaning.rule_audit(raw_records(spark, folder), silver.RULES)
 
 
 def rejected_values(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Quarantine every raw number or date that cleaning nulls, for the source to correct."""
-    records = Catalogue(spark, folder).game_listings
+    records = raw_records(spark, folder)
     cells = cleaning.rejected_cells(records, silver.TYPED_RULES, ["file_id", "title", "console"])
     return Warehouse(spark, location).overwrite(REJECTED_VALUES, silver.conform(cells))
 
@@ -66,7 +57,7 @@ def duplicate_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 
     A copy with a score beats one without, so the sales kept can be lower than the highest.
     """
-    return conflicts.duplicate_conflicts(silver.conform(Catalogue(spark, folder).game_listings))
+    return conflicts.duplicate_conflicts(silver.conform(raw_records(spark, folder)))
 
 
 def developer_conflicts(spark: SparkSession, folder: str) -> DataFrame:

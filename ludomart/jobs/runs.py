@@ -16,8 +16,7 @@ from ludomart.sources import landing
 from ludomart.sources.catalogue import Catalogue
 from ludomart.sources.warehouse import Version, Warehouse, short_name
 
-_VIEW = f"gold.{FLAT_VIEW}"
-_SALES_TOTALS = dict.fromkeys((SILVER_SALES, FACT_SALES, _VIEW), "total_sales")
+_SALES_TOTALS = dict.fromkeys((SILVER_SALES, FACT_SALES, gold.VIEW), "total_sales")
 _TABLE_LAYERS = ("bronze", "silver", "gold")
 
 
@@ -41,7 +40,8 @@ def medallion_incremental(
 
     Returns the flat view, which is what a full rebuild from all loaded files would give.
     """
-    catalogue, warehouse = Catalogue(spark, folder), Warehouse(spark, location)
+    catalogue = Catalogue(spark, folder)
+    warehouse = Warehouse(spark, location, bucket_by=merge.BUCKET_COLUMNS)
     inbox = scratch_path(spark, "landing")
     for arrivals in catalogue.exports_split_at(first_load_until):
         landing.deliver(arrivals, inbox)
@@ -130,7 +130,7 @@ def _run(
 
 
 def _tables_and_view(warehouse: Warehouse) -> dict[str, DataFrame]:
-    return {**warehouse.read_all(medallion.TABLES), _VIEW: warehouse.spark.table(FLAT_VIEW)}
+    return {**warehouse.read_all(medallion.TABLES), gold.VIEW: warehouse.spark.table(FLAT_VIEW)}
 
 
 def _census(outputs: dict[str, DataFrame]) -> DataFrame:

@@ -16,4 +16,4 @@ SELECT
         lambda f: nullif(if(f LIKE '"%"', replace(f[2:-2], '""', '"'), ltrim(f, '"')), '')
     ) AS fields
 FROM numbered
-WHERE NOT regexp_full_match(line, '[ \t]*')
+WHERE NOT regexp_full_match(line, '[\x00-\x20]*')

@@ -25,7 +25,8 @@ def stream_bronze_ingest(
 ) -> DataFrame:
     """Watch a landing folder and append each arriving CSV file to bronze exactly once."""
     catalogue, warehouse = Catalogue(spark, folder), Warehouse(spark, location)
-    inbox, register = scratch_path(spark, "landing"), catalogue.source_files
+    # The checkpoint knows files by their paths, so the folder must be the same in every run.
+    inbox, register = f"{warehouse.root}/landing", catalogue.source_files
     replay(
         catalogue.export_files,
         F.col("file_id"),

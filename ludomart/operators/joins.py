@@ -14,20 +14,11 @@ from pyspark.sql import functions as F
 from ludomart.operators.ranking import top_k
 from ludomart.runtime.scratch import materialize
 
-# Spark estimates a stored table by its compressed size, so this leaves room to unpack it.
-BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
-
 # A group beyond the largest thousand holds less than a thousandth of the rows.
 GIANT_ROWS = 100_000
 MAX_GIANTS = 1000
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether Spark's statistics, which rest on file sizes, put the rows under the limit."""
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return size <= BROADCAST_LIMIT_BYTES
-
-
 def lookup_enrich(
     rows: DataFrame, lookup: DataFrame, on: str, fallbacks: Mapping[str, Column | None]
 ) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ludomart.functions.keys import KeyFunction, hash_key
-from ludomart.operators.joins import is_small, matching_rows
+from ludomart.operators.joins import matching_rows
 from ludomart.operators.rows import filter_present
 
 
@@ -88,20 +88,9 @@ def build_fact(
 
 
 def star_flatten(fact: DataFrame, members: Mapping[Dimension, DataFrame]) -> DataFrame:
-    """Each fact with the columns of its dimension members. Facts with null ids stay.
-
-    `dropDuplicates` removes nothing here. It tells the optimizer that ids are unique, which
-    lets it drop the join to every dimension that a query does not use.
-    """
+    """Each fact with the columns of its dimension members. Facts with null ids stay."""
     for dimension, rows in members.items():
-        unique = rows.dropDuplicates([dimension.id_column])
-        if is_small(rows):
-            unique = F.broadcast(unique)
-        elif dimension.few_members:
-            # One member may have a large part of the facts. Spark can split them only if the
-            # join has a shuffle to itself.
-            unique = unique.hint("rebalance")
-        fact = fact.join(unique, dimension.id_column, "left")
+        fact = fact.join(rows, dimension.id_column, "left")
     return fact
 
 
@@ -116,7 +105,7 @@ def used_members(members: DataFrame, dimension: Dimension, fact: DataFrame) -> D
 def orphan_facts(fact: DataFrame, members: Mapping[Dimension, DataFrame]) -> DataFrame:
     """Facts with a non-null id that its dimension lacks."""
     marks = {
-        each: rows.select(each.id_column, F.lit(True).alias(f"_has_{each.id_column}"))
+        each: rows.select(each.id_column, F.lit(True).alias(f"_has_{each.id_column}")).distinct()
         for each, rows in members.items()
     }
     dangling = [F.isnotnull(each.id_column) & F.isnull(f"_has_{each.id_column}") for each in marks]

@@ -3,11 +3,13 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ludomart.operators.joins import lineage_stamp
-from ludomart.schema import BRONZE_SALES, LINEAGE_COLUMNS, LOAD_TIME, RAW_COLUMNS
+from ludomart.operators.rows import filter_range
+from ludomart.schema import BRONZE_SALES, BRONZE_UPDATES, LINEAGE_COLUMNS, LOAD_TIME, RAW_COLUMNS
 from ludomart.sources.landing import csv_scan
-from ludomart.sources.warehouse import Warehouse
+from ludomart.sources.warehouse import Version, Warehouse
 
 # A landing folder of CSV files, a single such file, or raw records that were read already.
 Extract = str | DataFrame
@@ -28,6 +30,22 @@ def build(warehouse: Warehouse, extract: Extract, lineage: Lineage) -> None:
     warehouse.publish(warehouse.stage(BRONZE_SALES, stamp(records, lineage)), **notes())
 
 
+def stage_updates(warehouse: Warehouse, updates: DataFrame) -> Version:
+    """Stage the bronze table of raw updates with the messages that it lacks, each id once."""
+    unseen = updates.distinct()
+    if (kept := warehouse.find(BRONZE_UPDATES)) is not None:
+        # File statistics then spare reading the ids from long ago.
+        id_range = updates.agg(F.min("update_id"), F.max("update_id")).first()
+        unseen = unseen.join(filter_range(kept, "update_id", *id_range), "update_id", "left_anti")
+    stamped = unseen.withColumn(LOAD_TIME, F.current_timestamp())
+    return warehouse.appended(warehouse.stage(BRONZE_UPDATES, stamped))
+
+
+def keep_updates(warehouse: Warehouse, updates: DataFrame) -> None:
+    """Add raw updates to bronze, so that every later build of silver has them too."""
+    warehouse.publish(stage_updates(warehouse, updates))
+
+
 def notes(logged: bool = False) -> dict[str, str | bool]:
     """The notes that go with any change to bronze; `logged` if the load log accounts for it."""
     return {"built_to": "bronze", "bronze_is_logged": logged}

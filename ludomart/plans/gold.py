@@ -1,5 +1,7 @@
 """Gold: the silver table as a star of five dimensions and a fact, and a flat view over it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +25,8 @@ from ludomart.schema import (
     SALES_COLUMNS,
     SILVER_SALES,
 )
-from ludomart.sources.warehouse import Warehouse, view_publish
+from ludomart.sources import sql_names
+from ludomart.sources.warehouse import Warehouse
 
 TITLE = Dimension("gold.dim_title", "title_id", "title", ("developer",), few_members=False)
 PLATFORM = Dimension(
@@ -38,6 +41,7 @@ CALENDAR = Dimension(
 )
 DIMENSIONS = (TITLE, PLATFORM, GENRE, PUBLISHER, CALENDAR)
 TABLES = (*[dimension.table for dimension in DIMENSIONS], FACT_SALES)
+VIEW = f"gold.{FLAT_VIEW}"
 
 GRAIN_ID = "title_platform_id"
 MEASURES = (
@@ -102,18 +106,30 @@ def require_same_grain(silver: DataFrame, facts: DataFrame) -> None:
         raise BrokenStarError(f"{counts['fact']} facts for {counts['silver']} silver rows")
 
 
-def flat_view(warehouse: Warehouse) -> DataFrame:
-    """The stored star as one wide relation. A query joins only the dimensions that it uses."""
+def flat_view(warehouse: Warehouse, columns: Sequence[str] | None = None) -> DataFrame:
+    """The stored star as one wide relation, or some `columns` from just the dimensions needed."""
     facts, members = _stored_star(warehouse)
-    described = [name for dimension in DIMENSIONS for name in dimension.columns]
-    measured = [name for name in facts.columns if name not in (GRAIN_ID, *described)]
-    flat = star_flatten(facts, members).select(GRAIN_ID, *described, *measured)
-    return flat.drop("is_generic_genre")
+    columns = _flat_columns(facts.columns) if columns is None else columns
+    missing = set(columns) - set(facts.columns)
+    needed = {each: rows for each, rows in members.items() if missing & set(each.columns)}
+    return star_flatten(facts, needed).select(*columns)
 
 
 def publish_view(warehouse: Warehouse) -> DataFrame:
-    """Make the flat view available to the session's SQL as `sales_flat`, and read it."""
-    return view_publish(flat_view(warehouse), FLAT_VIEW)
+    """Define the flat view in Spark's catalog, call it `sales_flat` in this session, and read it.
+
+    The view is made of the tables' names, so it shows every later merge without more ado.
+    """
+    spark, name = warehouse.spark, warehouse.sql_name
+    warehouse.register(TABLES)
+    columns = ", ".join(_flat_columns(warehouse.versions()[FACT_SALES].column_types))
+    joins = " ".join(f"LEFT JOIN {name(d.table)} USING ({d.id_column})" for d in DIMENSIONS)
+    spark.sql(
+        f"CREATE OR REPLACE VIEW {name(VIEW)} WITH SCHEMA TYPE EVOLUTION"
+        f" AS SELECT {columns} FROM {name(FACT_SALES)} {joins}"
+    )
+    sql_names.alias(spark, FLAT_VIEW, name(VIEW))
+    return spark.table(FLAT_VIEW)
 
 
 def self_check(warehouse: Warehouse) -> DataFrame:
@@ -150,6 +166,12 @@ def self_check(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def _flat_columns(fact_columns: Sequence[str]) -> list[str]:
+    described = [name for dimension in DIMENSIONS for name in dimension.columns]
+    names = dict.fromkeys([GRAIN_ID, *described, *fact_columns])
+    return [name for name in names if name != "is_generic_genre"]
+
+
 def _stored_star(warehouse: Warehouse) -> tuple[DataFrame, dict[Dimension, DataFrame]]:
     tables = warehouse.read_all(TABLES)
     return tables[FACT_SALES], {dimension: tables[dimension.table] for dimension in DIMENSIONS}

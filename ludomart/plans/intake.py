@@ -1,26 +1,39 @@
 """Careful ways into bronze: only files that check out, only new files, or by column name."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ludomart.analytics.files import checksum_verify
 from ludomart.functions import csv_text
 from ludomart.functions.text import ascii_lower
 from ludomart.operators.aggregates import grouped_measures
-from ludomart.operators.joins import lookup_enrich
+from ludomart.operators.joins import summary_enrich
 from ludomart.operators.rows import union_all
 from ludomart.plans import bronze
-from ludomart.runtime.scratch import materialize
+from ludomart.runtime.scratch import materialize, materialized
 from ludomart.schema import BRONZE_SALES, RAW_COLUMNS
 from ludomart.sources import landing
 from ludomart.sources.warehouse import Warehouse
 
 FILE_VERDICTS = "bronze.file_verdicts"
 QUARANTINE = "bronze.quarantined_records"
+UNPLACED_COLUMNS = "bronze.unplaced_columns"
 LOAD_LOG = "bronze.load_log"
 
 # Other names that sources give to a declared column.
-HEADER_SYNONYMS = {"console": ("platform",), "pal_sales": ("eu_sales",)}
+HEADER_SYNONYMS = {
+    "title": ("name", "game"),
+    "console": ("platform",),
+    "total_sales": ("global_sales",),
+    "pal_sales": ("eu_sales",),
+}
+# Without these, a record names no listing.
+REQUIRED_COLUMNS = ("title", "console")
+
+# PyArrow and Hadoop may round the time of a file differently.
+_CLOCK_SLACK_SECONDS = 2
 
 
 def load_verified(warehouse: Warehouse, folder: str, register: DataFrame) -> None:
@@ -36,10 +49,11 @@ def load_verified(warehouse: Warehouse, folder: str, register: DataFrame) -> Non
         .join(warehouse.load(verdicts), "file_id")
         .select("file_id", "line", reason.alias("reason"))
     )
-    accepted = landing.parse_lines(lines.where(F.col("reason").isNull()))
-    refused = lines.where(F.col("reason").isNotNull())
-    tables = {BRONZE_SALES: bronze.stamp(accepted, register), QUARANTINE: refused}
-    warehouse.publish(verdicts, *warehouse.stage_all(tables).values(), **bronze.notes())
+    with materialized(lines, "judged-lines") as judged:
+        accepted = landing.parse_lines(judged.where(F.col("reason").isNull()))
+        refused = judged.where(F.col("reason").isNotNull())
+        tables = {BRONZE_SALES: bronze.stamp(accepted, register), QUARANTINE: refused}
+        warehouse.publish(verdicts, *warehouse.stage_all(tables).values(), **bronze.notes())
 
 
 def verification_report(warehouse: Warehouse) -> DataFrame:
@@ -79,10 +93,9 @@ def load_new_files(warehouse: Warehouse, folder: str, lineage: bronze.Lineage) -
     decisions = materialize(decisions, "load-decisions")
     new_files = decisions.where(F.col("action") == "loaded")
 
-    (oldest,) = new_files.agg(F.min("modified")).first()
-    records = landing.modified_since(landing.csv_scan(spark, folder), oldest).join(
-        new_files.select("file_id"), "file_id", "left_semi"
-    )
+    (oldest,) = new_files.agg(F.min("modified") - _CLOCK_SLACK_SECONDS).first()
+    lines = landing.modified_since(landing.line_scan(spark, folder), oldest)
+    records = landing.parse_lines(lines.join(new_files, "file_id", "left_semi"))
     addition = warehouse.stage(BRONZE_SALES, bronze.stamp(records, lineage))
 
     added, load_no = warehouse.load(addition), warehouse.note("loads", 0) + 1
@@ -100,30 +113,48 @@ def load_new_files(warehouse: Warehouse, folder: str, lineage: bronze.Lineage) -
     return added
 
 
-def load_by_header(warehouse: Warehouse, folder: str, lineage: bronze.Lineage) -> None:
+def load_by_header(
+    warehouse: Warehouse,
+    folder: str,
+    lineage: bronze.Lineage,
+    synonyms: Mapping[str, Sequence[str]] = HEADER_SYNONYMS,
+) -> None:
     """Replace bronze by all records, binding each file's fields by the names in its own header.
 
-    Case, outer spaces and known synonyms do not matter. A column that a file lacks is null.
+    Case, outer spaces and `synonyms` do not matter, and a column that a file lacks is null. The
+    records of a file that lacks a required column go to the quarantine table. Every field of a
+    header that was not loaded is listed in `bronze.unplaced_columns`.
     """
-    bronze.build(warehouse, _scan_by_header(warehouse.spark, folder), lineage)
-
-
-def _scan_by_header(spark: SparkSession, folder: str) -> DataFrame:
+    spark = warehouse.spark
     names = F.transform(csv_text.fields(F.col("header")), lambda name: ascii_lower(F.trim(name)))
 
     def position(column: str) -> Column:
-        spellings = (column, *HEADER_SYNONYMS.get(column, ()))
-        found = [F.nullifzero(F.array_position("names", spelling)) for spelling in spellings]
+        spellings = (column, *synonyms.get(column, ()))
+        found = [F.nullifzero(F.array_position("names", each.lower())) for each in spellings]
         return F.coalesce(*found).cast("int").alias(column)
 
     headers = landing.inspect_files(landing.list_files(spark, folder), folder)
-    layouts = headers.withColumn("names", names).select("file_id", *map(position, RAW_COLUMNS))
-    layouts = materialize(layouts, "layouts")
-    (width,) = layouts.agg(F.max(F.greatest(*RAW_COLUMNS))).first()
-    fields = tuple(f"field_{number}" for number in range(width or 1))
-    records = landing.csv_scan(spark, folder, fields).withColumn("fields", F.array(*fields))
-    located = lookup_enrich(records, layouts, "file_id", dict.fromkeys(RAW_COLUMNS))
-    return located.select("file_id", *[F.try_element_at("fields", c).alias(c) for c in RAW_COLUMNS])
+    layouts = headers.select("file_id", names.alias("names"))
+    layouts = materialize(layouts.select("*", *map(position, RAW_COLUMNS)), "layouts")
+    reason = F.coalesce(*[F.when(F.isnull(c), f"no_{c}_column") for c in REQUIRED_COLUMNS])
+    is_usable = reason.isNull()
+    summary = F.max(F.greatest(*RAW_COLUMNS)), F.count_if(~is_usable & F.isnotnull("names"))
+    width, refused_files = layouts.agg(*summary).first()
+
+    lines, fields = landing.line_scan(spark, folder), tuple(f"f{n}" for n in range(width or 1))
+    records = landing.parse_lines(lines, fields).select("file_id", F.array(*fields).alias("fields"))
+    located = records.join(layouts.where(is_usable), "file_id")
+    placed = [F.try_element_at("fields", name).alias(name) for name in RAW_COLUMNS]
+    refusals = layouts.where(~is_usable).select("file_id", reason.alias("reason"))
+    named = layouts.select("*", F.posexplode("names").alias("index", "column_name"))
+    named = named.withColumn("position", F.col("index") + 1)
+    is_placed = F.array_contains(F.array_compact(F.array(*RAW_COLUMNS)), F.col("position"))
+    tables = {
+        BRONZE_SALES: bronze.stamp(located.select("file_id", *placed), lineage),
+        QUARANTINE: lines.join(refusals, "file_id").where(F.lit(refused_files > 0)),
+        UNPLACED_COLUMNS: named.where(~is_placed).select("file_id", "position", "column_name"),
+    }
+    warehouse.publish(*warehouse.stage_all(tables).values(), **bronze.notes())
 
 
 def _judge_files(folder: str, register: DataFrame) -> DataFrame:
@@ -152,8 +183,8 @@ def _claim_contents(unseen: DataFrame, earlier: list[DataFrame]) -> DataFrame:
     """Each content belongs to the file that brought it earlier, or else to the smallest id."""
     unseen = materialize(unseen.select("file_id", "modified", "actual_sha256"), "digests")
     claims = union_all([unseen.withColumn("loaded_as", F.lit(None).cast("bigint")), *earlier])
-    owners = grouped_measures(
-        claims, ["actual_sha256"], loaded_as=F.coalesce(F.min("loaded_as"), F.min("file_id"))
-    )
+    owner = F.coalesce(F.min("loaded_as"), F.min("file_id"))
+    owners = grouped_measures(claims, ["actual_sha256"], loaded_as=owner, files=F.count("*"))
+    owned = summary_enrich(unseen, owners, "actual_sha256", {"loaded_as": None}, size="files")
     action = F.when(F.col("loaded_as") == F.col("file_id"), "loaded").otherwise("duplicate")
-    return unseen.join(owners, "actual_sha256").withColumn("action", action)
+    return owned.withColumn("action", action)

@@ -12,7 +12,14 @@ from pyspark.sql import functions as F
 from ludomart.operators.joins import lineage_stamp
 from ludomart.operators.rows import filter_present
 from ludomart.plans import gold, silver
-from ludomart.schema import DERIVED_COLUMNS, LINEAGE_COLUMNS, LOAD_TIME, SILVER_SALES
+from ludomart.schema import (
+    BRONZE_SALES,
+    DERIVED_COLUMNS,
+    FACT_SALES,
+    LINEAGE_COLUMNS,
+    LOAD_TIME,
+    SILVER_SALES,
+)
 from ludomart.sources.catalogue import Catalogue
 from ludomart.sources.warehouse import Warehouse
 
@@ -23,6 +30,13 @@ SALES_AND_SCORE = silver.FIGURES
 KeyFilter = Callable[[DataFrame], DataFrame]
 
 
+def raw_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw records with their `file_id`: from a warehouse's bronze table or a catalogue."""
+    if (stored := Warehouse(spark, folder).find(BRONZE_SALES)) is not None:
+        return stored.drop(*LINEAGE_COLUMNS, LOAD_TIME)
+    return Catalogue(spark, folder).game_listings
+
+
 def silver_rows(
     spark: SparkSession,
     folder: str,
@@ -57,7 +71,7 @@ def flat_rows(
     """Like `silver_rows`, for the flat view, apart from its hashed ids and `developer`."""
     warehouse = Warehouse(spark, folder)
     if warehouse.versions():
-        rows = gold.flat_view(warehouse)
+        rows = gold.flat_view(warehouse, [*columns, *having])
     else:
         needed = ["release_year" if name in gold.CALENDAR.columns else name for name in columns]
         rows = gold.with_calendar(_derive(Catalogue(spark, folder), needed, having))
@@ -68,6 +82,20 @@ def flat_rows(
     return filter_present(rows, having).drop("developer").select(*columns, *having)
 
 
+def built_star(spark: SparkSession, folder: str, location: str | None) -> Warehouse:
+    """A warehouse at `location` with the folder's silver rows and a star built from them."""
+    warehouse = Warehouse(spark, location)
+    warehouse.overwrite(SILVER_SALES, full_silver_rows(spark, folder), built_to="silver")
+    gold.build(warehouse)
+    return warehouse
+
+
+def stored_star(spark: SparkSession, folder: str, location: str | None) -> Warehouse:
+    """The folder itself if it is a warehouse with a star, and otherwise `built_star`."""
+    warehouse = Warehouse(spark, folder)
+    return warehouse if FACT_SALES in warehouse.versions() else built_star(spark, folder, location)
+
+
 def _derive(
     catalogue: Catalogue,
     columns: Sequence[str],

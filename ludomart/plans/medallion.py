@@ -5,13 +5,15 @@ Each layer reads only the stored tables of the one before. When it publishes, it
 """
 
 from collections.abc import Callable, Collection
+from datetime import datetime
 from functools import partial
 
 from ludomart.analytics.questions import STANDING_QUESTIONS
 from ludomart.plans import bronze, gold, silver
 from ludomart.schema import BRONZE_SALES, FACT_SALES, PLATFORM_LOOKUP, SILVER_SALES
+from ludomart.sources import sql_names
 from ludomart.sources.lookups import Lookups
-from ludomart.sources.warehouse import Warehouse, short_name, view_publish
+from ludomart.sources.warehouse import Warehouse, short_name
 
 LAYERS = ("bronze", "silver", "gold", "answer")
 TABLES = (BRONZE_SALES, PLATFORM_LOOKUP, SILVER_SALES, *gold.TABLES)
@@ -58,16 +60,32 @@ def unfinished_layers(warehouse: Warehouse, up_to: str = LAYERS[-1]) -> tuple[st
 
 
 def store_answers(warehouse: Warehouse) -> None:
-    """Publish the flat view, answer the standing questions from it, and store each answer."""
-    flat = gold.publish_view(warehouse)
-    staged = warehouse.stage_all({table: question(flat) for table, question in ANSWERS.items()})
-    warehouse.publish(*staged.values(), built_to="answer")
+    """Publish the flat view, answer the standing questions, and store each answer."""
+    gold.publish_view(warehouse)
+    answers = {
+        table: question(gold.flat_view(warehouse, ["total_sales", *STANDING_QUESTIONS[question]]))
+        for table, question in ANSWERS.items()
+    }
+    warehouse.publish(*warehouse.stage_all(answers).values(), built_to="answer")
+
+
+def replay(
+    source: Warehouse, target: Warehouse, lookups: Lookups, before: datetime | None = None
+) -> None:
+    """Build silver and the star in `target` from the bronze tables of `source` alone.
+
+    With `before`, only the updates that had been received by that moment count.
+    """
+    records = silver.with_kept_updates(source, source.read(BRONZE_SALES), before)
+    target.overwrite(SILVER_SALES, silver.refine(records, lookups), built_to="silver")
+    gold.build(target)
 
 
 def publish_views(warehouse: Warehouse) -> None:
     """Let the session's SQL read the flat view, and every table by its name without the layer."""
     versions = warehouse.versions()
-    for table, version in versions.items():
-        view_publish(warehouse.load(version), short_name(table))
+    warehouse.register(versions)
+    for table in versions:
+        sql_names.alias(warehouse.spark, short_name(table), warehouse.sql_name(table))
     if FACT_SALES in versions:
         gold.publish_view(warehouse)

@@ -1,7 +1,8 @@
 """Carrying new and corrected records into stored tables, with the result of a full rebuild.
 
 The best of all records is the best of the stored one and the new ones, so bronze is not needed.
-After a change to the lookups, rebuild instead.
+The large tables are divided into buckets by title, and a merge reads and replaces only the
+buckets of the titles that it brings. After a change to the lookups, see `corrections`.
 """
 
 from functools import partial
@@ -9,11 +10,11 @@ from functools import partial
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ludomart.operators.joins import matching_rows
+from ludomart.operators.joins import matching_rows, unmatched_rows
 from ludomart.operators.rows import no_rows, union_all
 from ludomart.operators.star import Dimension, build_dimension, used_members
 from ludomart.plans import bronze, gold, intake, medallion, silver
-from ludomart.runtime.scratch import materialize
+from ludomart.runtime.scratch import materialized
 from ludomart.runtime.session import concurrently
 from ludomart.schema import (
     DERIVED_COLUMNS,
@@ -26,6 +27,10 @@ from ludomart.schema import (
 from ludomart.sources.lookups import Lookups
 from ludomart.sources.warehouse import Version, Warehouse
 
+# Pass this as a warehouse's `bucket_by` to have the buckets from the start. Otherwise the first
+# merge rewrites these tables to make them.
+BUCKET_COLUMNS = {SILVER_SALES: "title", FACT_SALES: "title_id", gold.TITLE.table: "title_id"}
+
 
 def touched_by(updates: DataFrame, listings: DataFrame) -> DataFrame:
     """The rows of those listings that have an update, and at most a stray other.
@@ -37,6 +42,11 @@ def touched_by(updates: DataFrame, listings: DataFrame) -> DataFrame:
     return matching_rows(listings.select("*", key_hash), updated, ["_hash"]).drop("_hash")
 
 
+def stored_rivals(warehouse: Warehouse, table: str, updates: DataFrame) -> DataFrame | None:
+    """The buckets of a table of listings that can hold a rival of these updates, if it exists."""
+    return warehouse.find_near(table, silver.conform(updates))
+
+
 def winning_updates(stored: DataFrame | None, updates: DataFrame) -> DataFrame:
     """`winners_against` the records in a stored table, which need not exist yet."""
     if stored is None:
@@ -68,21 +78,26 @@ def winners_against(rivals: DataFrame, updates: DataFrame) -> DataFrame:
     return ranked.where((F.col("_place") == 1) & F.col("_offered")).drop("_place", "_offered")
 
 
-def changed_rows(stored: DataFrame | None, updates: DataFrame, lookups: Lookups) -> DataFrame:
-    """The winning updates as silver rows."""
-    return silver.enrich(winning_updates(stored, updates).drop("replaced"), lookups)
+def changed_rows(warehouse: Warehouse, updates: DataFrame, lookups: Lookups) -> DataFrame:
+    """The updates that win against the stored silver table, as silver rows."""
+    winners = winning_updates(stored_rivals(warehouse, SILVER_SALES, updates), updates)
+    return silver.enrich(winners.drop("replaced"), lookups)
+
+
+def stage_silver(warehouse: Warehouse, updates: DataFrame, lookups: Lookups) -> Version:
+    """Stage the silver table with new listings inserted and beaten ones replaced."""
+    with materialized(changed_rows(warehouse, updates, lookups), "changes") as changed:
+        return warehouse.stage_upsert(SILVER_SALES, changed, LISTING_KEY)
 
 
 def merge_into_silver(warehouse: Warehouse, updates: DataFrame, lookups: Lookups) -> None:
-    """Insert new listings into the stored silver table and replace beaten ones."""
-    changed = changed_rows(warehouse.read(SILVER_SALES), updates, lookups)
-    warehouse.publish(warehouse.stage_upsert(SILVER_SALES, changed, LISTING_KEY), built_to="silver")
+    """Merge updates into the stored silver table."""
+    warehouse.publish(stage_silver(warehouse, updates, lookups), built_to="silver")
 
 
 def merge_into_gold(warehouse: Warehouse, updates: DataFrame, lookups: Lookups) -> None:
     """Merge updates into silver and into the star, and publish both in one step."""
-    if "gold" in medallion.unfinished_layers(warehouse):
-        raise RuntimeError("the star is not current; build the gold layer first")
+    require_current_star(warehouse)
     _merge_into_star(warehouse, updates, lookups)
 
 
@@ -99,32 +114,56 @@ def merge_new_files(
         _merge_into_star(warehouse, added, lookups)
 
 
+def require_current_star(warehouse: Warehouse) -> None:
+    """Fail if the star is missing or lags behind silver, since a change could not mend that."""
+    if "gold" in medallion.unfinished_layers(warehouse):
+        raise RuntimeError("the star is not current; build the gold layer first")
+
+
+def stage_star(warehouse: Warehouse, changed: DataFrame, outdated: DataFrame) -> list[Version]:
+    """Stage silver and the star without the `outdated` listings and with the `changed` rows.
+
+    Every changed row's listing must be among the outdated ones, whether it is stored or not.
+    """
+    key, title = gold.stored_key(warehouse), gold.TITLE
+    same_titles = matching_rows(warehouse.find_near(SILVER_SALES, outdated), outdated, ["title"])
+    fact_key = [title.id_column, gold.GRAIN_ID]
+    old_facts = outdated.select(title.fact_id(key), key(*LISTING_KEY).alias(gold.GRAIN_ID))
+    old_titles = outdated.select(key("title").alias(title.id_column))
+
+    with materialized(same_titles, "same-titles") as before:
+        # A title's developer depends on all its listings.
+        after = unmatched_rows(before, outdated, LISTING_KEY).unionByName(changed)
+        titles, facts = build_dimension(after, title, key), gold.fact(changed, key)
+        staged = concurrently(
+            warehouse.spark,
+            partial(warehouse.stage_upsert, SILVER_SALES, changed, LISTING_KEY, outdated),
+            partial(warehouse.stage_upsert, FACT_SALES, facts, fact_key, old_facts),
+            partial(warehouse.stage_upsert, title.table, titles, [title.id_column], old_titles),
+        )
+        listings, facts = map(warehouse.load, staged[:2])
+
+        def stage_members(dimension: Dimension) -> Version:
+            """Only a member that these titles gave up can have lost its last fact."""
+            natural, stored = [dimension.natural_key], warehouse.read(dimension.table)
+            had, have = (gold.with_calendar(rows).select(natural) for rows in (before, after))
+            given_up = had.subtract(have)
+            parts = [stored, gold.with_calendar(changed)]
+            if not given_up.isEmpty():
+                in_doubt = matching_rows(stored, given_up, natural)
+                parts[0] = unmatched_rows(stored, given_up, natural)
+                parts.append(used_members(in_doubt, dimension, facts))
+            members = build_dimension(union_all(parts), dimension, key)
+            return warehouse.stage(dimension.table, members)
+
+        _, *dimensions = concurrently(
+            warehouse.spark,
+            partial(gold.require_same_grain, listings, facts),
+            *[partial(stage_members, each) for each in gold.DIMENSIONS if each != title],
+        )
+    return [*staged, *dimensions]
+
+
 def _merge_into_star(warehouse: Warehouse, updates: DataFrame, lookups: Lookups) -> None:
-    spark, key = warehouse.spark, gold.stored_key(warehouse)
-    changed = materialize(changed_rows(warehouse.read(SILVER_SALES), updates, lookups), "changes")
-    silver_version, fact_version = concurrently(
-        spark,
-        partial(warehouse.stage_upsert, SILVER_SALES, changed, LISTING_KEY),
-        partial(warehouse.stage_upsert, FACT_SALES, gold.fact(changed, key), [gold.GRAIN_ID]),
-    )
-    listings, facts = warehouse.load(silver_version), warehouse.load(fact_version)
-
-    def stage_titles() -> Version:
-        """A title's developer depends on all its listings. No title ever disappears."""
-        touched = changed.select(key("title").alias("_id")).distinct()
-        affected = matching_rows(listings.withColumn("_id", key("title")), touched, ["_id"])
-        titles = build_dimension(affected, gold.TITLE, key)
-        return warehouse.stage_upsert(gold.TITLE.table, titles, [gold.TITLE.id_column])
-
-    def stage_members(dimension: Dimension) -> Version:
-        known = union_all([warehouse.read(dimension.table), gold.with_calendar(changed)])
-        members = used_members(build_dimension(known, dimension, key), dimension, facts)
-        return warehouse.stage(dimension.table, members)
-
-    _, *dimension_versions = concurrently(
-        spark,
-        partial(gold.require_same_grain, listings, facts),
-        stage_titles,
-        *[partial(stage_members, each) for each in gold.DIMENSIONS if each != gold.TITLE],
-    )
-    warehouse.publish(silver_version, fact_version, *dimension_versions, built_to="gold")
+    with materialized(changed_rows(warehouse, updates, lookups), "changes") as changed:
+        warehouse.publish(*stage_star(warehouse, changed, changed), built_to="gold")

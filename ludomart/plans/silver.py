@@ -1,6 +1,7 @@
 """Silver: one cleaned record per listing, with canonical names and quality flags."""
 
 from collections.abc import Collection
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,8 +10,10 @@ from ludomart.operators import derive
 from ludomart.operators.cleaning import Date, Number, Rule, Text, conform_table
 from ludomart.operators.joins import alias_group, lookup_enrich
 from ludomart.operators.ranking import dedup_best_row
+from ludomart.operators.rows import union_all
 from ludomart.schema import (
     BRONZE_SALES,
+    BRONZE_UPDATES,
     DATE_COLUMNS,
     DERIVED_COLUMNS,
     LISTING_COLUMNS,
@@ -123,9 +126,21 @@ def refine(records: DataFrame, lookups: Lookups) -> DataFrame:
     return enrich(best_records(conform(records)), lookups)
 
 
+def with_kept_updates(
+    warehouse: Warehouse, records: DataFrame, before: datetime | None = None
+) -> DataFrame:
+    """Bronze records and the updates that bronze keeps, or those received `before` a moment."""
+    updates = warehouse.find(BRONZE_UPDATES)
+    if updates is None:
+        return records
+    received = updates if before is None else updates.where(F.col("received_at") < before)
+    return union_all([records, received]).select(records.columns)
+
+
 def build(warehouse: Warehouse, lookups: Lookups) -> None:
-    """Replace the platform lookup and the silver table, from the stored bronze table."""
+    """Replace the platform lookup and the silver table, from the stored bronze tables."""
     noted = lookups.platforms.withColumn("rule", F.lit(LOOKUP_RULE))
     lookup = warehouse.stage(PLATFORM_LOOKUP, noted)
-    rows = refine(warehouse.read(BRONZE_SALES), Lookups(warehouse.load(lookup), lookups.aliases))
+    records = with_kept_updates(warehouse, warehouse.read(BRONZE_SALES))
+    rows = refine(records, Lookups(warehouse.load(lookup), lookups.aliases))
     warehouse.publish(lookup, warehouse.stage(SILVER_SALES, rows), built_to="silver")

@@ -6,6 +6,8 @@ from uuid import uuid4
 
 from pyspark import SparkContext
 
+_CLAIM_FILE = "content"
+
 
 class Folder:
     """A folder on any Hadoop-compatible file system."""
@@ -19,10 +21,13 @@ class Folder:
         """The full address of an existing folder, with any mount points resolved."""
         return self._fs.resolvePath(self._path).toUri().toASCIIString()
 
+    def full_path(self) -> str:
+        """The folder's path with its file system, whether it exists or not."""
+        return self._fs.makeQualified(self._path).toString()
+
     def sql_literal(self) -> str:
-        """The folder's full path as a string literal of Spark SQL."""
-        path = self._fs.makeQualified(self._path).toString()
-        return "'" + path.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        """The full path as a string literal of Spark SQL."""
+        return "'" + self.full_path().replace("\\", "\\\\").replace("'", "\\'") + "'"
 
     def create(self) -> None:
         """Make the folder and its parents, if they are missing."""
@@ -52,24 +57,31 @@ class Folder:
         matches = self._fs.globStatus(self._child(pattern))
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
-    def read_text(self, name: str) -> str:
-        """The content of a small file."""
-        stream = self._fs.open(self._child(name))
+    def has(self, name: str) -> bool:
+        """Whether there is a file or folder of this name."""
+        return self._fs.exists(self._child(name))
+
+    def claim(self, name: str, text: str) -> bool:
+        """Store a small text under a name, unless another has it; it appears whole or not at all.
+
+        A rename may replace a file, but never a folder that holds one. So the text is put in a
+        folder, and of any number of rivals only one finds its own text there afterwards.
+        """
+        draft = f".draft-{uuid4().hex}"
+        stream = self._fs.create(self._child(f"{draft}/{_CLAIM_FILE}"), False)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            stream.write(text.encode())
         finally:
             stream.close()
+        return self._fs.rename(self._child(draft), self._child(name)) and self.claimed(name) == text
 
-    def add_text(self, name: str, text: str) -> None:
-        """Add a small file that appears whole or not at all. An existing file is not replaced."""
-        draft, target = self._child(f".draft-{uuid4().hex}"), self._child(name)
-        stream = self._fs.create(draft, False)
+    def claimed(self, name: str) -> str:
+        """The text that holds a name."""
+        stream = self._fs.open(self._child(f"{name}/{_CLAIM_FILE}"))
         try:
-            stream.write(text.encode())
+            return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
-        if self._fs.exists(target) or not self._fs.rename(draft, target):
-            raise FileExistsError(target.toString())
 
     def _new_child(self, prefix: str):
         child = self._child(f"{prefix}-{uuid4().hex}")

@@ -51,7 +51,7 @@ def _stored(rows: DataFrame, path: str) -> DataFrame:
 def _working_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if not root and not context.master.startswith("local"):
+    if not root and context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
     return _application_folder(context, root or f"file:{tempfile.gettempdir()}")
 

@@ -16,6 +16,9 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Files can unpack to a hundred times their size, so only measured sides may be large.
+    "spark.sql.autoBroadcastJoinThreshold": "1m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "32m",
     # Split a hot join key even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Smaller tasks cost more to start than they save, and leave tiny files.
@@ -24,6 +27,8 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "1000",
     # The JVM interprets longer methods, which is slower than running a stage unfused.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A task holds several copies of each batch that it sends to Python, outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "3m",
     # Recording the Python call site of every column expression slows plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

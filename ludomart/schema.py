@@ -43,6 +43,7 @@ COVERAGE = (1980, 2024)
 
 # Stored tables, as "layer.table".
 BRONZE_SALES = "bronze.bronze_sales"
+BRONZE_UPDATES = "bronze.bronze_updates"
 PLATFORM_LOOKUP = "silver.platform_lookup"
 SILVER_SALES = "silver.silver_sales"
 FACT_SALES = "gold.fact_sales"

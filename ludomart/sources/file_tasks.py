@@ -5,6 +5,7 @@ import io
 import re
 import sys
 from collections.abc import Callable, Iterable, Iterator
+from itertools import islice
 from uuid import uuid4
 
 import pyarrow as pa
@@ -17,20 +18,29 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 Task = Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 _CHUNK_BYTES = 1 << 20
+_BATCH_ROWS = 4096
+_BLANKS = "".join(map(chr, range(ord(" ") + 1)))
+_CODECS = {"gz": "gzip", "bz2": "bz2", "zst": "zstd"}
+_FILE_FACTS = pa.struct({"size_bytes": pa.int64(), "actual_sha256": pa.utf8(), "header": pa.utf8()})
 
 # The names that Spark takes for markers and unfinished files.
 _HIDDEN_NAME = re.compile(r"[._].*|.*\._COPYING_")
 
 
-def listing(folder_uri: str) -> pa.Table:
-    """`name` and `modified` second of the files in a folder that Spark would read."""
-    fs, folder = open_folder(folder_uri)
-    files = [
-        {"name": entry.base_name, "modified": entry.mtime_ns // 10**9}
-        for entry in fs.get_file_info(FileSelector(folder))
-        if entry.is_file and not _HIDDEN_NAME.fullmatch(entry.base_name)
-    ]
-    return pa.Table.from_pylist(files, pa.schema({"name": pa.string(), "modified": pa.int64()}))
+def lister(uri: str) -> Task:
+    """A task that gives the `name` and `modified` second of the files that Spark would read."""
+
+    def list_files(_: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fs, path = open_folder(uri)
+        entries = [own] if (own := fs.get_file_info(path)).is_file else None
+        files = (
+            {"name": entry.base_name, "modified": entry.mtime_ns // 10**9}
+            for entry in entries or fs.get_file_info(FileSelector(path))
+            if entry.is_file and not _HIDDEN_NAME.fullmatch(entry.base_name)
+        )
+        yield from _in_batches(files)
+
+    return list_files
 
 
 def writer(folder_uri: str) -> Task:
@@ -49,38 +59,79 @@ def writer(folder_uri: str) -> Task:
     return write
 
 
-def inspector(folder_uri: str) -> Task:
+def inspector(uri: str) -> Task:
     """A task that adds the size, SHA-256 digest and header line of the file in `name`."""
 
     def inspect(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fs, folder = open_folder(folder_uri)
+        open_file = _opener(uri)
         for batch in batches:
-            paths = [f"{folder}/{name}" for name in batch["name"].to_pylist()]
-            digests = [_digest(fs, path) for path in paths]
-            found = {
-                "size_bytes": pa.array([size for size, _ in digests], pa.int64()),
-                "actual_sha256": pa.array([digest for _, digest in digests], pa.string()),
-                "header": pa.array([_header(fs, path) for path in paths], pa.string()),
-            }
-            yield pa.record_batch([*batch.columns, *found.values()], [*batch.column_names, *found])
+            found = [_inspect(open_file(name), name) for name in batch["name"].to_pylist()]
+            facts = pa.RecordBatch.from_struct_array(pa.array(found, _FILE_FACTS))
+            names = batch.column_names + facts.column_names
+            yield pa.record_batch(batch.columns + facts.columns, names)
 
     return inspect
 
 
+def line_reader(uri: str) -> Task:
+    """A task that gives each record of the file in `name` as `file_id`, `line_no` and `line`."""
+
+    def records(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+        open_file = _opener(uri)
+        for file in (row for batch in batches for row in batch.to_pylist()):
+            with _as_text(open_file(file["name"]), file["name"]) as text:
+                for number, line in islice(_filled_lines(text), 1, None):
+                    yield {"file_id": file["file_id"], "line_no": number, "line": line}
+
+    return lambda batches: _in_batches(records(batches))
+
+
 def open_folder(uri: str) -> tuple[FileSystem, str]:
     """PyArrow's file system for a folder that Spark knows by this address, and its path there."""
     return FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
 
 
-def _digest(fs: FileSystem, path: str) -> tuple[int, str]:
-    size, digest = 0, hashlib.sha256()
-    with fs.open_input_stream(path, compression=None) as stream:
-        while chunk := stream.read(_CHUNK_BYTES):
-            size += len(chunk)
-            digest.update(chunk)
-    return size, digest.hexdigest()
+def _opener(uri: str) -> Callable[[str], pa.NativeFile]:
+    fs, path = open_folder(uri)
+    folder = path.rpartition("/")[0] if fs.get_file_info(path).is_file else path
+    return lambda name: fs.open_input_stream(f"{folder}/{name}", compression=None)
+
+
+class _Digesting(io.RawIOBase):
+    """A stream that keeps the size and digest of all that is read through it."""
+
+    def __init__(self, stream: pa.NativeFile):
+        self._stream, self.size, self.digest = stream, 0, hashlib.sha256()
+
+    def readable(self) -> bool:
+        return True
+
+    def read(self, size: int = _CHUNK_BYTES) -> bytes:
+        data = self._stream.read(size)
+        self.size += len(data)
+        self.digest.update(data)
+        return data
+
+
+def _inspect(stream: pa.NativeFile, name: str) -> tuple[int, str, str | None]:
+    raw = _Digesting(stream)
+    with stream, _as_text(pa.PythonFile(raw, "r"), name) as text:
+        _, header = next(_filled_lines(text), (0, None))
+        while raw.read():
+            pass
+    return raw.size, raw.digest.hexdigest(), header
+
+
+def _as_text(stream: pa.NativeFile, name: str) -> io.TextIOWrapper:
+    codec = _CODECS.get(name.rpartition(".")[2])
+    unpacked = pa.CompressedInputStream(stream, codec) if codec else stream
+    return io.TextIOWrapper(unpacked, "utf-8-sig", errors="replace")
+
+
+def _filled_lines(text: io.TextIOWrapper) -> Iterator[tuple[int, str]]:
+    return ((n, line.rstrip("\n")) for n, line in enumerate(text, 1) if line.strip(_BLANKS))
 
 
-def _header(fs: FileSystem, path: str) -> str | None:
-    with io.TextIOWrapper(fs.open_input_stream(path), "utf-8-sig", errors="replace") as lines:
-        return next((line.rstrip("\n") for line in lines if line.strip(" \t\n")), None)
+def _in_batches(rows: Iterator[dict]) -> Iterator[pa.RecordBatch]:
+    while batch := list(islice(rows, _BATCH_ROWS)):
+        yield pa.RecordBatch.from_pylist(batch)

@@ -6,6 +6,7 @@ A file named `<number>.csv` has that number as its `file_id`; any other gets a h
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ludomart.functions import csv_text
 from ludomart.runtime.hadoop import Folder
 from ludomart.runtime.scratch import scratch_path
 from ludomart.schema import RAW_COLUMNS, text_schema
@@ -21,7 +22,10 @@ CSV_DIALECT = {
 }
 
 # A line never holds a carriage return, so with these settings all of it is one field.
-_WHOLE_LINE = {"sep": "\r\r", "quote": "\r"}
+_WHOLE_LINES = {**CSV_DIALECT, "header": "true", "sep": "\r\r", "quote": "\r"}
+
+# The parser fails beyond this many fields, so it gets only the declared ones of a longer line.
+_PARSER_FIELDS = 20_480
 
 # By default a file stream skips files that are a week older than the newest it has seen.
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
@@ -41,60 +45,73 @@ def deliver(files: DataFrame, folder: str | None = None) -> str:
     return folder
 
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """`file_id`, `name` and `modified` second of every file in the folder, empty ones included."""
-    listing = spark.createDataFrame(file_tasks.listing(Folder(spark.sparkContext, folder).uri()))
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """`file_id`, `name` and `modified` second of a file or a folder's files, empty ones included.
+
+    A task does the listing, anew for every action.
+    """
+    lister = file_tasks.lister(Folder(spark.sparkContext, path).uri())
+    listing = spark.range(1, numPartitions=1).mapInArrow(lister, "name string, modified bigint")
     return listing.select(_file_id(F.col("name")), "*")
 
 
-def inspect_files(files: DataFrame, folder: str) -> DataFrame:
-    """Add `size_bytes`, `actual_sha256` and `header` to rows of `list_files`.
+def inspect_files(files: DataFrame, path: str) -> DataFrame:
+    """Add `size_bytes`, `actual_sha256` and `header` to rows of `list_files`, in one read.
 
     Files are streamed, as Spark's binary source would hold each in memory, refuse those over
     2 GiB and leave out the empty ones.
     """
-    spark = files.sparkSession
-    return files.repartition(spark.sparkContext.defaultParallelism, "file_id").mapInArrow(
-        file_tasks.inspector(Folder(spark.sparkContext, folder).uri()),
+    return _spread(files).mapInArrow(
+        file_tasks.inspector(Folder(files.sparkSession.sparkContext, path).uri()),
         f"{files.schema.toDDL()}, size_bytes bigint, actual_sha256 string, header string",
     )
 
 
-def csv_scan(
-    spark: SparkSession, path: str, columns: tuple[str, ...] = RAW_COLUMNS, **options: str
-) -> DataFrame:
+def numbered_lines(files: DataFrame, path: str) -> DataFrame:
+    """The records of `line_scan` with their `line_no`, for which a task streams a whole file."""
+    reader = file_tasks.line_reader(Folder(files.sparkSession.sparkContext, path).uri())
+    return _spread(files).mapInArrow(reader, "file_id bigint, line_no bigint, line string")
+
+
+def csv_scan(spark: SparkSession, path: str, columns: tuple[str, ...] = RAW_COLUMNS) -> DataFrame:
     """The records of headed CSV files as untrimmed text, with their `file_id`.
 
-    Fields bind to `columns` by position: short records get nulls and surplus fields are dropped.
-    Large files are split among tasks. `options` go to Spark's CSV reader.
+    Fields bind to `columns` by position: short records get nulls and surplus fields are dropped,
+    however many there are. Large files are split among tasks.
     """
-    reader = spark.read.options(header=True, **{**CSV_DIALECT, **options})
-    return _with_file_id(reader.csv(path, schema=text_schema(columns)))
+    return parse_lines(line_scan(spark, path), columns)
 
 
-def modified_since(records: DataFrame, second: int | None) -> DataFrame:
-    """Limit a scan to files modified from that second on, or for None to no file at all.
+def modified_since(lines: DataFrame, second: int | None) -> DataFrame:
+    """Limit a `line_scan` to files modified from that second on, or for None to no file at all.
 
     Spark applies this to its list of files, so the others are not opened.
     """
-    return records.where(F.unix_seconds("_metadata.file_modification_time") >= F.lit(second))
+    return lines.where(F.unix_seconds("_metadata.file_modification_time") >= F.lit(second))
 
 
 def line_scan(spark: SparkSession, path: str) -> DataFrame:
     """The same records as `csv_scan`, each as its unparsed `line`."""
-    return csv_scan(spark, path, ("line",), **_WHOLE_LINE)
+    return _with_file_id(spark.read.options(**_WHOLE_LINES).csv(path, schema="line string"))
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame, columns: tuple[str, ...] = RAW_COLUMNS) -> DataFrame:
     """Rows of `line_scan` as `csv_scan` reads them."""
-    record = F.from_csv("line", text_schema(RAW_COLUMNS), CSV_DIALECT)
+    line, most = F.col("line"), max(_PARSER_FIELDS, len(columns) + 1)
+    wanted = F.when(F.octet_length(line) < most - 1, line)
+    wanted = wanted.otherwise(csv_text.first_fields(line, len(columns)))
+    record = F.from_csv(wanted, text_schema(columns), {**CSV_DIALECT, "maxColumns": str(most)})
     return lines.select("file_id", F.inline(F.array(record)))
 
 
 def csv_stream(spark: SparkSession, folder: str, **options: str) -> DataFrame:
-    """`csv_scan` as a stream of the files that arrive in the folder."""
-    reader = spark.readStream.options(header=True, **{**CSV_DIALECT, **ANY_FILE_AGE, **options})
-    return _with_file_id(reader.csv(folder, schema=text_schema(RAW_COLUMNS)))
+    """`csv_scan` as a stream of the files that arrive. `options` go to Spark's file source."""
+    reader = spark.readStream.options(**{**_WHOLE_LINES, **ANY_FILE_AGE, **options})
+    return parse_lines(_with_file_id(reader.csv(folder, schema="line string")))
+
+
+def _spread(files: DataFrame) -> DataFrame:
+    return files.repartition(files.sparkSession.sparkContext.defaultParallelism, "file_id")
 
 
 def _with_file_id(records: DataFrame) -> DataFrame:

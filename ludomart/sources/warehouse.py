@@ -1,40 +1,56 @@
 """Stored tables that change only by write, check, publish.
 
 Overwriting a Parquet folder destroys the old rows before the new ones exist. Here Spark always
-writes to a new folder, and a small manifest then names the current folders of every table.
-A job that fails before it publishes leaves no trace for readers, and tables that are published
-together change together. A warehouse takes one writing job at a time, and nothing is deleted.
+writes to a new folder, and a small manifest then names the current folders of every table, whose
+files hold exactly its rows. A job that fails before it publishes leaves no trace for readers, and
+tables that are published together change together. Of two writers that collide, the later one
+fails. Nothing is deleted.
 """
 
 import json
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
+from hashlib import sha256
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ludomart.operators.joins import is_small, unmatched_rows
+from ludomart.operators.joins import unmatched_rows
 from ludomart.operators.profile import row_count
 from ludomart.operators.rows import union_all
 from ludomart.runtime.hadoop import Folder
 from ludomart.runtime.scratch import scratch_path
 from ludomart.runtime.session import concurrently
+from ludomart.sources import sql_names
+
+DEFAULT_BUCKETS = 8
+
+_BUCKET = "key_bucket"
+
+
+class ConcurrentWriteError(RuntimeError):
+    """Another job published first. Nothing of this one was published, so it can be repeated."""
 
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table: the rows in `folders`, except those whose `key` is in `patch`."""
+    """One state of a table: the rows in `folders`.
+
+    A table with `buckets` has a folder for each remainder of the hash of `bucket_by`. A version
+    that adds to another or replaces part of it names that one's folders in `base`.
+    """
 
     table: str
     column_types: dict[str, str]
     storage_format: str
     partition_by: list[str]
     folders: list[str]
-    patch: list[str] = field(default_factory=list)
-    key: list[str] = field(default_factory=list)
+    bucket_by: str | None = None
+    buckets: int = 1
+    base: list[str] | None = field(default=None, compare=False)
 
     @property
     def schema(self) -> str:
@@ -46,17 +62,18 @@ class Version:
         """The folder that holds all versions of the table."""
         return self.table.replace(".", "/")
 
-    @property
-    def all_folders(self) -> list[str]:
-        """The folders with this version's data."""
-        return self.folders + self.patch
+    def bucket(self) -> Column:
+        """The number of a row's bucket."""
+        return F.pmod(F.xxhash64(self.bucket_by), F.lit(self.buckets))
 
 
 class Warehouse:
     """Tables named `layer.table`, kept in `<root>/<layer>/<table>/`.
 
-    Without a `root`, the warehouse is new and lasts as long as the application. `partition_by`
-    names, for any table, the columns that its files are to be partitioned by.
+    Without a `root`, the warehouse is new and lasts as long as the application. For any table,
+    `partition_by` names the columns that its files are to be partitioned by, and `bucket_by` one
+    whose hash divides it into `buckets`, so that a merge reads and writes only those it touches.
+    With a `name`, every table is also `<name>_<layer>.<table>` in Spark's catalog.
     """
 
     def __init__(
@@ -65,12 +82,19 @@ class Warehouse:
         root: str | None = None,
         storage_format: str = "parquet",
         partition_by: Mapping[str, Sequence[str]] | None = None,
+        bucket_by: Mapping[str, str] | None = None,
+        buckets: int = DEFAULT_BUCKETS,
+        name: str | None = None,
     ):
         self.spark = spark
         self.root = root or scratch_path(spark, "warehouse")
         self.storage_format = storage_format
         self.partition_by = partition_by or {}
+        self.bucket_by = bucket_by or {}
+        self.buckets = buckets
+        self._name = name
         self._manifests = Folder(spark.sparkContext, f"{self.root}/manifests")
+        self._last_seen: dict[str, Any] = {"number": 0, "name": None, "tables": {}, "notes": {}}
 
     def versions(self) -> dict[str, Version]:
         """The current version of every published table."""
@@ -85,9 +109,15 @@ class Warehouse:
         version = self.versions().get(table)
         return None if version is None else self.load(version)
 
+    def find_near(self, table: str, rows: DataFrame) -> DataFrame | None:
+        """`find`, for only the buckets that these rows would fall into."""
+        version = self.versions().get(table)
+        return None if version is None else self.load(self._part_near(version, rows))
+
     def read(self, table: str) -> DataFrame:
         """The rows of a table as they are now; later changes do not show in the result."""
-        return self.read_all([table])[table]
+        (version,) = self._current([table])
+        return self.spark.table(self._register(version)) if self._name else self.load(version)
 
     def read_all(self, tables: Collection[str]) -> dict[str, DataFrame]:
         """`read` several tables, all as of the same moment."""
@@ -95,10 +125,12 @@ class Warehouse:
 
     def load(self, version: Version) -> DataFrame:
         """The rows of a version, published or not."""
-        rows = self._scan(version, version.folders)
-        if version.patch:
-            return _replace_rows(rows, self._scan(version, version.patch), version.key)
-        return rows
+        reader = self.spark.read.format(version.storage_format).schema(version.schema)
+        paths = self._paths(version.folders)
+        if not (version.partition_by and paths):
+            return reader.load(paths)
+        # Spark discovers partitions under one folder at a time, and puts their columns last.
+        return union_all(map(reader.load, paths)).select(*version.column_types)
 
     def overwrite(self, table: str, rows: DataFrame, **notes: Any) -> DataFrame:
         """Replace the whole content of a table, and read it back."""
@@ -108,9 +140,8 @@ class Warehouse:
 
     def stage(self, table: str, rows: DataFrame) -> Version:
         """Write a version that holds just these rows. Readers do not see it yet."""
-        partition_by = list(self.partition_by.get(table, ()))
-        layout = Version(table, dict(rows.dtypes), self.storage_format, partition_by, [])
-        return replace(layout, folders=[self._write(layout, rows)])
+        layout = self._layout(table, rows)
+        return replace(layout, folders=self._write(layout, rows))
 
     def stage_all(self, tables: Mapping[str, DataFrame]) -> dict[str, Version]:
         """`stage` several tables at once."""
@@ -119,49 +150,77 @@ class Warehouse:
 
     def appended(self, addition: Version) -> Version:
         """The version that holds a table's current rows, if any, plus those of a staged one."""
-        current = self.versions().get(addition.table)
-        if current is None:
-            return addition
+        current = self.versions().get(addition.table) or replace(addition, folders=[])
         _require_columns(current, addition.column_types)
         if addition.storage_format != current.storage_format:
             raise ValueError(f"{current.table} is stored as {current.storage_format}")
-        if addition.partition_by != current.partition_by:
-            raise ValueError(f"{current.table} is partitioned by {current.partition_by}")
-        return replace(current, folders=current.folders + addition.folders)
+        if replace(addition, folders=current.folders) != current:
+            raise ValueError(f"{current.table} has other partitions or buckets")
+        return replace(current, folders=current.folders + addition.folders, base=current.folders)
 
-    def stage_upsert(self, table: str, rows: DataFrame, key: Sequence[str]) -> Version:
+    def stage_upsert(
+        self, table: str, rows: DataFrame, key: Sequence[str], removed: DataFrame | None = None
+    ) -> Version:
         """Stage a version in which these rows, one per key, join or replace the current ones.
 
-        Only a patch is written, as long as readers can apply it through a broadcast. Once it has
-        outgrown that, the table is rewritten, so that reading never takes a shuffle.
+        The keys in `removed` go. Only the buckets that hold any of these keys are rewritten.
+        A table that has no buckets yet gets them now, by the first column of the key.
         """
-        current = self.versions().get(table)
-        if current is None:
-            return self.stage(table, rows)
+        current = self.versions().get(table) or self._layout(table, rows)
         _require_columns(current, dict(rows.dtypes))
-        if current.patch:
-            rows = _replace_rows(self._scan(current, current.patch), rows, key)
-        patched = replace(current, patch=[self._write(current, rows)], key=list(key))
-        patched_keys = self._scan(patched, patched.patch).select(*key)
-        return patched if is_small(patched_keys) else self._rewritten(patched)
+        keys = union_all(each.select(*key) for each in (rows, removed) if each is not None)
+        touched, layout = self._part_near(current, keys), current
+        if not current.bucket_by:
+            layout = replace(current, bucket_by=key[0], buckets=self.buckets)
+        elif current.folders and not touched.folders and rows.isEmpty():
+            return replace(current, base=current.folders)
+        merged = unmatched_rows(self.load(touched), keys, key).unionByName(rows)
+        spared = sorted(set(current.folders) - set(touched.folders))
+        folders = self._write(layout, merged, may_be_none=bool(spared))
+        return replace(layout, folders=spared + folders, base=current.folders)
 
     def compact(self, table: str) -> None:
-        """Rewrite a table into one folder, since many appends make it slow to open."""
-        self.publish(self._rewritten(*self._current([table])))
+        """Rewrite a table, since many appends make it slow to open."""
+        (current,) = self._current([table])
+        folders = self._write(current, self.load(current))
+        self.publish(replace(current, folders=folders, base=current.folders))
 
     def publish(self, *versions: Version, **notes: Any) -> None:
         """Make staged versions current and record notes with them, all in one step."""
-        manifest = self._manifest()
-        manifest["number"] += 1
-        manifest["tables"].update({version.table: asdict(version) for version in versions})
-        manifest["notes"].update(notes)
-        self._manifests.add_text(f"{manifest['number']:012}.json", json.dumps(manifest))
+        last = self._manifest()
+        for version in versions:
+            if version.base not in (None, last["tables"].get(version.table, {}).get("folders", [])):
+                raise ConcurrentWriteError(f"{version.table} has changed since it was read")
+        entries = {version.table: asdict(replace(version, base=None)) for version in versions}
+        manifest = {
+            "number": last["number"] + 1,
+            "name": self._name or last["name"],
+            "tables": last["tables"] | entries,
+            "notes": last["notes"] | notes,
+        }
+        if not self._manifests.claim(_manifest_name(manifest["number"]), json.dumps(manifest)):
+            raise ConcurrentWriteError(f"another job is writing to {self.root}")
+        for version in versions:
+            if manifest["name"] or self.spark.catalog.tableExists(self.sql_name(version.table)):
+                self._register(version)
+
+    def sql_name(self, table: str) -> str:
+        """A table's name in Spark's catalog. A warehouse without a name takes one from its root."""
+        name = self._name or self._manifest()["name"]
+        if not name:
+            name = f"ludomart_{sha256(self._manifests.sql_literal().encode()).hexdigest()[:12]}"
+        return f"{name}_{table}"
+
+    def register(self, tables: Collection[str]) -> None:
+        """Enter tables in Spark's catalog. From then on, `publish` keeps their names current."""
+        for version in self._current(tables):
+            self._register(version)
 
     def detail(self, table: str) -> DataFrame:
         """One row with the format, data files, bytes and rows of a table's current version."""
         (version,) = self._current([table])
         reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        files = reader.load(self._paths(version.all_folders)).select("length")
+        files = reader.load(self._paths(version.folders)).select("length")
         return union_all([files, row_count(self.load(version))]).select(
             F.lit(short_name(table)).alias("table_name"),
             F.lit(version.storage_format).alias("storage_format"),
@@ -172,10 +231,11 @@ class Warehouse:
 
     def unused_folders(self) -> list[str]:
         """The tables' folders that were replaced or never published, for clearing up."""
-        unused = []
+        unused = set()
         for version in self.versions().values():
-            names = Folder(self.spark.sparkContext, f"{self.root}/{version.home}").names()
-            unused += {f"{version.home}/{name}" for name in names} - set(version.all_folders)
+            partly_used = {path.rpartition("/")[0] for path in version.folders}
+            for parent in {version.home} | partly_used:
+                unused |= set(self._subfolders(parent)) - partly_used - set(version.folders)
         return self._paths(sorted(unused))
 
     def _current(self, tables: Collection[str]) -> list[Version]:
@@ -184,31 +244,62 @@ class Warehouse:
             raise LookupError(f"not published in {self.root}: {', '.join(missing)}")
         return [versions[table] for table in tables]
 
-    def _rewritten(self, version: Version) -> Version:
-        folder = self._write(version, self.load(version))
-        return replace(version, folders=[folder], patch=[], key=[])
-
-    def _write(self, layout: Version, rows: DataFrame) -> str:
-        folder = f"{layout.home}/{uuid4().hex}"
-        writer = rows.write.format(layout.storage_format).partitionBy(*layout.partition_by)
-        writer.save(f"{self.root}/{folder}")
-        return folder
-
-    def _scan(self, version: Version, folders: list[str]) -> DataFrame:
-        reader = self.spark.read.format(version.storage_format).schema(version.schema)
-        if not version.partition_by:
-            return reader.load(self._paths(folders))
-        # Spark discovers partitions under one folder at a time, and puts their columns last.
-        return union_all(map(reader.load, self._paths(folders))).select(*version.column_types)
+    def _layout(self, table: str, rows: DataFrame) -> Version:
+        """A version without folders. A table that has buckets keeps them when it is rebuilt."""
+        partition_by = list(self.partition_by.get(table, ()))
+        layout = Version(table, dict(rows.dtypes), self.storage_format, partition_by, [])
+        if table in self.bucket_by:
+            return replace(layout, bucket_by=self.bucket_by[table], buckets=self.buckets)
+        current = self.versions().get(table, layout)
+        return replace(layout, bucket_by=current.bucket_by, buckets=current.buckets)
+
+    def _part_near(self, version: Version, rows: DataFrame) -> Version:
+        if not any(f"/{_BUCKET}=" in folder for folder in version.folders):
+            return version
+        numbers = rows.select(version.bucket()).distinct().collect()
+        wanted = {f"{_BUCKET}={number}" for (number,) in numbers}
+        near = [folder for folder in version.folders if folder.rpartition("/")[2] in wanted]
+        return replace(version, folders=near)
+
+    def _write(self, layout: Version, rows: DataFrame, may_be_none: bool = False) -> list[str]:
+        folder, levels = f"{layout.home}/{uuid4().hex}", layout.partition_by
+        if layout.bucket_by:
+            rows = rows.withColumn(_BUCKET, layout.bucket()).hint("rebalance", _BUCKET)
+            levels = [_BUCKET, *levels]
+        rows.write.format(layout.storage_format).partitionBy(*levels).save(f"{self.root}/{folder}")
+        filled = self._subfolders(folder) if layout.bucket_by else []
+        return filled if filled or may_be_none else [folder]
+
+    def _subfolders(self, folder: str) -> list[str]:
+        names = Folder(self.spark.sparkContext, f"{self.root}/{folder}").names()
+        return sorted(f"{folder}/{name}" for name in names if name != "_SUCCESS")
+
+    def _register(self, version: Version) -> str:
+        name, kind = self.sql_name(version.table), version.storage_format
+        sql_names.create_database(self.spark, name, f"{self.root}/{version.table.split('.')[0]}")
+        paths = self._paths(version.folders)
+        if version.partition_by:
+            sql_names.point_view(self.spark, name, version.column_types, kind, paths)
+        else:
+            files = f"{self.root}/{{{','.join(version.folders)}}}" if paths[1:] else paths[0]
+            sql_names.point_table(self.spark, name, version.schema, kind, files)
+        return name
 
     def _paths(self, folders: list[str]) -> list[str]:
         return [f"{self.root}/{folder}" for folder in folders]
 
     def _manifest(self) -> dict[str, Any]:
-        latest = self._manifests.last_name("*.json")
-        if latest is None:
-            return {"number": 0, "tables": {}, "notes": {}}
-        return json.loads(self._manifests.read_text(latest))
+        """Numbers have no gaps, so doubling steps find the last manifest without a listing."""
+        seen = self._last_seen
+        number, step = seen["number"], 1
+        while step:
+            if self._manifests.has(_manifest_name(number + step)):
+                number, step = number + step, step * 2
+            else:
+                step //= 2
+        if number > seen["number"]:
+            self._last_seen = seen = json.loads(self._manifests.claimed(_manifest_name(number)))
+        return seen
 
 
 def short_name(table: str) -> str:
@@ -216,14 +307,8 @@ def short_name(table: str) -> str:
     return table.rpartition(".")[2]
 
 
-def view_publish(rows: DataFrame, name: str) -> DataFrame:
-    """Create or replace a view for the session's SQL, and read it by that name."""
-    rows.createOrReplaceTempView(name)
-    return rows.sparkSession.table(name)
-
-
-def _replace_rows(rows: DataFrame, newer: DataFrame, key: Sequence[str]) -> DataFrame:
-    return unmatched_rows(rows, newer, key).unionByName(newer)
+def _manifest_name(number: int) -> str:
+    return f"{number:012}"
 
 
 def _require_columns(current: Version, column_types: dict[str, str]) -> None:

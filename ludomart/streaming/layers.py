@@ -1,11 +1,14 @@
 """Keeping bronze current from the landing folder, and silver from the update feed."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from ludomart.operators.rows import no_rows
 from ludomart.plans import bronze, merge
-from ludomart.schema import BRONZE_SALES, LISTING_KEY, SILVER_SALES
+from ludomart.runtime.session import concurrently
+from ludomart.schema import BRONZE_SALES
 from ludomart.sources.lookups import Lookups
 from ludomart.sources.warehouse import Version, Warehouse
 from ludomart.streaming import batches
@@ -32,10 +35,13 @@ def upsert_into_silver(
     """Merge a stream of updates into silver.
 
     The table itself is the only state. There is no watermark, so an update counts however late.
+    Where silver can be rebuilt from bronze, the updates are kept there too.
     """
 
     def step(batch: DataFrame) -> list[Version]:
-        changed = merge.changed_rows(warehouse.find(SILVER_SALES), batch, lookups)
-        return [warehouse.stage_upsert(SILVER_SALES, changed, LISTING_KEY)]
+        stagers = [partial(merge.stage_silver, warehouse, batch, lookups)]
+        if BRONZE_SALES in warehouse.versions():
+            stagers.append(partial(bronze.stage_updates, warehouse, batch))
+        return concurrently(warehouse.spark, *stagers)
 
     return batches.start(updates, warehouse, "silver", step, every, built_to="silver")

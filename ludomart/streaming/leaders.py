@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ludomart.analytics.questions import decade_leaders
-from ludomart.functions.exact import amount, exact_sum
+from ludomart.functions.exact import split_figure
 from ludomart.operators.aggregates import grouped_measures
 from ludomart.operators.derive import decade_label, extract_year
-from ludomart.operators.rows import as_doubles, filter_present, union_all
+from ludomart.operators.rows import filter_present, union_all
 from ludomart.plans import merge, silver
 from ludomart.runtime.scratch import materialized
 from ludomart.runtime.session import concurrently
@@ -35,13 +35,14 @@ def track_decade_leaders(
     def stage_standing(winners: DataFrame) -> list[Version]:
         earlier = warehouse.find(PLATFORM_TOTALS)
         totals = warehouse.stage(PLATFORM_TOTALS, _adjusted_totals(earlier, winners, platforms))
-        leaders = decade_leaders(warehouse.load(totals))
+        sales = F.zeroifnull("held").cast("double") + F.col("rest")
+        leaders = decade_leaders(warehouse.load(totals).withColumn("sales", sales))
         standing = leaders.select("decade", "position", "platform", "listings", "sales")
-        return [totals, warehouse.stage(DECADE_LEADERS, as_doubles(standing))]
+        return [totals, warehouse.stage(DECADE_LEADERS, standing)]
 
     def step(batch: DataFrame) -> list[Version]:
-        changes = merge.winning_updates(warehouse.find(COUNTED_RECORDS), batch)
-        with materialized(changes, "winning-updates") as winners:
+        rivals = merge.stored_rivals(warehouse, COUNTED_RECORDS, batch)
+        with materialized(merge.winning_updates(rivals, batch), "winning-updates") as winners:
             records = winners.drop("replaced")
             counted, standing = concurrently(
                 warehouse.spark,
@@ -67,8 +68,9 @@ def _adjusted_totals(
         .transform(silver.with_platform, platforms)
     )
     keys = ["decade", "platform"]
-    signed_sales = F.col("sign") * F.col("total_sales")
-    changes = counted.select(*keys, "sign", amount(signed_sales)).toDF(*keys, "listings", "sales")
+    measures = ["listings", "held", "rest"]
+    signed_sales = split_figure(F.col("sign") * F.col("total_sales"))
+    changes = counted.select(*keys, "sign", *signed_sales).toDF(*keys, *measures)
     parts = changes if earlier is None else earlier.unionByName(changes)
-    totals = grouped_measures(parts, keys, listings=F.sum("listings"), sales=exact_sum("sales"))
+    totals = grouped_measures(parts, keys, **{name: F.sum(name) for name in measures})
     return totals.where(F.col("listings") > 0)

@@ -181,9 +181,9 @@ def _files(chance: random.Random) -> list[str]:
         sent_again_later,
         sent_again_later,
         "\N{BYTE ORDER MARK}" + text(end="\r\n"),
-        "\n \t\r\n" + text(end="\r").rstrip("\r"),
+        "\n\f\n \t\r\n" + text(end="\r").rstrip("\r"),
         text(header=",".join(f'"{name}"' for name in RAW_COLUMNS), quoting=csv.QUOTE_ALL),
-        text() + "\n".join([*defects, HEADER]),
+        text() + "\n".join([*defects, "\x1a", "wide" + "," * 21_000, HEADER]),
         text(header=HEADER.upper()),
         text(header=HEADER.replace("publisher,developer", "developer,publisher")),
         text(header=HEADER.replace("console", " platform").replace("genre", "") + ',"a,""b"""'),

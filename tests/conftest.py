@@ -5,7 +5,6 @@ from pathlib import Path
 
 import pytest
 
-from ludomart.operators import joins
 from ludomart.runtime.session import build_session, temporary_settings
 from ludomart.sources.catalogue import Catalogue
 from ludomart.sources.warehouse import Warehouse
@@ -59,11 +58,11 @@ def warehouse(spark, tmp_path) -> Warehouse:
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
+def as_if_large(spark):
     """Plans as on large tables: no broadcast, no merging of small tasks, and skew that counts."""
-    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", -1)
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ludomart.operators import joins
+from ludomart.runtime.scratch import materialize
 from tests.support import assert_rows, final_plan, rows_of
 
 
@@ -36,11 +37,11 @@ def test_null_keys_match_each_other(spark):
     assert_rows(joins.unmatched_rows(rows, others, ["x", "y"]), [(None, "a"), ("a", "")])
 
 
-def test_only_a_side_known_to_be_small_is_broadcast(spark):
-    of_unknown_size = spark.createDataFrame([(1,)], "id long")
-    assert joins.is_small(spark.range(10))
-    assert not joins.is_small(spark.range(10**9))
-    assert not joins.is_small(of_unknown_size)
+def test_a_lookup_that_is_small_only_on_disk_is_not_broadcast(spark):
+    title = F.concat(F.repeat(F.lit("Long "), 2000), F.col("id").cast("string"))
+    titles = materialize(spark.range(5000, numPartitions=1).withColumn("title", title), "titles")
+    named = joins.lookup_enrich(spark.range(10**6), titles, "id", {"title": None})
+    assert "Broadcast" not in final_plan(named.agg(F.max(F.length("title"))))
 
 
 @pytest.mark.usefixtures("as_if_large")

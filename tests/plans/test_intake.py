@@ -58,6 +58,12 @@ def test_new_files_are_not_appended_to_a_table_without_a_log(warehouse, inbox):
 def test_columns_are_found_by_name(warehouse, inbox):
     (inbox / "1.csv").write_text("," * 20 + "TITLE, Platform\n" + "," * 20 + "Quest,A1")
     (inbox / "2.csv").write_text("console,platform,title\nB,Beta")
-    intake.load_by_header(warehouse, str(inbox), {})
+    (inbox / "3.csv").write_text("Spiel,console,rank\nQuest,B,1")
+    (inbox / "4.csv").write_text("Quest,B\nQuest 2,B")
+    intake.load_by_header(warehouse, str(inbox), {}, {"title": ["Spiel"], "console": ["platform"]})
     records = warehouse.read(BRONZE_SALES).select("file_id", "title", "console", "img")
-    assert_rows(records, [(1, "Quest", "A1", None), (2, None, "B", None)])
+    assert_rows(records, [(1, "Quest", "A1", None), (2, None, "B", None), (3, "Quest", "B", None)])
+    assert_rows(warehouse.read(intake.QUARANTINE), [(4, "Quest 2,B", "no_title_column")])
+    unplaced = [(2, 2, "platform"), (3, 3, "rank"), (4, 1, "quest"), (4, 2, "b")]
+    nameless = [(1, position, None) for position in range(1, 21)]
+    assert_rows(warehouse.read(intake.UNPLACED_COLUMNS), nameless + unplaced)

@@ -43,7 +43,7 @@ def test_analyses_read_a_warehouse_as_well(spark, built, awkward, job):
 
 
 def test_a_query_on_the_view_joins_only_the_dimensions_it_uses(built):
-    plan = final_plan(gold.flat_view(built).groupBy("decade").sum("total_sales"))
+    plan = final_plan(gold.flat_view(built, ["decade", "total_sales"]))
     assert plan.count("Join") == 1
 
 

@@ -70,6 +70,15 @@ def test_short_and_long_records_are_padded_and_cut(spark, tmp_path):
     assert rows_of(records) == [("1", None), ("1", "2"), ("1", "open"), ("x", None)]
 
 
+def test_no_number_of_surplus_fields_fails_a_load(spark, tmp_path):
+    surplus = ",x" * 21_000
+    (tmp_path / "1.csv").write_text(f'\f\na,b\n1,"2,""3"{surplus}\n\x1a\n4,5"{surplus}\n\x00 \x1a')
+    records = landing.csv_scan(spark, str(tmp_path), ("a", "b")).drop("file_id")
+    assert rows_of(records) == [("1", '2,"3'), ("4", '5"')]
+    numbered = landing.numbered_lines(landing.list_files(spark, str(tmp_path)), str(tmp_path))
+    assert rows_of(numbered, ["line_no"]) == [(3,), (5,)]
+
+
 def test_lines_are_kept_as_they_were_written(spark, tmp_path):
     lines = ['"a","b', ' "" ', '""', "\\", "#x", "," * 30_000, "a\0b"]
     (tmp_path / "1.csv").write_text("\r\n".join([HEADER, *lines]))
@@ -89,6 +98,6 @@ def test_older_files_are_not_opened(spark, tmp_path):
     (tmp_path / "2.csv").write_text("n\nnew")
     os.utime(tmp_path / "1.csv.gz", (99, 99))
     os.utime(tmp_path / "2.csv", (100, 100))
-    records = landing.csv_scan(spark, str(tmp_path), ("n",))
+    records = landing.line_scan(spark, str(tmp_path))
     assert rows_of(landing.modified_since(records, 100)) == [(2, "new")]
     assert rows_of(landing.modified_since(records, None)) == []

@@ -1,12 +1,10 @@
-from ludomart.operators.joins import is_small
 from ludomart.sources.lookups import Lookups
 from tests.support import rows_of
 
 
-def test_the_built_in_lists_have_unique_keys_and_a_known_size(spark):
+def test_the_built_in_lists_have_unique_keys(spark):
     lookups = Lookups.standard(spark)
     names = dict(rows_of(lookups.platforms, ["platform_code", "platform"]))
     assert len(names) == lookups.platforms.count() == 72
     assert names["XS"] == names["Series"]
     assert len(dict(rows_of(lookups.aliases))) == lookups.aliases.count()
-    assert is_small(lookups.platforms) and is_small(lookups.aliases)

@@ -1,11 +1,13 @@
+from contextlib import suppress
+from functools import partial
 from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
-from ludomart.operators import joins
-from ludomart.sources.warehouse import Warehouse
+from ludomart.runtime.session import concurrently
+from ludomart.sources.warehouse import ConcurrentWriteError, Warehouse
 from tests.support import assert_rows, final_plan, rows_of
 
 TABLE = "layer.table"
@@ -49,21 +51,46 @@ def test_rows_of_another_shape_or_format_are_refused(spark, warehouse):
         warehouse.appended(Warehouse(spark, warehouse.root, "orc").stage(TABLE, spark.range(1)))
 
 
-def test_upserts_spare_the_table_until_the_patch_is_large(spark, warehouse, monkeypatch):
+def test_an_upsert_touches_only_its_buckets_and_leaves_no_replaced_row(spark):
     def rows(count, edition):
         key = F.nullifzero("id").alias("key")
         value = F.hash("id", F.lit(edition)).alias("value")
         return spark.range(count, numPartitions=1).select(key, value)
 
-    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 10_000)
-    expected = dict(rows_of(warehouse.overwrite(TABLE, rows(10_000, 0))))
-    for edition, (count, spared) in enumerate([(20, True), (10, True), (11_000, False), (5, True)]):
-        changes, before = rows(count, edition + 1), warehouse.versions()[TABLE]
+    warehouse = Warehouse(spark, bucket_by={TABLE: "key"}, buckets=16)
+    expected = dict(rows_of(warehouse.overwrite(TABLE, rows(1000, 0))))
+    for edition, (count, touched) in enumerate([(1, 1), (0, 0), (1100, 16)]):
+        changes, before = rows(count, edition + 1), set(warehouse.read(TABLE).inputFiles())
+        assert len(warehouse.find_near(TABLE, changes).inputFiles()) == touched
         warehouse.publish(warehouse.stage_upsert(TABLE, changes, ["key"]))
         expected |= rows_of(changes)
-        assert_rows(warehouse.read(TABLE), expected.items())
-        assert (warehouse.versions()[TABLE].folders == before.folders) == spared
-        assert "Exchange hash" not in final_plan(warehouse.read(TABLE))
+        files = warehouse.read(TABLE).inputFiles()
+        assert len(before - set(files)) == touched
+        assert_rows(spark.read.parquet(*files), expected.items())
+
+    warehouse.publish(warehouse.stage_upsert(TABLE, rows(0, 0), ["key"], removed=rows(1100, 0)))
+    assert warehouse.read(TABLE).isEmpty()
+
+
+def test_of_rival_writers_none_is_lost_without_an_error(spark, warehouse):
+    def publish_many(writer):
+        own, published = Warehouse(spark, warehouse.root), []
+        for note in (f"{writer} {number}" for number in range(12)):
+            with suppress(ConcurrentWriteError):
+                own.publish(**{note: True})
+                published.append(note)
+        return published
+
+    published = sum(concurrently(spark, *[partial(publish_many, name) for name in "abcd"]), [])
+    assert published and all(map(warehouse.note, published))
+
+
+def test_a_change_to_a_table_that_has_moved_on_is_refused(spark, warehouse):
+    warehouse.overwrite(TABLE, spark.range(3))
+    outdated = warehouse.stage_upsert(TABLE, spark.range(1), ["id"])
+    warehouse.overwrite(TABLE, spark.range(5))
+    with pytest.raises(ConcurrentWriteError, match="has changed"):
+        warehouse.publish(outdated)
 
 
 def test_a_partitioned_table_keeps_its_columns_and_prunes_its_folders(spark, tmp_path):
@@ -84,9 +111,10 @@ def test_the_detail_counts_only_current_data_files(spark, warehouse):
 
 
 def test_replaced_and_unpublished_folders_are_unused(spark, warehouse):
-    replaced, abandoned, current = (warehouse.stage(TABLE, spark.range(3)) for _ in range(3))
+    replaced, abandoned = (warehouse.stage(TABLE, spark.range(30)) for _ in range(2))
     warehouse.publish(replaced)
-    warehouse.publish(current)
-    warehouse.publish(warehouse.stage_upsert(TABLE, spark.range(1), ["id"]))
-    unused = [f"{warehouse.root}/{folder}" for folder in replaced.folders + abandoned.folders]
-    assert warehouse.unused_folders() == sorted(unused)
+    warehouse.publish(in_buckets := warehouse.stage_upsert(TABLE, spark.range(1), ["id"]))
+    warehouse.publish(current := warehouse.stage_upsert(TABLE, spark.range(1), ["id"]))
+    (old_bucket,) = set(in_buckets.folders) - set(current.folders)
+    unused = [*replaced.folders, *abandoned.folders, old_bucket]
+    assert warehouse.unused_folders() == sorted(f"{warehouse.root}/{folder}" for folder in unused)

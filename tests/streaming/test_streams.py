@@ -4,6 +4,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from ludomart.jobs.streams import stream_bronze_ingest
 from ludomart.schema import BRONZE_SALES
 from ludomart.sources import feed, landing
 from ludomart.streaming.batches import apply_once
@@ -74,6 +75,11 @@ def test_a_running_stream_takes_files_as_they_arrive(spark, warehouse, inbox):
         stream.stop()
 
 
+def test_a_backfill_that_is_repeated_adds_no_record_twice(spark, warehouse, awkward):
+    first, second = (stream_bronze_ingest(spark, awkward, warehouse.root) for _ in range(2))
+    assert_rows(second, first)
+
+
 def test_a_replaced_record_leaves_its_decade(warehouse, send):
     send(track_decade_leaders, {"total_sales": "1", "release_date": "05-05-1995"})
     assert rows_of(warehouse.read(DECADE_LEADERS)) == [("1990", 1, "Alpha", 1, 1.0)]

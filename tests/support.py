@@ -10,21 +10,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from ludomart.jobs.sql import statement
 
-INPUT_TABLES = (
-    "game_listings",
-    "listing_updates",
-    "export_files",
-    "source_files",
-    "platform_map",
-    "publisher_aliases",
-)
-
 
 def run_sql(folder: str | Path, sql: str) -> pa.Table:
     """The result of a DuckDB statement over the input tables in a folder."""
     with duckdb.connect() as database:
-        for table in INPUT_TABLES:
-            database.execute(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")
+        for table in Path(folder).glob("*.parquet"):
+            database.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
         return database.sql(sql).to_arrow_table()
 
 

@@ -53,11 +53,11 @@ def test_loading_a_folder_twice_leaves_its_records_once(warehouse, inbox, intake
 
 
 def test_new_files_reach_the_answers_without_a_rewrite(warehouse, inbox, capsys):
-    main(["run", inbox, warehouse.root, "--intake", "new", "--wide-ids"])
+    main(["run", inbox, warehouse.root, "--intake", "new", "--wide-ids", "--buckets", "64"])
     first_fact = warehouse.versions()[FACT_SALES]
     Path(inbox, "later.csv").write_text(csv_text([{**RECORD, "title": "Quest 2"}]))
     main(["run", inbox, warehouse.root, "--intake", "new"])
-    assert warehouse.versions()[FACT_SALES].folders == first_fact.folders
+    assert set(warehouse.versions()[FACT_SALES].folders) > set(first_fact.folders)
     assert rows_of(warehouse.read("answer.regional_sales_by_decade"), ["total_sales"]) == [(3.0,)]
 
     main(["tables", warehouse.root])
@@ -104,6 +104,18 @@ def test_a_verified_run_refuses_a_file_that_the_catalogue_lacks(warehouse, inbox
     assert warehouse.read(FACT_SALES).isEmpty()
 
 
+def test_a_single_file_is_surveyed(spark, inbox, capsys):
+    main(["survey", f"{inbox}/game sales.csv"])
+    assert re.search(r"img,title.*\| *true\| *\| *1\|", capsys.readouterr().out)
+
+
+def test_a_withdrawn_file_leaves_the_answers(warehouse, inbox):
+    Path(inbox, "7.csv").write_text(csv_text([{**RECORD, "total_sales": "9"}]))
+    main(["run", inbox, warehouse.root])
+    main(["withdraw", warehouse.root, "7"])
+    assert rows_of(warehouse.read("answer.regional_sales_by_decade"), ["total_sales"]) == [(1.5,)]
+
+
 def test_options_that_cannot_work_are_refused():
     with pytest.raises(SystemExit, match="needs the checksums"):
         main(["run", "in", "out", "--intake", "verified"])
