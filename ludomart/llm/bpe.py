@@ -68,6 +68,8 @@ def word_table(docs: DataFrame, tokenizer: str) -> DataFrame:
             for start in range(0, len(batch), _WORDS_PER_CALL):
                 rows = batch.slice(start, _WORDS_PER_CALL)
                 yield rows.append_column("ids", _encode_each(loaded, rows["word"]))
+        del loaded
+        release_memory()
 
     counts = count_words(docs, lambda texts: _words(texts)[0])
     return counts.mapInArrow(encode_words, "word string, count bigint, ids array<int>")

@@ -64,8 +64,10 @@ def spans(sizes: np.ndarray, limit: int) -> Iterator[slice]:
 
 def release_memory() -> None:
     """Hand freed memory back. A worker outlives its task, and would otherwise keep its peak."""
-    pa.default_memory_pool().release_unused()
-    pa.system_memory_pool().release_unused()
+    # PyArrow only ever releases its current pool. The system's pool is also NumPy's.
+    for pool in (pa.system_memory_pool(), pa.default_memory_pool()):
+        pa.set_memory_pool(pool)
+        pool.release_unused()
 
 
 def whole_runs(
