@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 
 from ludomart.llm.documents import Carried, column, row_key, whole_text
 from ludomart.operators.aggregates import grouped_measures
-from ludomart.operators.joins import summary_enrich
+from ludomart.operators.joins import lookup_enrich, summary_enrich
 from ludomart.runtime.scratch import materialize
 
+# Distribution functions with more steps than this in all are joined, but for the largest sources.
+MAX_BROADCAST_STEPS = 1_000_000
+
 # Counts further from the mean than this many standard deviations, plus this many copies, are
 # less likely than one step of the 53-bit draw.
 _REACH = 10
@@ -74,8 +77,12 @@ def replicate(
         F.xxhash64(F.lit(seed), row_key()).alias("draw"),
         *carried.packed(),
     )
-    tables = _poisson_tables(rates)
-    rated = summary_enrich(seeded, tables, "source", {"fewest": None, "cdf": None}, "documents")
+    tables, wanted = materialize(_poisson_tables(rates), "rates"), dict.fromkeys(["fewest", "cdf"])
+    (steps,) = tables.agg(F.sum(F.size("cdf"))).first()
+    if (steps or 0) <= MAX_BROADCAST_STEPS:
+        rated = lookup_enrich(seeded, F.broadcast(tables), "source", wanted)
+    else:
+        rated = summary_enrich(seeded, tables, "source", wanted, size="documents")
 
     uniform = F.shiftrightunsigned("draw", 11) / float(1 << 53)
     count = F.col("fewest") + F.size(F.filter("cdf", lambda reached: reached <= uniform))

@@ -1,9 +1,9 @@
 """The jobs and the pipeline, from a folder of tables to their results."""
 
+import os
 import random
 from collections import Counter
 
-import duckdb
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -12,7 +12,7 @@ import corpus_pipeline
 from ludomart.llm import jobs, sql
 from ludomart.runtime.scratch import materialize
 from tests.llm.corpora import documents, prose, with_clashing_columns
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, rows_of, run_sql
 
 TABLES = ("documents", "labels", "pages", "embeddings")
 
@@ -46,17 +46,20 @@ def test_empty_tables_give_an_empty_result(spark, no_tables, job):
 
 
 @pytest.mark.parametrize(
-    ("job", "table", "statement"),
-    [
-        (jobs.exact_duplicates, "documents", sql.EXACT_DUPLICATES),
-        (jobs.warc_round_trip, "pages", sql.ARCHIVED_PAGES),
-    ],
+    ("job", "statement"),
+    [(jobs.exact_duplicates, sql.EXACT_DUPLICATES), (jobs.warc_round_trip, sql.ARCHIVED_PAGES)],
     ids=["exact_duplicates", "warc_round_trip"],
 )
-def test_a_job_returns_what_its_sql_states(spark, medium, job, table, statement):
-    with duckdb.connect() as database:
-        database.execute(f"CREATE VIEW {table} AS FROM '{medium}/{table}.parquet'")
-        assert_rows(job(spark, medium), rows_of(database.sql(statement).to_arrow_table()))
+def test_a_job_returns_what_its_sql_states(spark, medium, job, statement):
+    assert_rows(job(spark, medium), rows_of(run_sql(medium, statement)))
+
+
+def test_held_out_toxic_documents_are_caught_and_clean_ones_spared(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    scored = jobs.toxicity_scores(spark, folder).where("held_out")
+    judged = scored.join(jobs.read_table(spark, folder, "labels"), "doc_id")
+    flagged = dict(rows_of(judged.groupBy("toxic").avg("predicted")))
+    assert flagged[1] > 0.9 and flagged[0] < 0.05
 
 
 def test_held_out_languages_are_predicted(spark, medium):

@@ -60,7 +60,9 @@ def test_the_order_is_random_and_depends_on_the_seed_alone(spark, docs):
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_odd_rows_are_copied_whole(odd_docs, odd_rows):
+@pytest.mark.parametrize("broadcast_steps", [0, 10**6])
+def test_odd_rows_are_copied_whole(odd_docs, odd_rows, monkeypatch, broadcast_steps):
+    monkeypatch.setattr(mixing, "MAX_BROADCAST_STEPS", broadcast_steps)
     mixture = mixing.mix(odd_docs, mixing.temperature_weights(1), 10**7, numbered=False).toArrow()
     assert mixture.column_names == odd_docs.columns
     assert set(rows_of(mixture, ["doc_id", "text", "lang", "source"])) == set(odd_rows)
