@@ -80,7 +80,8 @@ def encode(docs: DataFrame, tokenizer: str, broadcast_words: int = 1 << 19) -> D
 
     `id_bytes` holds the same ids as little-endian 32-bit numbers, as training loaders read them.
     Nothing is added, padded or cut off; the strings of special tokens become those tokens.
-    An empty or null text has no ids. Each of several repeated rows gets all its ids.
+    An empty or null text has no ids. Each of several repeated rows gets all its ids, and no rows
+    give none. Other columns pass through, unless they have one of the two new names.
 
     Up to `broadcast_words` words are broadcast. Texts then cross the shuffle as their words'
     places in that list, under two bytes a word, and meet the ids of their other words there.
@@ -122,7 +123,8 @@ def decode(rows: DataFrame, tokenizer: str) -> DataFrame:
 
     A row's distinct ids are joined to the broadcast table of pieces. That leaves them together,
     so the text is spelled out in the same task, without a shuffle. An id that is null or not in
-    the vocabulary is skipped, and an empty or null list gives the empty text.
+    the vocabulary is skipped, and an empty or null list gives the empty text. Every row stays,
+    with all its other columns but one called `decoded`.
     """
     loaded = Tokenizer.from_str(_definition(tokenizer))
     vocabulary, decoder = loaded.get_vocab(), loaded.decoder

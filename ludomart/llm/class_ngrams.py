@@ -152,8 +152,10 @@ def score(docs: DataFrame, model: ClassModel) -> DataFrame:
     """One row per document: `doc_id`, `n_tokens`, `n_known`, `base_score`, `score`, `perplexity`.
 
     `score` is the log10 probability of the text, and `base_score` that under add-half unigram
-    counts, as a yardstick. An empty or null text has one token, its end. The texts are read once
-    and not shuffled; only their rare words are.
+    counts, as a yardstick. The texts are read once and not shuffled; only their rare words are.
+
+    An empty or null text has one token, its end, and a long one is scored whole. Repeated rows
+    and null ids each get their row, other columns are ignored, and no rows give none.
     """
     partial = docs.select("doc_id", _partial_score(model).alias("partial"))
     numbered = partial.select(F.monotonically_increasing_id().alias("row"), "doc_id", "partial.*")

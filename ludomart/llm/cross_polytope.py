@@ -23,8 +23,8 @@ _NUMBERS_PER_STEP = 1 << 17
 class CrossPolytopeHash:
     """Hash `tables`, each keyed by `hashes` axes, in each of which a vector has `probes` buckets.
 
-    A table has `128**hashes` buckets. The defaults find 99% of the pairs at a cosine of 0.93,
-    and suit groups of up to about a hundred million vectors. For each factor of a hundred beyond
+    A table has `128**hashes` buckets. The defaults find over 97% of the pairs at a cosine of
+    0.93, and suit groups of up to about ten million vectors. For each factor of a hundred beyond
     that, add a hash and double the tables.
     """
 

@@ -71,8 +71,8 @@ class DigestIndex:
         Gives `doc_id`, the `keep_id` of the row that stays, the `group_size` of equal texts in
         this batch, `kept` and `text_sha256`. A text of an earlier batch beats all its copies.
         Within a batch the row with the most characters stays, then the smallest id, nulls last,
-        and of repeated rows exactly one. A named `batch` can be admitted again after a failure,
-        with the same result.
+        and of repeated rows exactly one. Other columns are ignored, and an empty batch changes
+        nothing. A named `batch` can be admitted again after a failure, with the same result.
         """
         return self._verdicts(docs, batch).select(
             "key.doc_id",

@@ -41,7 +41,8 @@ def near_duplicate_vectors(
 
     Only vectors with the same label and length are compared. One that is null, zero or without
     a label, or that has a null or non-finite component, links with nothing. Repeated rows link
-    with each other, and are kept or not together. A null id is the greatest.
+    with each other, and are kept or not together. A null id is the greatest. Other columns are
+    ignored, and no rows give none.
     """
     if not -1 < threshold <= 1:
         raise ValueError("the threshold is a cosine")

@@ -107,7 +107,8 @@ def identify(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
 
     The score is the corrected share of the text's n-grams that the language contains, from 0 to
     1, and the margin its lead over the next. Ties go to the first name. A null text, one without
-    a letter, and any text if no language was learned, is `und` with score 0.
+    a letter, and any text if no language was learned, is `und` with score 0. Every row stays,
+    repeated ones too, with all its columns but those that have one of the three new names.
     """
 
     def predict(texts: pa.Array) -> pa.Array:

@@ -104,7 +104,12 @@ def mix(
     seed: int = 0,
     numbered: bool = True,
 ) -> DataFrame:
-    """`replicate` documents so that each `source` has its weight of the bytes of text."""
+    """`replicate` documents so that each `source` has its weight of the bytes of text.
+
+    Null is a source like any other. An empty or null text weighs nothing, but is repeated with
+    the rest of its source; a source without any text is left out, and no rows give none. All
+    columns pass through whole, unless they have the name of an added one.
+    """
     rates = repetition_rates(source_sizes(docs), weights, total)
     return replicate(docs, rates, seed=seed, numbered=numbered)
 

@@ -36,7 +36,8 @@ def hilbert_shards(
     Shards differ by one row at most. With a `weight`, such as a size in bytes, they are even in
     that instead, to within the heaviest row; a weight that is null or under 1 counts as 1.
     Rows in one cell are ordered by id and content, so a crowded cell spans tasks and shards.
-    With fewer rows than shards, some stay empty.
+    Repeated rows get a slot each. With fewer rows than shards, or none, shards stay empty.
+    All columns pass through whole, unless they have one of the three new names.
     """
     if shards < 1 or not 0 < bits <= 16 or not 0 < bits * len(dimensions) < 64:
         raise ValueError("need a shard, a dimension, at most 16 bits for each and 63 for all")

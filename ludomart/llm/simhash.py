@@ -55,6 +55,8 @@ def near_duplicate_groups(
 
     That is the smallest id reached through fingerprints that differ in `max_distance` bits at
     most; it is null only if the whole group has no id. Empty and null texts form one group.
+    Repeated rows each get their row, other columns are ignored, and no rows give none.
+
     `segments` and `tile_size` change only the cost. Segments should be about as long as the
     base-2 logarithm of the number of documents, so two suit billions.
     """
@@ -74,7 +76,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One whole document of each of the `near_duplicate_groups`: the smallest id, nulls last.
 
-    Of rows that share that id, the same one stays in every run.
+    Of rows that share that id, the same one stays in every run. All columns pass through.
     """
     rows = _grouped(docs, shingle_words, max_distance, segments, tile_size)
     return keep_rows(docs, rows.where(F.col("key") == F.col("group_first")))

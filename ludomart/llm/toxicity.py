@@ -126,7 +126,9 @@ def train(
 def score(docs: DataFrame, machine: KernelMachine, threshold: float = THRESHOLD) -> DataFrame:
     """The documents with a `score` from 0 to 1, and `predicted`: 1 if it reaches the threshold.
 
-    This takes one pass and no shuffle. A text without words, such as a null one, scores 0.
+    This takes one pass and no shuffle. A text without words, such as a null one, scores 0, and a
+    long one is judged to its end. Every row stays, repeated ones too, with all its columns but
+    those that have one of the two new names.
     """
     scores = _scores(machine)
     return docs.withColumns({"score": scores, "predicted": (scores >= threshold).cast("int")})

@@ -57,8 +57,9 @@ def page_chunks(
 
     Of pages with the same payload of `least_revisit_bytes` or more, the one with the smallest
     id, nulls last, is the response and the others revisit it; that holds for repeated rows too.
-    Null html is an empty payload and a null url is `about:blank`. Each task passes on one copy
-    of a payload at most, so a page that was fetched very often is not a hot key.
+    Null html is an empty payload and a null url is `about:blank`. Other columns are ignored, and
+    no rows give no chunks. Each task passes on one copy of a payload at most, so a page that was
+    fetched very often is not a hot key.
     """
     payload = F.coalesce("html", F.lit("")).cast("binary")
     url = F.coalesce(F.nullif("url", F.lit("")), F.lit("about:blank"))
