@@ -2,6 +2,10 @@
 
 Each stage takes all documents that the one before kept. Its result is stored as Parquet in the
 shared working space and read again, so a lost executor never costs more than part of one stage.
+
+In every stage a null text counts as empty, texts are used whole, and no rows give none. The first
+four return exactly the columns that they get, whatever their names. Of repeated rows one passes
+exact deduplication, and ties go to the smallest id, nulls last.
 """
 
 from pyspark.sql import DataFrame, SparkSession
