@@ -1,8 +1,10 @@
 """Jobs on a few made-up listings, against results that were worked out by hand."""
 
+from datetime import date, timedelta
+
 import pytest
 
-from ludomart.jobs import all_jobs, market, models, quality
+from ludomart.jobs import all_jobs, charts, market, models, quality
 from ludomart.runtime.session import temporary_settings
 from tests import catalogues
 from tests.support import assert_rows, rows_of
@@ -17,6 +19,9 @@ LISTINGS = [
     ("Cog", "a1", "Misc", "Unknown", None, "6", None, "0.1", None, None),
 ]
 
+# The day, title and total sales of updates that are otherwise the record of "Bop".
+UPDATES = [(0, "Bop", "2"), (0, "Dot", "0.1"), (2, "Bop", "0.2")]
+
 # For each job, some columns of its result and all its rows.
 EXPECTED = {
     "regional_sales_by_decade": (
@@ -68,6 +73,36 @@ EXPECTED = {
         "title gap problem",
         [("Ace", 0.255, "total_higher"), ("Bop", -0.05, "total_lower"), ("Cog", None, "no_total")],
     ),
+    "regional_genre_mix": (
+        "decade region genre share_pct",
+        [("2000", "NA", "Flight", 1e2), ("2000", "JP", "Flight", 1e2), ("2010", "JP", "Misc", 1e2)]
+        + [("2010", "NA", "Flight", 300 / 3.45), ("2010", "NA", "Misc", 45 / 3.45)],
+    ),
+    "report_stacked_regions": (
+        "decade position base",
+        [("2000", 1, 0.0), ("2000", 2, 0.5), ("2000", 3, 0.8), ("2000", 4, 0.8)]
+        + [("2010", 1, 0.0), ("2010", 2, 3.5), ("2010", 3, 4.1), ("2010", 4, 4.1)],
+    ),
+    "coverage_by_year": (
+        "year_id listings titles with_sales sales_coverage_pct",
+        [(2009, 1, 1, 1, 1e2), (2010, 2, 2, 2, 1e2), (None, 1, 1, 0, 0.0)],
+    ),
+    "duplicate_conflicts": (
+        "title copies files versions conflicting_columns max_sales kept_sales",
+        [("Ace", 2, 1, 2, "critic_score,total_sales,na_sales,jp_sales", 7.0, 1.005)],
+    ),
+    "developer_conflicts": (
+        "title developers chosen_developer commonest_developer overridden_rows",
+        [("Ace", 2, "Lark", "Lark", 1)],
+    ),
+    "silver_change_feed": (
+        "title change_type changed_columns old_sales new_sales",
+        [("Bop", "update", "total_sales", 1.0, 2.0), ("Dot", "insert", None, None, 0.1)],
+    ),
+    "reported_sales_by_day": (
+        "day listings restatements reported_sales",
+        [(date(2025, 4, 1), 2, 0, 2.1), (date(2025, 4, 3), 2, 1, 0.3)],
+    ),
     "source_file_scorecard": (
         "is_listed raw_rows surviving_rows surviving_sales",
         [(False, 5, 4, 5.005)],
@@ -75,14 +110,24 @@ EXPECTED = {
 }
 
 
-def write(folder, records):
-    lists = {"platform_map": catalogues.PLATFORMS, "publisher_aliases": catalogues.ALIASES}
-    return catalogues.write(folder, game_listings=[{"file_id": 1} | r for r in records], **lists)
+def write(folder, records, updates=()):
+    return catalogues.write(
+        folder,
+        game_listings=[{"file_id": 1} | record for record in records],
+        listing_updates=updates,
+        platform_map=catalogues.PLATFORMS,
+        publisher_aliases=catalogues.ALIASES,
+    )
 
 
 @pytest.fixture(scope="module")
 def example(tmp_path_factory):
-    return write(tmp_path_factory.mktemp("example"), [dict(zip(COLUMNS, r)) for r in LISTINGS])
+    records, updates = [dict(zip(COLUMNS, values)) for values in LISTINGS], []
+    for number, (day, title, sales) in enumerate(UPDATES):
+        times = dict.fromkeys(["changed_at", "received_at"], catalogues.APRIL + timedelta(day))
+        changes = {"update_id": number, "title": title, "total_sales": sales}
+        updates.append(records[3] | times | changes)
+    return write(tmp_path_factory.mktemp("example"), records, updates)
 
 
 @pytest.mark.parametrize("name", EXPECTED)
@@ -91,6 +136,16 @@ def test_a_job_gives_the_worked_result(spark, example, name):
     assert_rows(rows_of(all_jobs()[name](spark, example), columns.split()), rows)
 
 
+def test_the_chart_of_nulls_starts_with_the_fullest_of_the_emptiest_columns(spark, example):
+    bars = sorted(rows_of(charts.report_null_columns(spark, example)))
+    assert [(name, label) for _, name, _, label in bars[:4]] == [
+        ("developer", "25.0%"),
+        ("publisher", "25.0%"),
+        ("jp_sales", "50.0%"),
+        ("checksum_sha256", "100.0%"),
+    ]
+
+
 def test_the_cube_counts_a_title_once_in_a_subtotal(spark, example):
     totals = market.sales_cube(spark, example).where("level >= 6")
     expected = [("Flight", 2, 1, 4.005), ("Misc", 2, 2, 1.0), (None, 4, 3, 5.005)]
