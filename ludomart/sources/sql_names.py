@@ -59,5 +59,7 @@ def alias(spark: SparkSession, short: str, name: str) -> None:
 
 def _drop(spark: SparkSession, name: str) -> None:
     if spark.catalog.tableExists(name):
-        kind = "VIEW" if spark.catalog.getTable(name).tableType == "VIEW" else "TABLE"
-        spark.sql(f"DROP {kind} {name}")
+        kind = spark.catalog.getTable(name).tableType
+        if kind == "MANAGED":
+            raise ValueError(f"{name} is a managed table, whose files would go with its name")
+        spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {name}")

@@ -93,6 +93,14 @@ def test_a_change_to_a_table_that_has_moved_on_is_refused(spark, warehouse):
         warehouse.publish(outdated)
 
 
+def test_a_managed_table_of_the_same_name_is_left_alone(spark, tmp_path):
+    spark.sql(f"CREATE DATABASE taken_layer LOCATION '{tmp_path}'")
+    spark.range(2).write.saveAsTable(f"taken_{TABLE}")
+    with pytest.raises(ValueError, match="managed table"):
+        Warehouse(spark, name="taken").overwrite(TABLE, spark.range(3))
+    assert spark.table(f"taken_{TABLE}").count() == 2
+
+
 def test_a_partitioned_table_keeps_its_columns_and_prunes_its_folders(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path), "orc", partition_by={TABLE: ["year"]})
     rows = spark.createDataFrame([(1999, "a"), (None, "b")], "year int, name string")
