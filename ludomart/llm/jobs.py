@@ -24,7 +24,6 @@ from ludomart.llm import (
 )
 from ludomart.llm.digest_index import DigestIndex
 from ludomart.llm.documents import in_fold, whole_text
-from ludomart.llm.string_kernel import KernelMachine
 from ludomart.llm.words import PIECE_BYTES
 from ludomart.runtime.scratch import scratch_path
 
@@ -60,11 +59,11 @@ def standard_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
-def toxicity_machine(spark: SparkSession, folder: str) -> KernelMachine:
+def toxicity_machine(spark: SparkSession, folder: str) -> toxicity.Classifier:
     """Learn toxicity from the sentences of the labelled documents that are not held out."""
     labels = read_table(spark, folder, "labels").where(~in_fold(*CLASSIFIER_FOLD))
     texts = toxicity.labelled_sample(read_table(spark, folder, "documents"), labels)
-    return toxicity.train(toxicity.label_sentences(texts))
+    return toxicity.calibrate(toxicity.train(toxicity.label_sentences(texts)), texts)
 
 
 def class_ngram_scores(spark: SparkSession, folder: str) -> DataFrame:

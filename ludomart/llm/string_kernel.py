@@ -123,24 +123,28 @@ def fit_machine(
     whitening = eigenvectors[:, usable] / np.sqrt(eigenvalues[usable])
     mapped = np.ones((len(strings), usable.sum() + 1), np.float32)
     np.matmul(kernel.matrix(strings, landmarks), whitening, out=mapped[:, :-1])
-    weights = _squared_hinge_minimum(mapped, np.sign(costs), np.abs(costs))
+    weights = fit_linear(mapped, costs, np.zeros(mapped.shape[1]))
     return KernelMachine(kernel, landmarks, whitening @ weights[:-1], float(weights[-1]))
 
 
-def _squared_hinge_minimum(points: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> np.ndarray:
-    """A linear machine by Newton's method in the primal (Keerthi and DeCoste, 2005)."""
+def fit_linear(points: np.ndarray, costs: np.ndarray, prior: np.ndarray) -> np.ndarray:
+    """A linear machine by Newton's method in the primal (Keerthi and DeCoste, 2005).
+
+    The weights leave the `prior` only as far as the squared hinge loss of the points asks.
+    """
+    signs, costs = np.sign(costs), np.abs(costs)
 
     def shortfalls(weights: np.ndarray) -> np.ndarray:
         return np.maximum(1 - signs * (points @ weights.astype(np.float32)), 0)
 
     def objective(weights: np.ndarray) -> float:
-        return weights @ weights + costs @ shortfalls(weights) ** 2
+        return np.sum((weights - prior) ** 2) + costs @ shortfalls(weights) ** 2
 
-    weights = np.zeros(points.shape[1])
+    weights = prior
     for _ in range(_MAX_NEWTON_STEPS):
         short = shortfalls(weights)
         active = points[short > 0]
-        slope = weights - (costs * signs * short)[short > 0].astype(np.float32) @ active
+        slope = weights - prior - (costs * signs * short)[short > 0].astype(np.float32) @ active
         active *= np.sqrt(costs[short > 0, None])
         step = np.linalg.solve(np.eye(len(weights)) + active.T @ active, slope)
         better = min((weights - step / 2**halvings for halvings in range(8)), key=objective)

@@ -5,10 +5,15 @@ its worst word, a text that of its worst sentence, and training alternates betwe
 machine and choosing the word that answers for each toxic sentence (Andrews, Tsochantaridis and
 Hofmann, 2002). Hostility that lies in no single word is beyond this model.
 
+Some insults have harmless uses too, and a long text is bound to contain one. `calibrate` learns
+from whole labelled texts how to weigh the worst word against the density of hostile words.
+
 Case and punctuation inside a word are ignored and spaced-out letters are joined. The kernel
 itself tolerates inserted, doubled and missing letters.
 """
 
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -17,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ludomart.llm.documents import whole_text
 from ludomart.llm.runs import as_lists, bounds_from, flattened, owners, reduce_runs
-from ludomart.llm.string_kernel import KernelMachine, SubsequenceKernel, fit_machine
+from ludomart.llm.string_kernel import KernelMachine, SubsequenceKernel, fit_linear, fit_machine
 from ludomart.llm.words import count_words, distinct, per_text, split_words
 from ludomart.operators.aggregates import grouped_measures
 from ludomart.operators.ranking import top_k
@@ -36,6 +41,26 @@ _STEEPNESS = 4.0
 _SENTENCE_BREAK = r"(?<=[.!?])(?<!\b\p{L}\.)\s+|\n"
 _LEAST_SPACED_LETTERS = 3
 
+# Words that begin alike pool their evidence, since each form of an insult may be rare. The stems
+# of a whole language or topic can lean to toxic texts by chance, so a stem must beat higher odds.
+_STEM_LENGTHS = (3, 4, 5, 6)
+_STEM_ODDS = 3
+
+# Words count as hostile from this margin on; one insult in so many words is full density.
+_LEAST_HOSTILE_MARGIN = -0.5
+_WORDS_PER_INSULT = 100
+
+
+@dataclass(frozen=True)
+class Classifier:
+    """A machine for words, and the weights that make a text's margin out of its words' margins.
+
+    They are those of the worst word, of the density of hostile words, and a constant.
+    """
+
+    machine: KernelMachine
+    pooling: tuple[float, ...] = (1.0, 0.0, 0.0)
+
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int = 50_000) -> DataFrame:
     """The `text` and `toxic` flag of at most `per_label` toxic and as many clean ids, by hash.
@@ -59,7 +84,8 @@ def label_sentences(texts: DataFrame, least_evidence: float = 6.5) -> DataFrame:
     All sentences of a clean text are clean. In a toxic text, a sentence is toxic if it has a word
     that tells toxic texts from clean ones, by a log-likelihood ratio of `least_evidence` and a
     third of that of the text's most telling word. Its other sentences are in doubt and left out.
-    Copies and near copies count once, so their ordinary words do not pass for insults.
+    A rare word may owe that to its stem. Copies and near copies count once, so their ordinary
+    words do not pass for insults.
     """
     toxic, clean = _by_label(texts)
     sentence = F.explode(F.split("text", _SENTENCE_BREAK)).alias("text")
@@ -91,7 +117,7 @@ def train(
     clean_words_per_fit: int = 2500,
     fits: int = 4,
     cost: float = 4.0,
-) -> KernelMachine:
+) -> Classifier:
     """Fit the machine to sentences with a `text` and a `toxic` flag; null flags are ignored.
 
     The fit sees a bounded sample: up to `max_toxic_sentences` distinct toxic sentences, chosen by
@@ -103,7 +129,7 @@ def train(
     clean_words = _count_words(clean)
     suspects, bounds, evidence = _toxic_sample(toxic, clean_words, max_toxic_sentences)
     if not len(suspects):
-        return KernelMachine(kernel, suspects, np.zeros(0), -1.0)
+        return Classifier(KernelMachine(kernel, suspects, np.zeros(0), -1.0))
     suspects, occurrences = distinct(suspects)
 
     suspicion, machine = evidence, None
@@ -120,23 +146,44 @@ def train(
         costs = cost * np.append(np.sqrt(blamed[most_blamed]), -np.sqrt(innocents["count"]))
         marks = pa.concat_arrays([culprits[: landmarks // 2], harmless]).unique()[:landmarks]
         machine = fit_machine(kernel, pa.concat_arrays([culprits, harmless]), costs, marks)
-    return machine
+    return Classifier(machine)
+
 
+def calibrate(model: Classifier, texts: DataFrame) -> Classifier:
+    """Fit the pooling to whole texts with a `text` and a `toxic` flag.
 
-def score(docs: DataFrame, machine: KernelMachine, threshold: float = THRESHOLD) -> DataFrame:
+    Where the worst word already tells them apart, it stays nearly as it is. Texts without a flag
+    or without words are ignored. Spark counts the others on a grid of under 100,000 cells.
+    """
+
+    def cells(texts: pa.Array) -> pa.Array:
+        worst, density = _hostility(texts, model.machine)
+        rounded = [np.clip(worst, -2, 2).round(2), density.round(2)]
+        wordless = pa.array(np.isinf(worst))
+        return pa.StructArray.from_arrays(rounded, ["worst", "density"], mask=wordless)
+
+    cell = per_text(cells, "worst double, density double").alias("cell")
+    counts = texts.groupBy(cell, F.col("toxic").cast("boolean")).count().collect()
+    known = sorted((at, n if toxic else -n) for at, toxic, n in counts if at and toxic is not None)
+    points = np.array([(*at, 1.0) for at, _ in known]).reshape(-1, len(model.pooling))
+    costs = np.array([cost for _, cost in known], float)
+    return Classifier(model.machine, tuple(fit_linear(points, costs, np.array(model.pooling))))
+
+
+def score(docs: DataFrame, model: Classifier, threshold: float = THRESHOLD) -> DataFrame:
     """The documents with a `score` from 0 to 1, and `predicted`: 1 if it reaches the threshold.
 
     This takes one pass and no shuffle. A text without words, such as a null one, scores 0, and a
     long one is judged to its end. Every row stays, repeated ones too, with all its columns but
     those that have one of the two new names.
     """
-    scores = _scores(machine)
+    scores = _scores(model)
     return docs.withColumns({"score": scores, "predicted": (scores >= threshold).cast("int")})
 
 
-def drop_toxic(docs: DataFrame, machine: KernelMachine, threshold: float = THRESHOLD) -> DataFrame:
+def drop_toxic(docs: DataFrame, model: Classifier, threshold: float = THRESHOLD) -> DataFrame:
     """The documents whose `score` is below the threshold, with their own columns."""
-    return docs.where(_scores(machine) < threshold)
+    return docs.where(_scores(model) < threshold)
 
 
 def plain_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -165,15 +212,28 @@ def _join_spaced_letters(
     return pa.concat_arrays([words, spelled.filter(long_enough)]), occurrences, bounds
 
 
-def _scores(machine: KernelMachine) -> Column:
+def _scores(model: Classifier) -> Column:
     def scores(texts: pa.Array) -> pa.Array:
-        words, occurrences, bounds = plain_words(texts)
-        worst = reduce_runs(np.maximum, machine.margins(words)[occurrences], bounds, -np.inf)
-        return pa.array((1 + np.tanh(_STEEPNESS * worst / 2)) / 2)
+        margins, density = _hostility(texts, model.machine)
+        worded = np.isfinite(margins)
+        pooled = np.column_stack([margins, density, np.ones(len(texts))])[worded] @ model.pooling
+        # A word that is beyond doubt is enough, however long the text.
+        margins[worded] = np.maximum(pooled, margins[worded] - 1)
+        return pa.array((1 + np.tanh(_STEEPNESS * margins / 2)) / 2)
 
     return per_text(scores, "double")
 
 
+def _hostility(texts: pa.Array, machine: KernelMachine) -> tuple[np.ndarray, np.ndarray]:
+    """The margin of each text's worst word, and the density of its hostile words, from 0 to 1."""
+    words, occurrences, bounds = plain_words(texts)
+    margins = machine.margins(words)
+    hostile = np.interp(margins, [_LEAST_HOSTILE_MARGIN, 1], [0, 1])
+    insults = reduce_runs(np.add, hostile[occurrences], bounds)
+    density = insults / np.maximum(np.diff(bounds) / _WORDS_PER_INSULT, 1)
+    return reduce_runs(np.maximum, margins[occurrences], bounds, -np.inf), np.minimum(density, 1)
+
+
 def _by_label(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The distinct toxic texts, and the clean ones."""
     rows = texts.select(whole_text(), F.col("toxic").cast("boolean")).toDF("text", "toxic")
@@ -197,18 +257,30 @@ def _count_words(texts: DataFrame) -> DataFrame:
 
 
 def _evidence(families: DataFrame, clean_words: DataFrame) -> DataFrame:
-    """For each `word` of toxic texts, the log-likelihood ratio that it favours them, or else 0."""
+    """Each `word` that favours toxic texts, with the `evidence` of that for it or for a stem."""
     uses = families.select("family", F.explode("words").alias("word"))
     toxic_words = grouped_measures(uses, ["word"], toxic=F.count_distinct("family"))
     (toxic_total,) = families.agg(F.sum(F.size("words"))).first()
     (clean_total,) = clean_words.agg(F.sum("count")).first()
-    usual = ((toxic_total or 0) + 1) / ((toxic_total or 0) + (clean_total or 0) + 2)
-
-    toxic, clean = F.col("toxic"), F.coalesce("count", F.lit(0))
+    odds = ((toxic_total or 0) + 1) / ((clean_total or 0) + 1)
+
+    both = {"toxic": F.zeroifnull(F.sum("toxic")), "count": F.zeroifnull(F.sum("count"))}
+    words = grouped_measures(union_all([toxic_words, clean_words]), ["word"], **both)
+    beginnings = F.array_distinct(F.array(*[F.substring("word", 1, n) for n in _STEM_LENGTHS]))
+    stemmed = words.withColumn("stem", F.explode(beginnings))
+    stems = grouped_measures(stemmed, ["stem"], **both)
+    stems = stems.select("stem", _log_likelihood_ratio(_STEM_ODDS * odds).alias("pooled"))
+    leaning = stemmed.withColumn("own", _log_likelihood_ratio(odds)).where("own > 0")
+    backed = leaning.join(stems.where("pooled > 0"), "stem", "left")
+    return grouped_measures(backed, ["word"], evidence=F.max(F.greatest("own", "pooled")))
+
+
+def _log_likelihood_ratio(odds: float) -> Column:
+    """How surely a row's `toxic` uses stand to its clean `count` at more than these odds, or 0."""
+    toxic, clean, usual = F.col("toxic"), F.col("count"), odds / (1 + odds)
     share = toxic / (toxic + clean)
     against = F.when(clean > 0, clean * F.log((1 - share) / (1 - usual))).otherwise(0.0)
-    ratio = F.when(share > usual, toxic * F.log(share / usual) + against).otherwise(0.0)
-    return toxic_words.join(clean_words, "word", "left").select("word", ratio.alias("evidence"))
+    return F.when(share > usual, toxic * F.log(share / usual) + against).otherwise(0.0)
 
 
 def _toxic_sample(
@@ -223,7 +295,7 @@ def _toxic_sample(
     bags = materialize(bags, "toxic-sentences")
 
     words = top_k(bags, ["family"], size).select("family", F.explode("words").alias("word"))
-    suspects = words.join(_evidence(bags, clean_words).where("evidence > 0"), "word").toArrow()
+    suspects = words.join(_evidence(bags, clean_words), "word").toArrow()
     suspects = suspects.sort_by([("family", "ascending"), ("word", "ascending")])
     bounds = bounds_from(np.unique(suspects["family"].to_numpy(), return_counts=True)[1])
     return suspects["word"].combine_chunks(), bounds, suspects["evidence"].to_numpy()

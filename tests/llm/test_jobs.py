@@ -54,12 +54,13 @@ def test_a_job_returns_what_its_sql_states(spark, medium, job, statement):
     assert_rows(job(spark, medium), rows_of(run_sql(medium, statement)))
 
 
-def test_held_out_toxic_documents_are_caught_and_clean_ones_spared(spark):
-    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+@pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
+def test_held_out_toxic_documents_are_caught_and_clean_ones_spared(spark, size):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], size)
     scored = jobs.toxicity_scores(spark, folder).where("held_out")
     judged = scored.join(jobs.read_table(spark, folder, "labels"), "doc_id")
     flagged = dict(rows_of(judged.groupBy("toxic").avg("predicted")))
-    assert flagged[1] > 0.9 and flagged[0] < 0.05
+    assert flagged[1] > 0.9 and flagged[0] < 0.015
 
 
 def test_held_out_languages_are_predicted(spark, medium):

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ludomart.llm import toxicity
-from ludomart.llm.string_kernel import SubsequenceKernel, fit_machine
+from ludomart.llm.string_kernel import KernelMachine, SubsequenceKernel, fit_machine
 from tests.llm.corpora import documents, prose
 from tests.support import assert_rows, rows_of
 
@@ -99,6 +99,31 @@ def test_disguised_insults_are_caught_anywhere_in_a_long_text(spark, machine):
     assert_rows(rows_of(scored, ["doc_id", "predicted"]), enumerate(expected))
 
 
+def test_rare_forms_of_an_insult_are_learned_through_their_stem(spark):
+    chance, endings = random.Random(3), "ed ing er est ish ly dom ful".split()
+    rows = [(prose(chance, 30), False) for _ in range(100)]
+    rows += [(f"{prose(chance, 29)} nitwit{ending}", True) for ending in endings]
+    texts = spark.createDataFrame(rows, "text string, toxic boolean").coalesce(2)
+    model = toxicity.train(toxicity.label_sentences(texts), landmarks=64, fits=1)
+    docs = documents(spark, [(1, "ka nitwitoid ko"), (2, prose(chance, 500))])
+    assert rows_of(toxicity.drop_toxic(docs, model), ["doc_id"]) == [(2,)]
+
+
+def test_a_doubtful_word_convicts_a_short_text_but_not_a_long_one(spark):
+    chance, words = random.Random(4), pa.array(["nitwit", "beggar"])
+    model = toxicity.Classifier(KernelMachine(SubsequenceKernel(), words, np.array([2, 1.5]), -1.0))
+    rows = [(f"{prose(chance, 1000)} beggar", False), (f"{prose(chance, 20)} beggar", True)] * 20
+    rows += [(prose(chance, 20), False), (None, True), ("", False), ("beggar", None)] * 20
+    texts = spark.createDataFrame(rows, "text string, toxic boolean").coalesce(2)
+    calibrated, long_text = toxicity.calibrate(model, texts), prose(chance, 5000)
+
+    trials = [f"{long_text} beggar", "ka beggar", long_text + " beggar" * 60, f"{long_text} nitwit"]
+    docs = documents(spark, list(enumerate([*trials, None])))
+    assert_rows(toxicity.drop_toxic(docs, model).select("doc_id"), [(4,)])
+    assert_rows(toxicity.drop_toxic(docs, calibrated).select("doc_id"), [(0,), (4,)])
+    assert toxicity.calibrate(model, texts.limit(0)).pooling == model.pooling
+
+
 def test_odd_rows_are_clean_and_keep_their_columns(odd_docs, odd_rows, machine):
     insulting = odd_docs.limit(1).withColumn("text", F.lit("x" * 10**5 + " nitwit"))
     kept = toxicity.drop_toxic(odd_docs.union(insulting), machine).toArrow()
