@@ -3,12 +3,13 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ludomart.analytics import conflicts, quality
 from ludomart.operators import cleaning, profile
 from ludomart.plans import audit, silver
-from ludomart.plans.listings import flat_rows, full_silver_rows, raw_records, silver_rows
-from ludomart.schema import LISTING_KEY, SALES_COLUMNS
+from ludomart.plans.listings import flat_rows, raw_records, silver_rows
+from ludomart.schema import LINEAGE_COLUMNS, LISTING_KEY, LOAD_TIME, SALES_COLUMNS, SILVER_SALES
 from ludomart.sources.catalogue import Catalogue
 from ludomart.sources.warehouse import Warehouse
 
@@ -34,7 +35,13 @@ def layer_reconcile(spark: SparkSession, folder: str) -> DataFrame:
 
 def null_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Count the nulls in every silver column, emptiest column first."""
-    return profile.null_profile(full_silver_rows(spark, folder))
+    if (stored := Warehouse(spark, folder).find(SILVER_SALES)) is not None:
+        return profile.null_profile(stored)
+    catalogue = Catalogue(spark, folder)
+    rows = silver.refine(catalogue.game_listings, catalogue.lookups)
+    stamped = rows.withColumn(LOAD_TIME, F.current_timestamp())
+    register = catalogue.source_files.select("file_id", *LINEAGE_COLUMNS)
+    return profile.joined_null_profile(stamped, register, "file_id")
 
 
 def cleaning_rule_audit(spark: SparkSession, folder: str) -> DataFrame:

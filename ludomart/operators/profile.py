@@ -28,12 +28,28 @@ def cardinality_profile(rows: DataFrame, columns: Mapping[str, str]) -> DataFram
 
 def null_profile(rows: DataFrame) -> DataFrame:
     """`null_count` and `null_pct` of every column, from one pass, emptiest column first."""
-    total = F.count("*")
-    nulls = rows.agg(total.alias("_rows"), *[(total - F.count(c)).alias(c) for c in rows.columns])
-    profile = nulls.unpivot("_rows", rows.columns, "column_name", "null_count").select(
+    return _null_shares(rows, {name: F.isnull(name) for name in rows.columns}, F.lit(1))
+
+
+def joined_null_profile(rows: DataFrame, lookup: DataFrame, on: str) -> DataFrame:
+    """The `null_profile` of rows left-joined to a lookup, without joining the rows themselves.
+
+    Only the counts per key and pattern of nulls meet the lookup.
+    """
+    pattern = F.concat(*[F.when(F.isnull(name), "-").otherwise("x") for name in rows.columns])
+    counted = rows.groupBy(on, pattern.alias("_pattern")).agg(F.count("*").alias("_rows"))
+    own = {name: F.substring("_pattern", n, 1) == "-" for n, name in enumerate(rows.columns, 1)}
+    looked_up = {name: F.isnull(name) for name in lookup.columns}
+    return _null_shares(counted.join(lookup, on, "left"), own | looked_up, F.col("_rows"))
+
+
+def _null_shares(rows: DataFrame, is_null: Mapping[str, Column], repeats: Column) -> DataFrame:
+    counts = [F.zeroifnull(F.sum(F.when(null, repeats))).alias(c) for c, null in is_null.items()]
+    nulls = rows.agg(F.sum(repeats).alias("_rows"), *counts)
+    profile = nulls.unpivot("_rows", list(is_null), "column_name", "null_count").select(
         "column_name", "null_count", percent("null_count", "_rows", 1).alias("null_pct")
     )
-    return top_k(profile, [F.desc("null_pct")], len(rows.columns))
+    return top_k(profile, [F.desc("null_pct")], len(is_null))
 
 
 def column_profile(rows: DataFrame) -> DataFrame:

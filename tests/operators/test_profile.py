@@ -21,6 +21,15 @@ def test_empty_text_and_zero_are_not_null(rows):
     assert rows_of(profile.null_profile(rows)) == [("size", 2, 66.7), ("name", 0, 0.0)]
 
 
+def test_counting_before_a_join_gives_the_profile_of_the_joined_rows(spark, rows):
+    lookup = spark.createDataFrame([(0, "zero", None), (7, "", 1)], "size int, word string, n int")
+    repeated = rows.union(rows).replace("A", None)
+    expected = [("n", 6, 100.0), ("size", 4, 66.7), ("word", 4, 66.7), ("name", 2, 33.3)]
+    assert rows_of(profile.joined_null_profile(repeated, lookup, "size")) == expected
+    nothing = profile.joined_null_profile(rows.limit(0), lookup, "size")
+    assert rows_of(nothing) == [(name, 0, None) for name in ("n", "name", "size", "word")]
+
+
 def test_the_census_lists_empty_tables_too(rows):
     census = profile.table_census({"full": rows, "bare": rows.limit(0)}, sums={"full": "size"})
     assert_rows(census, [("full", 3, 0.0), ("bare", 0, None)])
