@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from ludomart.llm.runs import bounds_from, owners, spans
-from ludomart.llm.words import extend_hashes, padded_characters
+from ludomart.llm.words import extend_hashes, padded_characters, places_among
 
 _FEATURE_BITS = 40
 _SKIP_BITS = 3
@@ -114,6 +114,27 @@ class KernelMachine:
         return margins
 
 
+class MarginMemory:
+    """A machine's margins for batch after batch. Up to `capacity` bytes of strings are judged once.
+
+    The common words come early, so the memory is simply filled and then left as it is.
+    """
+
+    def __init__(self, machine: KernelMachine, capacity: int = 8 << 20):
+        self._machine, self._capacity = machine, capacity
+        self._strings, self._margins = pa.array([], pa.string()), np.zeros(0)
+
+    def margins(self, strings: pa.Array) -> np.ndarray:
+        """The same values that the machine gives."""
+        places = places_among(strings, self._strings)
+        unseen = strings.filter(places < 0).cast(pa.string())
+        places[places < 0] = len(self._strings) + np.arange(len(unseen))
+        margins = np.append(self._margins, self._machine.margins(unseen))
+        if self._strings.nbytes + unseen.nbytes <= self._capacity:
+            self._strings, self._margins = pa.concat_arrays([self._strings, unseen]), margins
+        return margins[places]
+
+
 def fit_machine(
     kernel: SubsequenceKernel, strings: pa.Array, costs: np.ndarray, landmarks: pa.Array
 ) -> KernelMachine:

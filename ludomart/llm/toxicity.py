@@ -22,7 +22,13 @@ from pyspark.sql import functions as F
 
 from ludomart.llm.documents import whole_text
 from ludomart.llm.runs import as_lists, bounds_from, flattened, owners, reduce_runs
-from ludomart.llm.string_kernel import KernelMachine, SubsequenceKernel, fit_linear, fit_machine
+from ludomart.llm.string_kernel import (
+    KernelMachine,
+    MarginMemory,
+    SubsequenceKernel,
+    fit_linear,
+    fit_machine,
+)
 from ludomart.llm.words import count_words, distinct, per_text, split_words
 from ludomart.operators.aggregates import grouped_measures
 from ludomart.operators.ranking import top_k
@@ -155,9 +161,10 @@ def calibrate(model: Classifier, texts: DataFrame) -> Classifier:
     Where the worst word already tells them apart, it stays nearly as it is. Texts without a flag
     or without words are ignored. Spark counts the others on a grid of under 100,000 cells.
     """
+    memory = MarginMemory(model.machine)
 
     def cells(texts: pa.Array) -> pa.Array:
-        worst, density = _hostility(texts, model.machine)
+        worst, density = _hostility(texts, memory)
         rounded = [np.clip(worst, -2, 2).round(2), density.round(2)]
         wordless = pa.array(np.isinf(worst))
         return pa.StructArray.from_arrays(rounded, ["worst", "density"], mask=wordless)
@@ -190,15 +197,23 @@ def plain_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The distinct words as the machine sees them, their occurrences, and each text's bounds."""
     written, bounds = split_words(texts)
     written, occurrences = distinct(written)
-    spaced = pc.replace_substring_regex(pc.utf8_lower(written), r"\pZ", " ")
-    plain = pc.replace_substring_regex(spaced, r"[^\pL\pM\pN ]+", "")
-    cut = pc.replace_substring_regex(plain, rf"(\S{{{MAX_WORD_CHARACTERS}}})", r"\1 ")
+    lower = pc.utf8_lower(written)
+    spaced = _replace_in(lower, pc.invert(pc.string_is_ascii(lower)), r"\pZ", " ")
+    plain = _replace_in(spaced, pc.invert(pc.ascii_is_alnum(spaced)), r"[^\pL\pM\pN ]+", "")
+    too_long = pc.greater(pc.binary_length(plain), MAX_WORD_CHARACTERS)
+    cut = _replace_in(plain, too_long, rf"(\S{{{MAX_WORD_CHARACTERS}}})", r"\1 ")
     parts, part_bounds = split_words(cut)
     words, which = distinct(parts)
     occurrences, inner_bounds = flattened(as_lists(which, part_bounds).take(occurrences))
     return _join_spaced_letters(words, occurrences.to_numpy().copy(), inner_bounds[bounds])
 
 
+def _replace_in(words: pa.Array, affected: pa.Array, pattern: str, replacement: str) -> pa.Array:
+    """A replacement that spares the words which it cannot change the cost of the pattern."""
+    replaced = pc.replace_substring_regex(words.filter(affected), pattern, replacement)
+    return pc.replace_with_mask(words, affected, replaced)
+
+
 def _join_spaced_letters(
     words: pa.Array, occurrences: np.ndarray, bounds: np.ndarray
 ) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -213,8 +228,10 @@ def _join_spaced_letters(
 
 
 def _scores(model: Classifier) -> Column:
+    memory = MarginMemory(model.machine)
+
     def scores(texts: pa.Array) -> pa.Array:
-        margins, density = _hostility(texts, model.machine)
+        margins, density = _hostility(texts, memory)
         worded = np.isfinite(margins)
         pooled = np.column_stack([margins, density, np.ones(len(texts))])[worded] @ model.pooling
         # A word that is beyond doubt is enough, however long the text.
@@ -224,10 +241,10 @@ def _scores(model: Classifier) -> Column:
     return per_text(scores, "double")
 
 
-def _hostility(texts: pa.Array, machine: KernelMachine) -> tuple[np.ndarray, np.ndarray]:
+def _hostility(texts: pa.Array, memory: MarginMemory) -> tuple[np.ndarray, np.ndarray]:
     """The margin of each text's worst word, and the density of its hostile words, from 0 to 1."""
     words, occurrences, bounds = plain_words(texts)
-    margins = machine.margins(words)
+    margins = memory.margins(words)
     hostile = np.interp(margins, [_LEAST_HOSTILE_MARGIN, 1], [0, 1])
     insults = reduce_runs(np.add, hostile[occurrences], bounds)
     density = insults / np.maximum(np.diff(bounds) / _WORDS_PER_INSULT, 1)

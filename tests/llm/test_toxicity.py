@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ludomart.llm import toxicity
-from ludomart.llm.string_kernel import KernelMachine, SubsequenceKernel, fit_machine
+from ludomart.llm.string_kernel import KernelMachine, MarginMemory, SubsequenceKernel, fit_machine
 from tests.llm.corpora import documents, prose
 from tests.support import assert_rows, rows_of
 
@@ -79,6 +79,15 @@ def test_the_fit_is_the_best_weighted_kernel_with_the_landmarks():
     assert pull @ kernels == pytest.approx(kernels[:6] @ fitted.coefficients, abs=1e-3)
 
 
+@pytest.mark.parametrize("capacity", [0, 40, 1000])
+def test_remembered_margins_are_those_of_the_machine(capacity):
+    fitted = KernelMachine(SubsequenceKernel(), pa.array(INSULTS), np.array([1.0, 2.0, 3.0]), -1.0)
+    memory = MarginMemory(fitted, capacity)
+    for batch in (["wit", "head", "wit"], [], [*DISGUISED, "head"], ["nitxwit", "wit"], INSULTS):
+        words = pa.array(batch, pa.string())
+        assert memory.margins(words).tolist() == fitted.margins(words).tolist()
+
+
 def test_spaced_letters_are_joined_within_a_text_only():
     words, occurrences, _ = toxicity.plain_words(pa.array(["So, n i t", None, "w i t! A b"]))
     assert words.take(occurrences).to_pylist() == "so nit i t witab i t a b".split()
