@@ -282,12 +282,13 @@ def _evidence(families: DataFrame, clean_words: DataFrame) -> DataFrame:
     odds = ((toxic_total or 0) + 1) / ((clean_total or 0) + 1)
 
     both = {"toxic": F.zeroifnull(F.sum("toxic")), "count": F.zeroifnull(F.sum("count"))}
-    words = grouped_measures(union_all([toxic_words, clean_words]), ["word"], **both)
     beginnings = F.array_distinct(F.array(*[F.substring("word", 1, n) for n in _STEM_LENGTHS]))
-    stemmed = words.withColumn("stem", F.explode(beginnings))
+    stemmed = union_all([toxic_words, clean_words]).withColumn("stem", F.explode(beginnings))
     stems = grouped_measures(stemmed, ["stem"], **both)
     stems = stems.select("stem", _log_likelihood_ratio(_STEM_ODDS * odds).alias("pooled"))
-    leaning = stemmed.withColumn("own", _log_likelihood_ratio(odds)).where("own > 0")
+    words = toxic_words.join(clean_words, "word", "left").fillna(0, ["count"])
+    leaning = words.select("word", _log_likelihood_ratio(odds).alias("own")).where("own > 0")
+    leaning = leaning.withColumn("stem", F.explode(beginnings))
     backed = leaning.join(stems.where("pooled > 0"), "stem", "left")
     return grouped_measures(backed, ["word"], evidence=F.max(F.greatest("own", "pooled")))
 
