@@ -15,13 +15,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ludomart.llm.documents import Carried, column, details_hash, row_key
+from ludomart.llm.documents import Carried, column, details_hash, row_key, whole_text
 from ludomart.operators.aggregates import grouped_measures
 from ludomart.runtime.scratch import materialize
 from ludomart.runtime.session import concurrently
 
 _PLACEMENT = ("curve_index", "shard", "slot")
 
+# About what a row costs a sorting task beside its text.
+_ROW_BYTES = 128
+
 
 def hilbert_shards(
     docs: DataFrame,
@@ -48,13 +51,19 @@ def hilbert_shards(
         return pa.array(hilbert_index(np.array(list(map(_cells, values, quantiles))), bits))
 
     carried = Carried(docs, *_PLACEMENT)
+    place = F.struct(
+        F.arrow_udf(curve_index, "bigint")(*map(column, dimensions)).alias("curve_index"),
+        row_key().alias("key"),
+        details_hash(docs).alias("details"),
+    )
     located = docs.select(
         *carried.packed(),
-        F.arrow_udf(curve_index, "bigint")(*map(column, dimensions)).alias("curve_index"),
-        F.struct(row_key(), details_hash(docs)).alias("tie"),
+        place.alias("place"),
         F.greatest(F.lit(weight).cast("bigint"), F.lit(1)).alias("weight"),
+        (F.octet_length(whole_text()).cast("bigint") + _ROW_BYTES).alias("bytes"),
     )
-    ordered = _stored_in_order(located.orderBy("curve_index", "tie").drop("tie"))
+    ranges = _sorted_in_even_ranges(located)
+    ordered = _stored_in_order(ranges.select(*carried.names, "place.curve_index", "weight"))
 
     middle = (2 * F.col("before") + F.col("weight")).cast("decimal(20,0)")
     shard = F.call_function("div", middle * shards, 2 * F.col("total")).cast("int")
@@ -130,15 +139,39 @@ def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:
 def _quantiles(docs: DataFrame, name: str, cells: int) -> np.ndarray:
     """The `cells - 1` values that cut a dimension into equal parts, from counts per value."""
     values = docs.select(column(name).alias("value")).where(F.isnotnull("value"))
-    counts = grouped_measures(values, ["value"], weight=F.count("*"))
-    ranked = _with_weight_before(_stored_in_order(counts.orderBy("value")))
+    found = _cuts(values, F.count("*"), cells).toArrow().sort_by("before")
+    return np.repeat(found["value"].to_numpy(), found["cuts"].to_numpy())[:-1]
 
-    def cell(rank: Column) -> Column:
-        return F.call_function("div", rank * cells, F.col("total"))
 
-    cuts = (cell(F.col("before") + F.col("weight")) - cell(F.col("before"))).alias("cuts")
-    found = ranked.select("before", "value", cuts).where("cuts > 0").toArrow().sort_by("before")
-    return np.repeat(found["value"].to_numpy(), found["cuts"].to_numpy())[:-1]
+def _cuts(values: DataFrame, weight: Column, parts: int) -> DataFrame:
+    """Each `value` that ends one of `parts` runs of equal weight, and how many it `cuts`."""
+    weighed = grouped_measures(values, ["value"], weight=weight)
+    ranked = _with_weight_before(_stored_in_order(weighed.orderBy("value")))
+
+    def part(rank: Column) -> Column:
+        return F.call_function("div", rank.cast("decimal(20,0)") * parts, F.col("total"))
+
+    cuts = (part(F.col("before") + F.col("weight")) - part(F.col("before"))).alias("cuts")
+    return ranked.select("before", "value", cuts).where("cuts > 0")
+
+
+def _sorted_in_even_ranges(rows: DataFrame) -> DataFrame:
+    """The rows in the order of their `place`, in partitions of about equal `bytes`.
+
+    `orderBy` would give each task equally many rows, but the curve brings long texts together.
+    So the places alone are sorted first, and a row finds its range by a binary search among the
+    ranges' ends, of which there is one per shuffle partition at most.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cuts = _cuts(rows.withColumnRenamed("place", "value"), F.sum("bytes"), partitions)
+    listed = cuts.agg(F.sort_array(F.collect_list("value")).alias("ends"))
+    ends = materialize(listed, "range-ends").scalar()
+    rows, reached = rows.withColumn("range", F.lit(0)), F.col("range")
+    for bit in reversed(range((partitions - 1).bit_length())):
+        further = reached + (1 << bit)
+        is_past = F.get(ends, further - 1) < F.col("place")
+        rows = rows.withColumn("range", F.when(is_past, further).otherwise(reached))
+    return rows.repartitionById(partitions, reached).sortWithinPartitions("place")
 
 
 def _cells(values: pa.Array, quantiles: np.ndarray) -> np.ndarray:

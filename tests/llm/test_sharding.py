@@ -4,6 +4,7 @@ from itertools import product
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -47,6 +48,15 @@ def test_weighted_shards_are_even_to_within_one_row(spark):
     assert len(sizes) == 8 and np.abs(sizes - np.mean(sizes)).max() <= 100
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_long_texts_that_meet_on_the_curve_are_sorted_by_several_tasks(spark):
+    docs = documents(spark, [(n, "x" * (10 if n % 20 else 20_000)) for n in range(4000)])
+    sharded = sharding.hilbert_shards(docs, ["n_chars"], 4)
+    task_bytes = [pq.read_table(path).nbytes for path in sharded.inputFiles()]
+    assert len(task_bytes) == 8 and max(task_bytes) < 1.2 * np.mean(task_bytes)
+    assert_rows(sharded.groupBy("shard").count(), [(shard, 1000) for shard in range(4)])
+
+
 def test_fewer_rows_than_shards_and_a_dimension_without_values(spark):
     sharded = sharding.hilbert_shards(documents(spark, [(1, "a"), (2, "b")]), ["lang"], 16)
     assert_rows(sharded.select("doc_id", "shard", "slot"), [(1, 4, 0), (2, 12, 0)])
