@@ -1,8 +1,8 @@
 """Lookups and key matching.
 
-A side that grows with the data is never forced into a broadcast, since file sizes say little about
-its size in memory. Adaptive execution broadcasts it if its measured bytes allow. Otherwise it
-splits hot keys, but only if neither side is aggregated within the join's shuffle.
+A side that grows with the data is broadcast only if its measured bytes allow, since file sizes say
+little about its size in memory. Otherwise adaptive execution splits hot keys, but only if neither
+side is aggregated within the join's shuffle.
 """
 
 from collections.abc import Mapping, Sequence
@@ -13,11 +13,26 @@ from pyspark.sql import functions as F
 
 from ludomart.operators.ranking import top_k
 from ludomart.runtime.scratch import materialize
+from ludomart.runtime.session import broadcast_budget
 
 # A group beyond the largest thousand holds less than a thousandth of the rows.
 GIANT_ROWS = 100_000
 MAX_GIANTS = 1000
 
+# What a broadcast takes besides its text: the index entry of a row, and the slot of a cell.
+_ROW_BYTES, _CELL_BYTES = 48, 12
+
+
+def broadcast_if_it_fits(lookup: DataFrame) -> DataFrame:
+    """Mark a lookup for broadcast if its values, which are measured now, fit the budget.
+
+    Adaptive execution learns the size only after it has shuffled the other side of the join too.
+    """
+    cells = [F.zeroifnull(F.octet_length(lookup[name].cast("string"))) for name in lookup.columns]
+    overhead = F.lit(_ROW_BYTES + _CELL_BYTES * len(cells)).cast("long")
+    (size,) = lookup.agg(F.zeroifnull(F.sum(sum(cells, overhead)))).first()
+    return F.broadcast(lookup) if size <= broadcast_budget(lookup.sparkSession) else lookup
+
 
 def lookup_enrich(
     rows: DataFrame, lookup: DataFrame, on: str, fallbacks: Mapping[str, Column | None]
@@ -68,7 +83,8 @@ def lineage_stamp(
     Whatever it does not state is null. The load time is `at`, or the start of the query.
     """
     if isinstance(lineage, DataFrame):
-        rows = lookup_enrich(rows, lineage, "file_id", dict.fromkeys(columns))
+        register = broadcast_if_it_fits(lineage.select("file_id", *columns))
+        rows = lookup_enrich(rows, register, "file_id", dict.fromkeys(columns))
     else:
         rows = rows.withColumns({name: F.lit(lineage.get(name)).cast("string") for name in columns})
     return rows.withColumn(load_time_column, F.current_timestamp() if at is None else F.lit(at))

@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from ludomart.functions.exact import exact_sum, percent
 from ludomart.operators.ranking import top_k
 from ludomart.operators.rows import union_all
+from ludomart.runtime.scratch import materialize
+
+# Tables are compared in this many slices, so that a few differences cost only a few of them.
+_SLICES = 2**12
 
 
 def row_count(rows: DataFrame, out: str = "row_count") -> DataFrame:
@@ -127,22 +131,45 @@ def compare_contents(first: DataFrame, second: DataFrame, ignore: Sequence[str]
     """One row that tells how two tables differ, as bags of whole rows.
 
     Gives `first_rows`, `second_rows`, the rows `only_first` and `only_second`, and `identical`.
-    Both directions come from one grouping, where `exceptAll` would take two.
+    Whole rows are hashed into slices. A slice with the same count and the same sums of 128-bit
+    row fingerprints on both sides cancels out; the rows of all others are shuffled and compared.
     """
     first, second = first.drop(*ignore), second.drop(*ignore)
     both = first.withColumn("_is_first", F.lit(True)).unionByName(
         second.withColumn("_is_first", F.lit(False))
     )
-    # As one struct, wide rows are grouped in two thirds of the time.
-    copies = both.groupBy(F.struct(*first.columns)).agg(
-        F.count_if("_is_first").alias("_first"), F.count_if(~F.col("_is_first")).alias("_second")
+    cells = [part for name, kind in both.drop("_is_first").dtypes for part in _hashed(name, kind)]
+    sliced = both.withColumn("_slice", F.pmod(F.hash(*cells), F.lit(_SLICES)))
+    prints = {f"_print_{salt}": F.xxhash64(F.lit(salt), *cells) for salt in (1, 2)}
+    # Halves of 32 bits can be added up without overflow.
+    halves = [half for name in prints for half in (F.shiftright(name, 32), F.col(name) % 2**32)]
+    sign = F.when(F.col("_is_first"), 1).otherwise(-1)
+    slices = (
+        sliced.withColumns(prints)
+        .groupBy("_slice")
+        .agg(
+            F.count_if("_is_first").alias("first_rows"),
+            F.count_if(~F.col("_is_first")).alias("second_rows"),
+            F.greatest(*[F.sum(sign * term) != 0 for term in (1, *halves)]).alias("differs"),
+        )
     )
-    surplus, zero = F.col("_first") - F.col("_second"), F.lit(0)
+    slices = materialize(slices, "slices")
+    in_doubt = sliced.join(F.broadcast(slices.where("differs")), "_slice", "left_semi")
+    # As one struct, wide rows are grouped in two thirds of the time.
+    copies = in_doubt.groupBy(F.struct(*first.columns)).agg(F.sum(sign).alias("surplus"))
+    surplus, zero = F.col("surplus"), F.lit(0)
     terms = {
-        "first_rows": "_first",
-        "second_rows": "_second",
+        "first_rows": "first_rows",
+        "second_rows": "second_rows",
         "only_first": F.greatest(surplus, zero),
         "only_second": F.greatest(-surplus, zero),
     }
-    counts = copies.agg(*[F.coalesce(F.sum(term), zero).alias(n) for n, term in terms.items()])
+    parts = union_all([slices, copies.select(surplus)])
+    counts = parts.agg(*[F.coalesce(F.sum(term), zero).alias(n) for n, term in terms.items()])
     return counts.withColumn("identical", F.col("only_first") + F.col("only_second") == 0)
+
+
+def _hashed(name: str, kind: str) -> list[Column]:
+    """What to hash of a cell. Spark's hashes skip nulls, also those inside arrays and structs."""
+    shape = F.to_json(name) if kind.startswith(("array", "struct")) else F.lit(None)
+    return [F.isnull(name), F.col(name), shape]

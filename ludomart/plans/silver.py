@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ludomart.operators import derive
+from ludomart.operators import derive, sieve
 from ludomart.operators.cleaning import Date, Number, Rule, Text, conform_table
 from ludomart.operators.joins import alias_group, lookup_enrich
 from ludomart.operators.ranking import dedup_best_row
@@ -80,6 +80,18 @@ def best_records(conformed: DataFrame, settling: Collection[str] | None = None)
     return dedup_best_row(conformed, LISTING_KEY, order)
 
 
+def best_records_in_place(
+    conformed: DataFrame, settling: Collection[str] | None = None
+) -> DataFrame:
+    """`best_records` for wide rows: a listing's only record is its best, and is not shuffled.
+
+    This takes two more scans. In return the records of a file stay together, so that their
+    lineage takes next to no room when they are stored.
+    """
+    rivals, alone = sieve.split_repeats(conformed, LISTING_KEY)
+    return alone.union(best_records(rivals, settling))
+
+
 def preview(conformed: DataFrame, n: int) -> DataFrame:
     """The best records of any `n` listings.
 
@@ -121,9 +133,10 @@ def enrich(listings: DataFrame, lookups: Lookups) -> DataFrame:
     return with_flags(named).select(*LISTING_COLUMNS, *DERIVED_COLUMNS, *others)
 
 
-def refine(records: DataFrame, lookups: Lookups) -> DataFrame:
-    """Silver rows from raw records, in one shuffle."""
-    return enrich(best_records(conform(records)), lookups)
+def refine(records: DataFrame, lookups: Lookups, in_place: bool = False) -> DataFrame:
+    """Silver rows from raw records: in one shuffle, or `in_place` if they are to be stored."""
+    choose = best_records_in_place if in_place else best_records
+    return enrich(choose(conform(records)), lookups)
 
 
 def with_kept_updates(
@@ -142,5 +155,5 @@ def build(warehouse: Warehouse, lookups: Lookups) -> None:
     noted = lookups.platforms.withColumn("rule", F.lit(LOOKUP_RULE))
     lookup = warehouse.stage(PLATFORM_LOOKUP, noted)
     records = with_kept_updates(warehouse, warehouse.read(BRONZE_SALES))
-    rows = refine(records, Lookups(warehouse.load(lookup), lookups.aliases))
+    rows = refine(records, Lookups(warehouse.load(lookup), lookups.aliases), in_place=True)
     warehouse.publish(lookup, warehouse.stage(SILVER_SALES, rows), built_to="silver")

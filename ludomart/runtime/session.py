@@ -33,6 +33,10 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Stored tables are mostly text, which this codec packs far tighter than the default.
+_CODECS = {"parquet": "zstd"}
+_LARGEST_BROADCAST = 512 * 2**20
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -42,6 +46,22 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def write_options(storage_format: str) -> dict[str, str]:
+    """The options with which files of this format are written."""
+    return {"compression": _CODECS[storage_format]} if storage_format in _CODECS else {}
+
+
+def broadcast_budget(spark: SparkSession) -> int:
+    """The bytes that one broadcast may take in memory: at most an eighth of the smallest heap."""
+    context = spark.sparkContext
+    application = context._jsc.sc()
+    heap = context._jvm.java.lang.Runtime.getRuntime().maxMemory()
+    if not application.isLocal():
+        heap = min(heap, application.executorMemory() * 2**20)
+    results = application.conf().getSizeAsBytes("spark.driver.maxResultSize", "1g") or heap
+    return min(heap // 8, results // 2, _LARGEST_BROADCAST)
+
+
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change settings of a session for the length of a block."""

@@ -23,7 +23,7 @@ from ludomart.operators.profile import row_count
 from ludomart.operators.rows import union_all
 from ludomart.runtime.hadoop import Folder
 from ludomart.runtime.scratch import scratch_path
-from ludomart.runtime.session import concurrently
+from ludomart.runtime.session import concurrently, write_options
 from ludomart.sources import sql_names
 
 DEFAULT_BUCKETS = 8
@@ -266,7 +266,8 @@ class Warehouse:
         if layout.bucket_by:
             rows = rows.withColumn(_BUCKET, layout.bucket()).hint("rebalance", _BUCKET)
             levels = [_BUCKET, *levels]
-        rows.write.format(layout.storage_format).partitionBy(*levels).save(f"{self.root}/{folder}")
+        path, kind = f"{self.root}/{folder}", layout.storage_format
+        rows.write.save(path, kind, partitionBy=levels, **write_options(kind))
         filled = self._subfolders(folder) if layout.bucket_by else []
         return filled if filled or may_be_none else [folder]
 

@@ -30,6 +30,17 @@ def test_lineage_from_constants_with_a_given_load_time(spark):
     assert rows_of(stamped) == [(0, "x", None, at)]
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize(("budget", "is_broadcast"), [(2 * 10**6, True), (10**6, False)])
+def test_a_register_is_broadcast_only_if_its_text_fits(spark, monkeypatch, budget, is_broadcast):
+    monkeypatch.setattr(joins, "broadcast_budget", lambda spark: budget)
+    files = spark.range(1000).toDF("file_id")
+    register = materialize(files.withColumn("url", F.lit("x" * 1000)), "register")
+    stamped = joins.lineage_stamp(files, register, ["url"], "loaded")
+    assert ("Broadcast" in final_plan(stamped)) == is_broadcast
+    assert_rows(stamped.drop("loaded"), register)
+
+
 def test_null_keys_match_each_other(spark):
     rows = spark.createDataFrame([("a", None), (None, "a"), ("a", "")], "x string, y string")
     others = spark.createDataFrame([("a", None)] * 2, "x string, y string")

@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ludomart.operators import profile
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, rows_of, shuffled_bytes
 
 
 @pytest.fixture
@@ -39,3 +39,21 @@ def test_contents_are_compared_as_bags_in_both_directions(rows):
     first, second = rows.union(rows.where("name = 'A'")), rows.replace("a", "b")
     assert rows_of(profile.compare_contents(first, second)) == [(4, 3, 2, 1, False)]
     assert rows_of(profile.compare_contents(rows, second, ["name"])) == [(3, 3, 0, 0, True)]
+
+
+def test_a_value_that_moves_among_nulls_is_a_difference(spark):
+    schema = "x string, y string, z array<string>"
+    first = spark.createDataFrame([("a", None, None), (None, None, ["a", None])], schema)
+    second = spark.createDataFrame([(None, "a", None), (None, None, [None, "a"])], schema)
+    assert rows_of(profile.compare_contents(first, second)) == [(2, 2, 2, 2, False)]
+
+
+def test_one_changed_row_is_found_without_shuffling_the_tables(spark):
+    first = spark.range(50_000, numPartitions=1).withColumn("text", F.expr("sha2(string(id), 512)"))
+    second = first.withColumn("text", F.when(F.col("id") != 77, F.col("text")))
+    found = []
+    moved = shuffled_bytes(
+        spark, lambda: found.extend(rows_of(profile.compare_contents(first, second)))
+    )
+    assert found == [(50_000, 50_000, 1, 1, False)]
+    assert moved < shuffled_bytes(spark, first.repartition(8).toArrow) / 4

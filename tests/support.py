@@ -43,6 +43,15 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled_bytes(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The bytes that the tasks of a local session write to shuffles while an action runs."""
+    executor = spark._jsc.sc().env().metricsSystem().getSourcesByName("executor").head()
+    written = executor.metricRegistry().counter("shuffleBytesWritten")
+    before = written.getCount()
+    action()
+    return written.getCount() - before
+
+
 def assert_rows(
     actual: DataFrame | Iterable[tuple], expected: DataFrame | Iterable[tuple], ordered=False
 ) -> None:
