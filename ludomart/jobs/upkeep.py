@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ludomart.analytics import aliases, quality
 from ludomart.functions.exact import exact_sum
+from ludomart.operators import sieve
 from ludomart.operators.aggregates import grouped_measures
 from ludomart.operators.profile import table_census
 from ludomart.operators.rows import filter_present, union_all
@@ -64,17 +65,23 @@ def source_retraction(spark: SparkSession, folder: str, location: str | None = N
     """Withdraw the files without a licence or checksum, and list the listings that this changes."""
     catalogue = Catalogue(spark, folder)
     warehouse = _built(catalogue, Warehouse(spark, location))
+    in_order = filter_present(catalogue.source_files, ["license", "checksum_sha256"])
+    files = warehouse.read(BRONZE_SALES).select("file_id").distinct()
+    withdrawn = materialize(files.join(in_order, "file_id", "left_anti"), "withdrawn-files")
+    # A listing can change only if one of its title's listings loses its record.
+    orphaned = sieve.matching(warehouse.read(SILVER_SALES), withdrawn, ["file_id"])
+    titles = materialize(orphaned.select("title"), "affected-titles")
 
     def listings() -> DataFrame:
         grain_id = gold.stored_key(warehouse)(*LISTING_KEY).alias(gold.GRAIN_ID)
-        origins = warehouse.read(SILVER_SALES).select(*LISTING_KEY, "file_id", grain_id)
-        shown = gold.flat_view(warehouse, [gold.GRAIN_ID, "total_sales", "developer"])
+        origins = warehouse.read(SILVER_SALES).select(*LISTING_KEY, "file_id")
+        origins = materialize(sieve.matching(origins, titles, ["title"]), "origins")
+        origins = origins.select("*", grain_id)
+        affected = partial(sieve.candidates, others=origins, key=[gold.GRAIN_ID])
+        shown = gold.flat_view(warehouse, [gold.GRAIN_ID, "total_sales", "developer"], affected)
         return origins.join(shown, gold.GRAIN_ID).withColumnRenamed("total_sales", "sales")
 
     before = listings()
-    in_order = filter_present(catalogue.source_files, ["license", "checksum_sha256"])
-    files = warehouse.read(BRONZE_SALES).select("file_id").distinct()
-    withdrawn = files.join(in_order, "file_id", "left_anti")
     corrections.withdraw_files(warehouse, withdrawn, catalogue.lookups)
 
     action = (

@@ -9,7 +9,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ludomart.operators.joins import matching_rows
+from ludomart.operators import sieve
+from ludomart.operators.joins import broadcast_if_it_fits
 from ludomart.operators.star import build_dimension
 from ludomart.plans import gold, merge, silver
 from ludomart.runtime.scratch import materialized
@@ -34,7 +35,7 @@ def withdraw_files(warehouse: Warehouse, files: DataFrame, lookups: Lookups) ->
     record takes over, and a listing without one is deleted.
     """
     merge.require_current_star(warehouse)
-    records, files = warehouse.read(BRONZE_SALES), files.select("file_id")
+    records, files = warehouse.read(BRONZE_SALES), broadcast_if_it_fits(files.select("file_id"))
     remaining, withdrawn = concurrently(
         warehouse.spark,
         partial(warehouse.stage, BRONZE_SALES, records.join(files, "file_id", "left_anti")),
@@ -43,7 +44,7 @@ def withdraw_files(warehouse: Warehouse, files: DataFrame, lookups: Lookups) ->
     orphaned = warehouse.read(SILVER_SALES).join(files, "file_id", "left_semi")
     with materialized(orphaned.select(*LISTING_KEY), "orphaned") as outdated:
         others = silver.conform(silver.with_kept_updates(warehouse, warehouse.load(remaining)))
-        successors = silver.best_records(matching_rows(others, outdated, LISTING_KEY))
+        successors = silver.best_records(sieve.matching(others, outdated, LISTING_KEY))
         with materialized(silver.enrich(successors, lookups), "successors") as changed:
             star = merge.stage_star(warehouse, changed, outdated)
     warehouse.publish(remaining, warehouse.appended(withdrawn), *star, built_to="gold")

@@ -1,12 +1,12 @@
 """Gold: the silver table as a star of five dimensions and a fact, and a flat view over it."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ludomart.functions.keys import KeyFunction, digest_key, hash_key
-from ludomart.operators import derive
+from ludomart.operators import derive, sieve
 from ludomart.operators.profile import table_census
 from ludomart.operators.rows import union_all
 from ludomart.operators.star import (
@@ -106,9 +106,19 @@ def require_same_grain(silver: DataFrame, facts: DataFrame) -> None:
         raise BrokenStarError(f"{counts['fact']} facts for {counts['silver']} silver rows")
 
 
-def flat_view(warehouse: Warehouse, columns: Sequence[str] | None = None) -> DataFrame:
-    """The stored star as one wide relation, or some `columns` from just the dimensions needed."""
+def flat_view(
+    warehouse: Warehouse,
+    columns: Sequence[str] | None = None,
+    among: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
+    """The stored star as one wide relation, or some `columns` from just the dimensions needed.
+
+    `among` picks facts before any join, so that only they and their titles are shuffled.
+    """
     facts, members = _stored_star(warehouse)
+    if among:
+        facts = among(facts)
+        members[TITLE] = sieve.candidates(members[TITLE], facts, [TITLE.id_column])
     columns = _flat_columns(facts.columns) if columns is None else columns
     missing = set(columns) - set(facts.columns)
     needed = {each: rows for each, rows in members.items() if missing & set(each.columns)}

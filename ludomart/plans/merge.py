@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ludomart.operators import sieve
 from ludomart.operators.joins import matching_rows, unmatched_rows
 from ludomart.operators.rows import no_rows, union_all
 from ludomart.operators.star import Dimension, build_dimension, used_members
@@ -31,6 +32,9 @@ from ludomart.sources.warehouse import Version, Warehouse
 # merge rewrites these tables to make them.
 BUCKET_COLUMNS = {SILVER_SALES: "title", FACT_SALES: "title_id", gold.TITLE.table: "title_id"}
 
+# The columns of silver that tell which dimension members a listing has.
+_MEMBER_COLUMNS = (*LISTING_KEY, "developer", "genre", "publisher", "release_year")
+
 
 def touched_by(updates: DataFrame, listings: DataFrame) -> DataFrame:
     """The rows of those listings that have an update, and at most a stray other.
@@ -126,14 +130,18 @@ def stage_star(warehouse: Warehouse, changed: DataFrame, outdated: DataFrame) ->
     Every changed row's listing must be among the outdated ones, whether it is stored or not.
     """
     key, title = gold.stored_key(warehouse), gold.TITLE
-    same_titles = matching_rows(warehouse.find_near(SILVER_SALES, outdated), outdated, ["title"])
+    near = warehouse.find_near(SILVER_SALES, outdated).select(*_MEMBER_COLUMNS)
+    same_titles = sieve.matching(near, outdated, ["title"])
     fact_key = [title.id_column, gold.GRAIN_ID]
     old_facts = outdated.select(title.fact_id(key), key(*LISTING_KEY).alias(gold.GRAIN_ID))
     old_titles = outdated.select(key("title").alias(title.id_column))
 
-    with materialized(same_titles, "same-titles") as before:
+    with (
+        materialized(same_titles, "same-titles") as before,
+        materialized(unmatched_rows(before, outdated, LISTING_KEY), "unchanged") as unchanged,
+    ):
         # A title's developer depends on all its listings.
-        after = unmatched_rows(before, outdated, LISTING_KEY).unionByName(changed)
+        after = unchanged.union(changed.select(*_MEMBER_COLUMNS))
         titles, facts = build_dimension(after, title, key), gold.fact(changed, key)
         staged = concurrently(
             warehouse.spark,
@@ -147,7 +155,8 @@ def stage_star(warehouse: Warehouse, changed: DataFrame, outdated: DataFrame) ->
             """Only a member that these titles gave up can have lost its last fact."""
             natural, stored = [dimension.natural_key], warehouse.read(dimension.table)
             had, have = (gold.with_calendar(rows).select(natural) for rows in (before, after))
-            given_up = had.subtract(have)
+            both = union_all([had, have.withColumn("_kept", F.lit(True))]).groupBy(natural)
+            given_up = both.agg(F.max("_kept").alias("_kept")).where(F.isnull("_kept"))
             parts = [stored, gold.with_calendar(changed)]
             if not given_up.isEmpty():
                 in_doubt = matching_rows(stored, given_up, natural)

@@ -1,6 +1,6 @@
 """The few file operations that Spark has no API for, on whatever file system it is using."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
@@ -9,6 +9,14 @@ from pyspark import SparkContext
 _CLAIM_FILE = "content"
 
 
+def file_sizes(context: SparkContext, addresses: Iterable[str]) -> Iterator[int]:
+    """The bytes of the files at these URIs, each looked up only when it is asked for."""
+    new_path = getattr(context._jvm, "org.apache.hadoop.fs.Path")
+    for address in addresses:
+        path = new_path(context._jvm.java.net.URI(address))
+        yield path.getFileSystem(context._jsc.hadoopConfiguration()).getFileStatus(path).getLen()
+
+
 class Folder:
     """A folder on any Hadoop-compatible file system."""
 

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -37,6 +38,11 @@ SETTINGS = {
 _CODECS = {"parquet": "zstd"}
 _LARGEST_BROADCAST = 512 * 2**20
 
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+# Per session: its own value of that setting, then the value of each write that is under way.
+_open_files: dict[SparkSession, list[int]] = {}
+_open_files_lock = Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -75,6 +81,25 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
             spark.conf.set(name, value)
 
 
+@contextmanager
+def unsorted_writes(spark: SparkSession, folders: int) -> Iterator[None]:
+    """Let a task write to this many folders at once, where Spark would first sort its rows.
+
+    Blocks may overlap in several threads. The last one to end restores the session's setting.
+    """
+    with _open_files_lock:
+        values = _open_files.setdefault(spark, [int(spark.conf.get(_OPEN_FILES))])
+        values.append(folders + 1)
+        spark.conf.set(_OPEN_FILES, max(values))
+    try:
+        yield
+    finally:
+        with _open_files_lock:
+            values.pop()
+            if not values[1:]:
+                spark.conf.set(_OPEN_FILES, *_open_files.pop(spark))
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent actions at once, so that one job's tail does not idle the cluster.
 

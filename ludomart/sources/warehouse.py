@@ -9,26 +9,32 @@ fails. Nothing is deleted.
 
 import json
 from collections.abc import Collection, Mapping, Sequence
+from contextlib import nullcontext
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 from hashlib import sha256
+from itertools import accumulate
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ludomart.operators import sieve
 from ludomart.operators.joins import unmatched_rows
 from ludomart.operators.profile import row_count
 from ludomart.operators.rows import union_all
-from ludomart.runtime.hadoop import Folder
+from ludomart.runtime.hadoop import Folder, file_sizes
 from ludomart.runtime.scratch import scratch_path
-from ludomart.runtime.session import concurrently, write_options
+from ludomart.runtime.session import concurrently, unsorted_writes, write_options
 from ludomart.sources import sql_names
 
 DEFAULT_BUCKETS = 8
+# Rows from no more bytes of files than this are gathered, so that each bucket gets one file.
+SMALL_TABLE_BYTES = 2**20
 
 _BUCKET = "key_bucket"
+_MOST_OPEN_BUCKETS = 16
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -174,7 +180,9 @@ class Warehouse:
             layout = replace(current, bucket_by=key[0], buckets=self.buckets)
         elif current.folders and not touched.folders and rows.isEmpty():
             return replace(current, base=current.folders)
-        merged = unmatched_rows(self.load(touched), keys, key).unionByName(rows)
+        stored = self.load(touched)
+        without = sieve.unmatched if self._is_large(stored) else unmatched_rows
+        merged = without(stored, keys, key).unionByName(rows)
         spared = sorted(set(current.folders) - set(touched.folders))
         folders = self._write(layout, merged, may_be_none=bool(spared))
         return replace(layout, folders=spared + folders, base=current.folders)
@@ -264,13 +272,20 @@ class Warehouse:
     def _write(self, layout: Version, rows: DataFrame, may_be_none: bool = False) -> list[str]:
         folder, levels = f"{layout.home}/{uuid4().hex}", layout.partition_by
         if layout.bucket_by:
-            rows = rows.withColumn(_BUCKET, layout.bucket()).hint("rebalance", _BUCKET)
-            levels = [_BUCKET, *levels]
+            rows, levels = rows.withColumn(_BUCKET, layout.bucket()), [_BUCKET, *levels]
+            if not self._is_large(rows):
+                rows = rows.hint("rebalance", _BUCKET)
+        unsorted = unsorted_writes(rows.sparkSession, min(layout.buckets, _MOST_OPEN_BUCKETS))
         path, kind = f"{self.root}/{folder}", layout.storage_format
-        rows.write.save(path, kind, partitionBy=levels, **write_options(kind))
+        with unsorted if levels else nullcontext():
+            rows.write.save(path, kind, partitionBy=levels, **write_options(kind))
         filled = self._subfolders(folder) if layout.bucket_by else []
         return filled if filled or may_be_none else [folder]
 
+    def _is_large(self, rows: DataFrame) -> bool:
+        sizes = file_sizes(self.spark.sparkContext, rows.inputFiles())
+        return any(total > SMALL_TABLE_BYTES for total in accumulate(sizes))
+
     def _subfolders(self, folder: str) -> list[str]:
         names = Folder(self.spark.sparkContext, f"{self.root}/{folder}").names()
         return sorted(f"{folder}/{name}" for name in names if name != "_SUCCESS")

@@ -14,6 +14,7 @@ LISTINGS, PER_FILE = 20_000, 100
 # The bytes that each job may shuffle per raw listing.
 BUDGETS = {
     "rerun_check": 380,
+    "source_retraction": 150,
 }
 
 

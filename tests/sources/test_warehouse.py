@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ludomart.runtime.session import concurrently
 from ludomart.sources.warehouse import ConcurrentWriteError, Warehouse
-from tests.support import assert_rows, final_plan, rows_of
+from tests.support import assert_rows, final_plan, rows_of, shuffled_bytes
 
 TABLE = "layer.table"
 
@@ -72,6 +72,23 @@ def test_an_upsert_touches_only_its_buckets_and_leaves_no_replaced_row(spark):
     assert warehouse.read(TABLE).isEmpty()
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_an_upsert_leaves_the_other_rows_of_a_large_table_unshuffled(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "with space"))
+    rows = spark.range(100_000).select(F.nullifzero("id").alias("key"))
+    stored = warehouse.overwrite(TABLE, rows.withColumn("text", F.expr("sha2(string(key), 512)")))
+    expected, whole = dict(rows_of(stored)), shuffled_bytes(spark, stored.repartition(8).toArrow)
+    for edition in ("makes the buckets", "keeps them"):
+        changes = spark.createDataFrame([(key, edition) for key in (None, 7, -1)], stored.schema)
+        upsert = partial(warehouse.stage_upsert, TABLE, changes, ["key"])
+        assert shuffled_bytes(spark, upsert) < whole / 100
+        warehouse.publish(upsert())
+        expected |= rows_of(changes)
+        assert_rows(warehouse.read(TABLE), expected.items())
+        assert set(rows_of(changes)) < set(rows_of(warehouse.find_near(TABLE, changes)))
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
 def test_of_rival_writers_none_is_lost_without_an_error(spark, warehouse):
     def publish_many(writer):
         own, published = Warehouse(spark, warehouse.root), []
