@@ -37,13 +37,8 @@ _MEMBER_COLUMNS = (*LISTING_KEY, "developer", "genre", "publisher", "release_yea
 
 
 def touched_by(updates: DataFrame, listings: DataFrame) -> DataFrame:
-    """The rows of those listings that have an update, and at most a stray other.
-
-    Keys are matched by their hashes, of which far more fit into a broadcast.
-    """
-    key_hash = F.xxhash64(*LISTING_KEY).alias("_hash")
-    updated = silver.conform(updates).select(key_hash).distinct()
-    return matching_rows(listings.select("*", key_hash), updated, ["_hash"]).drop("_hash")
+    """The rows of those listings that have an update, and of some strays. None is shuffled."""
+    return sieve.candidates(listings, silver.conform(updates), LISTING_KEY)
 
 
 def stored_rivals(warehouse: Warehouse, table: str, updates: DataFrame) -> DataFrame | None:

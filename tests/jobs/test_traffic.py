@@ -15,6 +15,7 @@ LISTINGS, PER_FILE = 20_000, 100
 BUDGETS = {
     "rerun_check": 380,
     "source_retraction": 150,
+    "catalog_publish": 170,
 }
 
 
