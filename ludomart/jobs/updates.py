@@ -62,6 +62,6 @@ def _versions(spark: SparkSession, folder: str) -> DataFrame:
 def _stored_silver(spark: SparkSession, folder: str, location: str | None) -> Warehouse:
     """Silver without lineage, since an update comes from no file."""
     warehouse = Warehouse(spark, location, bucket_by=merge.BUCKET_COLUMNS)
-    rows = silver_rows(spark, folder, *LISTING_COLUMNS, *DERIVED_COLUMNS)
+    rows = silver_rows(spark, folder, *LISTING_COLUMNS, *DERIVED_COLUMNS, in_place=True)
     warehouse.overwrite(SILVER_SALES, rows, built_to="silver")
     return warehouse

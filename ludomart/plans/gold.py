@@ -40,6 +40,9 @@ CALENDAR = Dimension(
     "gold.dim_calendar", "year_id", "year_id", ("decade", "in_coverage"), has_null_member=False
 )
 DIMENSIONS = (TITLE, PLATFORM, GENRE, PUBLISHER, CALENDAR)
+# A join that shuffles the facts carries all that was joined before it. So the two dimensions that
+# can outgrow a broadcast come first, and of these the one whose names repeat and pack better.
+JOIN_ORDER = (PUBLISHER, TITLE, PLATFORM, GENRE, CALENDAR)
 TABLES = (*[dimension.table for dimension in DIMENSIONS], FACT_SALES)
 VIEW = f"gold.{FLAT_VIEW}"
 
@@ -121,7 +124,7 @@ def flat_view(
         members[TITLE] = sieve.candidates(members[TITLE], facts, [TITLE.id_column])
     columns = _flat_columns(facts.columns) if columns is None else columns
     missing = set(columns) - set(facts.columns)
-    needed = {each: rows for each, rows in members.items() if missing & set(each.columns)}
+    needed = {each: members[each] for each in JOIN_ORDER if missing & set(each.columns)}
     return star_flatten(facts, needed).select(*columns)
 
 
@@ -133,7 +136,7 @@ def publish_view(warehouse: Warehouse) -> DataFrame:
     spark, name = warehouse.spark, warehouse.sql_name
     warehouse.register(TABLES)
     columns = ", ".join(_flat_columns(warehouse.versions()[FACT_SALES].column_types))
-    joins = " ".join(f"LEFT JOIN {name(d.table)} USING ({d.id_column})" for d in DIMENSIONS)
+    joins = " ".join(f"LEFT JOIN {name(d.table)} USING ({d.id_column})" for d in JOIN_ORDER)
     spark.sql(
         f"CREATE OR REPLACE VIEW {name(VIEW)} WITH SCHEMA TYPE EVOLUTION"
         f" AS SELECT {columns} FROM {name(FACT_SALES)} {joins}"

@@ -43,14 +43,16 @@ def silver_rows(
     *columns: str,
     having: Sequence[str] = (),
     among: KeyFilter | None = None,
+    in_place: bool = False,
 ) -> DataFrame:
     """These columns of the silver rows, plus those in `having`, which must not be null.
 
     `among` picks listings by their title and platform code alone, so it can run before the shuffle.
+    Where most columns are needed, `in_place` shuffles less; see `silver.best_records_in_place`.
     """
     rows = Warehouse(spark, folder).find(SILVER_SALES)
     if rows is None:
-        rows = _derive(Catalogue(spark, folder), columns, having, among)
+        rows = _derive(Catalogue(spark, folder), columns, having, among, in_place)
     elif among:
         rows = among(rows)
     return filter_present(rows, having).select(*columns, *having)
@@ -101,6 +103,7 @@ def _derive(
     columns: Sequence[str],
     having: Sequence[str],
     among: KeyFilter | None = None,
+    in_place: bool = False,
 ) -> DataFrame:
     records = catalogue.game_listings
     if tuple(having) in (SALES, SALES_AND_SCORE):
@@ -108,7 +111,8 @@ def _derive(
     copies = among(silver.conform(records)) if among else silver.conform(records)
     wanted = {*columns, *having}
     sources = {DERIVED_COLUMNS.get(name, name) for name in wanted}
-    rows = silver.with_flags(silver.best_records(copies, sources))
+    choose = silver.best_records_in_place if in_place else silver.best_records
+    rows = silver.with_flags(choose(copies, sources))
     if wanted & {"platform", "platform_family"}:
         rows = silver.with_platform(rows, catalogue.platform_map)
     if "publisher_group" in wanted:

@@ -16,6 +16,7 @@ BUDGETS = {
     "rerun_check": 380,
     "source_retraction": 150,
     "catalog_publish": 170,
+    "gold_refresh": 540,
 }
 
 
