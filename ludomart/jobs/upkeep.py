@@ -100,11 +100,14 @@ def lookup_restatement(spark: SparkSession, folder: str, location: str | None =
     """
     catalogue, names = Catalogue(spark, folder), ("platform", "platform_family", "publisher_group")
     warehouse = _built(catalogue, Warehouse(spark, location))
-    before = gold.flat_view(warehouse, [*LISTING_KEY, *names, "total_sales"])
+    earlier = warehouse.read_all(gold.TABLES)
     corrected = _corrected_lookups(warehouse.read(SILVER_SALES), catalogue.lookups)
     corrections.restate_lookups(warehouse, corrected)
 
-    pairs = corrections.side_by_side(before, gold.flat_view(warehouse, before.columns))
+    ids = corrections.restated_facts(earlier, warehouse.read_all(gold.TABLES))
+    restated = partial(sieve.candidates, others=materialize(ids, "restated"), key=[gold.GRAIN_ID])
+    view = partial(gold.flat_view, warehouse, [*LISTING_KEY, *names, "total_sales"], restated)
+    pairs = corrections.side_by_side(view(as_read=earlier), view())
     moved = _old_and_new(pairs.where("old != new"), *names, "total_sales")
     return moved.drop("old_total_sales").withColumnRenamed("new_total_sales", "total_sales")
 

@@ -4,6 +4,7 @@ Each correction leaves what a full build would, and publishes all its tables in
 that stops midway can simply be repeated.
 """
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ludomart.operators import sieve
 from ludomart.operators.joins import broadcast_if_it_fits
+from ludomart.operators.rows import union_all
 from ludomart.operators.star import build_dimension
 from ludomart.plans import gold, merge, silver
 from ludomart.runtime.scratch import materialized
@@ -18,6 +20,7 @@ from ludomart.runtime.session import concurrently
 from ludomart.schema import (
     BRONZE_SALES,
     DERIVED_COLUMNS,
+    FACT_SALES,
     LISTING_KEY,
     PLATFORM_LOOKUP,
     SILVER_SALES,
@@ -68,6 +71,15 @@ def restate_lookups(warehouse: Warehouse, lookups: Lookups) -> None:
     warehouse.publish(*warehouse.stage_all(tables).values(), built_to="gold")
 
 
+def restated_facts(before: Mapping[str, DataFrame], after: Mapping[str, DataFrame]) -> DataFrame:
+    """The ids of all facts whose platform or publisher differs in two stars, and some strays."""
+    ids = []
+    for each in (gold.PLATFORM, gold.PUBLISHER):
+        changed = after[each.table].exceptAll(before[each.table])
+        ids.append(sieve.candidates(after[FACT_SALES], changed, [each.id_column]))
+    return union_all(ids).select(gold.GRAIN_ID)
+
+
 def side_by_side(before: DataFrame, after: DataFrame) -> DataFrame:
     """Each listing of `before` with its row there as `old`, and any row in `after` as `new`."""
 

@@ -1,6 +1,6 @@
 """Gold: the silver table as a star of five dimensions and a fact, and a flat view over it."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -113,12 +113,14 @@ def flat_view(
     warehouse: Warehouse,
     columns: Sequence[str] | None = None,
     among: Callable[[DataFrame], DataFrame] | None = None,
+    as_read: Mapping[str, DataFrame] | None = None,
 ) -> DataFrame:
     """The stored star as one wide relation, or some `columns` from just the dimensions needed.
 
     `among` picks facts before any join, so that only they and their titles are shuffled.
+    With the tables `as_read` earlier, this is the view of that time.
     """
-    facts, members = _stored_star(warehouse)
+    facts, members = _stored_star(warehouse, as_read)
     if among:
         facts = among(facts)
         members[TITLE] = sieve.candidates(members[TITLE], facts, [TITLE.id_column])
@@ -185,6 +187,8 @@ def _flat_columns(fact_columns: Sequence[str]) -> list[str]:
     return [name for name in names if name != "is_generic_genre"]
 
 
-def _stored_star(warehouse: Warehouse) -> tuple[DataFrame, dict[Dimension, DataFrame]]:
-    tables = warehouse.read_all(TABLES)
+def _stored_star(
+    warehouse: Warehouse, as_read: Mapping[str, DataFrame] | None = None
+) -> tuple[DataFrame, dict[Dimension, DataFrame]]:
+    tables = as_read or warehouse.read_all(TABLES)
     return tables[FACT_SALES], {dimension: tables[dimension.table] for dimension in DIMENSIONS}

@@ -17,6 +17,7 @@ BUDGETS = {
     "source_retraction": 150,
     "catalog_publish": 170,
     "gold_refresh": 540,
+    "lookup_restatement": 150,
 }
 
 
