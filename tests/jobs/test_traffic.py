@@ -18,6 +18,7 @@ BUDGETS = {
     "catalog_publish": 170,
     "gold_refresh": 540,
     "lookup_restatement": 150,
+    "full_refresh": 380,
 }
 
 
