@@ -19,6 +19,7 @@ BUDGETS = {
     "gold_refresh": 540,
     "lookup_restatement": 150,
     "full_refresh": 380,
+    "medallion_resume": 210,
 }
 
 
