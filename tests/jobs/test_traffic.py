@@ -20,6 +20,7 @@ BUDGETS = {
     "lookup_restatement": 150,
     "full_refresh": 380,
     "medallion_resume": 210,
+    "silver_build": 60,
 }
 
 
