@@ -55,7 +55,14 @@ MEASURES = (
     "is_approx_date",
     "is_placeholder_img",
 )
-FACT_LINEAGE = (LOAD_TIME, "checksum_sha256")
+CHECKSUM = "checksum_sha256"
+FACT_LINEAGE = (LOAD_TIME, CHECKSUM)
+
+# The checksum is the bulk of a fact. It crosses the view's joins as bytes, at half the size,
+# wherever those give the same text back.
+_IS_HEX = f"lower(hex(unhex({CHECKSUM}))) = {CHECKSUM}"
+_PACKED = f"if({_IS_HEX}, unhex({CHECKSUM}), NULL) _bytes, if({_IS_HEX}, NULL, {CHECKSUM}) _text"
+_UNPACKED = f"coalesce(lower(hex(_bytes)), _text) AS {CHECKSUM}"
 
 
 class BrokenStarError(RuntimeError):
@@ -137,11 +144,14 @@ def publish_view(warehouse: Warehouse) -> DataFrame:
     """
     spark, name = warehouse.spark, warehouse.sql_name
     warehouse.register(TABLES)
-    columns = ", ".join(_flat_columns(warehouse.versions()[FACT_SALES].column_types))
+    shown, facts = _flat_columns(warehouse.versions()[FACT_SALES].column_types), name(FACT_SALES)
+    if CHECKSUM in shown:
+        facts = f"(SELECT *, {_PACKED} FROM {facts})"
+    columns = ", ".join(_UNPACKED if column == CHECKSUM else column for column in shown)
     joins = " ".join(f"LEFT JOIN {name(d.table)} USING ({d.id_column})" for d in JOIN_ORDER)
     spark.sql(
         f"CREATE OR REPLACE VIEW {name(VIEW)} WITH SCHEMA TYPE EVOLUTION"
-        f" AS SELECT {columns} FROM {name(FACT_SALES)} {joins}"
+        f" AS SELECT {columns} FROM {facts} {joins}"
     )
     sql_names.alias(spark, FLAT_VIEW, name(VIEW))
     return spark.table(FLAT_VIEW)

@@ -63,7 +63,7 @@ def full_silver_rows(spark: SparkSession, folder: str) -> DataFrame:
     if (stored := Warehouse(spark, folder).find(SILVER_SALES)) is not None:
         return stored
     catalogue = Catalogue(spark, folder)
-    rows = silver.refine(catalogue.game_listings, catalogue.lookups)
+    rows = silver.refine(catalogue.game_listings, catalogue.lookups, in_place=True)
     return lineage_stamp(rows, catalogue.source_files, LINEAGE_COLUMNS, LOAD_TIME)
 
 

@@ -21,6 +21,7 @@ BUDGETS = {
     "full_refresh": 380,
     "medallion_resume": 210,
     "silver_build": 60,
+    "gold_build": 600,
 }
 
 

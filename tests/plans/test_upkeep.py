@@ -68,6 +68,18 @@ def test_the_view_shows_a_merge_in_this_session_and_in_a_new_one(spark, catalogu
         assert view.where("title LIKE 'Quest%'").count() == 10
 
 
+def test_the_view_gives_every_checksum_back_as_it_was_written(spark, warehouse, sound):
+    # Checksums made up for the test, most of them malformed.
+    written = ["0a" * 32, "0A" * 32, "abc", "", "not hex", "é0", None]
+    tables = sound.read_all(gold.TABLES)
+    fact = tables[FACT_SALES].limit(1)
+    tables[FACT_SALES] = fact.withColumn("checksum_sha256", F.explode(F.lit(written)))
+    warehouse.publish(*warehouse.stage_all(tables).values())
+    shown = gold.publish_view(warehouse)
+    assert_rows(shown.select("checksum_sha256"), [(text,) for text in written])
+    assert shown.dtypes == gold.flat_view(warehouse).dtypes
+
+
 def test_the_checks_read_the_stored_tables(spark, sound, awkward):
     for job in (quality.cardinality_profile, quality.layer_reconcile):
         assert_rows(job(spark, sound.root), job(spark, awkward))
