@@ -22,6 +22,7 @@ BUDGETS = {
     "medallion_resume": 210,
     "silver_build": 60,
     "gold_build": 600,
+    "silver_upsert": 80,
 }
 
 
