@@ -77,7 +77,8 @@ def replay(
     With `before`, only the updates that had been received by that moment count.
     """
     records = silver.with_kept_updates(source, source.read(BRONZE_SALES), before)
-    target.overwrite(SILVER_SALES, silver.refine(records, lookups), built_to="silver")
+    rows = silver.refine(records, lookups, in_place=True)
+    target.overwrite(SILVER_SALES, rows, built_to="silver")
     gold.build(target)
 
 

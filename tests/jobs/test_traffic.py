@@ -23,6 +23,7 @@ BUDGETS = {
     "silver_build": 60,
     "gold_build": 600,
     "silver_upsert": 80,
+    "bronze_replay": 300,
 }
 
 
