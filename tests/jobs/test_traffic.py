@@ -24,6 +24,7 @@ BUDGETS = {
     "gold_build": 600,
     "silver_upsert": 80,
     "bronze_replay": 300,
+    "medallion_incremental": 1300,
 }
 
 
