@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from ludomart.functions.exact import exact_sum, sum_or_zero
 from ludomart.functions.text import plain_words
+from ludomart.operators import sieve
 from ludomart.operators.aggregates import grouped_measures
 from ludomart.operators.chains import chain_roots
-from ludomart.operators.joins import lookup_enrich
+from ludomart.operators.joins import GIANT_ROWS, lookup_enrich
 from ludomart.operators.ordered import rank_by_value
-from ludomart.operators.rows import filter_present
+from ludomart.operators.rows import filter_present, union_all
 from ludomart.runtime.scratch import materialize
 
 # Words that, with the word before them, name an edition, as in "Budget Edition".
@@ -24,6 +25,8 @@ CONNECTIVES = ("of", "and", "for", "to", "from")
 PLACEHOLDER_STEMS = ("untitled", "untitled project", "untitled game", "tba", "unknown")
 STAND_IN_YEARS = (1900, 2099)
 
+_LISTINGS_PER_TASK = 200_000
+
 _UP_TO_COLON = r"[\p{L}\p{N}][^:]*+"
 _SEQUEL_NUMBER = r"(?:(?:part|episode|vol) )?(?:[0-9]{1,4}|(?=[ivx])x{0,2}(?:ix|iv|v?i{0,3}))"
 _MARKER = rf"\S++ (?:{'|'.join(EDITION_NOUNS)})|{'|'.join(EDITION_WORDS)}|{_SEQUEL_NUMBER}"
@@ -48,7 +51,9 @@ def with_series(listings: DataFrame) -> DataFrame:
     named = stemmed.where(~F.col("stem").isin("", *PLACEHOLDER_STEMS))
     stems = materialize(named.select("stem", F.explode("firms").alias("firm")).distinct(), "stems")
     roots = chain_roots(_parent_stems(stems)).select("node", "root").toDF("stem", "series")
-    return lookup_enrich(named, roots, "stem", {"series": F.col("stem")}).drop("stem", "firms")
+    spin_offs, others = sieve.split(named, roots, ["stem"])
+    placed = lookup_enrich(spin_offs, roots, "stem", {"series": F.col("stem")})
+    return placed.union(others.withColumn("series", F.col("stem"))).drop("stem", "firms")
 
 
 def ranking(flat: DataFrame) -> DataFrame:
@@ -56,9 +61,30 @@ def ranking(flat: DataFrame) -> DataFrame:
     is_dated = ~F.col("year_id").isin(*STAND_IN_YEARS)
     dated = flat.withColumns({name: F.when(is_dated, flat[name]) for name in ("year_id", "decade")})
     listings = with_series(filter_present(dated, ["title"]))
+    listings = listings.withColumn("series_id", F.xxhash64("series"))
+    giant_id = F.when(F.col("count") > GIANT_ROWS, F.col("series_id")).alias("series_id")
+    sizes = grouped_measures(listings.groupBy("series_id").count(), [giant_id], size=F.sum("count"))
+    sizes = materialize(sizes, "series-sizes")
+    giant_count, total = sizes.agg(F.count("series_id"), F.zeroifnull(F.sum("size"))).first()
+
+    # An ordinary series is summed up in one task, after one shuffle of its listings. That moves
+    # far less than the subtotals that a giant series needs in order to stay spread over tasks.
+    pieces = []
+    if giant_count:
+        giants, listings = sieve.split(listings, sizes, ["series_id"])
+        pieces.append(giants)
+    tasks = max(total // _LISTINGS_PER_TASK + 1, flat.sparkSession.sparkContext.defaultParallelism)
+    pieces.append(listings.repartition(tasks, "series"))
+    series = materialize(union_all(map(_summaries, pieces)), "series")
+    ranked = rank_by_value(series, [], "sales")
+    return ranked.select("rank", *series.columns).orderBy("rank", "series")
+
+
+def _summaries(listings: DataFrame) -> DataFrame:
     facets = {"title": "titles", "platform_code": "platforms", "decade": "decades"}
+    cells = [F.struct(F.lit(name).alias("facet"), F.col(name).alias("member")) for name in facets]
     parts = grouped_measures(
-        listings.unpivot(["series", "year_id", "total_sales"], list(facets), "facet", "member"),
+        listings.select("series", "year_id", "total_sales", F.inline(F.array(*cells))),
         ["series", "facet", "member"],
         listings=F.count("*"),
         sales=exact_sum("total_sales"),
@@ -70,7 +96,7 @@ def ranking(flat: DataFrame) -> DataFrame:
         return F.when(F.col("facet") == facet, value)
 
     standing = F.when(F.isnotnull("sales"), F.struct(-F.col("sales"), "member"))
-    series = grouped_measures(
+    return grouped_measures(
         filter_present(parts, ["member"]),
         ["series"],
         **{plural: F.count_if(F.col("facet") == facet) for facet, plural in facets.items()},
@@ -80,8 +106,6 @@ def ranking(flat: DataFrame) -> DataFrame:
         sales=sum_or_zero(of("title", F.col("sales"))),
         **{f"best_{facet}": F.min(of(facet, standing))["member"] for facet in facets},
     )
-    ranked = rank_by_value(materialize(series, "series"), [], "sales")
-    return ranked.select("rank", *series.columns).orderBy("rank", "series")
 
 
 def _parent_stems(stems: DataFrame) -> DataFrame:

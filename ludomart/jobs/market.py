@@ -143,4 +143,4 @@ def title_sales_rollup(spark: SparkSession, folder: str) -> DataFrame:
 def title_series_grouping(spark: SparkSession, folder: str) -> DataFrame:
     """Group sequels, editions and spin-offs into series, and rank those by their sales."""
     columns = ("title", "platform_code", "publisher", "developer", "release_year", "total_sales")
-    return series.ranking(with_calendar(silver_rows(spark, folder, *columns)))
+    return series.ranking(with_calendar(silver_rows(spark, folder, *columns, in_place=True)))

@@ -71,3 +71,21 @@ def test_the_ranking_adds_up_the_sales_of_each_series_members(spark, any_catalog
     assert dict(rows_of(ranking, ["series", "sales"])) == pytest.approx(sales.to_dict())
     ranks = sales.rank(method="min", ascending=False)
     assert dict(rows_of(ranking, ["series", "rank"])) == ranks.to_dict()
+
+
+def test_giant_series_are_summed_up_like_the_others(spark, monkeypatch):
+    listings = [
+        ("Moss", "A", "Kestrel", None, 1999, "1990", 1.5),
+        ("Moss 2", "B", "Kestrel", None, 2001, "2000", 2.0),
+        ("Moss Racing", "A", "Kestrel", None, None, None, 1.0),
+        ("Fern", None, None, None, 2005, "2000", None),
+    ]
+    names = "title string, platform_code string, publisher string, developer string"
+    schema = f"{names}, year_id int, decade string, total_sales double"
+    expected = [
+        (1, "moss", 3, 2, 2, 3, 1999, 2001, 4.5, "Moss 2", "A", "2000"),
+        (2, "fern", 1, 0, 1, 1, 2005, 2005, 0.0, None, None, None),
+    ]
+    for giant_rows in (2, 10):
+        monkeypatch.setattr(series, "GIANT_ROWS", giant_rows)
+        assert series.ranking(spark.createDataFrame(listings, schema)).collect() == expected

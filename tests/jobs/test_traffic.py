@@ -25,6 +25,7 @@ BUDGETS = {
     "silver_upsert": 80,
     "bronze_replay": 300,
     "medallion_incremental": 1300,
+    "title_series_grouping": 430,
 }
 
 
