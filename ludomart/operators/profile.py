@@ -13,6 +13,10 @@ from ludomart.runtime.scratch import materialize
 # Tables are compared in this many slices, so that a few differences cost only a few of them.
 _SLICES = 2**12
 
+# A profiled cell keeps its value in one of these fields. As text, an id is over twice as long.
+_CELL = {"position": "int", "number": "double", "whole": "bigint", "text": "string"}
+_CELL_FIELD = {"int": "number", "double": "number", "bigint": "whole", "timestamp": "whole"}
+
 
 def row_count(rows: DataFrame, out: str = "row_count") -> DataFrame:
     """One row with the number of rows."""
@@ -64,16 +68,15 @@ def column_profile(rows: DataFrame) -> DataFrame:
     names, kinds = zip(*rows.dtypes)
 
     def cell(position: int, name: str, kind: str) -> Column:
-        number = F.col(name).cast("double") if kind in ("int", "double") else F.lit(None)
-        other = F.unix_micros(name) if kind == "timestamp" else F.col(name)
-        text = F.lit(None) if kind in ("int", "double") else other
-        fields = {"position": F.lit(position), "number": number, "text": text.cast("string")}
-        return F.struct(*[value.alias(field) for field, value in fields.items()])
+        value = F.unix_micros(name) if kind == "timestamp" else F.col(name)
+        filled = {"position": F.lit(position), _CELL_FIELD.get(kind, "text"): value}
+        return F.struct(*[filled.get(f, F.lit(None)).cast(to).alias(f) for f, to in _CELL.items()])
 
     cells = F.array(*[cell(place, *column) for place, column in enumerate(rows.dtypes, 1)])
-    values = rows.select(F.inline(cells)).groupBy("position", "number", "text").count()
+    values = rows.select(F.inline(cells)).groupBy(*_CELL).count()
     positions = rows.sparkSession.range(1, len(names) + 1, 1, 1).select(F.col("id").cast("int"))
-    position, is_filled = F.col("position"), F.isnotnull("number") | F.isnotnull("text")
+    position = F.col("position")
+    is_filled = F.isnotnull("number") | F.isnotnull("whole") | F.isnotnull("text")
     kind = F.element_at(F.lit(list(kinds)), position)
     number, text = F.col("number").cast("double"), F.when(kind == "string", F.col("text"))
     described = union_all([values, positions.toDF("position")]).groupBy(

@@ -26,6 +26,7 @@ BUDGETS = {
     "bronze_replay": 300,
     "medallion_incremental": 1300,
     "title_series_grouping": 430,
+    "data_dictionary": 220,
 }
 
 
