@@ -27,6 +27,7 @@ BUDGETS = {
     "medallion_incremental": 1300,
     "title_series_grouping": 430,
     "data_dictionary": 220,
+    "fact_self_check": 330,
 }
 
 
