@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ludomart.operators.joins import lineage_stamp
 from ludomart.operators.rows import filter_range
+from ludomart.runtime.session import packed_scans
 from ludomart.schema import BRONZE_SALES, BRONZE_UPDATES, LINEAGE_COLUMNS, LOAD_TIME, RAW_COLUMNS
 from ludomart.sources.landing import csv_scan
 from ludomart.sources.warehouse import Version, Warehouse
@@ -27,7 +28,9 @@ def stamp(records: DataFrame, lineage: Lineage) -> DataFrame:
 def build(warehouse: Warehouse, extract: Extract, lineage: Lineage) -> None:
     """Replace the bronze table by the records of an extract. Nothing is cleaned or left out."""
     records = csv_scan(warehouse.spark, extract) if isinstance(extract, str) else extract
-    warehouse.publish(warehouse.stage(BRONZE_SALES, stamp(records, lineage)), **notes())
+    with packed_scans(warehouse.spark):
+        staged = warehouse.stage(BRONZE_SALES, stamp(records, lineage))
+    warehouse.publish(staged, **notes())
 
 
 def stage_updates(warehouse: Warehouse, updates: DataFrame) -> Version:

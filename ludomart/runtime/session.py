@@ -37,6 +37,7 @@ SETTINGS = {
 # Stored tables are mostly text, which this codec packs far tighter than the default.
 _CODECS = {"parquet": "zstd"}
 _LARGEST_BROADCAST = 512 * 2**20
+_PACKED_SCANS = {"spark.sql.files.openCostInBytes": "64k"}
 
 _OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 # Per session: its own value of that setting, then the value of each write that is under way.
@@ -81,6 +82,17 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
             spark.conf.set(name, value)
 
 
+@contextmanager
+def packed_scans(spark: SparkSession) -> Iterator[None]:
+    """Give each task its share of bytes, however small the files are.
+
+    Spark counts every file as 4 MB at least. A task would then turn a handful of small files into
+    one tiny file, with dictionaries and a footer of its own, and so on through all the layers.
+    """
+    with temporary_settings(spark, _PACKED_SCANS):
+        yield
+
+
 @contextmanager
 def unsorted_writes(spark: SparkSession, folders: int) -> Iterator[None]:
     """Let a task write to this many folders at once, where Spark would first sort its rows.
