@@ -18,7 +18,8 @@ class Dimension:
     """A dimension with one member per value of `natural_key`.
 
     If `id_column` is the natural key itself, no id is made. `few_members` marks a dimension
-    that is far smaller than the fact, for which dropping repeats first pays off.
+    that is far smaller than the fact, for which dropping repeats first pays off. Without it, all
+    rows of a member go to one task, so they should be few, like the platforms of a title.
     """
 
     table: str
@@ -54,9 +55,11 @@ def build_dimension(
     needed anyway, and fail the job rather than merge.
     """
     natural = dimension.natural_key
+    member_id = key(natural) if dimension.is_hashed else F.col(natural)
     rows = rows.select(natural, *dimension.attributes)
-    if dimension.few_members:
-        rows = rows.distinct()
+    # Where rows seldom share a member, they are smaller than their partial aggregates, which hold
+    # the id and the natural key twice, and take a sort of their own.
+    rows = rows.distinct() if dimension.few_members else rows.repartition(member_id)
     if not dimension.has_null_member:
         rows = filter_present(rows, [natural])
 
@@ -66,7 +69,6 @@ def build_dimension(
         F.to_json(F.array(lowest, highest)),
     )
     member = F.when(lowest == highest, lowest).otherwise(F.raise_error(complaint))
-    member_id = key(natural) if dimension.is_hashed else F.col(natural)
     members = rows.groupBy(member_id.alias(dimension.id_column)).agg(
         member.alias("_member"), *[F.min(name).alias(name) for name in dimension.attributes]
     )

@@ -1,10 +1,12 @@
+from dataclasses import replace
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from ludomart.operators import star
 from ludomart.runtime.scratch import materialize
-from tests.support import assert_rows, final_plan, rows_of
+from tests.support import assert_rows, final_plan, rows_of, shuffled_bytes
 
 GAME = star.Dimension("dim_game", "game_id", "game", ("studio",))
 
@@ -56,3 +58,17 @@ def test_the_facts_of_a_giant_member_are_split_among_tasks(spark):
     fact = star.build_fact(rows, "fact_id", ["id"], [GAME], [])
     members = materialize(star.build_dimension(rows, GAME), "members")
     assert "skew=true" in final_plan(star.star_flatten(fact, {GAME: members}))
+
+
+def test_a_large_dimension_follows_the_same_rules(rows):
+    large = replace(GAME, few_members=False)
+    assert_rows(star.build_dimension(rows, large), star.build_dimension(rows, GAME))
+    with pytest.raises(PySparkException, match="share an id"):
+        star.build_dimension(rows, large, key=F.length).collect()
+
+
+def test_a_large_dimension_shuffles_no_more_than_its_bare_rows(spark):
+    rows = spark.range(20_000).selectExpr("concat('Game ', id) game", "string(id % 9) studio")
+    members = star.build_dimension(rows, replace(GAME, few_members=False))
+    bare = shuffled_bytes(spark, rows.repartition("game").toArrow)
+    assert shuffled_bytes(spark, members.toArrow) < 1.1 * bare
