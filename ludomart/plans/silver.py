@@ -6,6 +6,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ludomart.functions.keys import hash_key
 from ludomart.operators import derive, sieve
 from ludomart.operators.cleaning import Date, Number, Rule, Text, conform_table
 from ludomart.operators.joins import alias_group, lookup_enrich
@@ -16,6 +17,7 @@ from ludomart.schema import (
     BRONZE_UPDATES,
     DATE_COLUMNS,
     DERIVED_COLUMNS,
+    LINEAGE_COLUMNS,
     LISTING_COLUMNS,
     LISTING_KEY,
     PLATFORM_LOOKUP,
@@ -85,11 +87,13 @@ def best_records_in_place(
 ) -> DataFrame:
     """`best_records` for wide rows: a listing's only record is its best, and is not shuffled.
 
-    This takes two more scans. In return the records of a file stay together, so that their
-    lineage takes next to no room when they are stored.
+    This takes two more scans, or three with lineage. In return the records of a file stay
+    together, so that their lineage takes next to no room when they are stored.
     """
     rivals, alone = sieve.split_repeats(conformed, LISTING_KEY)
-    return alone.union(best_records(rivals, settling))
+    has_lineage = {"file_id", *LINEAGE_COLUMNS} <= set(conformed.columns)
+    choose = _best_records_by_file if has_lineage else best_records
+    return alone.union(choose(rivals, settling))
 
 
 def preview(conformed: DataFrame, n: int) -> DataFrame:
@@ -157,3 +161,16 @@ def build(warehouse: Warehouse, lookups: Lookups) -> None:
     records = with_kept_updates(warehouse, warehouse.read(BRONZE_SALES))
     rows = refine(records, Lookups(warehouse.load(lookup), lookups.aliases), in_place=True)
     warehouse.publish(lookup, warehouse.stage(SILVER_SALES, rows), built_to="silver")
+
+
+def _best_records_by_file(stamped: DataFrame, settling: Collection[str] | None) -> DataFrame:
+    """`best_records`, ranked without their lineage, which outweighs them and has no say.
+
+    The winners get it back by their file and its hash, as a file may be loaded under several.
+    """
+    marked = stamped.withColumn("_stamp", hash_key(*LINEAGE_COLUMNS))
+    winners = best_records(marked.drop(*LINEAGE_COLUMNS), settling)
+    files = stamped.select(F.col("file_id").alias("_file"), *LINEAGE_COLUMNS).distinct()
+    same_file = F.col("file_id").eqNullSafe(F.col("_file"))
+    same_stamp = F.col("_stamp") == hash_key(*LINEAGE_COLUMNS)
+    return winners.join(files, same_file & same_stamp, "left").select(*stamped.columns)
