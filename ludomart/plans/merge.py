@@ -7,11 +7,12 @@ buckets of the titles that it brings. After a change to the lookups, see `correc
 
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ludomart.operators import sieve
 from ludomart.operators.joins import matching_rows, unmatched_rows
+from ludomart.operators.ranking import dedup_best_row
 from ludomart.operators.rows import no_rows, union_all
 from ludomart.operators.star import Dimension, build_dimension, used_members
 from ludomart.plans import bronze, gold, intake, medallion, silver
@@ -48,10 +49,7 @@ def stored_rivals(warehouse: Warehouse, table: str, updates: DataFrame) -> DataF
 
 def winning_updates(stored: DataFrame | None, updates: DataFrame) -> DataFrame:
     """`winners_against` the records in a stored table, which need not exist yet."""
-    if stored is None:
-        records = silver.conform(updates).select(*LISTING_COLUMNS, "update_id")
-        return winners_against(no_rows(records), updates)
-    return winners_against(touched_by(updates, stored).drop(*DERIVED_COLUMNS), updates)
+    return winners_against(_rivals_among(stored, updates), updates)
 
 
 def winners_against(rivals: DataFrame, updates: DataFrame) -> DataFrame:
@@ -60,14 +58,8 @@ def winners_against(rivals: DataFrame, updates: DataFrame) -> DataFrame:
     They have the columns of `rivals`, and the beaten record, if any, in `replaced`. An update
     that merely equals its rival loses, so merging it twice changes nothing.
     """
-    offered = silver.conform(updates)
-    if LOAD_TIME not in offered.columns:
-        offered = offered.withColumn(LOAD_TIME, F.current_timestamp())
-    offered = offered.select(*[name for name in rivals.columns if name in offered.columns])
-    pairs = union_all([rivals, silver.best_records(offered).withColumn("_offered", F.lit(True))])
-    best_first = Window.partitionBy(*LISTING_KEY).orderBy(
-        *silver.preference(rivals.columns), F.asc_nulls_first("_offered")
-    )
+    pairs = union_all([rivals, silver.best_records(_offers(rivals, updates))])
+    best_first = Window.partitionBy(*LISTING_KEY).orderBy(*_preference(rivals))
     ranked = pairs.withColumns(
         {
             "_place": F.row_number().over(best_first),
@@ -78,9 +70,14 @@ def winners_against(rivals: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def changed_rows(warehouse: Warehouse, updates: DataFrame, lookups: Lookups) -> DataFrame:
-    """The updates that win against the stored silver table, as silver rows."""
-    winners = winning_updates(stored_rivals(warehouse, SILVER_SALES, updates), updates)
-    return silver.enrich(winners.drop("replaced"), lookups)
+    """The updates that win against the stored silver table, as silver rows.
+
+    The beaten records are not needed, so one shuffle ranks all updates and their rivals together.
+    """
+    rivals = _rivals_among(stored_rivals(warehouse, SILVER_SALES, updates), updates)
+    contenders = union_all([rivals, _offers(rivals, updates)])
+    winners = dedup_best_row(contenders, LISTING_KEY, _preference(rivals))
+    return silver.enrich(winners.where("_offered").drop("_offered"), lookups)
 
 
 def stage_silver(warehouse: Warehouse, updates: DataFrame, lookups: Lookups) -> Version:
@@ -168,6 +165,24 @@ def stage_star(warehouse: Warehouse, changed: DataFrame, outdated: DataFrame) ->
     return [*staged, *dimensions]
 
 
+def _rivals_among(stored: DataFrame | None, updates: DataFrame) -> DataFrame:
+    if stored is None:
+        return no_rows(silver.conform(updates).select(*LISTING_COLUMNS, "update_id"))
+    return touched_by(updates, stored).drop(*DERIVED_COLUMNS)
+
+
+def _offers(rivals: DataFrame, updates: DataFrame) -> DataFrame:
+    offered = silver.conform(updates)
+    if LOAD_TIME not in offered.columns:
+        offered = offered.withColumn(LOAD_TIME, F.current_timestamp())
+    shared = [name for name in rivals.columns if name in offered.columns]
+    return offered.select(*shared, F.lit(True).alias("_offered"))
+
+
+def _preference(rivals: DataFrame) -> list[Column]:
+    return [*silver.preference(rivals.columns), F.asc_nulls_first("_offered")]
+
+
 def _merge_into_star(warehouse: Warehouse, updates: DataFrame, lookups: Lookups) -> None:
     with materialized(changed_rows(warehouse, updates, lookups), "changes") as changed:
         warehouse.publish(*stage_star(warehouse, changed, changed), built_to="gold")
