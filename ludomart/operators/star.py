@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ludomart.functions.keys import KeyFunction, hash_key
-from ludomart.operators.joins import matching_rows
-from ludomart.operators.rows import filter_present
+from ludomart.operators.joins import broadcast_if_it_fits, matching_rows
+from ludomart.operators.rows import filter_present, union_all
+from ludomart.runtime.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -105,10 +106,25 @@ def used_members(members: DataFrame, dimension: Dimension, fact: DataFrame) -> D
 
 
 def orphan_facts(fact: DataFrame, members: Mapping[Dimension, DataFrame]) -> DataFrame:
-    """Facts with a non-null id that its dimension lacks."""
-    marks = {
-        each: rows.select(each.id_column, F.lit(True).alias(f"_has_{each.id_column}")).distinct()
-        for each, rows in members.items()
-    }
-    dangling = [F.isnotnull(each.id_column) & F.isnull(f"_has_{each.id_column}") for each in marks]
-    return star_flatten(fact, marks).where(reduce(or_, dangling)).select(*fact.columns)
+    """Facts with a non-null id that its dimension lacks.
+
+    The lacking ids are found now, from the distinct ids of one dimension at a time. Facts are
+    shuffled only if more are lacking than fit a broadcast.
+    """
+
+    def lacking(id_column: str, rows: DataFrame) -> DataFrame:
+        listed = rows.select(id_column, F.lit(True).alias("_listed"))
+        both = filter_present(union_all([fact.select(id_column), listed]), [id_column])
+        seen = both.groupBy(id_column).agg(F.max("_listed").alias("_listed"))
+        return seen.where(F.isnull("_listed")).select(id_column)
+
+    found = [lacking(each.id_column, rows) for each, rows in members.items()]
+    ids = materialize(union_all(found), "lacking-ids")
+
+    def marks(id_column: str) -> DataFrame:
+        marked = ids.select(id_column, F.lit(True).alias(f"_lacks_{id_column}"))
+        return broadcast_if_it_fits(filter_present(marked, [id_column]))
+
+    dangling = [F.isnotnull(f"_lacks_{each.id_column}") for each in members]
+    flat = star_flatten(fact, {each: marks(each.id_column) for each in members})
+    return flat.where(reduce(or_, dangling)).select(*fact.columns)

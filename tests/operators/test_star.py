@@ -72,3 +72,17 @@ def test_a_large_dimension_shuffles_no_more_than_its_bare_rows(spark):
     members = star.build_dimension(rows, replace(GAME, few_members=False))
     bare = shuffled_bytes(spark, rows.repartition("game").toArrow)
     assert shuffled_bytes(spark, members.toArrow) < 1.1 * bare
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_orphans_are_found_once_each_without_shuffling_the_facts(spark):
+    ids = ["nullif(id % 50, 0) game_id", "nullif(id % 70, 0) shop_id"]
+    fact = spark.range(70_000, numPartitions=2).selectExpr("id", *ids)
+    shop = star.Dimension("dim_shop", "shop_id", "shop")
+    members = {GAME: spark.range(1, 49).toDF("game_id"), shop: spark.range(1, 69).toDF("shop_id")}
+    expected = [(n,) for n in range(70_000) if n % 50 == 49 or n % 70 == 69]
+
+    def check() -> None:
+        assert_rows(star.orphan_facts(fact, members).select("id"), expected)
+
+    assert shuffled_bytes(spark, check) < 70_000
