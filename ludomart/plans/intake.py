@@ -9,10 +9,11 @@ from ludomart.analytics.files import checksum_verify
 from ludomart.functions import csv_text
 from ludomart.functions.text import ascii_lower
 from ludomart.operators.aggregates import grouped_measures
-from ludomart.operators.joins import summary_enrich
+from ludomart.operators.joins import broadcast_if_it_fits, summary_enrich
 from ludomart.operators.rows import union_all
 from ludomart.plans import bronze
 from ludomart.runtime.scratch import materialize, materialized
+from ludomart.runtime.session import packed_scans
 from ludomart.schema import BRONZE_SALES, RAW_COLUMNS
 from ludomart.sources import landing
 from ludomart.sources.warehouse import Warehouse
@@ -95,8 +96,10 @@ def load_new_files(warehouse: Warehouse, folder: str, lineage: bronze.Lineage) -
 
     (oldest,) = new_files.agg(F.min("modified") - _CLOCK_SLACK_SECONDS).first()
     lines = landing.modified_since(landing.line_scan(spark, folder), oldest)
-    records = landing.parse_lines(lines.join(new_files, "file_id", "left_semi"))
-    addition = warehouse.stage(BRONZE_SALES, bronze.stamp(records, lineage))
+    new_ids = broadcast_if_it_fits(new_files.select("file_id"))
+    records = landing.parse_lines(lines.join(new_ids, "file_id", "left_semi"))
+    with packed_scans(spark):
+        addition = warehouse.stage(BRONZE_SALES, bronze.stamp(records, lineage))
 
     added, load_no = warehouse.load(addition), warehouse.note("loads", 0) + 1
     entries = decisions.join(added.groupBy("file_id").count(), "file_id", "left").select(

@@ -17,7 +17,7 @@ from ludomart.operators.rows import no_rows, union_all
 from ludomart.operators.star import Dimension, build_dimension, used_members
 from ludomart.plans import bronze, gold, intake, medallion, silver
 from ludomart.runtime.scratch import materialized
-from ludomart.runtime.session import concurrently
+from ludomart.runtime.session import concurrently, packed_scans
 from ludomart.schema import (
     DERIVED_COLUMNS,
     FACT_SALES,
@@ -184,5 +184,8 @@ def _preference(rivals: DataFrame) -> list[Column]:
 
 
 def _merge_into_star(warehouse: Warehouse, updates: DataFrame, lookups: Lookups) -> None:
-    with materialized(changed_rows(warehouse, updates, lookups), "changes") as changed:
+    with (
+        packed_scans(warehouse.spark),
+        materialized(changed_rows(warehouse, updates, lookups), "changes") as changed,
+    ):
         warehouse.publish(*stage_star(warehouse, changed, changed), built_to="gold")

@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ludomart.operators.joins import lookup_enrich
+from ludomart.operators.joins import broadcast_if_it_fits, lookup_enrich
 from ludomart.schema import LINEAGE_COLUMNS, RAW_COLUMNS, text_schema
 from ludomart.sources.lookups import ALIAS_COLUMNS, PLATFORM_MAP_COLUMNS, Lookups
 
@@ -63,7 +63,8 @@ class Catalogue:
 
     def exports_split_at(self, moment: datetime) -> tuple[DataFrame, DataFrame]:
         """The export files that were collected before a moment, and all the others."""
-        timing = self.source_files.withColumn("is_early", F.col("collected_at") < moment)
+        is_early = (F.col("collected_at") < moment).alias("is_early")
+        timing = broadcast_if_it_fits(self.source_files.select("file_id", is_early))
         exports = lookup_enrich(self.export_files, timing, "file_id", {"is_early": F.lit(False)})
         return exports.where("is_early"), exports.where("NOT is_early")
 

@@ -1,9 +1,13 @@
+from datetime import datetime
+from pathlib import Path
+from random import Random
+
 import pytest
 
-from ludomart.plans import bronze
+from ludomart.plans import bronze, intake
 from ludomart.runtime.session import temporary_settings
 from ludomart.schema import BRONZE_SALES, RAW_COLUMNS
-from tests.support import assert_rows
+from tests.support import assert_rows, shuffled_bytes
 
 
 @pytest.fixture
@@ -28,3 +32,24 @@ def test_many_small_files_are_stored_as_few(spark, warehouse, inbox, titles):
     assert_rows(stored.select("file_id", "title"), titles.items())
     assert len(stored.inputFiles()) <= len(titles) / 10
     assert spark.conf.get("spark.sql.files.openCostInBytes") == open_cost
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_new_files_are_stored_as_few_and_their_lines_not_shuffled(spark, warehouse, inbox, titles):
+    noise = Random(0)
+    for file in Path(inbox).iterdir():
+        file.write_text(file.read_text().replace("\n,", f"\n{noise.randbytes(10_000).hex()},"))
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "16m"}):
+        shuffled = shuffled_bytes(spark, lambda: intake.load_new_files(warehouse, inbox, {}))
+    stored = warehouse.read(BRONZE_SALES)
+    assert_rows(stored.select("file_id", "title"), titles.items())
+    assert shuffled < 5000 * len(titles)
+    assert len(stored.inputFiles()) <= len(titles) / 10
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_exports_are_split_by_their_time_without_a_shuffle(spark, catalogue):
+    early, late = catalogue.exports_split_at(datetime(2025, 4, 1))
+    both = early.union(late).drop("is_early")
+    assert shuffled_bytes(spark, both.toArrow) == 0
+    assert_rows(both, catalogue.export_files)
